@@ -120,13 +120,3 @@ def present_names() -> Column:
 def assign_contamination() -> Column:
     """The expected share of anomalies for the row's `feature_set`."""
     return F.expr(_by_set("feature_set", {name: f"{c}D" for name, c in CONTAMINATION.items()}))
-
-
-def mean_of(value: str) -> Column:
-    """Aggregate: the mean, which is exactly the value where all values are equal."""
-    return F.expr(f"if(min({value}) = max({value}), min({value}), avg({value}))")
-
-
-def scale_of(value: str) -> Column:
-    """Aggregate: the population deviation, or exactly 1 where all values are equal."""
-    return F.expr(f"if(min({value}) = max({value}), 1D, stddev_pop({value}))")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import features
+from fleetlens.functions import features, moments
 from fleetlens.functions.arrow import to_matrix, with_columns
 from fleetlens.operators.samples import finite_values
 from fleetlens.operators.series import Series, extended
@@ -51,8 +51,9 @@ def _clip_matrix(readings: np.ndarray, deviations: float, max_cuts: int) -> dict
     for cut in range(max_cuts + 1):
         lowest = values.min(axis=1, where=kept, initial=np.inf)
         constant = lowest == values.max(axis=1, where=kept, initial=-np.inf)
-        mean = np.where(constant, lowest, values.mean(axis=1, where=kept))
-        scale = np.where(constant, 1.0, values.std(axis=1, where=kept))
+        above = values - lowest[:, None]
+        mean = lowest + above.mean(axis=1, where=kept)
+        scale = np.where(constant, 1.0, above.std(axis=1, where=kept))
         extreme = kept & (np.abs(values - mean[:, None]) > deviations * scale[:, None])
         if cut == max_cuts or not extreme.any():
             break
@@ -72,8 +73,8 @@ def _clip_in_passes(
         F.count("*").alias("n_kept"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
-        features.mean_of("value").alias("mean"),
-        features.scale_of("value").alias("scale"),
+        moments.mean_of("value").alias("mean"),
+        moments.scale_of("value").alias("scale"),
     ]
     initial = values.groupBy(*feature).agg(*statistics)
     state = SideTable.measure(initial.withColumns({"n": F.col("n_kept"), "n_rounds": F.lit(0)}))

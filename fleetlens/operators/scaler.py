@@ -7,25 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import features
+from fleetlens.functions import features, moments
 from fleetlens.operators.samples import finite_values
 from fleetlens.operators.series import SERIES
 from fleetlens.scale.joins import SideTable
 
 
 def feature_statistics(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series and feature with readings: its `n`, `mean`, `scale` and `is_constant`.
-
-    Partial moments are merged across tasks and micro-batches without sums of squares, so large
-    values that vary little keep their precision.
-    """
+    """One row per series and feature with readings: its `n`, `mean`, `scale` and `is_constant`."""
     return (
         finite_values(samples, *keys)
         .groupBy(*keys, "slot")
         .agg(
             F.count("*").alias("n"),
-            features.mean_of("value").alias("mean"),
-            features.scale_of("value").alias("scale"),
+            moments.mean_of("value").alias("mean"),
+            moments.scale_of("value").alias("scale"),
             F.expr("min(value) = max(value) AS is_constant"),
         )
         .withColumn("feature", features.feature_at("slot"))

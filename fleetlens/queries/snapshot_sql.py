@@ -59,7 +59,7 @@ all_cells AS (
 cells AS (SELECT * FROM all_cells WHERE hostname IS NOT NULL AND finite)"""
 
 
-def _with_all_set(name: str, members: str) -> str:
+def with_all_set(name: str, members: str) -> str:
     """Define `name`: the cells of `members`, and those of the ALL samples made of them."""
     return f""",
 {name}_picks AS (
@@ -85,7 +85,7 @@ complete AS (
     SELECT * FROM cells WHERE {where}
     QUALIFY count(*) OVER (PARTITION BY doc_id)
             = count(DISTINCT feature) OVER (PARTITION BY hostname, metricset))
-{_with_all_set("six_sets", "complete")}"""
+{with_all_set("six_sets", "complete")}"""
 
 
 def walked(name: str, samples: str, models: str) -> str:
@@ -142,7 +142,7 @@ scorable AS (
     JOIN latest m ON m.hostname = c.hostname AND m.feature_set = c.metricset
     QUALIFY count(*) FILTER (list_contains(feature_names, feature)) OVER (PARTITION BY doc_id)
             = len(feature_names))
-{_with_all_set("offered", "scorable")}
+{with_all_set("offered", "scorable")}
 {walked("scores", "offered", "latest")},
 minutes AS (
     SELECT a.hostname, a.ts, {columns}

@@ -7,6 +7,7 @@ from fleetlens.queries.snapshot_sql import (
     WITH,
     complete,
     scale,
+    with_all_set,
 )
 
 _ACTIVE_SERIES = complete(f"{IS_ACTIVE} AND {LAST_30_DAYS}")
@@ -56,3 +57,18 @@ SELECT run AS run_day, hostname, metricset, count(*) FILTER (is_past) AS n_train
 FROM seen JOIN needs USING (run, hostname, metricset)
 WHERE list_has_all(reported, needed) GROUP BY ALL HAVING n_train > 0
 """
+
+_BEFORE_SUNDAY = "ts >= TIMESTAMP '2025-02-07' AND ts < TIMESTAMP '2025-03-09'"
+
+HELD_OUT_VECTORS = f"""{WITH} {complete(f"{IS_ACTIVE} AND {_BEFORE_SUNDAY}")},
+needs AS (SELECT hostname, feature_set, list(DISTINCT feature) AS needed FROM six_sets GROUP BY ALL),
+scorable AS (
+    SELECT c.* FROM cells c JOIN needs n ON n.hostname = c.hostname AND feature_set = metricset
+    WHERE ts >= TIMESTAMP '2025-03-09'
+    QUALIFY list_has_all(list(feature) OVER (PARTITION BY doc_id), needed))
+{with_all_set("later", "scorable")}
+SELECT hostname, feature_set, sample_id, is_past, list(value ORDER BY place) AS features
+FROM (SELECT *, true AS is_past FROM six_sets UNION ALL SELECT *, false FROM later)
+JOIN needs USING (hostname, feature_set)
+WHERE list_contains(needed, feature) GROUP BY ALL
+"""

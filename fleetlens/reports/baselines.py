@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import features
+from fleetlens.functions import features, moments
 from fleetlens.functions.times import midnight, training_start, utc_date
 from fleetlens.operators.samples import filter_lookback, finite_values, select_features
 from fleetlens.operators.series import SERIES
@@ -29,29 +29,30 @@ def scalers_by_run(documents: DataFrame, run_days: Sequence[date]) -> DataFrame:
         .groupBy(*SERIES, "day", "present", "slot")
         .agg(
             F.count("*").alias("n"),
-            features.mean_of("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
+            moments.mean_above_min("value").alias("excess"),
+            moments.variance_of("value").alias("variance"),
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
         )
     )
     run = ["run_day", *SERIES]
-    of_feature = Window.partitionBy(*run, "slot")
     complete = (
         daily.withColumn("run_day", F.explode(F.lit(list(run_days))))
         .where(F.datediff("run_day", "day").between(1, TRAINING_DAYS))
         .withColumn("reported", F.bit_or("present").over(Window.partitionBy(*run)))
         .where("present = reported")
-        .withColumn("center", F.sum(F.expr("n * mean")).over(of_feature) / F.sum("n").over(of_feature))
+        .withColumn("origin", F.min("lowest").over(Window.partitionBy(*run, "slot")))
+        .withColumn("level", F.expr("lowest - origin + excess"))
     )
-    is_constant = "min(lowest) = max(highest)"
-    deviation = "sqrt(sum(n * (variance + pow(mean - center, 2))) / sum(n))"
+    is_constant, level = "min(lowest) = max(highest)", "sum(n * level) / sum(n)"
+    deviation = f"sqrt(sum(n * (variance + level * level)) / sum(n) - pow({level}, 2))"
+    feature = features.feature_at("slot").alias("feature")
     return (
         complete.groupBy(*run, "slot")
         .agg(
             F.sum("n").alias("n"),
-            F.expr(f"if({is_constant}, min(lowest), min(center)) AS mean"),
+            F.expr(f"min(lowest) + if({is_constant}, 0D, {level}) AS mean"),
             F.expr(f"if({is_constant}, 1D, {deviation}) AS scale"),
         )
-        .select("run_day", "hostname", features.feature_at("slot").alias("feature"), "n", "mean", "scale")
+        .select("run_day", "hostname", feature, "n", "mean", "scale")
     )

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import features
+from fleetlens.functions import moments
 from fleetlens.operators.samples import select_features
 from fleetlens.operators.scaler import feature_statistics
 from fleetlens.registry import FEATURES
@@ -31,7 +31,7 @@ def host_profiles(documents: DataFrame, hosts: DataFrame) -> DataFrame:
         .select("hostname", "feature", "mean")
     )
     one_row_per_feature = means.groupBy("feature").agg(
-        features.mean_of("mean").alias("center"), features.scale_of("mean").alias("spread")
+        moments.mean_of("mean").alias("center"), moments.scale_of("mean").alias("spread")
     )
     z = (f"sum(if(feature = '{f.path}', (mean - center) / spread, 0D))" for f in FEATURES)
     return (
@@ -53,7 +53,9 @@ def cluster_hosts(
     if points.isEmpty():
         members = points.withColumn("prediction", F.lit(0))
     else:
-        starts = (KMeans(k=max_clusters, seed=seed + n, maxIter=100) for n in range(n_starts))
+        # The default solver fails when there are fewer different profiles than clusters.
+        k_means = partial(KMeans, k=max_clusters, initSteps=4, maxIter=100, solver="row")
+        starts = (k_means(seed=seed + n) for n in range(n_starts))
         fitted = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
         members = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
     one_row_per_cluster = members.groupBy("prediction").agg(

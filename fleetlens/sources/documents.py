@@ -40,4 +40,5 @@ def read_documents(
     if store.table.folders():
         return store.read(day)
     documents = spark.read.schema(schemas.DOCUMENTS).load(path, file_format)
+    documents = documents.select(*store.table.columns)
     return documents if day is None else documents.where(F.col("index_day") == day)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.queries.snapshot import TABLES
@@ -32,6 +34,20 @@ def small_limits(spark: SparkSession, task_rows: int, broadcast_bytes: int = 0):
     return settings(spark, {TASK_ROWS: task_rows, BROADCAST_BYTES: broadcast_bytes})
 
 
+@contextmanager
+def stopped_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to stop where it calls a method, as if its job had been killed there."""
+    original = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        if when(*args):
+            raise OSError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
