@@ -8,10 +8,16 @@ import numpy as np
 import pyarrow as pa
 
 
+def list_cells(lists: pa.ListArray) -> np.ndarray:
+    """The items of all lists, end to end, with NaN for nulls. No list may be null."""
+    offsets = lists.offsets.to_numpy()
+    return lists.values[offsets[0] : offsets[-1]].to_numpy(zero_copy_only=False)
+
+
 def to_matrix(column: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix, with NaN for nulls."""
-    cells = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return cells.reshape(len(column), -1)
+    cells = [list_cells(chunk) for chunk in column.chunks if len(chunk)]
+    return np.concatenate(cells).reshape(len(column), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from fleetlens.functions.arrow import list_cells
+
 LEAF = -1
 NODE_FIELDS = ("feature", "threshold", "left_child", "right_child", "n_rows")
 
@@ -32,8 +34,8 @@ class Forest(NamedTuple):
 def from_arrow(trees: pa.StructArray) -> Forest:
     """View stored trees as a Forest."""
     fields = [trees.field(name) for name in NODE_FIELDS]
-    starts = np.concatenate([[0], np.cumsum(fields[0].value_lengths().to_numpy())])
-    return Forest(starts, *(field.flatten().to_numpy(zero_copy_only=False) for field in fields))
+    starts = fields[0].offsets.to_numpy().astype(np.intp)
+    return Forest(starts - starts[0], *(list_cells(field) for field in fields))
 
 
 def to_arrow(forest: Forest) -> pa.StructArray:
@@ -43,7 +45,7 @@ def to_arrow(forest: Forest) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, NODE_FIELDS)
 
 
-def average_path_length(n_rows: np.ndarray | int) -> np.ndarray:
+def average_path_length(n_rows: np.ndarray) -> np.ndarray:
     """The expected depth at which a tree would isolate one of `n_rows` rows."""
     n = np.maximum(n_rows, 3.0)
     estimate = 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
@@ -56,61 +58,79 @@ def draw_rows(n_rows: int, n_trees: int, sample_size: int, rng: np.random.Genera
     The draws touch at most n_trees * sample_size rows. In a longer series they are renumbered
     to its head, which leaves their distribution as it is and lets the rest stay on the cluster.
     """
-    draws = np.stack([rng.choice(n_rows, sample_size, replace=False) for _ in range(n_trees)])
+    if n_rows == sample_size:
+        return np.tile(np.arange(n_rows), (n_trees, 1))
+    draws = np.array(
+        [rng.choice(n_rows, sample_size, replace=False, shuffle=False) for _ in range(n_trees)]
+    )
     if n_rows > draws.size:
         return np.unique(draws, return_inverse=True)[1].reshape(draws.shape)
     return draws
 
 
 def grow(points: np.ndarray, draws: np.ndarray, rng: np.random.Generator) -> Forest:
-    """Grow one tree on each line of `draws`, which holds row numbers of `points`."""
+    """Grow one tree on each line of `draws`, which holds row numbers of `points`.
+
+    A level's nodes count from 1. Rows that have reached a leaf wait at node 0, which is cheaper
+    than taking them out of the arrays.
+    """
     n_trees, sample_size = draws.shape
-    depth_limit = (max(sample_size, 2) - 1).bit_length()
     points = np.ascontiguousarray(points[: draws.max() + 1])
-    varying = np.flatnonzero(points.min(axis=0) < points.max(axis=0))
+    varying = np.flatnonzero((points != points[0]).any(axis=0))
+    depth_limit = (max(sample_size, 2) - 1).bit_length() if len(varying) else 0
 
-    row, node = draws.ravel(), np.repeat(np.arange(n_trees), sample_size)
-    tree, size = np.arange(n_trees), np.full(n_trees, sample_size)
-    levels, n_nodes = [], 0
+    row, node = draws.T.ravel(), np.tile(np.arange(1, n_trees + 1), sample_size)
+    cells = _Cells(points, row, row * points.shape[1])
+    tree, levels, n_nodes = np.arange(n_trees), [], 0
     while len(tree):
-        feature, threshold = np.full(len(tree), LEAF), np.zeros(len(tree))
-        goes_right = np.zeros(len(row), bool)
-        if len(levels) < depth_limit and len(varying):
-            feature, threshold, goes_right = _split(points, varying, row, node, size, rng)
+        size = np.bincount(node)
+        size[0] = 0
+        feature, threshold = np.full(len(size), LEAF), np.zeros(len(size))
+        if len(levels) < depth_limit:
+            feature, threshold, value = _split(cells, varying, node, size, rng)
         inner = feature != LEAF
-        left = 2 * np.cumsum(inner) - 2
+        left = (2 * inner.cumsum() - 1) * inner
         n_nodes += len(tree)
-        levels.append((tree, feature, threshold, n_nodes + left, size))
-
-        moving = np.flatnonzero(inner.take(node))
-        row, node = row.take(moving), (left.take(node) + goes_right).take(moving)
-        tree = np.repeat(tree[inner], 2)
-        size = np.bincount(node, minlength=len(tree))
+        levels.append((tree, feature[1:], threshold[1:], left[1:] + (n_nodes - 1), size[1:]))
+        tree = tree[inner[1:]].repeat(2)
+        if len(tree):
+            node = left[node] + (value > np.where(inner, threshold, np.inf)[node])
     return _by_tree(*map(np.concatenate, zip(*levels)))
 
 
-def _split(points, varying, row, node, size, rng):
-    """Choose the feature and threshold of every node of a level, and the side of every row."""
-    feature = varying.take(rng.integers(len(varying), size=len(size)))
-    value = points.take(row * points.shape[1] + feature.take(node))
+class _Cells(NamedTuple):
+    """The drawn rows of all trees: their number in `points`, and where their values begin."""
+
+    points: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+
+
+def _split(
+    cells: _Cells, varying: np.ndarray, node: np.ndarray, size: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature and threshold of every node of a level, and each row's value of that feature."""
+    values = cells.points.ravel()
+    feature = varying[rng.integers(len(varying), size=len(size))]
+    value = values[cells.start + feature[node]]
     low, high = _ranges(value, node, len(size))
 
     # A node that drew a feature constant on its rows draws again among those that are not.
     stuck = (low == high) & (size > 1)
     if stuck.any():
-        again = np.flatnonzero(stuck.take(node))
-        their_row, their_node = row.take(again), (np.cumsum(stuck) - 1).take(node.take(again))
-        feature[stuck] = redrawn = _draw_varying(points, their_row, their_node, rng)
-        value[again] = points.take(their_row * points.shape[1] + redrawn.take(their_node))
-        low[stuck], high[stuck] = _ranges(value.take(again), their_node, len(redrawn))
-
-    inner = low < high
+        again = stuck[node].nonzero()[0]
+        their_node = (stuck.cumsum() - 1)[node[again]]
+        feature[stuck] = redrawn = _draw_varying(cells.points, cells.row[again], their_node, rng)
+        value[again] = their_value = values[cells.start[again] + redrawn[their_node]]
+        low[stuck], high[stuck] = _ranges(their_value, their_node, len(redrawn))
+
+    inner = (low < high) & (size > 1)
+    low, high = np.where(inner, low, 0.0), np.where(inner, high, 0.0)
     threshold = low + rng.random(len(size)) * (high - low)
-    threshold = np.where(inner, np.where(threshold < high, threshold, low), 0.0)
-    return np.where(inner, feature, LEAF), threshold, value > threshold.take(node)
+    return np.where(inner, feature, LEAF), np.where(threshold < high, threshold, low), value
 
 
-def _ranges(value, node, n_nodes):
+def _ranges(value: np.ndarray, node: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """The least and greatest value of each node."""
     low, high = np.full(n_nodes, np.inf), np.full(n_nodes, -np.inf)
     np.minimum.at(low, node, value)
@@ -118,66 +138,66 @@ def _ranges(value, node, n_nodes):
     return low, high
 
 
-def _draw_varying(points, row, node, rng):
+def _draw_varying(
+    points: np.ndarray, row: np.ndarray, node: np.ndarray, rng: np.random.Generator
+) -> np.ndarray:
     """Draw for each node one of the features that differ among its rows, uniformly."""
     member = np.zeros(node.max() + 1, np.intp)
     member[node] = row
     bits = 1 << np.arange(points.shape[1])
-    differs = points.take(row, axis=0) != points.take(member.take(node), axis=0)
+    differs = points.take(row, axis=0) != points.take(member[node], axis=0)
     varies = np.zeros(len(member), bits.dtype)
     np.bitwise_or.at(varies, node, differs @ bits)
     allowed = (varies[:, None] & bits) != 0
-    return np.argmax(allowed + rng.random(allowed.shape), axis=1)
+    return (allowed + rng.random(allowed.shape)).argmax(axis=1)
 
 
-def _by_tree(tree, feature, threshold, left, size) -> Forest:
+def _by_tree(
+    tree: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, size: np.ndarray
+) -> Forest:
     """Regroup nodes listed level by level into trees whose nodes count from their own root."""
-    order = np.argsort(tree, kind="stable")
-    starts = np.concatenate([[0], np.cumsum(np.bincount(tree))])
+    order = tree.argsort(kind="stable")
+    n_nodes = np.bincount(tree)
+    starts = np.concatenate([[0], n_nodes.cumsum()])
     place = np.empty(len(tree), np.int32)
-    place[order] = np.arange(len(tree)) - starts.take(tree.take(order))
-    inner = feature.take(order) != LEAF
-    left = place.take(left.take(order), mode="clip")
-    return Forest(
-        starts,
-        feature.take(order).astype(np.int32),
-        threshold.take(order),
-        np.where(inner, left, LEAF),
-        np.where(inner, left + 1, LEAF),
-        size.take(order).astype(np.int32),
-    )
+    place[order] = np.arange(len(tree)) - starts[:-1].repeat(n_nodes)
+    feature, left = feature[order].astype(np.int32), place[left[order]]
+    children = (np.where(feature != LEAF, left + side, LEAF) for side in (0, 1))
+    return Forest(starts, feature, threshold[order], *children, size[order].astype(np.int32))
 
 
-def _children(forest: Forest) -> np.ndarray:
-    """Both children of every node, numbered across the forest. A leaf leads to itself."""
-    root = np.repeat(forest.starts[:-1], np.diff(forest.starts))
-    itself, inner = np.arange(len(root)), forest.feature != LEAF
-    sides = [np.where(inner, root + c, itself) for c in (forest.left_child, forest.right_child)]
-    return np.stack(sides, axis=1)
+def _links(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's depth, and its two children, numbered across the forest; a leaf's are itself."""
+    roots, inner = forest.starts[:-1], forest.feature != LEAF
+    root, itself = roots.repeat(forest.starts[1:] - roots), np.arange(len(inner))
+    children = np.empty((len(inner), 2), np.intp)
+    for side, child in enumerate([forest.left_child, forest.right_child]):
+        children[:, side] = np.where(inner, root + child, itself)
+
+    depth, level, edges = np.zeros(len(inner), np.int32), roots, 0
+    while len(level):
+        depth[level] = edges
+        level, edges = children.take(level[inner[level]], axis=0).ravel(), edges + 1
+    return depth, children
 
 
 def node_depths(forest: Forest) -> np.ndarray:
     """The number of edges between each node and its root."""
-    children, depth = _children(forest), np.zeros(len(forest.feature), np.int32)
-    level, edges = forest.starts[:-1], 0
-    while len(level):
-        depth[level] = edges
-        level = children.take(level[forest.feature.take(level) != LEAF], axis=0).ravel()
-        edges += 1
-    return depth
+    return _links(forest)[0]
 
 
 def raw_scores(forest: Forest, sample_size: int, points: np.ndarray) -> np.ndarray:
     """Score rows in [-1, 0); lower is more anomalous. Equal rows get equal bits."""
     if sample_size == 1:
         return np.full(len(points), -0.5)
-    roots, depth = forest.starts[:-1], node_depths(forest)
-    children, feature = _children(forest).ravel(), np.maximum(forest.feature, 0).astype(np.intp)
-    path = (depth + average_path_length(forest.n_rows)) / average_path_length(sample_size)
+    roots, (depth, children) = forest.starts[:-1], _links(forest)
+    children, feature = children.ravel(), np.maximum(forest.feature, 0, dtype=np.intp)
+    below = average_path_length(np.arange(max(sample_size, forest.n_rows.max()) + 1))
+    path = (depth + below.take(forest.n_rows)) / below[sample_size]
 
     block, n_levels = max(1, min(len(points), _WALK_BLOCK // len(roots))), depth.max()
     first_nodes = np.tile(roots, block)
-    row_starts = np.repeat(np.arange(block) * points.shape[1], len(roots))
+    row_starts = (np.arange(block) * points.shape[1]).repeat(len(roots))
     mean_path = np.empty(len(points))
     for start in range(0, len(points), block):
         rows = points[start : start + block]
@@ -185,6 +205,6 @@ def raw_scores(forest: Forest, sample_size: int, points: np.ndarray) -> np.ndarr
         node, row_start = first_nodes[:n_pairs], row_starts[:n_pairs]
         for _ in range(n_levels):
             goes_right = cells[row_start + feature[node]] > forest.threshold[node]
-            node = children[2 * node + goes_right]
+            node = children[node + node + goes_right]
         mean_path[start : start + block] = path[node].reshape(len(rows), -1).mean(axis=1)
     return -np.exp2(-mean_path)

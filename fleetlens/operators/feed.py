@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_date
+from fleetlens.scale.limits import spread_over_cores
 from fleetlens.sources import schemas
 
 # Spark turns any JSON value into a declared string, so fields that must be text are read as
@@ -59,7 +60,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     Only unusable lines keep their payload. Stage the result before filtering it more than once.
     """
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
-    bodies = lines.withColumn("body", F.from_json("payload", _PAYLOAD, options))
+    body = F.from_json("payload", _PAYLOAD, options)
+    bodies = spread_over_cores(lines, "line_id").withColumn("body", body)
     fields = bodies.withColumns(
         {
             "doc_id": _text("_id"),

@@ -9,7 +9,6 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.times import training_start
 from fleetlens.operators.hosts import active_hosts
@@ -89,4 +88,4 @@ class Snapshot:
 
     def replay(self, name: str, by: str) -> Replay:
         """A table, to be streamed in the order of its column `by`."""
-        return Replay(self.table(name), TABLES[name], F.col(by).cast("bigint"))
+        return Replay(self.table(name), TABLES[name], by)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from fleetlens.functions import features, isolation
 from fleetlens.functions.scores import every_set
@@ -28,14 +28,19 @@ from fleetlens.scale.joins import SideTable
 
 def _depths(trees: pa.Array) -> pa.Array:
     forest = isolation.from_arrow(trees)
-    return pa.ListArray.from_arrays(forest.starts.astype("int32"), isolation.node_depths(forest))
+    return pa.ListArray.from_arrays(forest.starts.astype(np.int32), isolation.node_depths(forest))
 
 
-def _trees(models: DataFrame) -> DataFrame:
-    """One row per `tree`, with its node arrays and the `depths` of its nodes."""
-    depths = F.arrow_udf(_depths, ArrayType(IntegerType()))
-    trees = models.select("*", F.posexplode("trees").alias("tree", "nodes")).drop("trees")
-    return trees.select("*", "nodes.*", depths("nodes").alias("depths")).drop("nodes")
+def _outline(trees: pa.Array) -> pa.Array:
+    forest = isolation.from_arrow(trees)
+    roots, is_leaf = forest.starts[:-1], forest.feature == isolation.LEAF
+    totals = {
+        "leaf_rows": np.add.reduceat(forest.n_rows * is_leaf, roots, dtype=np.int32),
+        "depth": np.maximum.reduceat(isolation.node_depths(forest), roots),
+        "n_nodes": np.diff(forest.starts).astype(np.int32),
+        "n_leaves": np.add.reduceat(is_leaf, roots, dtype=np.int32),
+    }
+    return pa.StructArray.from_arrays(list(totals.values()), list(totals))
 
 
 def describe_models(models: DataFrame) -> DataFrame:
@@ -58,19 +63,16 @@ def describe_models(models: DataFrame) -> DataFrame:
 
 def describe_trees(models: DataFrame) -> DataFrame:
     """One row per tree of the given models: its size, its depth and its first split."""
-    leaf = isolation.LEAF
-    leaf_sizes = f"filter(n_rows, (n, node) -> feature[node] = {leaf})"
-    return _trees(models).selectExpr(
+    outline = F.arrow_udf(_outline, "leaf_rows int, depth int, n_nodes int, n_leaves int")
+    trees = models.select("*", F.posexplode("trees").alias("tree", "nodes"))
+    return trees.withColumn("outline", outline("nodes")).selectExpr(
         *SERIES,
         "tree",
-        "n_rows[0] AS n_rows",
+        "nodes.n_rows[0] AS n_rows",
         "length(bin(greatest(sample_size, 2) - 1)) AS depth_limit",
-        f"aggregate({leaf_sizes}, 0, (total, n) -> total + n) AS leaf_rows",
-        "array_max(depths) AS depth",
-        "size(feature) AS n_nodes",
-        f"size(feature) - size(array_remove(feature, {leaf})) AS n_leaves",
-        "get(feature_names, feature[0]) AS root_feature",
-        f"if(feature[0] = {leaf}, NULL, threshold[0]) AS root_threshold",
+        "outline.*",
+        "get(feature_names, nodes.feature[0]) AS root_feature",
+        "if(outline.depth > 0, nodes.threshold[0], NULL) AS root_threshold",
     )
 
 
@@ -81,7 +83,8 @@ def forest_feature_usage(models: DataFrame) -> DataFrame:
     """
     latest = current_models(models)
     splits = (
-        _trees(latest.select(*SERIES, "trees"))
+        latest.select(*SERIES, F.explode("trees").alias("nodes"))
+        .select(*SERIES, "nodes.*", F.arrow_udf(_depths, "array<int>")("nodes").alias("depths"))
         .selectExpr(*SERIES, "threshold", "depths", "posexplode(feature) AS (node, place)")
         .where(F.col("place") != isolation.LEAF)
         .groupBy(*SERIES, "place")

@@ -11,7 +11,7 @@ from fleetlens.functions import features
 from fleetlens.functions.scores import ANOMALY, SCORE_OF, each_set
 from fleetlens.functions.times import utc_date, week_of
 from fleetlens.policy import CHART_SPANS_DAYS
-from fleetlens.registry import FEATURES, METRICSETS
+from fleetlens.registry import FEATURES, FEATURES_OF, METRICSETS
 
 
 def approx_score_quantiles(
@@ -38,8 +38,9 @@ def approx_score_quantiles(
 def approx_feature_quantiles(documents: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each metric's daily count, range, median, 95th and 99th percentile over all machines."""
     own_values = [
-        F.when(F.expr(f"metricset = '{f.metricset}'"), features.finite_value(f)).alias(f.flat_name)
-        for f in FEATURES
+        f"if(metricset = '{name}', get(readings, {slot}), NULL) AS {feature.flat_name}"
+        for name in METRICSETS
+        for slot, feature in enumerate(FEATURES_OF[name])
     ]
     summaries = ", ".join(
         f"struct('{f.path}' AS feature, count({f.flat_name}) AS n, "
@@ -49,7 +50,8 @@ def approx_feature_quantiles(documents: DataFrame, rank_error: float = 0.001) ->
     )
     return (
         documents.where(F.col("metricset").isin(*METRICSETS))
-        .select("index_day", *own_values)
+        .withColumn("readings", features.readings())
+        .selectExpr("index_day", *own_values)
         .groupBy("index_day")
         .agg(F.expr(f"array({summaries}) AS summaries"))
         .select("index_day", F.inline("summaries"))

@@ -37,6 +37,16 @@ class Location:
         """The size of everything under this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def move_to(self, path: str) -> bool:
+        """Give this file or folder a new path. False if there is nothing here."""
+        if not self._files.exists(self._path):
+            return False
+        target = Location(self._spark, path)._path
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path, target):
+            raise OSError(f"cannot move {self.path} to {path}")
+        return True
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.scale.joins import SideTable
 from fleetlens.scale.limits import task_rows
+from fleetlens.scale.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,13 @@ class HotKeys:
             hot.join_to(rows, self.keys, spread_by, "left_semi"),
         )
 
+    def stage_apart(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+        """Like `split`, for rows that are costly to compute: both parts are staged in one pass."""
+        marked = self.shards.join_to(rows, self.keys, spread_by, "left")
+        staged = stage(marked.select(*rows.columns, F.expr("int(n_shards > 0) AS is_hot")), "is_hot")
+        parts = (staged.where(f"is_hot {test}").drop("is_hot") for test in ("IS NULL", "= 1"))
+        return tuple(parts)
+
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add `shard`: 0 for an ordinary key, and one of its shards for a hot one."""
         sized = self.shards.join_to(rows, self.keys, spread_by, "left")

@@ -66,15 +66,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def save_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back."""
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows now and cut their lineage."""
-    return save_table(rows, scratch_path(rows.sparkSession, "stage"))
+    return save_table(rows, scratch_path(rows.sparkSession, "stage"), *partition_by)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -80,7 +80,6 @@ class Table:
     partition_value: Column | None = None
     time_column: str | None = None
     optional: Sequence[str] = ()
-    rebalance: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -142,18 +141,23 @@ class Table:
             stored = [f for f in stored if f.reaches(oldest) and f.oldest <= newest]
         outdated, survivors = [], []
         if written and stored:
-            new_keys = SideTable.measure(self.read(written).select(*keys)).hinted()
+            side = SideTable.measure(self.read(written).select(*keys))
+            new_keys = side.hinted()
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
             clashes = self.scan(stored).alias("old").join(new_keys.alias("new"), same_key, "semi")
             names = {row[0] for row in clashes.select(self._folder_name()).distinct().collect()}
             if outdated := [folder for folder in stored if folder.name in names]:
                 old_rows = self.read(outdated).alias("old")
-                survivors = self.write(old_rows.join(new_keys.alias("new"), same_key, "anti"))
+                kept_rows = old_rows.join(new_keys.alias("new"), same_key, "anti")
+                survivors = self.write(kept_rows, grouped=side.is_small)
         self.commit(written + survivors, outdated)
         return written
 
-    def write(self, rows: DataFrame) -> list[Folder]:
-        """Write rows to new folders, which no reader sees until they are committed."""
+    def write(self, rows: DataFrame, grouped: bool = False) -> list[Folder]:
+        """Write rows to new folders, which no reader sees until they are committed.
+
+        Unless they come `grouped` by partition, rows are first shuffled into tasks of even size.
+        """
         name = f"write={uuid.uuid4().hex}"
         for column in set(self.optional).difference(rows.columns):
             rows = rows.withColumn(column, F.lit(None).cast(self.columns[column]))
@@ -161,7 +165,7 @@ class Table:
             rows = rows.select(*self.columns)
         else:
             rows = rows.select(*self.columns, self.partition_value.alias(self.partition_by))
-        if self.partition_by and self.rebalance:
+        if self.partition_by and not grouped:
             rows = rows.hint("rebalance", self.partition_by)
         target = f"{self.path}/{name}"
         rows.write.save(target, self.file_format, partitionBy=self.partition_by, **self.options)

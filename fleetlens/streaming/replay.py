@@ -4,69 +4,78 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.scale.files import Location
 from fleetlens.scale.scratch import scratch_path
 from fleetlens.streaming.runner import Runner, read_stream
 
 Job = Callable[[DataFrame, Runner], StreamingQuery]
 
-_ROWS_PER_CORE = 2_000_000
-_RESOLUTION = 1_200
+_ROWS_PER_CORE = 1_000_000
+_MIN_ROWS_PER_FILE = 10_000
+_MAX_DELIVERIES = 600
 
 
 class Replay:
-    """A table cut into consecutive deliveries of about equal size, by the number `arrival`.
+    """A table cut into consecutive deliveries of about equal size, by its column `arrival`.
 
     There are at least `min_deliveries`, and more as the table outgrows the cluster. Rows without
     an arrival come with the first.
     """
 
-    def __init__(self, rows: DataFrame, schema: str, arrival: Column, min_deliveries: int = 3) -> None:
-        spark = rows.sparkSession
-        self._rows, self._schema, self._arrival = rows, schema, arrival
-        self._inbox, self._checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
-        grid = F.expr(f"array({', '.join(f'{n / _RESOLUTION}D' for n in range(_RESOLUTION))})")
-        n_rows, marks = rows.select(F.count("*"), F.percentile_approx(arrival, grid, _RESOLUTION)).first()
-        needed = math.ceil(n_rows / (_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
-        n_parts = min(max(min_deliveries, needed), _RESOLUTION) if marks else 1
-        cuts = sorted({marks[n * _RESOLUTION // n_parts] for n in range(1, n_parts)})
-        self._ranges = list(pairwise([None, *cuts, None]))
+    def __init__(self, rows: DataFrame, schema: str, arrival: str, min_deliveries: int = 3) -> None:
+        self._spark, self._schema = rows.sparkSession, schema
+        self._folder = scratch_path(self._spark, "replay")
+        n_cores = self._spark.sparkContext.defaultParallelism
+
+        grid = ", ".join(f"{n / _MAX_DELIVERIES}D" for n in range(_MAX_DELIVERIES))
+        quantiles = f"percentile_approx(bigint({arrival}), array({grid}), {_MAX_DELIVERIES})"
+        n_rows, marks = rows.selectExpr("count(*)", quantiles).first()
+        needed = max(min_deliveries, math.ceil(n_rows / (_ROWS_PER_CORE * n_cores)))
+        n_parts = min(needed, _MAX_DELIVERIES) if marks else 1
+        self._cuts = sorted({marks[n * _MAX_DELIVERIES // n_parts] for n in range(1, n_parts)})
+
+        file_rows = max(math.ceil(n_rows / (n_parts * n_cores)), _MIN_ROWS_PER_FILE)
+        writer = rows.withColumn("delivery", self._delivery_of(arrival)).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self._folder}/pending")
 
     def run(self, job: Job) -> None:
         """Start the job after each delivery and let it drain, resuming from its checkpoint."""
-        for after, up_to in self._ranges:
-            self._deliver(after, up_to)
-            job(self._stream(), Runner(self._checkpoint, drain=True)).awaitTermination()
+        runner = Runner(f"{self._folder}/checkpoint", drain=True)
+        for number in range(len(self._cuts) + 1):
+            if self._deliver(number):
+                job(self._stream(), runner).awaitTermination()
 
-    def run_without_restart(self, job: Job, before_delivery: Callable[[Column], object], by: Column) -> None:
+    def run_without_restart(self, job: Job, publish: Callable[[Column], object], by: str) -> None:
         """Keep one query running through all deliveries, while other rows are published in step.
 
-        `before_delivery` gets the condition that `by` lies in the range about to be delivered. A
-        running query may see part of a delivery, so the job must not rely on a watermark.
+        Before each delivery, `publish` gets the condition that a column `by` lies in its range.
         """
-        query = None
+        runner, query = Runner(f"{self._folder}/checkpoint", cycle_seconds=0), None
         try:
-            for after, up_to in self._ranges:
-                before_delivery(_within(by, after, up_to))
-                self._deliver(after, up_to)
-                query = query or job(self._stream(), Runner(self._checkpoint, cycle_seconds=0))
-                query.processAllAvailable()
+            for number in range(len(self._cuts) + 1):
+                publish(self._delivery_of(by) == number)
+                if self._deliver(number):
+                    query = query or job(self._stream(), runner)
+                    # The first wait may be answered by a look at the inbox before the delivery.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
         finally:
             if query:
                 query.stop()
 
-    def _stream(self) -> DataFrame:
-        return read_stream(self._rows.sparkSession, self._inbox, self._schema)
+    def _delivery_of(self, column: str) -> Column:
+        passed = (f"if(bigint({column}) > {cut}, {n}, 0)" for n, cut in enumerate(self._cuts, 1))
+        return F.expr(f"array_max(array({', '.join(['0', *passed])}))")
 
-    def _deliver(self, after: int | None, up_to: int | None) -> None:
-        self._rows.where(_within(self._arrival, after, up_to)).write.parquet(self._inbox, "append")
+    def _deliver(self, number: int) -> bool:
+        pending = Location(self._spark, f"{self._folder}/pending/delivery={number}")
+        return pending.move_to(f"{self._folder}/inbox/{number}")
 
-
-def _within(arrival: Column, after: int | None, up_to: int | None) -> Column:
-    not_later = F.lit(True) if up_to is None else arrival <= up_to
-    return arrival.isNull() | not_later if after is None else (arrival > after) & not_later
+    def _stream(self) -> DataFrame:
+        inbox = f"{self._folder}/inbox"
+        return read_stream(self._spark, inbox, self._schema, recursiveFileLookup="true")

@@ -200,7 +200,7 @@ def test_covered_alerts_never_extend_a_notice_wherever_cycles_end(spark, tmp_pat
     times = ["00:01", "00:01", "00:04", "00:05:59.999999", "00:06", "00:10", "00:12", None]
     raised = [alert("a", time, score=-0.2 - n / 100) for n, time in enumerate(times)] + [alert("a", "00:02", "ALL")]
     notices = alerts.notice_table(spark, f"{tmp_path}/notices")
-    replay = Replay(frame(spark, raised, schemas.ALERTS), schemas.ALERTS, F.unix_micros("datetime"), n_deliveries)
+    replay = Replay(frame(spark, raised, schemas.ALERTS), schemas.ALERTS, "datetime", n_deliveries)
     replay.run(partial(alerts.stream_alert_suppression, notices=notices))
     assert rows(notices.read().drop("hostname")) == [
         ("ALL", plain("00:02"), 1, -0.2),
