@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.times import as_utc
 from fleetlens.operators.hosts import active_hosts
-from fleetlens.plans import analysis, ingestion, reconciliation, scoring, training
+from fleetlens.plans import analysis, ingestion, reconciliation, refinement, scoring, training
 from fleetlens.policy import ForestParams
 from fleetlens.session import build_session
 from fleetlens.sources import schemas
@@ -59,8 +59,8 @@ class Commands:
 
     def recalibrate(self) -> None:
         """Reset the models' offsets from the last 30 days without regrowing trees."""
-        offsets = training.recalibrate_offsets(self._documents(), self._stores.models, self._now())
-        log.info("reset %d offsets", offsets.count())
+        reset = refinement.recalibrate_offsets(self._documents(), self._stores.models, self._now())
+        log.info("reset %d offsets", reset.count())
 
     def score(self) -> None:
         """Score the last five minutes, store score documents and raise alerts."""
@@ -87,23 +87,32 @@ class Commands:
 
     def analyze(self) -> None:
         """Fit and score named hosts in-sample, and write the tables behind their charts."""
-        chart = analysis.analyze_hosts(self._documents(), self._args.hosts, self._now(), self._params)
-        tables = {"lines": chart.lines, "points": chart.points, "counts": chart.counts, "views": chart.views}
-        for name, table in tables.items():
-            table().write.parquet(f"{self._args.out}/{name}")
+        hosts, out = self._args.hosts, self._args.out
+        chart = analysis.analyze_hosts(self._documents(), hosts, self._now(), self._params)
+        for table in (chart.lines, chart.points, chart.counts, chart.views):
+            table().write.parquet(f"{out}/{table.__name__}")
 
     def export(self) -> None:
         """Publish the score documents as JSON in daily folders."""
         ScoreExport(self._spark, self._args.out).publish(self._stores.scores.read())
 
     def tidy(self) -> None:
-        """Drop old score documents, merge repeated ones, and repair the alert stores."""
+        """Purge and compact the scores, repair the alert stores, and merge small folders."""
         self._stores.scores.purge(self._now().date())
         self._stores.scores.compact()
         first, *others = self._stores.alerts.values()
         # On the way out the first store gathers every alert; on the way back it passes them on.
         for other in [*others, *others[:-1]]:
             reconciliation.repair_alert_stores(first, other)
+        for table in self._stores.tables():
+            table.consolidate()
+
+    def retired(self) -> None:
+        """Print the paths that the stores no longer use, for housekeeping to remove."""
+        indices = DocumentStore(self._spark, self._documents_path)
+        for table in [indices.table, *self._stores.tables()]:
+            for path in table.retired_paths():
+                print(path)
 
 
 def _time(text: str) -> datetime:
@@ -135,8 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlens", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run) -> argparse.ArgumentParser:
-        added = choices.add_parser(run.__name__.replace("_", "-"), parents=[shared], help=run.__doc__)
+    def command(run: Callable[[Commands], None]) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        added = choices.add_parser(name, parents=[shared], help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -154,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--out", required=True, help="new folder for the chart tables")
     command(Commands.export).add_argument("out", help="folder of the export")
     command(Commands.tidy)
+    command(Commands.retired)
     return parser
 
 

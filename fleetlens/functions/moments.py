@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 _GRID = 2**22
 
 
+def _nearest_line(value: str, stagger: float) -> str:
+    return f"rint({value} / {_GRID} + {stagger}D) * {_GRID}"
+
+
 def _shift_invariant(statistic: str, value: str) -> str:
-    cases = []
-    for stagger in ("0D", "0.5D"):
-        line = f"rint({{}} / {_GRID} + {stagger})".format
-        fits = f"abs(min({value})) > {2 * _GRID} AND {line(f'min({value})')} = {line(f'max({value})')}"
-        distance = f"if(abs({value}) > {_GRID}, {value} - {line(value)} * {_GRID}, NULL)"
-        cases.append(f"WHEN {fits} THEN {statistic.format(distance)}")
-    return f"CASE {' '.join(cases)} ELSE {statistic.format(value)} END"
+    """The aggregate `statistic`, a format string, of `value`. Small values skip the grids."""
+    least, greatest, cases = f"min({value})", f"max({value})", []
+    for stagger in (0.0, 0.5):
+        fits = f"{_nearest_line(least, stagger)} = {_nearest_line(greatest, stagger)}"
+        distance = f"if(abs({value}) > {_GRID}, {value} - {_nearest_line(value, stagger)}, NULL)"
+        cases.append(f"abs({least}) > {2 * _GRID} AND {fits} THEN {statistic.format(distance)}")
+    return f"CASE WHEN {' WHEN '.join(cases)} ELSE {statistic.format(value)} END"
 
 
 def mean_of(value: str) -> Column:

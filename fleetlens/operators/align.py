@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import minute_of
 from fleetlens.operators.series import Series
 from fleetlens.registry import ALL, METRICSETS
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.copies import salted_join
 from fleetlens.scale.limits import spread_over_cores
+from fleetlens.scale.side_table import SideTable
 
 HOST_MINUTE = ("minute", "hostname")
 
@@ -96,5 +97,6 @@ def align_every_combination(samples: DataFrame) -> DataFrame:
     combined = members_of(METRICSETS[0]).rows
     for n_joined, name in enumerate(METRICSETS[1:], start=1):
         keyed = combined.withColumn("pick", F.xxhash64(*_members("sample_id")[:n_joined]))
-        combined = members_of(name).join_to(spread_over_cores(keyed, "pick"), HOST_MINUTE, "pick")
+        dealt = spread_over_cores(keyed, "pick")
+        combined = salted_join(dealt, members_of(name), HOST_MINUTE, "pick")
     return combined.selectExpr("hostname", *_all_sample())

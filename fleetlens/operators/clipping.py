@@ -11,9 +11,10 @@ from fleetlens.functions import features, moments
 from fleetlens.functions.arrow import to_matrix, with_columns
 from fleetlens.operators.samples import finite_values
 from fleetlens.operators.series import Series, extended
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import stage
+from fleetlens.scale.side_table import SideTable
 
 # Just over 3: one odd value in ten lies at exactly 3, and rounding must not decide its fate.
 DEVIATIONS = 3.000001
@@ -21,7 +22,9 @@ DEVIATIONS = 3.000001
 _RESULT = "slot int, n bigint, n_kept bigint, n_rounds int, mean double, scale double"
 
 
-def clipped_scalers(series: Series, deviations: float = DEVIATIONS, max_cuts: int = 10) -> DataFrame:
+def clipped_scalers(
+    series: Series, deviations: float = DEVIATIONS, max_cuts: int = 10
+) -> DataFrame:
     """The `mean` and `scale` of each series' features after their extreme values are cut off.
 
     A cut removes, for good, all values more than `deviations` from the mean of those still kept.
@@ -86,7 +89,7 @@ def _clip_in_passes(
             break
         unsettled = state.narrow(lambda rows: rows.where(has_extremes))
         cut = (
-            unsettled.join_to(values, feature, "value")
+            lookup(values, unsettled, feature, "value")
             .where(stays)
             .groupBy(*feature, "n", (F.col("n_rounds") + 1).alias("n_rounds"))
             .agg(*statistics)

@@ -25,7 +25,9 @@ _ISO_8601 = (
 )
 _SPELLED_OUT = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
 
-_DOCUMENT_FIELDS = ("index_day", "ts", "received_at", "hostname", "metricset", "aim_of_use", "system")
+_DOCUMENT_FIELDS = (
+    "index_day", "ts", "received_at", "hostname", "metricset", "aim_of_use", "system"
+)
 
 
 def _is_one_object(payload: Column) -> Column:

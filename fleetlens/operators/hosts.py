@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import as_utc
 from fleetlens.policy import WORKLIST_HOSTS
 from fleetlens.registry import HEARTBEAT, PRODUCTION
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
+from fleetlens.scale.side_table import SideTable
 
 
 def is_listing(environment: str = PRODUCTION) -> Column:
@@ -28,7 +29,7 @@ def active_hosts(documents: DataFrame, now: datetime, environment: str = PRODUCT
 def restrict_to_hosts(documents: DataFrame, hosts: DataFrame) -> DataFrame:
     """Keep the documents of the given hosts, whatever environment each document names."""
     names = SideTable.measure(hosts.select("hostname"))
-    return names.join_to(documents, ["hostname"], "doc_id", "left_semi")
+    return lookup(documents, names, ["hostname"], "doc_id", "left_semi")
 
 
 def _busiest_first() -> list[Column]:

@@ -13,7 +13,8 @@ from fleetlens.functions.times import as_utc, daily_partition, instant, minute_k
 from fleetlens.operators.series import SERIES, Series
 from fleetlens.registry import FEATURES, METRICSETS
 from fleetlens.scale.hot_keys import hot_keys_among
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
+from fleetlens.scale.side_table import SideTable
 
 
 def filter_series(
@@ -30,7 +31,9 @@ def filter_series(
     return documents
 
 
-def filter_lookback(documents: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
+def filter_lookback(
+    documents: DataFrame, start: datetime, end: datetime | None = None
+) -> DataFrame:
     """Keep documents from `start` until before `end`, skipping whole daily indices.
 
     Without an end, documents of clocks that run ahead count too.
@@ -59,9 +62,10 @@ def flatten_documents(documents: DataFrame, index_prefix: str = "metrics-") -> D
 def drop_resent_documents(documents: DataFrame) -> DataFrame:
     """Keep the first to arrive of documents that differ only in id and arrival; add `n_copies`."""
     values = [F.expr(f"{feature.field} AS {feature.flat_name}") for feature in FEATURES]
+    first = F.min(F.struct("received_at", "doc_id")).alias("first")
     return (
         documents.groupBy("ts", "hostname", "metricset", "aim_of_use", *values)
-        .agg(F.min(F.struct("received_at", "doc_id")).alias("first"), F.count("*").alias("n_copies"))
+        .agg(first, F.count("*").alias("n_copies"))
         .select("*", "first.*")
         .drop("first")
     )
@@ -94,8 +98,14 @@ def finite_values(samples: DataFrame, *columns: str) -> DataFrame:
     return slots.where(F.col("value").isNotNull())
 
 
+def keep_usable(samples: DataFrame, needs: SideTable, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Join samples to the row of their series, and keep those that have its `needed` features."""
+    matched = lookup(samples, needs, keys, "sample_id")
+    return matched.where(features.has_needed()).drop("needed")
+
+
 def complete_counts(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """For each series, the `present` bits of a complete sample and how many there are.
+    """For each series, the bits `needed` of a complete sample, and how many there are.
 
     A series' features are those that it reports at least once, so a host without huge pages
     loses a feature, not its samples. A sample is complete if it has all of them. Series without
@@ -106,12 +116,12 @@ def complete_counts(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
         .count()
         .groupBy(*keys)
         .agg(
-            F.bit_or("present").alias("reported"),
-            F.max("present").alias("present"),
+            F.bit_or("present").alias("needed"),
+            F.max("present").alias("fullest"),
             F.max_by("count", "present").alias("n_samples"),
         )
-        .where("present = reported AND present != 0")
-        .drop("reported")
+        .where("fullest = needed AND needed != 0")
+        .drop("fullest")
     )
 
 
@@ -122,7 +132,7 @@ def drop_incomplete(samples: DataFrame, counts: DataFrame | None = None) -> Seri
     table lets one join of the samples do both.
     """
     sizes = SideTable.measure(complete_counts(samples) if counts is None else counts)
-    complete = sizes.join_to(samples, [*SERIES, "present"], "sample_id")
+    complete = keep_usable(samples, sizes)
     return Series(complete, hot_keys_among(sizes, ["hostname"], "n_samples"))
 
 
@@ -139,3 +149,8 @@ def feature_columns(samples: DataFrame) -> DataFrame:
     return samples.withColumns(
         {"feature_names": features.present_names(), "features": F.array_compact("readings")}
     )
+
+
+def as_documents(samples: DataFrame) -> DataFrame:
+    """Give rows of the five metricsets their documents' column names back."""
+    return samples.withColumnsRenamed({"sample_id": "doc_id", "feature_set": "metricset"})

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import features, moments
-from fleetlens.operators.samples import finite_values
+from fleetlens.operators.samples import finite_values, keep_usable
 from fleetlens.operators.series import SERIES
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
+from fleetlens.scale.side_table import SideTable
 
 
 def feature_statistics(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -52,18 +53,12 @@ def apply_scaler(samples: DataFrame, scalers: DataFrame) -> DataFrame:
     """
     located = scalers.withColumns({"needed": features.needed(), "slots": features.slots()})
     scaled = "transform(slots, (slot, i) -> (get(readings, slot) - means[i]) / scales[i])"
-    return (
-        SideTable.measure(located)
-        .join_to(samples, SERIES, "sample_id")
-        .where(features.has_needed())
-        .withColumn("scaled", F.expr(scaled))
-        .drop("needed")
-    )
+    return keep_usable(samples, SideTable.measure(located)).withColumn("scaled", F.expr(scaled))
 
 
 def standardize(samples: DataFrame, scalers: SideTable) -> DataFrame:
     """Replace the `readings` of complete samples by scaled ones, with 0 in the empty slots."""
-    places = "transform(sequence(0, array_max(slots)), slot -> int(array_position(slots, slot) - 1))"
+    places = "transform(sequence(0, array_max(slots)), n -> int(array_position(slots, n) - 1))"
     by_slot = scalers.narrow(
         lambda rows: rows.withColumn("slots", features.slots()).selectExpr(
             *SERIES,
@@ -73,7 +68,7 @@ def standardize(samples: DataFrame, scalers: SideTable) -> DataFrame:
     )
     z = "coalesce((value - get(means, slot)) / get(scales, slot), 0D)"
     return (
-        by_slot.join_to(samples, SERIES, "sample_id")
+        lookup(samples, by_slot, SERIES, "sample_id")
         .withColumn("readings", F.expr(f"transform(readings, (value, slot) -> {z})"))
         .drop("means", "scales")
     )

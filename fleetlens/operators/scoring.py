@@ -15,13 +15,13 @@ from fleetlens.functions.arrow import to_matrix, with_columns
 from fleetlens.functions.scores import ANOMALY, LABEL_OF, SCORE_COLUMNS, SCORE_OF, label
 from fleetlens.functions.times import minute_of
 from fleetlens.operators.align import HOST_MINUTE, latest_of, with_all_set
-from fleetlens.operators.samples import select_features
+from fleetlens.operators.samples import keep_usable, select_features
 from fleetlens.operators.series import SERIES, TIME_ORDER, Series, extended
 from fleetlens.policy import ALERT_THRESHOLD
 from fleetlens.registry import FEATURE_SETS, PATHS_OF
 from fleetlens.scale.hot_keys import hot_keys_among
-from fleetlens.scale.joins import SideTable
 from fleetlens.scale.limits import spread_over_cores
+from fleetlens.scale.side_table import SideTable
 
 VERSION = (*SERIES, "trained_at")
 _SCORING_FIELDS = ("feature_names", "means", "scales", "sample_size", "score_offset", "trees")
@@ -56,7 +56,9 @@ def longest_series(samples: DataFrame) -> DataFrame:
     return samples.groupBy("hostname").agg(F.expr(f"greatest({', '.join(counts)}) AS n_samples"))
 
 
-def attach_models(samples: DataFrame, models: DataFrame, hosts: DataFrame | None = None) -> Scorable:
+def attach_models(
+    samples: DataFrame, models: DataFrame, hosts: DataFrame | None = None
+) -> Scorable:
     """Match samples with the latest model of exactly their host and set.
 
     Samples without a model, or without one of its features, are left out, as are other hosts
@@ -67,8 +69,7 @@ def attach_models(samples: DataFrame, models: DataFrame, hosts: DataFrame | None
         reporting = reporting.join(hosts, "hostname", "left_semi")
     latest = current_versions(models.withColumn("needed", features.needed()), "needed")
     versions = SideTable.measure(latest.join(reporting, "hostname"))
-    matched = versions.select(*SERIES, "needed").join_to(samples, SERIES, "sample_id")
-    scorable = matched.where(features.has_needed()).drop("needed")
+    scorable = keep_usable(samples, versions.select(*SERIES, "needed"))
     hot = hot_keys_among(versions, ["hostname"], "n_samples")
     return Scorable(Series(scorable, hot), pick_versions(models, versions))
 

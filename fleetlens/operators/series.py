@@ -77,12 +77,12 @@ def among_first_lots(n_first: int, n_rows: str) -> Column:
 
 
 def subsample_series(series: Series, params: ForestParams = ForestParams()) -> DataFrame:
-    """Draw up to `max_samples` of each series' `n_samples` without replacement, as `draw` 1, 2..."""
-    candidates = series.samples.withColumn("lot", lot(params.seed)).where(
-        among_first_lots(params.max_samples, "n_samples")
-    )
+    """Draw up to `max_samples` of each series' `n_samples`, numbered by `draw` from 1."""
+    lots = series.samples.withColumn("lot", lot(params.seed))
+    candidates = lots.where(among_first_lots(params.max_samples, "n_samples"))
     draw = F.row_number().over(Window.partitionBy(*series.keys).orderBy("lot", "sample_id"))
-    return candidates.withColumn("draw", draw).where(F.col("draw") <= params.max_samples).drop("lot")
+    numbered = candidates.withColumn("draw", draw).drop("lot")
+    return numbered.where(F.col("draw") <= params.max_samples)
 
 
 def apply_per_series(

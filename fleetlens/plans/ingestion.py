@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.feed import last_deliveries, parse_feed, rejected_lines
-from fleetlens.scale.joins import SideTable
 from fleetlens.scale.scratch import concurrently, stage
+from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.documents import DocumentStore
 from fleetlens.sources.table import Table
 
@@ -54,7 +54,8 @@ def ingest_feed(lines: DataFrame, store: DocumentStore, quarantine: Table) -> Fe
 def merge_feed(lines: DataFrame, store: DocumentStore) -> DataFrame:
     """Upsert valid lines by id. Gives the merged store, with each document's `action`."""
     stored_ids = store.read().select("doc_id")
-    delivered = SideTable.measure(store.merge(last_deliveries(stage(parse_feed(lines)))).select("doc_id"))
+    written = store.merge(last_deliveries(stage(parse_feed(lines))))
+    delivered = SideTable.measure(written.select("doc_id"))
     replaced = stored_ids.join(delivered.hinted(), "doc_id").withColumn("action", F.lit("replaced"))
     actions = delivered.rows.join(replaced, "doc_id", "left").fillna({"action": "inserted"})
     merged = store.read().join(SideTable.measure(actions).hinted(), "doc_id", "left")

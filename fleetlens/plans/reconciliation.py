@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_date
+from fleetlens.scale.copies import repeat_rows
 from fleetlens.scale.hot_keys import hot_keys_among
-from fleetlens.scale.joins import SideTable
-from fleetlens.scale.ordering import repeat_rows, running_sum
+from fleetlens.scale.joins import lookup
+from fleetlens.scale.ordering import running_sum
 from fleetlens.scale.scratch import concurrently, stage
+from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.alerts import AlertStore
 
 
@@ -55,7 +57,7 @@ def missing_alerts(main: DataFrame, mirror: DataFrame) -> DataFrame:
         )
     )
     distinct_rows = both.groupBy(*both.columns).count()
-    offered = gaps.join_to(distinct_rows, ["alert"], "datetime").where("store != short_store")
+    offered = lookup(distinct_rows, gaps, ["alert"], "datetime").where("store != short_store")
     oldest_first = ["datetime", *(name for name in main.columns if name != "datetime")]
     hot = hot_keys_among(gaps, ["alert"], "n_due")
     counted = running_sum(offered, ["alert"], oldest_first, "count", hot)

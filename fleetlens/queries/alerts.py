@@ -64,9 +64,10 @@ def repair_alert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = Snapshot(spark, data_dir).stores(alerts=True).alerts
     before = {name: set(store.table.folders()) for name, store in stores.items()}
     reconciliation.repair_alert_stores(stores["main"], stores["mirror"])
-    parts = (
-        store.table.read(folders).select(F.lit(name).alias("store"), "*", F.lit(copied).alias("copied"))
-        for name, store in stores.items()
-        for copied, folders in [(False, before[name]), (True, set(store.table.folders()) - before[name])]
-    )
-    return reduce(DataFrame.unionByName, parts).drop(*_SAMPLE)
+    parts = []
+    for name, store in stores.items():
+        received = set(store.table.folders()) - before[name]
+        for folders, copied in [(before[name], False), (received, True)]:
+            held = store.table.read(folders).drop(*_SAMPLE).withColumn("copied", F.lit(copied))
+            parts.append(held.select(F.lit(name).alias("store"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -42,7 +42,8 @@ def clipped_scalers(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def cluster_hosts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Up to eight clusters of active hosts with similar typical metrics."""
     snapshot = Snapshot(spark, data_dir)
-    return peers.cluster_hosts(peers.host_profiles(snapshot.recent_documents(now), snapshot.hosts(now)))
+    profiles = peers.host_profiles(snapshot.recent_documents(now), snapshot.hosts(now))
+    return peers.cluster_hosts(profiles)
 
 
 def upsert_models(spark: SparkSession, data_dir: str) -> DataFrame:

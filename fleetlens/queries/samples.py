@@ -13,7 +13,7 @@ from fleetlens.operators.hosts import rank_hosts
 from fleetlens.operators.series import SERIES, Series
 from fleetlens.operators.smoothing import smooth_series
 from fleetlens.plans.training import training_series
-from fleetlens.queries.snapshot import DOCUMENT_NAMES, HISTORY_START, NOW, Snapshot
+from fleetlens.queries.snapshot import HISTORY_START, NOW, Snapshot
 from fleetlens.reports import quality, sketches
 from fleetlens.scale.scratch import save_table, scratch_path
 
@@ -40,9 +40,11 @@ def host_worklist(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
 
 def training_samples(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Write the active hosts' clean 30-day feature vectors as a table, and read it back."""
-    clean = samples.feature_columns(training_series(Snapshot(spark, data_dir).documents, now).samples)
-    columns = ["sample_id", *SERIES, "ts", minute_of("ts").alias("minute"), "feature_names", "features"]
-    table = clean.select(*columns).withColumnsRenamed(DOCUMENT_NAMES)
+    clean = training_series(Snapshot(spark, data_dir).documents, now).samples
+    vectors = samples.as_documents(samples.feature_columns(clean))
+    table = vectors.withColumn("minute", minute_of("ts")).select(
+        "doc_id", "hostname", "metricset", "ts", "minute", "feature_names", "features"
+    )
     return save_table(table, scratch_path(spark, "training_samples"))
 
 
@@ -50,21 +52,21 @@ def cap_series(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataF
     """The oldest 50,000 documents of each 30-day series, numbered by time."""
     recent = samples.select_features(Snapshot(spark, data_dir).recent_documents(now))
     capped = series.cap_series(Series.of(recent.select(*SERIES, "sample_id", "ts")))
-    return capped.selectExpr(
-        "sample_id", *SERIES, "ts", "int(position) AS position", "n_rows AS n_in_series"
-    ).withColumnsRenamed(DOCUMENT_NAMES)
+    return samples.as_documents(capped).selectExpr(
+        "doc_id", "hostname", "metricset", "ts", "int(position) position", "n_rows AS n_in_series"
+    )
 
 
 def subsample_series(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A fair, repeatable draw of up to 256 complete samples from each 30-day series."""
     drawn = series.subsample_series(_recent_series(spark, data_dir, now))
-    return drawn.select(*SERIES, "draw", "sample_id", "n_samples").withColumnsRenamed(DOCUMENT_NAMES)
+    return samples.as_documents(drawn.select(*SERIES, "draw", "sample_id", "n_samples"))
 
 
 def apply_per_series(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Run a routine over every cleaned, time-ordered series; here, exponential smoothing."""
     smoothed = smooth_series(_recent_series(spark, data_dir, now))
-    return smoothed.select("sample_id", *SERIES, "position", "smoothed").withColumnsRenamed(DOCUMENT_NAMES)
+    return samples.as_documents(smoothed.select("sample_id", *SERIES, "position", "smoothed"))
 
 
 def align_metricsets(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -103,8 +105,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_changes(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The hosts that entered and left monitoring on each day after the first of the history."""
-    second_day = HISTORY_START.date() + timedelta(days=1)
-    return quality.fleet_changes(Snapshot(spark, data_dir).documents, second_day, as_utc(now).date())
+    second_day, today = HISTORY_START.date() + timedelta(days=1), as_utc(now).date()
+    return quality.fleet_changes(Snapshot(spark, data_dir).documents, second_day, today)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

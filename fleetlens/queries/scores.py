@@ -93,7 +93,7 @@ def compact_score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_score_documents(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Drop run days older than 120 days from a copy of the store; count each day before and after."""
+    """Drop run days older than 120 days from a copy of the store, counting before and after."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.stores(scores=True).scores
     store.purge(as_utc(now).date())

@@ -56,7 +56,8 @@ FROM lowest GROUP BY ALL
 ANOMALY_EPISODES = f"""{WITH},
 anomalous AS (
     SELECT hostname, feature_set, ts, min(score) AS score,
-           ts - to_minutes(row_number() OVER (PARTITION BY hostname, feature_set ORDER BY ts)) AS run
+           ts - to_minutes(row_number() OVER (PARTITION BY hostname, feature_set ORDER BY ts))
+           AS run
     FROM points WHERE label = -1 GROUP BY hostname, feature_set, ts)
 SELECT hostname, feature_set, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_minutes,
        min(score) AS min_score, first(ts ORDER BY score, ts) AS worst_ts
@@ -78,7 +79,8 @@ judged AS (
     SELECT feature_set, threshold, hostname, score < threshold AS alerts,
            count(*) FILTER (score < threshold)
            OVER (PARTITION BY feature_set, threshold, ts::DATE) AS that_day
-    FROM (SELECT feature_set, unnest([0, -0.05, -0.1, -0.15, -0.2]::DOUBLE[]) AS threshold FROM sets)
+    FROM (SELECT feature_set, unnest([0, -0.05, -0.1, -0.15, -0.2]::DOUBLE[]) AS threshold
+          FROM sets)
     LEFT JOIN lowest USING (feature_set))
 SELECT feature_set, threshold, count(hostname) AS n_points, count(*) FILTER (alerts) AS n_alerts,
        count(DISTINCT hostname) FILTER (alerts) AS n_hosts, max(that_day) AS peak_day_alerts

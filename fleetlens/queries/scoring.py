@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.times import minute_of, scoring_start
-from fleetlens.operators.samples import filter_lookback, select_features
+from fleetlens.operators.samples import as_documents, filter_lookback, select_features
 from fleetlens.operators.scaler import apply_scaler
 from fleetlens.operators.scoring import current_versions, score_all_sets
 from fleetlens.operators.series import SERIES
-from fleetlens.plans import scoring, training
-from fleetlens.queries.snapshot import DOCUMENT_NAMES, NOW, Snapshot
+from fleetlens.plans import refinement, scoring
+from fleetlens.queries.snapshot import NOW, Snapshot
 from fleetlens.reports import alerts, models, quality
 
 
@@ -60,13 +60,14 @@ def scale_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     scalers = current_versions(snapshot.models, "feature_names", "means", "scales")
     scaled = apply_scaler(select_features(snapshot.documents), scalers)
-    return scaled.select("sample_id", *SERIES, "trained_at", "scaled").withColumnsRenamed(DOCUMENT_NAMES)
+    return as_documents(scaled.select("sample_id", *SERIES, "trained_at", "scaled"))
 
 
 def recalibrate_offsets(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Reset the offsets in a copy of the model store from the last 30 days."""
     snapshot = Snapshot(spark, data_dir)
-    return training.recalibrate_offsets(snapshot.documents, snapshot.stores(models=True).models, now)
+    store = snapshot.stores(models=True).models
+    return refinement.recalibrate_offsets(snapshot.documents, store, now)
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

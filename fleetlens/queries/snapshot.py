@@ -31,9 +31,6 @@ TABLES = {
     "alerts_mirror": schemas.ALERTS,
 }
 
-# For results whose samples are all single documents.
-DOCUMENT_NAMES = {"sample_id": "doc_id", "feature_set": "metricset"}
-
 
 class Snapshot:
     """The tables in `data_dir`, each read with its declared schema."""
@@ -82,7 +79,8 @@ class Snapshot:
         if scores:
             copies.append(partial(stores.scores.table.append, self.scores))
         if alerts:
-            copies += [partial(s.append, self.table(f"alerts_{n}")) for n, s in stores.alerts.items()]
+            for name, store in stores.alerts.items():
+                copies.append(partial(store.append, self.table(f"alerts_{name}")))
         concurrently(self.spark, *copies)
         return stores
 

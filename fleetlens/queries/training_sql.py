@@ -61,7 +61,8 @@ WHERE list_has_all(reported, needed) GROUP BY ALL HAVING n_train > 0
 _BEFORE_SUNDAY = "ts >= TIMESTAMP '2025-02-07' AND ts < TIMESTAMP '2025-03-09'"
 
 HELD_OUT_VECTORS = f"""{WITH} {complete(f"{IS_ACTIVE} AND {_BEFORE_SUNDAY}")},
-needs AS (SELECT hostname, feature_set, list(DISTINCT feature) AS needed FROM six_sets GROUP BY ALL),
+needs AS (
+    SELECT hostname, feature_set, list(DISTINCT feature) AS needed FROM six_sets GROUP BY ALL),
 scorable AS (
     SELECT c.* FROM cells c JOIN needs n ON n.hostname = c.hostname AND feature_set = metricset
     WHERE ts >= TIMESTAMP '2025-03-09'

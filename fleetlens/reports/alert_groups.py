@@ -1,13 +1,13 @@
 """Find the groups of hosts that keep alerting together, which points to a shared cause.
 
-Pairing the hosts of every time window would be quadratic in an alert storm. The links are counted
+Pairing the hosts of each time window would be quadratic in the fleet. The links are counted
 exactly without that:
 
-* Hosts that were in the same storms form a cohort, which stands for all of them. Links that storms
-  alone explain are found between cohorts, and counted by multiplying.
-* Any other link needs a quiet window, and those hold few hosts by definition.
-* With windows ordered from rare to common, two sets that share `need` of them must meet before
-  the last `need - 1` of each. Only those first windows propose candidates.
+* A storm is a window with very many hosts. Hosts that were in the same storms form a cohort, which
+  stands for all of them. Links that storms alone explain are found between cohorts, and counted
+  by multiplying. Any other link must rest on a quiet window.
+* Candidates must share a signature of two windows, which unrelated hosts hardly ever do. A host
+  has a few signatures per window, chosen so that no link can be missed; see `_signatures`.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.scale.components import connected_components
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import concurrently, stage
+from fleetlens.scale.side_table import SideTable
 
 
 def alert_host_groups(
@@ -28,73 +29,100 @@ def alert_host_groups(
     window_seconds: int = 300,
     min_windows: int = 3,
     min_share: Fraction = Fraction(1, 10),
-    storm_hosts: int = 64,
+    storm_hosts: int | None = None,
 ) -> DataFrame:
     """Each alerting host with its `n_windows`, its `n_links`, and the group that links connect.
 
     Two hosts are linked if they share at least `min_windows` windows, and these are at least
-    `min_share` of each one's. A group is named after its smallest hostname. A window of more
-    than `storm_hosts` hosts counts as a storm, which changes the work but not the result.
+    `min_share` of each one's. A group is named after its smallest hostname. A window of more than
+    `storm_hosts` hosts, by default the root of the number of host-windows, counts as a storm;
+    that changes the work but not the result.
     """
-    hosts = stage(_window_sets(alerts, window_seconds, min_windows, min_share, storm_hosts))
+    if min_windows < 2:
+        raise ValueError("a link must rest on at least two windows")
+    share = f"(n_windows * {min_share.numerator} - 1) div {min_share.denominator} + 1"
+    need = F.expr(f"int(greatest({min_windows}, {share}))")
+    hosts = stage(_window_sets(alerts, window_seconds, storm_hosts).withColumn("need", need))
+
     (storm_links, storm_edges), quiet_edges = concurrently(
         alerts.sparkSession, lambda: _links_by_storms(hosts), lambda: _other_links(hosts)
     )
-    quiet_links = quiet_edges.selectExpr("explode(array(a, b)) AS hostname", "1L AS n_links")
-    links = storm_links.unionByName(quiet_links).groupBy("hostname").agg(F.sum("n_links").alias("n_links"))
+    links = (
+        quiet_edges.selectExpr("explode(array(a, b)) AS hostname", "1L AS n_links")
+        .unionByName(storm_links)
+        .groupBy("hostname")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
     roots = connected_components(storm_edges.unionByName(quiet_edges)).toDF("hostname", "root")
     members = stage(
         hosts.join(links, "hostname", "left")
         .join(roots, "hostname", "left")
-        .selectExpr(
-            "hostname", "n_windows", "coalesce(n_links, 0) AS n_links", "coalesce(root, hostname) AS root"
-        )
+        .fillna({"n_links": 0})
+        .selectExpr("hostname", "n_windows", "n_links", "coalesce(root, hostname) AS root")
     )
     groups = members.groupBy("root").agg(
         F.min("hostname").alias("group_name"), F.count("*").alias("group_size")
     )
-    return SideTable.measure(groups).join_to(members, ["root"], "hostname").drop("root")
+    return lookup(members, SideTable.measure(groups), ["root"], "hostname").drop("root")
 
 
-def _window_sets(
-    alerts: DataFrame, window_seconds: int, min_windows: int, min_share: Fraction, storm_hosts: int
-) -> DataFrame:
-    """For each host, the `windows` it shares with any other, rarest first, its `storms` among
-    them, and how many it would `need` to share for a link. The calendar bounds both arrays.
+def _window_sets(alerts: DataFrame, window_seconds: int, storm_hosts: int | None) -> DataFrame:
+    """For each host, the `windows` it shares with any other, rarest first, and the `storms` among
+    them. The calendar bounds both arrays.
     """
     window = F.floor(F.unix_seconds("datetime") / window_seconds).alias("window")
     visits = alerts.where("datetime IS NOT NULL").select("hostname", window).distinct()
     crowds = SideTable.measure(visits.groupBy("window").agg(F.count("*").alias("crowd")))
-    share = f"(n_windows * {min_share.numerator} - 1) div {min_share.denominator} + 1"
+    if storm_hosts is None:
+        storm_hosts = crowds.rows.agg(F.floor(F.sqrt(F.sum("crowd")))).first()[0] or 0
+    shared = "sort_array(collect_list(struct(crowd, window)) FILTER (WHERE crowd > 1))"
     return (
-        crowds.join_to(visits, ["window"], "hostname")
+        lookup(visits, crowds, ["window"], "hostname")
         .groupBy("hostname")
-        .agg(
-            F.count("*").alias("n_windows"),
-            F.expr("sort_array(collect_list(if(crowd > 1, struct(crowd, window), NULL))) AS shared"),
-        )
+        .agg(F.count("*").alias("n_windows"), F.expr(shared).alias("shared"))
         .selectExpr(
             "hostname",
             "n_windows",
-            f"int(greatest({min_windows}, {share})) AS need",
             "shared.window AS windows",
             f"filter(shared, visit -> visit.crowd > {storm_hosts}).window AS storms",
         )
     )
 
 
-def _overlapping(sets: DataFrame, n_proposing: str) -> DataFrame:
-    """The pairs (a, b) of rows, as structs, whose `windows` overlap by at least the `need` of both.
+def _signatures(sets: DataFrame, n_leading: str) -> DataFrame:
+    """Pairs (x, y) of a row's windows, of which it shares one with every row that it is linked to
+    and with which it has one of its first `n_leading` windows in common.
 
-    Candidates come from no more than the first `n_proposing` windows of each row.
+    Without their (need - 1) div 2 most crowded windows, two linked rows still share more than
+    need div 2. So if there are no more buckets than that, two shared windows fall into the same
+    one, or one is leading and another is not. Bucket counts are powers of two, so that the buckets
+    of a row with a greater need nest in those of the other.
     """
-    prefix = f"slice(windows, 1, greatest(least(size(windows) - need + 1, {n_proposing}), 0))"
-    index = SideTable.measure(
-        sets.selectExpr("hostname", "need", "size(windows) AS size", f"explode({prefix}) AS window")
+    kept = sets.selectExpr(
+        "hostname",
+        "need",
+        "size(windows) AS size",
+        f"{n_leading} AS n_leading",
+        "slice(windows, 1, greatest(size(windows) - (need - 1) div 2, 0)) AS kept",
+        "shiftleft(1, length(bin(need)) - 2) AS n_buckets",
+    ).where("size >= need")
+    row = ["hostname", "need", "size"]
+    return (
+        kept.withColumn("trailing", F.expr("slice(kept, n_leading + 1, size)"))
+        .withColumn("window", F.expr("explode(slice(kept, 1, n_leading))"))
+        .groupBy(*row, "trailing", F.pmod("window", "n_buckets"))
+        .agg(F.sort_array(F.collect_list("window")).alias("bucket"))
+        .selectExpr("*", "posexplode(bucket) AS (place, x)")
+        .selectExpr(*row, "x", "explode(concat(slice(bucket, 1, place), trailing)) AS y")
     )
-    others = index.narrow(lambda rows: rows.toDF("other", "other_need", "other_size", "window"))
+
+
+def _overlapping(sets: DataFrame, n_leading: str) -> DataFrame:
+    """The rows a and b, as structs, that share a signature and as many windows as both `need`."""
+    index = SideTable.measure(_signatures(sets, n_leading))
+    others = index.select("hostname AS other", "need AS other_need", "size AS other_size", "x", "y")
     candidates = (
-        others.join_to(spread_over_cores(index.rows, "hostname", "window"), ["window"], "hostname")
+        lookup(spread_over_cores(index.rows, "hostname", "x"), others, ["x", "y"], "hostname")
         .where("hostname < other AND greatest(need, other_need) <= least(size, other_size)")
         .select("hostname", "other")
         .distinct()
@@ -109,13 +137,10 @@ def _overlapping(sets: DataFrame, n_proposing: str) -> DataFrame:
 def _links_by_storms(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each host's number of links that storms alone explain, and edges that connect the same."""
     stormy = hosts.where("size(storms) >= need").selectExpr("hostname", "need", "storms AS windows")
-    cohorts = SideTable.measure(
-        stormy.groupBy("windows", "need").agg(F.min("hostname").alias("cohort"), F.count("*").alias("n"))
-    )
-    pairs = stage(
-        _overlapping(cohorts.rows.withColumnRenamed("cohort", "hostname"), "size(windows)")
-        .selectExpr("a.hostname AS a", "b.hostname AS b", "a.n AS n_a", "b.n AS n_b")
-    )
+    named = [F.min("hostname").alias("cohort"), F.count("*").alias("n")]
+    cohorts = SideTable.measure(stormy.groupBy("windows", "need").agg(*named))
+    alike = _overlapping(cohorts.rows.withColumnRenamed("cohort", "hostname"), "size(windows)")
+    pairs = stage(alike.selectExpr("a.hostname AS a", "b.hostname AS b", "a.n n_a", "b.n n_b"))
     reach = (
         pairs.selectExpr("stack(2, a, n_b, b, n_a) AS (cohort, n)")
         .unionByName(cohorts.rows.selectExpr("cohort", "n - 1 AS n"))
@@ -123,7 +148,7 @@ def _links_by_storms(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.sum("n").alias("n_links"))
     )
     linked = cohorts.narrow(lambda rows: rows.drop("n").join(reach, "cohort"))
-    members = linked.join_to(stormy, ["windows", "need"], "hostname")
+    members = lookup(stormy, linked, ["windows", "need"], "hostname")
     edges = members.selectExpr("cohort AS a", "hostname AS b").unionByName(pairs.select("a", "b"))
     return members.select("hostname", "n_links"), edges
 

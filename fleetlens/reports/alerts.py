@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from fleetlens.functions.scores import each_set
 from fleetlens.functions.times import MINUTE, add_seconds, instant, minute_of, utc_date
 from fleetlens.operators.align import with_all_set
+from fleetlens.operators.hosts import restrict_to_hosts
 from fleetlens.operators.samples import select_features
 from fleetlens.operators.scaler import apply_scaler
 from fleetlens.operators.scoring import attach_models, score_samples
 from fleetlens.operators.series import SERIES
 from fleetlens.policy import ALERT_THRESHOLD, SCORING_MINUTES
 from fleetlens.registry import ALL, METRICSETS
+from fleetlens.scale.copies import repeat_rows
 from fleetlens.scale.hot_keys import find_hot_keys
-from fleetlens.scale.joins import SideTable
-from fleetlens.scale.ordering import repeat_rows, running_max, running_sum_of_table
+from fleetlens.scale.ordering import running_max, running_sum_of_table
+from fleetlens.scale.scratch import stage
 
 _RECORD = ["hostname", "feature", "status", "score", "datetime"]
 
@@ -78,17 +80,22 @@ def alert_metric_context(alerts: DataFrame, documents: DataFrame, since: datetim
     This as-of join puts alerts and documents on one timeline per series and carries the latest
     document forward, so no alert is ever paired with more than one document.
     """
-    concerned = F.when(F.col("feature") == ALL, F.lit(list(METRICSETS))).otherwise(F.array("feature"))
+    is_all = F.col("feature") == ALL
+    concerned = F.when(is_all, F.lit(list(METRICSETS))).otherwise(F.array("feature"))
     questions = (
         alerts.where(F.col("datetime") >= instant(since))
-        .select("hostname", "feature", F.col("datetime").alias("ts"))
+        .selectExpr("hostname", "datetime AS ts", "true AS is_alert", "feature AS name")
         .distinct()
-        .withColumns({"feature_set": F.explode(concerned), "is_alert": F.lit(True)})
-        .withColumn("name", F.col("feature"))
+        .withColumn("feature", F.col("name"))
+        .withColumn("feature_set", F.explode(concerned))
     )
-    asked = SideTable.measure(questions.select(*SERIES).distinct())
-    answers = asked.join_to(select_features(documents), SERIES, "sample_id", "left_semi").selectExpr(
-        *SERIES, "ts", "false AS is_alert", "sample_id AS name", "struct(ts, sample_id, readings) AS doc"
+    alerting_hosts = questions.select("hostname").distinct()
+    answers = select_features(restrict_to_hosts(documents, alerting_hosts)).selectExpr(
+        *SERIES,
+        "ts",
+        "false AS is_alert",
+        "sample_id AS name",
+        "struct(ts, sample_id, readings) AS doc",
     )
     timeline = answers.unionByName(questions, allowMissingColumns=True)
     hot = find_hot_keys(timeline, SERIES)
@@ -114,10 +121,11 @@ def explain_alerts(
     series, used = attach_models(select_features(documents), models)
     scores = score_samples(with_all_set(series), used, keep=("sample_id", "readings", "present"))
     scalers = used.select(*SERIES, "feature_names", "means", "scales")
-    farthest_first = "sort_array(transform(scaled, (z, place) -> struct(-abs(z), place)))"
+    alerting = stage(scores.where(F.col("score") < threshold))
+    farthest_first = "sort_array(transform(scaled, (z, place) -> struct(-abs(z), place))).place"
     return (
-        apply_scaler(scores.where(F.col("score") < threshold), scalers)
-        .selectExpr("*", f"posexplode(slice({farthest_first}.place, 1, {n_features})) AS (rank, place)")
+        apply_scaler(alerting, scalers)
+        .selectExpr("*", f"posexplode(slice({farthest_first}, 1, {n_features})) AS (rank, place)")
         .selectExpr(
             *SERIES,
             "sample_id",

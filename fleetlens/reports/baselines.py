@@ -23,9 +23,9 @@ def scalers_by_run(documents: DataFrame, run_days: Sequence[date]) -> DataFrame:
     apart by the features that are present.
     """
     start, end = training_start(midnight(min(run_days))), midnight(max(run_days))
-    samples = select_features(filter_lookback(documents, start, end)).withColumn("day", utc_date("ts"))
+    samples = select_features(filter_lookback(documents, start, end))
     daily = (
-        finite_values(samples, *SERIES, "day", "present")
+        finite_values(samples.withColumn("day", utc_date("ts")), *SERIES, "day", "present")
         .groupBy(*SERIES, "day", "present", "slot")
         .agg(
             F.count("*").alias("n"),

@@ -19,8 +19,8 @@ def latest_host_status(
     documents: DataFrame, now: datetime, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """The live board: each host's newest minute, its worst set there, and how old that is."""
-    candidates = (f"struct({SCORE_OF[n]} AS score, {i} AS place)" for i, n in enumerate(FEATURE_SETS))
-    newest_then_worst = f"struct(-unix_micros(ts), least({', '.join(candidates)}) AS worst, ts)"
+    sets = (f"struct({score} AS score, {n} AS place)" for n, score in enumerate(SCORE_OF.values()))
+    newest_then_worst = f"struct(-unix_micros(ts), least({', '.join(sets)}) AS worst, ts)"
     score = F.col("pick.worst.score")
     severity = F.when(score < threshold, "alert").when(score < 0, "anomaly").otherwise("normal")
     behind = F.unix_seconds(minute_of(instant(now))) - F.unix_seconds("pick.ts")
@@ -107,13 +107,14 @@ def threshold_sweep(
         .agg(F.count("*").alias("n_points"), *map(F.expr, below))
     )
     # A row of nulls brings every cell into the result, even from an empty store.
-    padded = host_days.unionByName(documents.sparkSession.range(1).select(), allowMissingColumns=True)
-    stacked = ", ".join(f"'{name}', {t!r}D, n_{i}" for i, (name, t) in enumerate(cells))
-    counts = padded.selectExpr(
-        "hostname", "day", "n_points", f"stack({len(cells)}, {stacked}) AS (feature_set, threshold, n)"
-    )
-    margins = counts.groupingSets([[*cell, "hostname"], [*cell, "day"]], *cell, "hostname", "day").agg(
-        F.sum("n_points").alias("n_points"), F.sum("n").alias("n")
+    blank = documents.sparkSession.range(1).select()
+    listed = ", ".join(f"'{name}', {t!r}D, n_{i}" for i, (name, t) in enumerate(cells))
+    each_cell = f"stack({len(cells)}, {listed}) AS (feature_set, threshold, n)"
+    margins = (
+        host_days.unionByName(blank, allowMissingColumns=True)
+        .selectExpr("hostname", "day", "n_points", each_cell)
+        .groupingSets([[*cell, "hostname"], [*cell, "day"]], *cell, "hostname", "day")
+        .agg(F.sum("n_points").alias("n_points"), F.sum("n").alias("n"))
     )
     return margins.groupBy(*cell).agg(
         F.expr("sum(if(day IS NULL, 0, n_points)) AS n_points"),

@@ -23,7 +23,8 @@ from fleetlens.operators.scoring import (
 )
 from fleetlens.operators.series import SERIES, Series
 from fleetlens.registry import METRICSETS
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
+from fleetlens.scale.side_table import SideTable
 
 
 def _depths(trees: pa.Array) -> pa.Array:
@@ -97,7 +98,7 @@ def forest_feature_usage(models: DataFrame) -> DataFrame:
         )
     )
     return (
-        latest.selectExpr(*SERIES, "means", "scales", "posexplode(feature_names) AS (place, feature)")
+        latest.selectExpr("*", "posexplode(feature_names) AS (place, feature)")
         .selectExpr(*SERIES, "place", "feature", "means[place] AS mean", "scales[place] AS scale")
         .join(splits, [*SERIES, "place"], "left")
         .selectExpr(
@@ -159,7 +160,7 @@ def feature_drift(documents: DataFrame, models: DataFrame) -> DataFrame:
     latest = current_versions(of_metricsets, "feature_names", "means", "scales")
     scalers = SideTable.measure(latest.withColumn("slots", features.slots()))
     drift = (
-        scalers.join_to(select_features(documents), SERIES, "sample_id")
+        lookup(select_features(documents), scalers, SERIES, "sample_id")
         .where("ts >= trained_at")
         .selectExpr("*", "posexplode(slots) AS (place, slot)")
         .selectExpr(*SERIES, "place", "(get(readings, slot) - means[place]) / scales[place] AS z")

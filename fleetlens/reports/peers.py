@@ -55,8 +55,8 @@ def cluster_hosts(
     else:
         # The default solver fails when there are fewer different profiles than clusters.
         k_means = partial(KMeans, k=max_clusters, initSteps=4, maxIter=100, solver="row")
-        starts = (k_means(seed=seed + n) for n in range(n_starts))
-        fitted = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
+        fits = (partial(k_means(seed=seed + n).fit, points) for n in range(n_starts))
+        fitted = concurrently(points.sparkSession, *fits)
         members = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
     one_row_per_cluster = members.groupBy("prediction").agg(
         F.min("hostname").alias("cluster_name"),

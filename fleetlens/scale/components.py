@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
 from fleetlens.scale.limits import task_rows
 from fleetlens.scale.scratch import stage
+from fleetlens.scale.side_table import SideTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,25 +20,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tail joins a neighboring head. That removes a quarter of the nodes or more on average, even in
     a long chain, so the steps are logarithmic in number and ever cheaper.
     """
-    nodes = stage(edges.select("a", "b"))
-    edges, merges = nodes.where("a != b"), []
+    graph = stage(edges.select("a", "b"))
+    edges, merges = graph.where("a != b"), []
     while edges.count() > task_rows(edges.sparkSession):
         merges.append(_merge_step(edges, seed=len(merges)))
-        moved = _follow(_follow(edges, "a", merges[-1], "b"), "b", merges[-1], "a")
-        edges = stage(moved.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        moved = _follow(_follow(edges, "a", merges[-1], "b"), "b", merges[-1], "a").where("a != b")
+        edges = stage(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     remaining = edges.groupBy(F.lit("graph").alias("whole"))
     roots = remaining.applyInArrow(_roots_in_task, "node string, root string")
     for merge in reversed(merges):
         known = SideTable.measure(roots)
         roots = known.rows.unionByName(_follow(merge.rows, "root", known, "node"))
-    everyone = nodes.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    everyone = graph.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return everyone.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _merge_step(edges: DataFrame, seed: int) -> SideTable:
     """The neighbor, as `root`, that each merging `node` joins."""
-    arcs = edges.selectExpr("inline(array(struct(a AS node, b AS root), struct(b AS node, a AS root)))")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, root)")
     tail_to_head = arcs.where(f"xxhash64({seed}, node) < 0 AND xxhash64({seed}, root) >= 0")
     return SideTable.measure(tail_to_head.groupBy("node").agg(F.min("root").alias("root")))
 
@@ -45,7 +46,7 @@ def _merge_step(edges: DataFrame, seed: int) -> SideTable:
 def _follow(rows: DataFrame, column: str, roots: SideTable, spread_by: str) -> DataFrame:
     """Replace the nodes in a column by their roots, where they have one."""
     targets = roots.narrow(lambda table: table.select("node", "root").toDF(column, "target"))
-    followed = targets.join_to(rows, [column], spread_by, "left")
+    followed = lookup(rows, targets, [column], spread_by, "left")
     return followed.withColumn(column, F.coalesce("target", column)).drop("target")
 
 

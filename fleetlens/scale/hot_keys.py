@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.copies import repeat_rows, salted_join
 from fleetlens.scale.limits import task_rows
 from fleetlens.scale.scratch import stage
+from fleetlens.scale.side_table import SideTable
+
+# A model can weigh a megabyte, so no single task makes more copies of one than this.
+_COPIES_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -19,33 +23,38 @@ class HotKeys:
 
     keys: tuple[str, ...]
     shards: SideTable
+    most_shards: int
 
     def split(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
-        hot = self.shards.select(*self.keys)
-        return (
-            hot.join_to(rows, self.keys, spread_by, "left_anti"),
-            hot.join_to(rows, self.keys, spread_by, "left_semi"),
-        )
+        return self._join(rows, spread_by, "left_anti"), self._join(rows, spread_by, "left_semi")
 
     def stage_apart(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """Like `split`, for rows that are costly to compute: both parts are staged in one pass."""
-        marked = self.shards.join_to(rows, self.keys, spread_by, "left")
-        staged = stage(marked.select(*rows.columns, F.expr("int(n_shards > 0) AS is_hot")), "is_hot")
-        parts = (staged.where(f"is_hot {test}").drop("is_hot") for test in ("IS NULL", "= 1"))
-        return tuple(parts)
+        marked = self._join(rows, spread_by, "left")
+        kind = F.expr("if(n_shards IS NULL, 'ordinary', 'hot') AS kind")
+        staged = stage(marked.select(*rows.columns, kind), "kind")
+        ordinary, hot = (staged.where(F.col("kind") == name) for name in ("ordinary", "hot"))
+        return ordinary.drop("kind"), hot.drop("kind")
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add `shard`: 0 for an ordinary key, and one of its shards for a hot one."""
-        sized = self.shards.join_to(rows, self.keys, spread_by, "left")
         shard = F.coalesce(F.pmod(F.xxhash64(spread_by), "n_shards"), F.lit(0))
-        return sized.withColumn("shard", shard).drop("n_shards")
+        return self._join(rows, spread_by, "left").withColumn("shard", shard).drop("n_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that describe a key, such as its models, once for each `shard`."""
-        sized = rows.join(self.shards.hinted(), list(self.keys), "left")
-        shards = F.expr("explode(sequence(0L, coalesce(n_shards, 1) - 1))")
-        return sized.withColumn("shard", shards).drop("n_shards")
+        sized = rows.join(self.shards.hinted(), list(self.keys), "left").fillna({"n_shards": 1})
+        each_shard = F.expr("explode(sequence(0L, n_shards - 1))")
+        few = F.col("n_shards") <= _COPIES_PER_TASK
+        copies = sized.where(few).withColumn("shard", each_shard)
+        if self.most_shards > _COPIES_PER_TASK:
+            many = repeat_rows(sized.where(~few), "n_shards", _COPIES_PER_TASK)
+            copies = copies.unionByName(many.withColumnRenamed("copy", "shard"))
+        return copies.drop("n_shards")
+
+    def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
+        return salted_join(rows, self.shards, self.keys, spread_by, how)
 
 
 def hot_keys_among(sizes: SideTable, keys: Sequence[str], size: str) -> HotKeys | None:
@@ -55,12 +64,11 @@ def hot_keys_among(sizes: SideTable, keys: Sequence[str], size: str) -> HotKeys
     if large.rows.isEmpty():
         return None
     n_shards = F.ceil(F.max(size) / limit).alias("n_shards")
-    return HotKeys(tuple(keys), SideTable.measure(large.rows.groupBy(*keys).agg(n_shards)))
+    shards = SideTable.measure(large.rows.groupBy(*keys).agg(n_shards))
+    return HotKeys(tuple(keys), shards, shards.rows.agg(F.max("n_shards")).first()[0])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count the rows of each key, and give the keys above the task limit, or None."""
-    limit = task_rows(rows.sparkSession)
-    n_shards = F.ceil(F.count("*") / limit).alias("n_shards")
-    shards = SideTable.measure(rows.groupBy(*keys).agg(n_shards).where("n_shards > 1"))
-    return None if shards.rows.isEmpty() else HotKeys(tuple(keys), shards)
+    large = rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows.sparkSession))
+    return hot_keys_among(SideTable.measure(large), keys, "count")

@@ -2,60 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetlens.scale.files import Location
-from fleetlens.scale.limits import broadcast_bytes
-from fleetlens.scale.scratch import save_table, scratch_path
+from fleetlens.scale.hot_keys import find_hot_keys
+from fleetlens.scale.side_table import SideTable
 
-SALTS = 32
 
-# Without compression, the size of the files is the size of the data.
-_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+def lookup(
+    facts: DataFrame, table: SideTable, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `facts`, on the left, to a side table without sending a hot key to one task.
 
-
-@dataclass(frozen=True)
-class SideTable:
-    """A staged table of known size, such as the host list or the scalers of all series."""
-
-    rows: DataFrame
-    is_small: bool
-
-    @classmethod
-    def measure(cls, rows: DataFrame) -> SideTable:
-        """Compute the table once, and check whether it is small enough to broadcast."""
-        spark = rows.sparkSession
-        path = scratch_path(spark, "side")
-        staged = save_table(rows, path, **_UNCOMPRESSED)
-        return cls(staged, Location(spark, path).n_bytes() <= broadcast_bytes(spark))
-
-    def narrow(self, change: Callable[[DataFrame], DataFrame]) -> SideTable:
-        """Filter, project or aggregate the table; the measured size stays an upper bound."""
-        return replace(self, rows=change(self.rows))
-
-    def select(self, *columns: str) -> SideTable:
-        """Keep some columns."""
-        return self.narrow(lambda rows: rows.select(*columns))
-
-    def hinted(self) -> DataFrame:
-        """The rows, for a join whose other side has no hot key."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
-
-    def join_to(
-        self, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-    ) -> DataFrame:
-        """Join `facts`, on the left, to this table without sending a hot key to one task.
-
-        A table too large to broadcast is repeated once per salt, and each fact takes its salt
-        from `spread_by`, a column that varies within a key. Adaptive execution splits further
-        whatever is still skewed.
-        """
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), list(on), how)
-        salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    A small table is broadcast. For a larger one the facts are counted first. Those of a hot key
+    are then dealt to shards by `spread_by`, a column that varies within a key, and only that
+    key's rows of the table are repeated.
+    """
+    hot = None if table.is_small else find_hot_keys(facts, on)
+    if hot is None:
+        return facts.join(table.hinted(), list(on), how)
+    copies = hot.replicate(table.rows).hint("merge")
+    return hot.scatter(facts, spread_by).join(copies, [*on, "shard"], how).drop("shard")

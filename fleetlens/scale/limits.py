@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 TASK_ROWS = "spark.fleetlens.taskRows"
 BROADCAST_BYTES = "spark.fleetlens.broadcastBytes"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task takes whole. Two a minute for 30 days fit."""
@@ -21,5 +24,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys for a step that is bound by CPU, which Spark must not merge by bytes."""
     spark = rows.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *keys)
+    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS)
+    return rows.repartition(max(int(configured), spark.sparkContext.defaultParallelism), *keys)

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.scale.hot_keys import HotKeys
-from fleetlens.scale.joins import SideTable
-from fleetlens.scale.limits import task_rows
 from fleetlens.scale.scratch import stage
+from fleetlens.scale.side_table import SideTable
 
 Order = Sequence[Column | str]
 Aggregate = Callable[[str], Column]
@@ -40,7 +39,8 @@ def _in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Order, value: str, aggregate: Aggregate, merge: str
 ) -> DataFrame:
     # Range bounds come from a sample. Staging fixes them, so that a retry finds the same ones.
-    ranged = stage(rows.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*keys, *order)
+    ranged = stage(in_order.withColumn("part", F.spark_partition_id()))
     parts = Window.partitionBy(*keys).orderBy("part")
     starts = SideTable.measure(
         ranged.groupBy(*keys, "part")
@@ -120,14 +120,3 @@ def exact_quantile(value: str, fraction: Column) -> Column:
     lower = F.min(F.when(F.col("running") > F.floor(place), F.col(value)))
     upper = F.min(F.when(F.col("running") > F.ceil(place), F.col(value)))
     return lower + (upper - lower) * F.min(place - F.floor(place))
-
-
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Repeat each row `count` times, numbered by `copy` from 0. Many copies share out the work."""
-    block = task_rows(rows.sparkSession)
-    blocks = rows.where(F.col(count) > 0).withColumn(
-        "first_copy", F.expr(f"explode(sequence(0L, {count} - 1, {block}))")
-    )
-    copies = F.expr(f"explode(sequence(first_copy, least(first_copy + {block}, {count}) - 1))")
-    spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
-    return spread.withColumn("copy", copies).drop("first_copy")

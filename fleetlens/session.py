@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,6 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing 120 daily folders directly is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,3 +23,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("fleetlens").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

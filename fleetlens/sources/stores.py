@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from fleetlens.sources.alerts import AlertStores, open_alert_store
+from fleetlens.sources.alerts import AlertStores, FileAlertStore, open_alert_store
 from fleetlens.sources.models import ModelStore
 from fleetlens.sources.scores import ScoreStore
+from fleetlens.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,14 @@ class Stores:
         return cls(ModelStore(spark, models), ScoreStore(spark, scores), alert_stores)
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, alerts: Mapping[str, str] | None = None) -> Stores:
+    def under(
+        cls, spark: SparkSession, root: str, alerts: Mapping[str, str] | None = None
+    ) -> Stores:
         """Open the stores in the usual folders of `root`; alerts may be kept elsewhere."""
         alerts = alerts or {name: f"{root}/alerts_{name}" for name in ("main", "mirror")}
         return cls.at(spark, f"{root}/models", f"{root}/scores", alerts)
+
+    def tables(self) -> list[Table]:
+        """The tables of those stores that are kept in files."""
+        in_files = [store for store in self.alerts.values() if isinstance(store, FileAlertStore)]
+        return [store.table for store in (self.models, self.scores, *in_files)]

@@ -5,14 +5,17 @@
 
 A change first writes its rows to new folders and then publishes the next list of folders. A job
 that stops before then has changed nothing. Folders that drop out of the list are not removed,
-because a running reader may still need them; `retired_folders` names them for housekeeping.
+because a running reader may still need them; `retired_paths` names them for housekeeping.
+
+Jobs may write to a table side by side, as long as they do not write the same keys.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
@@ -22,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from fleetlens.functions.times import to_micros
+from fleetlens.functions.times import DAY, to_micros
 from fleetlens.scale.files import Location
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.side_table import SideTable
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,6 +53,12 @@ class Folder(NamedTuple):
         """Whether the folder holds a row of that time or later."""
         return self.newest is not None and self.newest >= micros
 
+    def overlaps(self, other: Folder) -> bool:
+        """Whether two folders can hold rows of the same time."""
+        if self.oldest is None or other.oldest is None:
+            return True
+        return self.reaches(other.oldest) and other.reaches(self.oldest)
+
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -94,7 +103,7 @@ class Table:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders. A new table is empty."""
-        return self.scan(self.folders() if folders is None else folders).select(*self.columns)
+        return self._scan(self.folders() if folders is None else folders).select(*self.columns)
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows whose time column is not before `start`."""
@@ -102,18 +111,6 @@ class Table:
         recent = self.read(folder for folder in self.folders() if folder.reaches(micros))
         return recent.where(F.col(self.time_column) >= F.timestamp_micros(F.lit(micros)))
 
-    def scan(self, folders: Iterable[Folder]) -> DataFrame:
-        """Like `read`, with the `write` and partition columns that name each row's folder."""
-        schema = f"{self.schema}, write string"
-        if self.partition_value is not None:
-            schema += f", {self.partition_by} string"
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
-        if not paths:
-            nothing = self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-            return nothing.select("row.*").limit(0)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
-        return reader.load(paths, self.file_format)
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> list[Folder]:
         """Add rows and give their folders. A micro-batch that comes again adds nothing."""
         return self.replace([], rows, batch)
@@ -133,26 +130,25 @@ class Table:
 
         Only folders that hold such a key are rewritten.
         """
-        stored = self.folders()
-        written = self.write(rows)
-        if written and self.time_column in keys:
-            oldest = min(folder.oldest for folder in written)
-            newest = max(folder.newest for folder in written)
-            stored = [f for f in stored if f.reaches(oldest) and f.oldest <= newest]
+        stored, written = self.folders(), self.write(rows)
+        if self.time_column in keys:
+            stored = [old for old in stored if any(old.overlaps(new) for new in written)]
         outdated, survivors = [], []
         if written and stored:
-            side = SideTable.measure(self.read(written).select(*keys))
-            new_keys = side.hinted()
-            same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            clashes = self.scan(stored).alias("old").join(new_keys.alias("new"), same_key, "semi")
-            names = {row[0] for row in clashes.select(self._folder_name()).distinct().collect()}
-            if outdated := [folder for folder in stored if folder.name in names]:
-                old_rows = self.read(outdated).alias("old")
-                kept_rows = old_rows.join(new_keys.alias("new"), same_key, "anti")
-                survivors = self.write(kept_rows, grouped=side.is_small)
+            outdated, survivors = self._without(self.read(written).select(*keys), stored)
         self.commit(written + survivors, outdated)
         return written
 
+    def consolidate(self) -> None:
+        """Merge the many small folders that frequent runs leave into one per partition and day."""
+        groups = defaultdict(list)
+        for folder in self.folders():
+            day = None if folder.newest is None else folder.newest // (DAY * 1_000_000)
+            groups[folder.partition, day].append(folder)
+        for folders in groups.values():
+            if len(folders) > 1:
+                self.commit(self.write(self.read(folders).hint("rebalance"), grouped=True), folders)
+
     def write(self, rows: DataFrame, grouped: bool = False) -> list[Folder]:
         """Write rows to new folders, which no reader sees until they are committed.
 
@@ -194,11 +190,12 @@ class Table:
         """Whether the table already reflects this micro-batch."""
         return self._latest().batches.get(batch.query_id, -1) >= batch.number
 
-    def retired_folders(self) -> list[str]:
-        """The paths that the table does not use: replaced, purged, or not yet committed."""
+    def retired_paths(self) -> list[str]:
+        """What the table does not use: old commits, and replaced, purged or uncommitted folders."""
         live = {folder.name for folder in self.folders()}
         live_writes = {name.partition("/")[0] for name in live}
-        retired = []
+        commits = Location(self.spark, f"{self.path}/_commits").children("*.json")
+        retired = [f"_commits/{name}" for name in commits[:-1]]
         for write in Location(self.spark, self.path).children("write=*"):
             if write in live_writes:
                 partitions = Location(self.spark, f"{self.path}/{write}").children("*=*")
@@ -207,6 +204,31 @@ class Table:
                 retired.append(write)
         return [f"{self.path}/{name}" for name in retired]
 
+    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
+        """Like `read`, with the `write` and partition columns that name each row's folder."""
+        schema = f"{self.schema}, write string"
+        if self.partition_value is not None:
+            schema += f", {self.partition_by} string"
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
+        if not paths:
+            nothing = self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
+            return nothing.select("row.*").limit(0)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
+        return reader.load(paths, self.file_format)
+
+    def _without(self, keys: DataFrame, folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:
+        """The folders that hold any of the keys, and new ones with all their other rows."""
+        side = SideTable.measure(keys)
+        new = side.hinted().alias("new")
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys.columns]
+        clashes = self._scan(folders).alias("old").join(new, same_key, "left_semi")
+        names = {row[0] for row in clashes.select(self._folder_name()).distinct().collect()}
+        if not names:
+            return [], []
+        outdated = [folder for folder in folders if folder.name in names]
+        others = self.read(outdated).alias("old").join(new, same_key, "left_anti")
+        return outdated, self.write(others, grouped=side.is_small)
+
     def _folder_name(self) -> Column:
         name = F.concat(F.lit("write="), "write")
         if self.partition_by is None:
@@ -218,7 +240,7 @@ class Table:
         if self.time_column is None or not folders:
             return folders
         micros = F.unix_micros(self.time_column)
-        ranges = self.scan(folders).groupBy(self._folder_name()).agg(F.min(micros), F.max(micros))
+        ranges = self._scan(folders).groupBy(self._folder_name()).agg(F.min(micros), F.max(micros))
         return sorted(Folder(*row) for row in ranges.collect())
 
     def _commit_file(self, version: int) -> Location:

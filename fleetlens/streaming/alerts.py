@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,14 +16,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.functions.times import floor_time
 from fleetlens.sources.table import Table
-from fleetlens.streaming.align import DISORDER
 from fleetlens.streaming.runner import Runner
 
 FIVE_MINUTES = timedelta(minutes=5)
 
-_TALLY = "hostname string, feature string, micros bigint, n_alerts bigint, min_score double"
-_WINDOWS = "window_start timestamp, feature string, n_alerts bigint, n_hosts bigint, min_score double"
-_NOTICES = "hostname string, feature string, notified_at timestamp, n_alerts bigint, min_score double"
+_COUNTS = "n_alerts bigint, min_score double"
+_TALLY = f"hostname string, feature string, micros bigint, {_COUNTS}"
+_NOTICES = f"hostname string, feature string, notified_at timestamp, {_COUNTS}"
+_WINDOWS = (
+    "window_start timestamp, feature string, n_alerts bigint, n_hosts bigint, min_score double"
+)
 
 
 def _tally(alerts: DataFrame, time: Column) -> DataFrame:
@@ -60,7 +63,7 @@ def stream_alert_windows(
     tallies = (
         _tally(alerts, floor_time("datetime", int(length.total_seconds())))
         .withColumn("window_start", F.timestamp_micros("micros"))
-        .withWatermark("window_start", f"{int((length + DISORDER).total_seconds())} seconds")
+        .withWatermark("window_start", runner.watermark_delay(length))
     )
     newcomers = tallies.select(*key, "hostname").dropDuplicates()
     counts = (
@@ -89,29 +92,22 @@ def stream_alert_suppression(
     An alert that no notice covers opens one at once. Covered alerts update its count but never
     extend it. The state is the one open notice of each host and set.
     """
-    quiet_micros = quiet // timedelta(microseconds=1)
-    fields = ["micros", "n_alerts", "min_score"]
+    quiet_micros = max(quiet // timedelta(microseconds=1), 1)
 
     def notify(
-        key: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState
+        key: tuple[str, str], tallies: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        held = [pd.DataFrame([state.get], columns=fields)] if state.exists else []
-        tallies = pd.concat([*held, *(chunk[fields] for chunk in chunks)])
-        micros, counts, scores = (tallies[name].to_numpy() for name in fields)
-        if held:
-            # An alert that comes out of order counts toward the open notice.
-            micros = np.maximum(micros, micros[0])
-        order = np.argsort(micros)
-        openers = _openers(micros[order], quiet_micros)
-        opened = (
-            micros[order][openers],
-            np.add.reduceat(counts[order], openers),
-            np.minimum.reduceat(scores[order], openers),
-        )
-        state.update(tuple(column[-1].item() for column in opened))
-        yield pd.DataFrame({"hostname": key[0], "feature": key[1], **dict(zip(fields, opened))})
-
-    open_notice = "micros bigint, n_alerts bigint, min_score double"
+        # The open notice enters as one heavy alert; alerts that come out of order join it.
+        opened_at = state.get[0] if state.exists else None
+        timeline = [_Timeline(*(np.array([value]) for value in state.get))] if state.exists else []
+        for chunk in tallies:
+            part = _Timeline(chunk.micros.clip(lower=opened_at), chunk.n_alerts, chunk.min_score)
+            timeline = [_Timeline.merged([*timeline, part])]
+        covered = timeline[0].covered_by_notices(quiet_micros)
+        state.update(tuple(column[-1].item() for column in covered))
+        yield pd.DataFrame({"hostname": key[0], "feature": key[1], **covered._asdict()})
+
+    open_notice = f"micros bigint, {_COUNTS}"
     changed = (
         _tally(alerts, F.col("datetime"))
         .groupBy("hostname", "feature")
@@ -122,10 +118,31 @@ def stream_alert_suppression(
     return runner.start(changed, lambda rows, _: notices.upsert(rows, key), "update")
 
 
-def _openers(times: np.ndarray, quiet: int) -> list[int]:
-    """The places among sorted times that open a notice; one step per notice, not per alert."""
-    places, place = [], 0
-    while place < len(times):
-        places.append(place)
-        place = times.searchsorted(times[place] + quiet)
-    return places
+class _Timeline(NamedTuple):
+    """Alerts by distinct time, in order. A cycle's ticks of the clock bound it, not its alerts."""
+
+    micros: np.ndarray
+    n_alerts: np.ndarray
+    min_score: np.ndarray
+
+    @classmethod
+    def merged(cls, parts: list[_Timeline]) -> _Timeline:
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        order = columns[0].argsort()
+        ordered = cls(*(column[order] for column in columns))
+        return ordered.pooled_from(np.unique(ordered.micros, return_index=True)[1])
+
+    def covered_by_notices(self, quiet: int) -> _Timeline:
+        """One entry per notice, found in one step per notice rather than one per alert."""
+        openers, place = [], 0
+        while place < len(self.micros):
+            openers.append(place)
+            place = self.micros.searchsorted(self.micros[place] + quiet)
+        return self.pooled_from(np.array(openers))
+
+    def pooled_from(self, starts: np.ndarray) -> _Timeline:
+        return _Timeline(
+            self.micros[starts],
+            np.add.reduceat(self.n_alerts, starts),
+            np.minimum.reduceat(self.min_score, starts),
+        )

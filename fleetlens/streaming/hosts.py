@@ -61,6 +61,8 @@ def statistics_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _STATISTICS)
 
 
-def stream_running_scalers(documents: DataFrame, runner: Runner, statistics: Table) -> StreamingQuery:
+def stream_running_scalers(
+    documents: DataFrame, runner: Runner, statistics: Table
+) -> StreamingQuery:
     """Keep the statistics up to date between training runs, without rereading a document."""
     return _keep_current(feature_statistics(select_features(documents)), runner, statistics)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.times import from_micros
 from fleetlens.operators.feed import first_deliveries, parse_feed, rejected_lines
-from fleetlens.scale.joins import SideTable
 from fleetlens.scale.scratch import concurrently, stage
+from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.documents import DocumentStore
 from fleetlens.sources.table import Batch, Table
 from fleetlens.streaming.runner import Runner

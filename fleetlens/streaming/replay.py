@@ -40,8 +40,9 @@ class Replay:
         self._cuts = sorted({marks[n * _MAX_DELIVERIES // n_parts] for n in range(1, n_parts)})
 
         file_rows = max(math.ceil(n_rows / (n_parts * n_cores)), _MIN_ROWS_PER_FILE)
-        writer = rows.withColumn("delivery", self._delivery_of(arrival)).write.partitionBy("delivery")
-        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self._folder}/pending")
+        numbered = rows.withColumn("delivery", self._delivery_of(arrival))
+        writer = numbered.write.option("maxRecordsPerFile", file_rows)
+        writer.parquet(f"{self._folder}/pending", partitionBy="delivery")
 
     def run(self, job: Job) -> None:
         """Start the job after each delivery and let it drain, resuming from its checkpoint."""

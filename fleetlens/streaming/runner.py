@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.policy import CYCLE_SECONDS
 from fleetlens.scale.scratch import scratch_scope
+from fleetlens.session import settings
 from fleetlens.sources.table import Batch
 
 Cycle = Callable[[DataFrame, Batch], object]
 
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def read_stream(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
     """The Parquet files that arrive in a folder. `maxBytesPerTrigger` bounds a cycle's input."""
@@ -22,11 +26,19 @@ def read_stream(spark: SparkSession, folder: str, schema: str, **options: str |
 
 @dataclass(frozen=True)
 class Runner:
-    """Runs a stream from a checkpoint: forever, or with `drain` until its input is used up."""
+    """Runs a stream from a checkpoint: forever, or with `drain` until its input is used up.
+
+    `disorder` is how far the order in which rows are read may stray from their order of arrival.
+    """
 
     checkpoint: str
     drain: bool = False
     cycle_seconds: int = CYCLE_SECONDS
+    disorder: timedelta = timedelta(minutes=5)
+
+    def watermark_delay(self, open_for: timedelta) -> str:
+        """The watermark that keeps a group's state for as long as rows can still arrive for it."""
+        return f"{int((open_for + self.disorder).total_seconds())} seconds"
 
     def start(self, rows: DataFrame, cycle: Cycle, output_mode: str = "append") -> StreamingQuery:
         """Call `cycle` with each micro-batch.
@@ -46,4 +58,7 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.cycle_seconds} seconds")
-        return writer.start(checkpointLocation=self.checkpoint)
+        # No job here holds rows back for a watermark, so a cycle without input has nothing to do.
+        # The query keeps a copy of the settings that it starts with.
+        with settings(rows.sparkSession, {_NO_DATA_BATCHES: "false"}):
+            return writer.start(checkpointLocation=self.checkpoint)

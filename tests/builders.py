@@ -111,14 +111,20 @@ def score_doc(host: str, ts: str, run_day: str | None = None, **scores: float) -
     return row
 
 
-def alert(host: str, time: str | datetime | None, feature: str = "cpu", score: float = -0.2) -> dict:
-    return {"hostname": host, "feature": feature, "status": -1, "score": score, "datetime": _time(time)}
+def alert(
+    host: str, time: str | datetime | None, feature: str = "cpu", score: float = -0.2
+) -> dict:
+    return {
+        "hostname": host, "feature": feature, "status": -1, "score": score, "datetime": _time(time)
+    }
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     """Rows as a DataFrame that lives in the JVM, so that reading it starts no Python worker."""
     declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(declared)), declared)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(list(rows), to_arrow_schema(declared)), declared
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
@@ -137,7 +143,9 @@ def alerts(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, schemas.ALERTS)
 
 
-def feed(spark: SparkSession, payloads: Iterable[str | None], first_id: int = 0, received: str = "00:04") -> DataFrame:
+def feed(
+    spark: SparkSession, payloads: Iterable[str | None], first_id: int = 0, received: str = "00:04"
+) -> DataFrame:
     lines = [
         {"line_id": line_id, "received_at": at(received), "payload": payload}
         for line_id, payload in enumerate(payloads, first_id)

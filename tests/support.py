@@ -15,18 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.queries.snapshot import TABLES
 from fleetlens.scale.limits import BROADCAST_BYTES, TASK_ROWS
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+from fleetlens.session import settings
 
 
 def small_limits(spark: SparkSession, task_rows: int, broadcast_bytes: int = 0):
@@ -35,7 +24,9 @@ def small_limits(spark: SparkSession, task_rows: int, broadcast_bytes: int = 0):
 
 
 @contextmanager
-def stopped_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+def stopped_at(
+    owner: object, method: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
     """Expect the block to stop where it calls a method, as if its job had been killed there."""
     original = getattr(owner, method)
 
@@ -44,7 +35,9 @@ def stopped_at(owner: object, method: str, when: Callable[..., bool] = lambda *_
             raise OSError("stopped by the test")
         return original(*args, **kwargs)
 
-    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(owner, method, stop), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         yield
 
 

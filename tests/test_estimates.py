@@ -57,7 +57,9 @@ def test_anomalous_hosts_are_exact_in_a_small_fleet(spark, data_dir):
 def test_anomalous_hosts_of_a_large_fleet_are_close_and_ignore_repeats(spark):
     days = [builders.score_doc("", f"2025-03-0{day}", cpu=-0.2) for day in (1, 2)]
     first = (F.dayofmonth("run_day") - 1) * 30_000
-    fleet = builders.score_docs(spark, days).withColumn("n", F.explode(F.sequence(first, first + 59_999)))
+    fleet = builders.score_docs(spark, days).withColumn(
+        "n", F.explode(F.sequence(first, first + 59_999))
+    )
     fleet = fleet.withColumn("hostname", F.concat(F.lit("host"), "n"))
 
     def estimates(documents):
@@ -73,7 +75,9 @@ def test_subsample_series(spark, data_dir):
     ordered = run_sql(samples_sql.ORDERED_COMPLETE_SAMPLES, data_dir).to_pandas()
     both = drawn.merge(ordered, validate="1:1")
     series = ["hostname", "metricset", "n_samples"]
-    assert len(both) == len(drawn) and both.groupby(series).ngroups == ordered.groupby(series).ngroups
+    assert len(both) == len(drawn) and both.groupby(series).ngroups == ordered.groupby(
+        series
+    ).ngroups
     for (_, _, n), draws in both.groupby(series):
         assert sorted(draws.draw) == list(range(1, min(n, 256) + 1))
         assert n <= 256 or 0.3 <= (draws.position <= n / 2).mean() <= 0.7
@@ -85,7 +89,9 @@ def best_of_ten_k_means(points: np.ndarray, k: int) -> float:
         centers = points[[rng.integers(len(points))]]
         while len(centers) < k:
             weights = ((points[:, None] - centers) ** 2).sum(axis=2).min(axis=1)
-            centers = np.vstack([centers, points[rng.choice(len(points), p=weights / weights.sum())]])
+            centers = np.vstack(
+                [centers, points[rng.choice(len(points), p=weights / weights.sum())]]
+            )
         for _ in range(100):
             squares = ((points[:, None] - centers) ** 2).sum(axis=2)
             nearest = squares.argmin(axis=1)
@@ -97,7 +103,9 @@ def best_of_ten_k_means(points: np.ndarray, k: int) -> float:
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_cluster_hosts(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
-    hosts = models.cluster_hosts(spark, data_dir).toArrow().to_pandas().set_index("hostname").sort_index()
+    hosts = models.cluster_hosts(spark, data_dir).toArrow().to_pandas().set_index(
+        "hostname"
+    ).sort_index()
     cells = run_sql(models_sql.HOST_PROFILES, data_dir).to_pandas()
     profiles = cells.pivot(index="hostname", columns="place", values="z").fillna(0.0)
     assert list(hosts.index) == list(profiles.index)

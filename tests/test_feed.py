@@ -12,7 +12,7 @@ from fleetlens.plans.ingestion import ingest_feed, merge_feed
 from fleetlens.sources.documents import DocumentStore, quarantine_table, read_documents
 from fleetlens.sources.table import Table
 from tests.builders import doc, documents, feed, plain
-from tests.support import assert_same, stopped_at, rows
+from tests.support import assert_same, rows, stopped_at
 
 
 def line(doc_id: object = "a", ts: object = "2025-03-12T00:03:33Z", **fields) -> str:
@@ -101,15 +101,23 @@ def test_times_become_utc_instants_and_days(spark):
 def test_text_is_decoded_and_anything_else_is_null(spark):
     payload = line('i"d', beat={"hostname": "şube 東 "}, metricset={"name": 5}, service=[])
     parsed = parse_feed(feed(spark, [payload]))
-    assert rows(parsed, "doc_id", "hostname", "metricset", "aim_of_use") == [('i"d', "şube 東 ", None, None)]
+    assert rows(parsed, "doc_id", "hostname", "metricset", "aim_of_use") == [
+        ('i"d', "şube 東 ", None, None)
+    ]
 
 
 def test_loading_keeps_the_last_delivery_and_can_be_repeated(spark, tmp_path):
-    store, quarantine = DocumentStore(spark, f"{tmp_path}/d"), quarantine_table(spark, f"{tmp_path}/q")
-    lines = feed(spark, [line("a"), line("a", "2025-03-11T10:00:00Z"), line("a", "bad"), line("b"), None])
+    store, quarantine = DocumentStore(spark, f"{tmp_path}/d"), quarantine_table(
+        spark, f"{tmp_path}/q"
+    )
+    lines = feed(
+        spark, [line("a"), line("a", "2025-03-11T10:00:00Z"), line("a", "bad"), line("b"), None]
+    )
     for _ in range(2):
         assert ingest_feed(lines, store, quarantine) == (3, 2)
-        assert rows(store.read(), "doc_id", "index_day") == [("a", date(2025, 3, 11)), ("b", date(2025, 3, 12))]
+        assert rows(store.read(), "doc_id", "index_day") == [
+            ("a", date(2025, 3, 11)), ("b", date(2025, 3, 12))
+        ]
         assert rows(quarantine.read(), "line_id", "payload") == [(2, line("a", "bad")), (4, None)]
     one_day = read_documents(spark, f"{tmp_path}/d", day=date(2025, 3, 11))
     assert rows(one_day, "doc_id") == [("a",)]
@@ -119,8 +127,12 @@ def test_loading_keeps_the_last_delivery_and_can_be_repeated(spark, tmp_path):
 def test_a_merge_moves_a_document_between_days_at_once_and_leaves_other_days_alone(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path))
     days = {"moved": "2025-03-01", "neighbor": "2025-03-01", "elsewhere": "2025-03-02"}
-    _, untouched = store.table.append(documents(spark, [doc("h", "cpu", ts, 1, name) for name, ts in days.items()]))
-    before, lines = store.read(), feed(spark, [line("moved"), line("new"), line("elsewhere", "bad")])
+    _, untouched = store.table.append(
+        documents(spark, [doc("h", "cpu", ts, 1, name) for name, ts in days.items()])
+    )
+    before, lines = store.read(), feed(
+        spark, [line("moved"), line("new"), line("elsewhere", "bad")]
+    )
 
     with stopped_at(Table, "commit"):
         merge_feed(lines, store)
@@ -139,7 +151,9 @@ def test_a_merge_moves_a_document_between_days_at_once_and_leaves_other_days_alo
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "orc"])
 def test_plain_files_are_read_with_the_declared_schema(spark, tmp_path, file_format):
-    fleet = documents(spark, [doc("a", "load", "2025-03-11 23:59:59.5", [1, None, 5]), doc(None, None, "00:00")])
+    fleet = documents(
+        spark, [doc("a", "load", "2025-03-11 23:59:59.5", [1, None, 5]), doc(None, None, "00:00")]
+    )
     fleet.write.save(f"{tmp_path}/files", file_format, partitionBy="index_day")
     assert_same(read_documents(spark, f"{tmp_path}/files", file_format), fleet)
     assert read_documents(spark, f"{tmp_path}/files", file_format, date(2025, 3, 11)).count() == 1

@@ -61,7 +61,9 @@ def test_every_node_obeys_the_rules_of_growth(points, seed):
         assert check(tree, 0, points[draw], 0) == len(tree["feature"])
 
     width = points.shape[1]
-    model = {"trees": trees, "sample_size": draws.shape[1], "means": [0] * width, "scales": [1] * width}
+    model = {
+        "trees": trees, "sample_size": draws.shape[1], "means": [0] * width, "scales": [1] * width
+    }
     walked = [plain_forest.walk(model, row) for row in points]
     assert isolation.raw_scores(forest, draws.shape[1], points) == pytest.approx(walked, abs=1e-12)
 
@@ -71,7 +73,9 @@ def test_features_and_thresholds_are_uniform_among_what_varies_at_a_node():
     points = np.array([[0.0, 0, 0, 0, 0], [1, 10, 0, 0, 100], [0, 0, 7, 7, 0]])
     forest = isolation.grow(points, np.array([[0, 1]] * 6000 + [[0, 2]]), np.random.default_rng(1))
     roots = forest.starts[:6000]
-    assert np.bincount(forest.feature[roots]) / 6000 == pytest.approx([1 / 3, 1 / 3, 0, 0, 1 / 3], abs=0.025)
+    assert np.bincount(forest.feature[roots]) / 6000 == pytest.approx(
+        [1 / 3, 1 / 3, 0, 0, 1 / 3], abs=0.025
+    )
     fractions = forest.threshold[roots] / points[1, forest.feature[roots]]
     assert np.quantile(fractions, [0.1, 0.5, 0.9]) == pytest.approx([0.1, 0.5, 0.9], abs=0.025)
 

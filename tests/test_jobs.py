@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from fleetlens.cli import main
-from fleetlens.plans import scoring, training
+from fleetlens.plans import refinement, scoring, training
 from fleetlens.plans.analysis import analyze_hosts
 from fleetlens.policy import ForestParams
 from fleetlens.registry import FEATURE_SETS, METRICSETS
@@ -30,11 +30,15 @@ def stores(spark, tmp_path) -> Stores:
 
 def history(host: str, n_hours: int = 40) -> list[dict]:
     """Hourly reports up to midnight, of ordinary values."""
-    return [d for n in range(n_hours) for d in report(host, at("00:00") - timedelta(hours=n), n % 5)]
+    return [
+        d for n in range(n_hours) for d in report(host, at("00:00") - timedelta(hours=n), n % 5)
+    ]
 
 
 def test_training_replaces_only_what_it_fits_and_a_stop_leaves_no_trace(spark, stores):
-    earlier = models(spark, [model("no-memory", "memory"), model("retired", "cpu"), model("a", "cpu")])
+    earlier = models(
+        spark, [model("no-memory", "memory"), model("retired", "cpu"), model("a", "cpu")]
+    )
     stores.models.write_models(earlier)
     for store in stores.alerts.values():
         store.append(build.alerts(spark, [build.alert("a", "2024-11-01"), build.alert("a", NOW)]))
@@ -57,11 +61,21 @@ def test_training_replaces_only_what_it_fits_and_a_stop_leaves_no_trace(spark, s
 
 def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores, tmp_path):
     fleet, start = documents(spark, history("a") + history("finished")), at("2025-03-09")
-    saved = [*six_models("finished"), model("a", "cpu"), *(model(h, "load", "2025-03-05") for h in ("a", "gone"))]
+    saved = [
+        *six_models("finished"),
+        model("a", "cpu"),
+        *(model(h, "load", "2025-03-05") for h in ("a", "gone")),
+    ]
     stores.models.write_models(models(spark, saved))
 
     def actions(now):
-        return dict(rows(training.resume_training(fleet, stores.models, start, now, SMALL).groupBy("action").count()))
+        return dict(
+            rows(
+                training.resume_training(
+                    fleet, stores.models, start, now, SMALL
+                ).groupBy("action").count()
+            )
+        )
 
     assert actions(NOW) == {"done": 7, "trained": 5, "kept": 1}
     assert actions(at("00:10")) == {"done": 12, "kept": 1}
@@ -73,8 +87,12 @@ def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores,
 def test_recalibration_changes_only_the_offsets_of_latest_models_with_samples(spark, stores):
     untouched = [model("a", "cpu", "2025-03-05"), model("a", "load")]
     stores.models.write_models(models(spark, [model("a", "cpu"), *untouched]))
-    (outcome,) = training.recalibrate_offsets(documents(spark, [doc("a", "cpu", "00:00", 9)]), stores.models, NOW).collect()
-    assert (outcome.n_flagged_before, outcome.new_offset) == (1, pytest.approx(build.RAW_SCORE[9], abs=1e-6))
+    (outcome,) = refinement.recalibrate_offsets(
+        documents(spark, [doc("a", "cpu", "00:00", 9)]), stores.models, NOW
+    ).collect()
+    assert (outcome.n_flagged_before, outcome.new_offset) == (
+        1, pytest.approx(build.RAW_SCORE[9], abs=1e-6)
+    )
     expected = models(spark, [model("a", "cpu", score_offset=outcome.new_offset), *untouched])
     assert_same(stores.models.versions().select(*expected.columns), expected)
 
@@ -82,16 +100,20 @@ def test_recalibration_changes_only_the_offsets_of_latest_models_with_samples(sp
 def test_refitting_forgets_an_incident(spark, stores, layout):
     fleet = documents(spark, [*history("a"), doc("a", "load", "00:01", 1000)])
     series = training.training_series(fleet.where("metricset IN ('load', 'uptime')"), NOW)
-    fits = training.refit_without_anomalies(series, stores.models, NOW, n_fits=2, params=SMALL)
+    fits = refinement.refit_without_anomalies(series, stores.models, NOW, n_fits=2, params=SMALL)
     assert rows(fits, "round_no", "n_train") == [(1, 41), (2, 40)]
     assert rows(stores.models.versions(), "means") == [(pytest.approx([2, 2, 2]),)]
 
 
 def test_shared_models_are_saved_once_per_metricset(spark, stores):
     series = training.training_series(documents(spark, history("known") + history("new")), NOW)
-    scores = training.fallback_models(series, models(spark, six_models("known")), stores.models, NOW, SMALL)
+    scores = refinement.fallback_models(
+        series, models(spark, six_models("known")), stores.models, NOW, SMALL
+    )
     assert rows(scores.groupBy("hostname", "n_train").count()) == [("new", 80, 200)]
-    assert rows(stores.models.versions(), "hostname", "feature_set") == [("*", n) for n in sorted(METRICSETS)]
+    assert rows(stores.models.versions(), "hostname", "feature_set") == [
+        ("*", n) for n in sorted(METRICSETS)
+    ]
 
 
 @pytest.fixture
@@ -157,14 +179,18 @@ def test_a_new_installation_fills_all_its_stores(spark, stores):
 
 
 def test_the_analysis_charts_a_host_that_is_not_in_production(spark):
-    fleet = [{**d, "aim_of_use": "TEST"} for d in history("a") + report("a", "00:01", 500) + history("b")]
+    fleet = [
+        {**d, "aim_of_use": "TEST"} for d in history("a") + report("a", "00:01", 500) + history("b")
+    ]
     chart = analyze_hosts(documents(spark, fleet), ["a"], NOW)
-    assert rows(chart.points(), "feature_set", "ts") == [(n, plain("00:01")) for n in sorted(FEATURE_SETS)]
+    assert rows(chart.points(), "feature_set", "ts") == [
+        (n, plain("00:01")) for n in sorted(FEATURE_SETS)
+    ]
     assert set(rows(chart.counts(), "hostname", "n_documents", "n_anomalies")) == {("a", 41, 1)}
     assert (chart.lines().count(), chart.views().count()) == (6 * 41, 3 * 41)
 
 
-def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path):
+def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path, capsys):
     documents(spark, history("a") + report("a", "00:01", 500)).write.parquet(f"{tmp_path}/inbox")
     build.feed(spark, [None]).write.parquet(f"{tmp_path}/feed")
 
@@ -183,6 +209,9 @@ def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path):
     run("catch-up")
     run("monitor", f"{tmp_path}/inbox", "--drain")
     run("tidy")
+    run("retired")
+    retired, in_use = capsys.readouterr().out.split(), stores.scores.read().inputFiles()
+    assert retired and not any(path in file for path in retired for file in in_use)
     run("export", f"{tmp_path}/export")
     assert ScoreExport(spark, f"{tmp_path}/export").read().count() == 41
     run("analyze", "a", "--out", f"{tmp_path}/chart")

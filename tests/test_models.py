@@ -21,15 +21,30 @@ from fleetlens.operators.scoring import (
     score_samples,
 )
 from fleetlens.operators.series import Series
-from fleetlens.plans.analysis import choose_forest_size
+from fleetlens.plans.sizing import choose_forest_size
 from fleetlens.policy import ForestParams
 from fleetlens.reports.baselines import scalers_by_run
 from fleetlens.reports.models import describe_trees, forest_feature_usage
 from fleetlens.sources.models import ModelStore
-from tests.builders import RAW_SCORE, at, doc, documents, frame, model, models, plain, report, six_models
+from tests.builders import (
+    RAW_SCORE,
+    at,
+    doc,
+    documents,
+    frame,
+    model,
+    models,
+    plain,
+    report,
+    six_models,
+)
 from tests.support import assert_same, rows, small_limits
 
 SMALL = ForestParams(n_trees=5, max_samples=16)
+RAW_SCORES = (
+    "hostname string, feature_set string, sample_id string, ts timestamp, "
+    "raw_score double, score_offset double"
+)
 
 
 def noisy(host: str, length: int, seed: int = 0) -> list[dict]:
@@ -45,7 +60,9 @@ def test_the_scaler_uses_the_population_deviation_and_leaves_constants_alone(spa
     fleet = [doc("a", "load", "00:00", [value, 0.1, None]) for value in (1, 2, 3)]
     clean = complete_series(documents(spark, fleet)).samples
     scalers = fit_scaler(clean)
-    assert rows(scalers, "means", "scales", "n_train") == [([2, 0.1], [pytest.approx(0.816497), 1], 3)]
+    assert rows(scalers, "means", "scales", "n_train") == [
+        ([2, 0.1], [pytest.approx(0.816497), 1], 3)
+    ]
     scaled = [z for (z,) in rows(apply_scaler(clean, scalers), "scaled")]
     assert scaled == [[pytest.approx(z, abs=1e-6), 0] for z in (-1.224745, 0, 1.224745)]
 
@@ -67,7 +84,7 @@ def test_the_offset_is_the_interpolated_quantile_of_the_sets_contamination(spark
         for name in ("cpu", "socket_summary")
         for score in (-0.5, -0.8, -0.4, -0.62, -0.45)
     ]
-    table = frame(spark, raw, "hostname string, feature_set string, raw_score double, score_offset double")
+    table = frame(spark, raw, RAW_SCORES)
     offsets = dict(rows(calibrate_offset(Series.of(table)), "feature_set", "offset"))
     assert offsets == pytest.approx({"cpu": -0.7964, "socket_summary": -0.799496})
 
@@ -77,7 +94,9 @@ def test_one_sample_or_equal_samples_are_normal_with_a_score_of_zero(spark, layo
     series = complete_series(documents(spark, fleet))
     assert rows(fit_score(series), "raw_score", "score", "label") == [(-0.5, 0.0, 1)] * 8
     trees = describe_trees(fit_models(series, SMALL)).drop("feature_set", "tree").distinct()
-    assert rows(trees) == [("flat", 7, 3, 7, 0, 1, 1, None, None), ("single", 1, 1, 1, 0, 1, 1, None, None)]
+    assert rows(trees) == [
+        ("flat", 7, 3, 7, 0, 1, 1, None, None), ("single", 1, 1, 1, 0, 1, 1, None, None)
+    ]
 
 
 def test_a_model_depends_on_its_samples_and_the_seed_and_on_nothing_else(spark):
@@ -100,7 +119,9 @@ def test_a_series_far_longer_than_its_trees_draw_gets_the_same_model_in_shards(s
 
 
 def test_saved_models_score_like_fitting_and_scoring_at_once(spark, tmp_path):
-    series = complete_series(documents(spark, noisy("a", 400) + [doc("a", "load", "00:00", 9, "spike")]))
+    series = complete_series(
+        documents(spark, noisy("a", 400) + [doc("a", "load", "00:00", 9, "spike")])
+    )
     store = ModelStore(spark, str(tmp_path))
     store.write_models(fit_models(series), at("00:00"))
     columns = ["sample_id", "raw_score", "score", "label"]
@@ -112,7 +133,9 @@ def test_saved_models_score_like_fitting_and_scoring_at_once(spark, tmp_path):
 def test_held_out_samples_never_shape_the_model(spark, layout):
     def scores(later: list[dict]) -> dict:
         series = Series.of(select_features(documents(spark, noisy("a", 30) + later)))
-        return dict(rows(fit_score(series, SMALL, training=F.col("ts") < at("00:00")), "sample_id", "score"))
+        return dict(
+            rows(fit_score(series, SMALL, training=F.col("ts") < at("00:00")), "sample_id", "score")
+        )
 
     later = [
         doc("a", "load", "00:00", 50, "spike"),
@@ -132,8 +155,13 @@ def test_scoring_takes_the_latest_model_of_exactly_that_host(spark, layout):
         model("odd", "load", feature_names=["system.load.60"]),
     ]
     fleet = [doc("webapp1", "load", "00:00", [nan, None, 10 + 2 * z], str(z)) for z in RAW_SCORE]
-    fleet += [doc("webapp1", "load", "00:00", [1, 1, nan]), *(doc(h, "load", "00:00") for h in ("app1", "odd"))]
-    scores = dict(rows(score_all_sets(documents(spark, fleet), models(spark, saved)), "sample_id", "score"))
+    fleet += [
+        doc("webapp1", "load", "00:00", [1, 1, nan]),
+        *(doc(h, "load", "00:00") for h in ("app1", "odd")),
+    ]
+    scores = dict(
+        rows(score_all_sets(documents(spark, fleet), models(spark, saved)), "sample_id", "score")
+    )
     assert scores == pytest.approx({str(z): raw + 0.5 for z, raw in RAW_SCORE.items()}, abs=1e-6)
 
 
@@ -148,19 +176,26 @@ def test_all_takes_the_latest_scorable_members_and_needs_its_own_features(spark)
         doc("a", "load", "00:01:20", [0, None, 0]),
     ]
     minutes = combine_scores(score_all_sets(documents(spark, fleet), models(spark, saved)))
-    assert rows(minutes, "ts", "cpu_label", "load_label", "all_label") == [(plain("00:00"), -1, 1, -1)]
+    assert rows(minutes, "ts", "cpu_label", "load_label", "all_label") == [
+        (plain("00:00"), -1, 1, -1)
+    ]
 
 
 def test_a_label_and_an_alert_are_different_tests(spark):
     raw = [{"raw_score": score, "score_offset": 0.0} for score in (0.0, -0.05, -0.1, -0.11)]
-    schema = "hostname string, feature_set string, sample_id string, ts timestamp, raw_score double, score_offset double"
-    scores = label_samples(frame(spark, raw, schema))
+    scores = label_samples(frame(spark, raw, RAW_SCORES))
     assert dict(rows(scores, "score", "label")) == {0: 1, -0.05: -1, -0.1: -1, -0.11: -1}
     assert rows(detect_alerts(scores, F.col("ts")), "score", "status") == [(-0.11, -1)]
 
 
 def test_feature_usage_is_in_the_features_own_units(spark):
-    saved = model("a", "load", feature_names=["system.load.1", "system.load.5"], means=[10.0, 0], scales=[2.0, 1])
+    saved = model(
+        "a",
+        "load",
+        feature_names=["system.load.1", "system.load.5"],
+        means=[10.0, 0],
+        scales=[2.0, 1],
+    )
     assert rows(forest_feature_usage(models(spark, [saved])).drop("hostname", "feature_set")) == [
         ("system.load.1", 2, 1, 0.5, 13.0, 20.0),
         ("system.load.5", 0, 0, None, None, None),
@@ -170,8 +205,12 @@ def test_feature_usage_is_in_the_features_own_units(spark):
 def test_clipping_stops_at_its_limit_and_keeps_a_value_at_exactly_three_deviations(spark, layout):
     ladder = [0.0] * 30 + [100.0**n for n in range(1, 5)]
     columns = zip(ladder, [1.0] + [0.0] * 9 + [None] * 24, [7.0] * 33 + [9.0])
-    series = Series.of(select_features(documents(spark, [doc("a", "load", "00:00", row) for row in columns])))
-    assert rows(clipped_scalers(series, max_cuts=3), "feature", "n", "n_kept", "n_rounds", "scale") == [
+    series = Series.of(
+        select_features(documents(spark, [doc("a", "load", "00:00", row) for row in columns]))
+    )
+    assert rows(
+        clipped_scalers(series, max_cuts=3), "feature", "n", "n_kept", "n_rounds", "scale"
+    ) == [
         ("system.load.1", 34, 31, 3, pytest.approx(np.std(ladder[:31]))),
         ("system.load.15", 10, 10, 0, pytest.approx(0.3)),
         ("system.load.5", 34, 33, 1, 1.0),
@@ -182,4 +221,6 @@ def test_clear_anomalies_need_fewer_trees_than_noise(spark, layout):
     spikes = [doc("clear", "load", "00:00", value) for value in (40, -40)]
     series = complete_series(documents(spark, noisy("clear", 300) + spikes + noisy("noise", 3000)))
     chosen = choose_forest_size(series, sizes=(10, 20))
-    assert rows(chosen, "hostname", "n_anomalies", "n_trees") == [("clear", 2, 10), ("noise", 15, 20)]
+    assert rows(chosen, "hostname", "n_anomalies", "n_trees") == [
+        ("clear", 2, 10), ("noise", 15, 20)
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from fleetlens.reports.alert_groups import alert_host_groups
 from fleetlens.scale import ordering
 from fleetlens.scale.components import connected_components
+from fleetlens.scale.copies import repeat_rows
 from fleetlens.scale.hot_keys import find_hot_keys
-from fleetlens.scale.joins import SideTable
+from fleetlens.scale.joins import lookup
 from fleetlens.scale.scratch import concurrently, scratch_scope, shared_folder, stage
+from fleetlens.scale.side_table import SideTable
+from fleetlens.session import settings
 from tests.builders import alert, alerts, at, frame
-from tests.support import rows, settings, small_limits
+from tests.support import rows, small_limits
 
 # Small shuffles would otherwise be merged into one partition, leaving nothing to carry over.
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -29,7 +33,9 @@ MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.fixture
 def skewed(spark):
     """900 rows, of which the key 0 holds 600."""
-    return spark.range(900).selectExpr("id", "if(id < 600, 0, id % 20 + 1) AS key", "abs(hash(id)) % 50 AS value")
+    return spark.range(900).selectExpr(
+        "id", "if(id < 600, 0, id % 20 + 1) AS key", "abs(hash(id)) % 50 AS value"
+    )
 
 
 def test_only_a_hot_key_is_sharded_and_evenly(spark, skewed):
@@ -41,14 +47,22 @@ def test_only_a_hot_key_is_sharded_and_evenly(spark, skewed):
         assert rows(hot.replicate(skewed.select("key").distinct())) == [row[:2] for row in shards]
 
 
+def test_a_key_of_very_many_shards_gets_each_copy_once(spark, skewed):
+    with small_limits(spark, task_rows=2):
+        copies = find_hot_keys(skewed, ["key"]).replicate(spark.range(2).toDF("key"))
+        assert rows(copies) == [(0, n) for n in range(300)] + [(1, n) for n in range(8)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_side_table_is_broadcast_only_if_it_measures_small(spark, skewed, how):
     names = spark.range(10).selectExpr("id AS key", "string(id) AS name")
     for limit, is_broadcast in [(2**20, True), (10, False)]:
         with small_limits(spark, task_rows=100, broadcast_bytes=limit):
-            joined = SideTable.measure(names).join_to(skewed, ["key"], "id", how)
+            joined = lookup(skewed, SideTable.measure(names), ["key"], "id", how)
         assert rows(joined) == rows(skewed.join(names, "key", how))
-        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+        assert (
+            "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+        ) == is_broadcast
 
 
 def test_running_aggregates_carry_over_the_ranges_of_a_hot_key(spark, skewed):
@@ -57,19 +71,37 @@ def test_running_aggregates_carry_over_the_ranges_of_a_hot_key(spark, skewed):
         groups[key].append(value)
     with small_limits(spark, task_rows=100), settings(spark, MANY_RANGES):
         hot = find_hot_keys(skewed, ["key"])
-        sums = rows(ordering.running_sum(skewed, ["key"], ["id"], "value", hot), "key", "id", "running", "total")
-        peaks = rows(ordering.running_max(skewed, ["key"], ["id"], "value", hot), "key", "id", "running")
-        tallied = ordering.running_sum(skewed.groupBy("key", "value").count(), ["key"], ["value"], "count", hot)
+        sums = rows(
+            ordering.running_sum(skewed, ["key"], ["id"], "value", hot),
+            "key",
+            "id",
+            "running",
+            "total",
+        )
+        peaks = rows(
+            ordering.running_max(skewed, ["key"], ["id"], "value", hot), "key", "id", "running"
+        )
+        tallied = ordering.running_sum(
+            skewed.groupBy("key", "value").count(), ["key"], ["value"], "count", hot
+        )
         fractions = [0.0, 0.005, 0.5, 1.0]
-        quantiles = rows(tallied.groupBy("key").agg(*(ordering.exact_quantile("value", F.lit(q)) for q in fractions)))
+        quantiles = rows(
+            tallied.groupBy("key").agg(
+                *(ordering.exact_quantile("value", F.lit(q)) for q in fractions)
+            )
+        )
     ordered = [groups[key] for key in sorted(groups)]
-    assert [row[2:] for row in sums] == [(n, sum(v)) for v in ordered for n in itertools.accumulate(v)]
+    assert [row[2:] for row in sums] == [
+        (n, sum(v)) for v in ordered for n in itertools.accumulate(v)
+    ]
     assert [row[2] for row in peaks] == [n for v in ordered for n in itertools.accumulate(v, max)]
-    assert [list(row[1:]) for row in quantiles] == [pytest.approx(np.quantile(v, fractions)) for v in ordered]
+    assert [list(row[1:]) for row in quantiles] == [
+        pytest.approx(np.quantile(v, fractions)) for v in ordered
+    ]
 
 
 def test_rows_are_repeated_in_blocks(spark, layout):
-    repeated = ordering.repeat_rows(spark.range(-1, 9), "id")
+    repeated = repeat_rows(spark.range(-1, 9), "id")
     assert rows(repeated) == [(n, copy) for n in range(9) for copy in range(n)]
 
 
@@ -87,17 +119,21 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, task_rows):
     edges = [*itertools.pairwise(chain), ("self", "self")]
     edges += [("hub", f"s{n}") for n in range(60)] + [(f"p{n}", f"q{n}") for n in range(20)]
     with small_limits(spark, task_rows, broadcast_bytes=2**20):
-        roots = connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges], "a string, b string"))
-    found = rows(roots.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
+        roots = connected_components(
+            frame(spark, [{"a": a, "b": b} for a, b in edges], "a string, b string")
+        )
+    found = rows(
+        roots.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes"
+    )
     assert [nodes for (nodes,) in found] == components_of(set(itertools.chain(*edges)), edges)
 
 
-@pytest.mark.parametrize("storm_hosts", [0, 8, 1000])
+@pytest.mark.parametrize("storm_hosts", [0, 8, None, 1000])
 def test_alert_groups_equal_comparing_every_pair_whatever_counts_as_a_storm(spark, storm_hosts):
     rng = random.Random(1)
     windows = {
         f"h{n:02d}": {w for w in range(5) if rng.random() < 0.4}
-        | set(rng.sample(range(5, 150), rng.choice([1, 2, 4, 8, 29, 45])))
+        | set(rng.sample(range(5, 400), rng.choice([1, 2, 4, 8, 29, 45, 90])))
         for n in range(60)
     }
     links = [
@@ -116,13 +152,40 @@ def test_alert_groups_equal_comparing_every_pair_whatever_counts_as_a_storm(spar
         for window in windows[host]
         for second in (0, 299)
     ]
-    groups = alert_host_groups(alerts(spark, [*raised, alert("timeless", None)]), storm_hosts=storm_hosts)
-    assert rows(groups, "hostname", "n_windows", "n_links", "group_name", "group_size") == sorted(expected)
+    groups = alert_host_groups(
+        alerts(spark, [*raised, alert("timeless", None)]), storm_hosts=storm_hosts
+    )
+    assert rows(
+        groups, "hostname", "n_windows", "n_links", "group_name", "group_size"
+    ) == sorted(expected)
+
+
+@pytest.mark.parametrize("storm_hosts", [1, 2, 3])
+def test_hosts_of_any_two_sizes_are_linked_by_just_enough_windows_and_not_by_one_less(
+    spark, storm_hosts
+):
+    rng, visits, linked = random.Random(2), [], {}
+    for pair in range(300):
+        sizes, is_linked = [rng.randint(20, 200), rng.randint(20, 200)], pair % 3 > 0
+        n_shared = max(3, math.ceil(max(sizes) / 10)) - (not is_linked)
+        windows = iter(rng.sample(range(1000 * pair, 1000 * pair + 1000), 400))
+        shared = list(itertools.islice(windows, n_shared))
+        for side, size in zip("ab", sizes):
+            linked[f"{side}{pair}"] = int(is_linked)
+            own = itertools.islice(windows, size - n_shared)
+            visits += [{"hostname": f"{side}{pair}", "w": w} for w in [*shared, *own]]
+        visits += [{"hostname": f"once{w}", "w": w} for w in shared if rng.random() < pair / 300]
+    raised = frame(spark, visits, "hostname string, w bigint")
+    raised = raised.withColumn("datetime", F.timestamp_seconds(F.col("w") * 300))
+    groups = alert_host_groups(raised, storm_hosts=storm_hosts).where("n_windows > 1")
+    assert dict(rows(groups, "hostname", "n_links")) == linked
 
 
 def test_storms_over_a_whole_fleet_are_counted_without_pairing_its_hosts(spark):
     n_hosts = 100_000
-    raised = spark.range(n_hosts).selectExpr("string(id) AS hostname", "explode(array(0, 1, 2, 3 + id div 2)) AS w")
+    raised = spark.range(n_hosts).selectExpr(
+        "string(id) AS hostname", "explode(array(0, 1, 2, 3 + id div 2)) AS w"
+    )
     groups = alert_host_groups(raised.withColumn("datetime", F.timestamp_seconds(F.col("w") * 300)))
     assert rows(groups.drop("hostname").distinct()) == [(4, n_hosts - 1, "0", n_hosts)]
 

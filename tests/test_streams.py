@@ -1,4 +1,4 @@
-"""The streams, delivery by delivery: order, clocks, restarts, and stops in the middle of a cycle."""
+"""The streams, delivery by delivery: order, clocks, restarts, and stops within a cycle."""
 
 from __future__ import annotations
 
@@ -29,8 +29,12 @@ def deliveries(spark, tmp_path):
     def to(job, schema: str = schemas.DOCUMENTS):
         def deliver(*new_rows: dict):
             if new_rows:
-                frame(spark, new_rows, schema).coalesce(2).write.parquet(f"{tmp_path}/inbox", "append")
-            query = job(read_stream(spark, f"{tmp_path}/inbox", schema), Runner(f"{tmp_path}/c", drain=True))
+                frame(spark, new_rows, schema).coalesce(2).write.parquet(
+                    f"{tmp_path}/inbox", "append"
+                )
+            query = job(
+                read_stream(spark, f"{tmp_path}/inbox", schema), Runner(f"{tmp_path}/c", drain=True)
+            )
             query.awaitTermination()
             return query
 
@@ -46,7 +50,9 @@ def commit_of(name: str):
 @pytest.fixture
 def stores(spark, tmp_path) -> Stores:
     stores = Stores.under(spark, str(tmp_path))
-    stores.models.write_models(models(spark, [m for host in ("a", "fast", "off") for m in six_models(host)]))
+    stores.models.write_models(
+        models(spark, [m for host in ("a", "fast", "off") for m in six_models(host)])
+    )
     return stores
 
 
@@ -56,12 +62,16 @@ def watched(spark, stores) -> dict:
     return {"hosts": lambda: active, "stores": stores}
 
 
-def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(spark, tmp_path, deliveries):
+def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
+    spark, tmp_path, deliveries
+):
     minutes = align.minute_table(spark, f"{tmp_path}/minutes")
     deliver = deliveries(partial(align.stream_align, minutes=minutes))
     ahead = report("fast", "2025-03-14 10:00", received="00:00:20")
 
-    deliver(*report("a", "00:00:10")[1:], *ahead[1:], *(doc(f"h{n}", "cpu", "00:00") for n in range(20)))
+    deliver(
+        *report("a", "00:00:10")[1:], *ahead[1:], *(doc(f"h{n}", "cpu", "00:00") for n in range(20))
+    )
     deliver(doc("other", "cpu", "00:05"))
     assert rows(minutes.read()) == []
     deliver(doc("a", "cpu", "00:00:10", 1, received="00:05:30"))
@@ -71,7 +81,9 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(spa
     last = deliver({**ahead[0], "received_at": at("09:00")})
 
     first_feature = F.col("features")[0]
-    assert rows(minutes.read().select("hostname", "n_documents", first_feature)) == [("a", 6, 2), ("fast", 5, 1)]
+    assert rows(minutes.read().select("hostname", "n_documents", first_feature)) == [
+        ("a", 6, 2), ("fast", 5, 1)
+    ]
     assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
@@ -79,26 +91,37 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(spa
 def test_the_monitor_resumes_in_the_middle_of_a_cycle(deliveries, stores, watched, failing):
     deliver = deliveries(partial(scoring.stream_scores, **watched))
     minute = report("a", "00:00:10", 9)
-    deliver(*minute[:3], *report("off", "00:00", 9), doc("fast", "cpu", "2025-03-14", received="00:00"))
+    deliver(
+        *minute[:3], *report("off", "00:00", 9), doc("fast", "cpu", "2025-03-14", received="00:00")
+    )
     assert stores.alerts["main"].read().count() == 3 and rows(stores.scores.read()) == []
     with commit_of(failing):
         deliver(*minute[3:])
     deliver()
     assert rows(stores.scores.read(), "hostname", "ts", "all_label") == [("a", plain("00:00"), -1)]
     for store in stores.alerts.values():
-        assert rows(store.read(), "feature", "datetime") == [(n, plain("00:00:10")) for n in sorted(FEATURE_SETS)]
+        assert rows(store.read(), "feature", "datetime") == [
+            (n, plain("00:00:10")) for n in sorted(FEATURE_SETS)
+        ]
 
 
-def test_a_running_monitor_revises_open_minutes_and_picks_up_new_models(spark, tmp_path, stores, watched):
+def test_a_running_monitor_revises_open_minutes_and_picks_up_new_models(
+    spark, tmp_path, stores, watched
+):
     def deliver(*documents: dict) -> None:
-        frame(spark, documents, schemas.DOCUMENTS).coalesce(1).write.parquet(f"{tmp_path}/inbox", "append")
+        frame(spark, documents, schemas.DOCUMENTS).coalesce(1).write.parquet(
+            f"{tmp_path}/inbox", "append"
+        )
 
     deliver(*report("a", "00:00:10", 0))
     arrivals = read_stream(spark, f"{tmp_path}/inbox", schemas.DOCUMENTS)
     query = scoring.stream_scores(arrivals, Runner(f"{tmp_path}/c", cycle_seconds=0), **watched)
     try:
         query.processAllAvailable()
-        deliver(doc("a", "cpu", "00:00:20", 9, received="00:05"), doc("a", "load", "00:00:20", 9, received="00:06"))
+        deliver(
+            doc("a", "cpu", "00:00:20", 9, received="00:05"),
+            doc("a", "load", "00:00:20", 9, received="00:06"),
+        )
         query.processAllAvailable()
         stores.models.write_models(models(spark, [model("a", "load", "00:06", score_offset=-0.1)]))
         deliver(*report("a", "00:07", 0))
@@ -114,13 +137,18 @@ def test_a_running_monitor_revises_open_minutes_and_picks_up_new_models(spark, t
 def test_alerts_do_not_wait_for_their_minute(deliveries, stores, watched):
     deliver = deliveries(partial(scoring.stream_alerts, **watched))
     with commit_of("alerts_mirror"):
-        deliver(doc("a", "cpu", "00:00", 9, "on-time", "00:05:59"), doc("a", "cpu", "00:00", 9, "late", "00:06"))
+        deliver(
+            doc("a", "cpu", "00:00", 9, "on-time", "00:05:59"),
+            doc("a", "cpu", "00:00", 9, "late", "00:06"),
+        )
     deliver()
     for store in stores.alerts.values():
         assert rows(store.read(), "sample_id", "datetime") == [("on-time", plain("00:05:59"))]
 
 
-def test_a_document_meets_the_model_of_its_arrival_and_no_other(spark, tmp_path, deliveries, stores, layout):
+def test_a_document_meets_the_model_of_its_arrival_and_no_other(
+    spark, tmp_path, deliveries, stores, layout
+):
     narrow = model("b", "load", "00:01", feature_names=["system.load.1"])
     stores.models.write_models(models(spark, [narrow, model("b", "load", "00:03")]))
     scores = scoring.sample_score_table(spark, f"{tmp_path}/samples")
@@ -141,14 +169,26 @@ def test_a_document_meets_the_model_of_its_arrival_and_no_other(spark, tmp_path,
 
 
 @pytest.mark.parametrize(("remember", "n_loads"), [(None, 1), (timedelta(hours=1), 2)])
-def test_the_first_delivery_wins_while_it_is_remembered(spark, tmp_path, deliveries, remember, n_loads):
+def test_the_first_delivery_wins_while_it_is_remembered(
+    spark, tmp_path, deliveries, remember, n_loads
+):
     def line(line_id: int, doc_id: str | None, received: str = "00:00") -> dict:
-        body = {"_id": doc_id, "@timestamp": "2020-01-01T00:00:00Z", "beat": {"hostname": f"h{line_id}"}}
+        body = {
+            "_id": doc_id, "@timestamp": "2020-01-01T00:00:00Z", "beat": {"hostname": f"h{line_id}"}
+        }
         return {"line_id": line_id, "received_at": at(received), "payload": json.dumps(body)}
 
-    store, quarantine = DocumentStore(spark, f"{tmp_path}/d"), quarantine_table(spark, f"{tmp_path}/q")
+    store, quarantine = DocumentStore(spark, f"{tmp_path}/d"), quarantine_table(
+        spark, f"{tmp_path}/q"
+    )
     ledger = ingestion.delivery_ledger(spark, f"{tmp_path}/ledger")
-    job = partial(ingestion.stream_ingest_feed, store=store, quarantine=quarantine, ledger=ledger, remember=remember)
+    job = partial(
+        ingestion.stream_ingest_feed,
+        store=store,
+        quarantine=quarantine,
+        ledger=ledger,
+        remember=remember,
+    )
     deliver = deliveries(job, schemas.FEED)
     with commit_of("ledger"):
         deliver(line(2, "x"), line(1, "x"), line(3, None))
@@ -163,7 +203,10 @@ def test_heartbeats_go_by_arrival_and_keep_the_last_named_environment(spark, tmp
     table = hosts.heartbeat_table(spark, f"{tmp_path}/hosts")
     deliver = deliveries(partial(hosts.stream_host_heartbeat, hosts=table))
     before = "2025-03-11 23:57:59"
-    deliver(doc("a", "uptime", before, env="TEST"), doc("quiet", "uptime", "2025-03-14", received=before, env=None))
+    deliver(
+        doc("a", "uptime", before, env="TEST"),
+        doc("quiet", "uptime", "2025-03-14", received=before, env=None),
+    )
     with commit_of("hosts"):
         deliver(doc("a", "uptime", "2025-01-01", received="2025-03-11 23:58", env=None))
     deliver()
@@ -174,7 +217,9 @@ def test_heartbeats_go_by_arrival_and_keep_the_last_named_environment(spark, tmp
     ]
 
 
-def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(spark, tmp_path, deliveries):
+def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(
+    spark, tmp_path, deliveries
+):
     table = hosts.statistics_table(spark, f"{tmp_path}/statistics")
     deliver = deliveries(partial(hosts.stream_running_scalers, statistics=table))
     fleet = [doc("a", "memory", "00:00", [10**15 + n % 3, None, None]) for n in range(20)]
@@ -182,7 +227,9 @@ def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(spark,
     with commit_of("statistics"):
         deliver(*fleet[7:])
     deliver()
-    assert rows(table.read(), "n", "scale") == [(20, pytest.approx(np.std(np.arange(20) % 3), rel=1e-9))]
+    assert rows(table.read(), "n", "scale") == [
+        (20, pytest.approx(np.std(np.arange(20) % 3), rel=1e-9))
+    ]
 
 
 def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries):
@@ -192,13 +239,17 @@ def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries):
     with commit_of("windows"):
         deliver(alert("a", "00:04"), alert("b", "00:04:59.9", score=-0.4), alert("a", "00:05"))
     deliver()
-    assert rows(windows.read()) == [(plain("00:00"), "cpu", 4, 2, -0.4), (plain("00:05"), "cpu", 1, 1, -0.2)]
+    assert rows(windows.read()) == [
+        (plain("00:00"), "cpu", 4, 2, -0.4), (plain("00:05"), "cpu", 1, 1, -0.2)
+    ]
 
 
 @pytest.mark.parametrize("n_deliveries", [1, 4])
 def test_covered_alerts_never_extend_a_notice_wherever_cycles_end(spark, tmp_path, n_deliveries):
     times = ["00:01", "00:01", "00:04", "00:05:59.999999", "00:06", "00:10", "00:12", None]
-    raised = [alert("a", time, score=-0.2 - n / 100) for n, time in enumerate(times)] + [alert("a", "00:02", "ALL")]
+    raised = [alert("a", time, score=-0.2 - n / 100) for n, time in enumerate(times)] + [
+        alert("a", "00:02", "ALL")
+    ]
     notices = alerts.notice_table(spark, f"{tmp_path}/notices")
     replay = Replay(frame(spark, raised, schemas.ALERTS), schemas.ALERTS, "datetime", n_deliveries)
     replay.run(partial(alerts.stream_alert_suppression, notices=notices))
