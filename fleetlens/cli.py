@@ -128,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--root", required=True, help="folder of the stores")
     shared.add_argument("--documents", help="metric documents (default: ROOT/documents)")
-    shared.add_argument("--format", default="parquet", help="format of plain document files")
+    shared.add_argument(
+        "--format", default="parquet", help="of plain files: parquet, orc, json, dump"
+    )
     shared.add_argument(
         "--alert-store",
         action="append",

@@ -62,14 +62,14 @@ def attach_models(
     """Match samples with the latest model of exactly their host and set.
 
     Samples without a model, or without one of its features, are left out, as are other hosts
-    than the given ones. Only a bit mask is joined to the samples, never the trees.
+    than the given ones. The samples get their model's `trained_at`, but never its trees.
     """
     reporting = longest_series(samples)
     if hosts is not None:
         reporting = reporting.join(hosts, "hostname", "left_semi")
     latest = current_versions(models.withColumn("needed", features.needed()), "needed")
     versions = SideTable.measure(latest.join(reporting, "hostname"))
-    scorable = keep_usable(samples, versions.select(*SERIES, "needed"))
+    scorable = keep_usable(samples, versions.select(*VERSION, "needed"))
     hot = hot_keys_among(versions, ["hostname"], "n_samples")
     return Scorable(Series(scorable, hot), pick_versions(models, versions))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import as_utc, midnight, training_start
+from fleetlens.operators.samples import select_features
 from fleetlens.queries.snapshot import NOW, Snapshot
-from fleetlens.reports import charts, health, sketches
+from fleetlens.reports import charts, health, quality, sketches
 from fleetlens.scale.scratch import scratch_path
 from fleetlens.sources.scores import ScoreExport
 
@@ -102,3 +103,9 @@ def purge_score_documents(spark: SparkSession, data_dir: str, now: datetime = NO
     )
     after = store.read().groupBy("run_day").agg(F.count("*").alias("n_after"))
     return before.join(after, "run_day", "left").fillna(0)
+
+
+def scoring_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a host kept reporting but nothing was scored."""
+    snapshot = Snapshot(spark, data_dir)
+    return quality.scoring_outages(select_features(snapshot.documents), snapshot.scores)

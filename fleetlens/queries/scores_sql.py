@@ -121,3 +121,17 @@ SELECT run_day, count(*) AS n_before, count(DISTINCT hostname) AS n_hosts,
        count(*) FILTER (run_day >= DATE '2024-11-12') AS n_after
 FROM score_docs GROUP BY run_day
 """
+
+SCORING_OUTAGES = f"""{WITH},
+reported AS (
+    SELECT hostname, date_trunc('minute', ts) AS minute FROM docs
+    WHERE hostname IS NOT NULL AND metricset IN (SELECT metricset FROM features)
+    GROUP BY ALL HAVING count(DISTINCT metricset) = 5),
+unscored AS (
+    SELECT *, place - row_number() OVER (PARTITION BY hostname ORDER BY minute) AS stretch
+    FROM (SELECT *, row_number() OVER (PARTITION BY hostname ORDER BY minute) AS place
+          FROM reported) r
+    WHERE NOT EXISTS (FROM stored s WHERE s.hostname = r.hostname AND s.ts = r.minute))
+SELECT hostname, min(minute) AS start_ts, max(minute) AS end_ts, count(*) AS n_minutes
+FROM unscored GROUP BY hostname, stretch
+"""

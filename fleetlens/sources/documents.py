@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.feed import last_deliveries, parse_feed
+from fleetlens.scale.scratch import stage
 from fleetlens.sources import schemas
 from fleetlens.sources.table import Table
 
@@ -32,13 +34,29 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.QUARANTINE)
 
 
+def read_index_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The valid documents of text files with one object per line, as a search index holds them.
+
+    A dump has no times of arrival, so those of its files stand in.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "xxhash64(value) AS line_id",
+        "_metadata.file_modification_time AS received_at",
+        "value AS payload",
+    )
+    return last_deliveries(stage(parse_feed(lines)))
+
+
 def read_documents(
     spark: SparkSession, path: str, file_format: str = "parquet", day: date | None = None
 ) -> DataFrame:
-    """Read one day or all days of a document store, or of plain files in any format Spark reads."""
+    """Read one day or all days of a document store, of plain files, or of a 'dump' of an index."""
     store = DocumentStore(spark, path)
     if store.table.folders():
         return store.read(day)
-    documents = spark.read.schema(schemas.DOCUMENTS).load(path, file_format)
+    if file_format == "dump":
+        documents = read_index_dump(spark, path)
+    else:
+        documents = spark.read.schema(schemas.DOCUMENTS).load(path, file_format)
     documents = documents.select(*store.table.columns)
     return documents if day is None else documents.where(F.col("index_day") == day)

@@ -7,6 +7,8 @@ import pytest
 from fleetlens.session import build_session
 from tests.support import small_limits
 
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +18,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "3g",
+            # Tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, off the whole hour and with a change of clocks within the data.
             "spark.sql.session.timeZone": "America/St_Johns",

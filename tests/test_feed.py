@@ -157,3 +157,12 @@ def test_plain_files_are_read_with_the_declared_schema(spark, tmp_path, file_for
     fleet.write.save(f"{tmp_path}/files", file_format, partitionBy="index_day")
     assert_same(read_documents(spark, f"{tmp_path}/files", file_format), fleet)
     assert read_documents(spark, f"{tmp_path}/files", file_format, date(2025, 3, 11)).count() == 1
+
+
+def test_a_dump_of_a_search_index_is_read_as_documents(spark, tmp_path):
+    loaded = line(beat={"hostname": "h"}, metricset={"name": "load"}, system={"load": {"5": 2}})
+    (tmp_path / "index.ndjson").write_text("\n".join([loaded, "", loaded]))
+    dump = read_documents(spark, str(tmp_path), "dump")
+    assert rows(
+        dump.select("doc_id", "hostname", "metricset", "system.load.5")
+    ) == [("a", "h", "load", 2)]
