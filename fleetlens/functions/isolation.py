@@ -52,6 +52,11 @@ def average_path_length(n_rows: np.ndarray) -> np.ndarray:
     return np.where(n_rows > 2, estimate, np.maximum(n_rows - 1.0, 0.0))
 
 
+def depth_limit(sample_size: int) -> int:
+    """The depth of a balanced tree on that many rows. Anomalies are isolated higher up."""
+    return (max(sample_size, 2) - 1).bit_length()
+
+
 def draw_rows(n_rows: int, n_trees: int, sample_size: int, rng: np.random.Generator) -> np.ndarray:
     """Draw each tree's rows without replacement from a series that is in random order.
 
@@ -77,7 +82,7 @@ def grow(points: np.ndarray, draws: np.ndarray, rng: np.random.Generator) -> For
     n_trees, sample_size = draws.shape
     points = np.ascontiguousarray(points[: draws.max() + 1])
     varying = np.flatnonzero((points != points[0]).any(axis=0))
-    depth_limit = (max(sample_size, 2) - 1).bit_length() if len(varying) else 0
+    n_levels = depth_limit(sample_size) if len(varying) else 0
 
     row, node = draws.T.ravel(), np.tile(np.arange(1, n_trees + 1), sample_size)
     cells = _Cells(points, row, row * points.shape[1])
@@ -86,7 +91,7 @@ def grow(points: np.ndarray, draws: np.ndarray, rng: np.random.Generator) -> For
         size = np.bincount(node)
         size[0] = 0
         feature, threshold = np.full(len(size), LEAF), np.zeros(len(size))
-        if len(levels) < depth_limit:
+        if len(levels) < n_levels:
             feature, threshold, value = _split(cells, varying, node, size, rng)
         inner = feature != LEAF
         left = (2 * inner.cumsum() - 1) * inner
@@ -113,7 +118,7 @@ def _split(
     values = cells.points.ravel()
     feature = varying[rng.integers(len(varying), size=len(size))]
     value = values[cells.start + feature[node]]
-    low, high = _ranges(value, node, len(size))
+    low, high = ranges(value, node, len(size))
 
     # A node that drew a feature constant on its rows draws again among those that are not.
     stuck = (low == high) & (size > 1)
@@ -122,7 +127,7 @@ def _split(
         their_node = (stuck.cumsum() - 1)[node[again]]
         feature[stuck] = redrawn = _draw_varying(cells.points, cells.row[again], their_node, rng)
         value[again] = their_value = values[cells.start[again] + redrawn[their_node]]
-        low[stuck], high[stuck] = _ranges(their_value, their_node, len(redrawn))
+        low[stuck], high[stuck] = ranges(their_value, their_node, len(redrawn))
 
     inner = (low < high) & (size > 1)
     low, high = np.where(inner, low, 0.0), np.where(inner, high, 0.0)
@@ -130,11 +135,11 @@ def _split(
     return np.where(inner, feature, LEAF), np.where(threshold < high, threshold, low), value
 
 
-def _ranges(value: np.ndarray, node: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least and greatest value of each node."""
-    low, high = np.full(n_nodes, np.inf), np.full(n_nodes, -np.inf)
-    np.minimum.at(low, node, value)
-    np.maximum.at(high, node, value)
+def ranges(value: np.ndarray, group: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest value of each group."""
+    low, high = np.full(n_groups, np.inf), np.full(n_groups, -np.inf)
+    np.minimum.at(low, group, value)
+    np.maximum.at(high, group, value)
     return low, high
 
 

@@ -33,7 +33,7 @@ def clipped_scalers(
     """
     keys, short, long = series.keys, series.samples, None
     if series.hot:
-        short, long = series.hot.split(series.samples, "sample_id")
+        short, long = series.hot.stage_apart(series.samples, "sample_id")
 
     def clip(samples: pa.Table) -> pa.Table:
         columns = _clip_matrix(to_matrix(samples["readings"]), deviations, max_cuts)

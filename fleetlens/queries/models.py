@@ -14,7 +14,7 @@ from fleetlens.operators.samples import complete_series, select_features
 from fleetlens.operators.scaler import feature_statistics
 from fleetlens.operators.series import SERIES, Series
 from fleetlens.queries.snapshot import HISTORY_START, NOW, Snapshot
-from fleetlens.reports import baselines, models, peers
+from fleetlens.reports import baselines, models, peers, trees
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -72,7 +72,7 @@ def model_coverage(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 def forest_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each current forest splits on, and over what range."""
-    return models.forest_feature_usage(Snapshot(spark, data_dir).models)
+    return trees.forest_feature_usage(Snapshot(spark, data_dir).models)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,17 @@ from fleetlens.policy import TRAINING_DAYS
 def scalers_by_run(documents: DataFrame, run_days: Sequence[date]) -> DataFrame:
     """The `n`, `mean` and `scale` that each feature has in the 30 days before each run.
 
-    The runs' ranges overlap, so documents are reduced once to daily moments, and only those are
-    repeated for each run. Which samples are complete depends on the run, so the moments are kept
-    apart by the features that are present.
+    The runs' ranges overlap, so documents are reduced once to the moments of each period between
+    two ends of a range, and only those are repeated for each run. Which samples are complete
+    depends on the run, so the moments are kept apart by the features that are present.
     """
-    start, end = training_start(midnight(min(run_days))), midnight(max(run_days))
-    samples = select_features(filter_lookback(documents, start, end))
-    daily = (
-        finite_values(samples.withColumn("day", utc_date("ts")), *SERIES, "day", "present")
+    ends = sorted({*run_days, *(training_start(midnight(day)).date() for day in run_days)})
+    samples = select_features(filter_lookback(documents, midnight(ends[0]), midnight(ends[-1])))
+    begun = (f"if(day >= DATE '{end}', DATE '{end}', NULL)" for end in ends)
+    first_day = F.expr(f"greatest({', '.join(begun)})")
+    by_period = samples.withColumn("day", utc_date("ts")).withColumn("day", first_day)
+    periods = (
+        finite_values(by_period, *SERIES, "day", "present")
         .groupBy(*SERIES, "day", "present", "slot")
         .agg(
             F.count("*").alias("n"),
@@ -37,7 +40,7 @@ def scalers_by_run(documents: DataFrame, run_days: Sequence[date]) -> DataFrame:
     )
     run = ["run_day", *SERIES]
     complete = (
-        daily.withColumn("run_day", F.explode(F.lit(list(run_days))))
+        periods.withColumn("run_day", F.explode(F.lit(list(run_days))))
         .where(F.datediff("run_day", "day").between(1, TRAINING_DAYS))
         .withColumn("reported", F.bit_or("present").over(Window.partitionBy(*run)))
         .where("present = reported")

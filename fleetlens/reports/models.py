@@ -1,22 +1,19 @@
-"""Audits of saved models: who has one, what it looks at, and whether it still fits."""
+"""Audits of saved models: who has one, and whether it still fits."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import features, isolation
+from fleetlens.functions import features
 from fleetlens.functions.scores import every_set
 from fleetlens.functions.times import as_utc, instant, previous_training_run, utc_date
 from fleetlens.operators.samples import select_features
 from fleetlens.operators.scoring import (
     VERSION,
     attach_models,
-    current_models,
     current_versions,
     pick_versions,
     score_samples,
@@ -27,23 +24,6 @@ from fleetlens.scale.joins import lookup
 from fleetlens.scale.side_table import SideTable
 
 
-def _depths(trees: pa.Array) -> pa.Array:
-    forest = isolation.from_arrow(trees)
-    return pa.ListArray.from_arrays(forest.starts.astype(np.int32), isolation.node_depths(forest))
-
-
-def _outline(trees: pa.Array) -> pa.Array:
-    forest = isolation.from_arrow(trees)
-    roots, is_leaf = forest.starts[:-1], forest.feature == isolation.LEAF
-    totals = {
-        "leaf_rows": np.add.reduceat(forest.n_rows * is_leaf, roots, dtype=np.int32),
-        "depth": np.maximum.reduceat(isolation.node_depths(forest), roots),
-        "n_nodes": np.diff(forest.starts).astype(np.int32),
-        "n_leaves": np.add.reduceat(is_leaf, roots, dtype=np.int32),
-    }
-    return pa.StructArray.from_arrays(list(totals.values()), list(totals))
-
-
 def describe_models(models: DataFrame) -> DataFrame:
     """Each host and set's latest model without its trees, with their size and its predecessor."""
     sized = models.withColumns(
@@ -62,57 +42,6 @@ def describe_models(models: DataFrame) -> DataFrame:
     )
 
 
-def describe_trees(models: DataFrame) -> DataFrame:
-    """One row per tree of the given models: its size, its depth and its first split."""
-    outline = F.arrow_udf(_outline, "leaf_rows int, depth int, n_nodes int, n_leaves int")
-    trees = models.select("*", F.posexplode("trees").alias("tree", "nodes"))
-    return trees.withColumn("outline", outline("nodes")).selectExpr(
-        *SERIES,
-        "tree",
-        "nodes.n_rows[0] AS n_rows",
-        "length(bin(greatest(sample_size, 2) - 1)) AS depth_limit",
-        "outline.*",
-        "get(feature_names, nodes.feature[0]) AS root_feature",
-        "if(outline.depth > 0, nodes.threshold[0], NULL) AS root_threshold",
-    )
-
-
-def forest_feature_usage(models: DataFrame) -> DataFrame:
-    """How often, how high up and over what range each latest forest splits on each feature.
-
-    A feature without splits is one that the forest is blind to.
-    """
-    latest = current_models(models)
-    splits = (
-        latest.select(*SERIES, F.explode("trees").alias("nodes"))
-        .select(*SERIES, "nodes.*", F.arrow_udf(_depths, "array<int>")("nodes").alias("depths"))
-        .selectExpr(*SERIES, "threshold", "depths", "posexplode(feature) AS (node, place)")
-        .where(F.col("place") != isolation.LEAF)
-        .groupBy(*SERIES, "place")
-        .agg(
-            F.count("*").alias("n_splits"),
-            F.expr("count_if(node = 0) AS n_root_splits"),
-            F.expr("avg(depths[node]) AS mean_depth"),
-            F.expr("min(threshold[node]) AS lowest"),
-            F.expr("max(threshold[node]) AS highest"),
-        )
-    )
-    return (
-        latest.selectExpr("*", "posexplode(feature_names) AS (place, feature)")
-        .selectExpr(*SERIES, "place", "feature", "means[place] AS mean", "scales[place] AS scale")
-        .join(splits, [*SERIES, "place"], "left")
-        .selectExpr(
-            *SERIES,
-            "feature",
-            "coalesce(n_splits, 0) AS n_splits",
-            "coalesce(n_root_splits, 0) AS n_root_splits",
-            "mean_depth",
-            "lowest * scale + mean AS lowest_cut",
-            "highest * scale + mean AS highest_cut",
-        )
-    )
-
-
 def model_coverage(hosts: DataFrame, models: DataFrame, now: datetime) -> DataFrame:
     """The `status` of each model that exists or should: orphan, missing, stale or fresh.
 

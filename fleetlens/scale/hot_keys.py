@@ -25,13 +25,9 @@ class HotKeys:
     shards: SideTable
     most_shards: int
 
-    def split(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, and those of hot keys."""
-        return self._join(rows, spread_by, "left_anti"), self._join(rows, spread_by, "left_semi")
-
     def stage_apart(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
-        """Like `split`, for rows that are costly to compute: both parts are staged in one pass."""
-        marked = self._join(rows, spread_by, "left")
+        """The rows of ordinary keys and those of hot keys, computed and staged in one pass."""
+        marked = self._with_n_shards(rows, spread_by)
         kind = F.expr("if(n_shards IS NULL, 'ordinary', 'hot') AS kind")
         staged = stage(marked.select(*rows.columns, kind), "kind")
         ordinary, hot = (staged.where(F.col("kind") == name) for name in ("ordinary", "hot"))
@@ -40,7 +36,7 @@ class HotKeys:
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add `shard`: 0 for an ordinary key, and one of its shards for a hot one."""
         shard = F.coalesce(F.pmod(F.xxhash64(spread_by), "n_shards"), F.lit(0))
-        return self._join(rows, spread_by, "left").withColumn("shard", shard).drop("n_shards")
+        return self._with_n_shards(rows, spread_by).withColumn("shard", shard).drop("n_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that describe a key, such as its models, once for each `shard`."""
@@ -53,8 +49,8 @@ class HotKeys:
             copies = copies.unionByName(many.withColumnRenamed("copy", "shard"))
         return copies.drop("n_shards")
 
-    def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
-        return salted_join(rows, self.shards, self.keys, spread_by, how)
+    def _with_n_shards(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return salted_join(rows, self.shards, self.keys, spread_by, "left")
 
 
 def hot_keys_among(sizes: SideTable, keys: Sequence[str], size: str) -> HotKeys | None:

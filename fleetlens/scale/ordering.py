@@ -72,7 +72,7 @@ def _running(
 ) -> DataFrame:
     if hot is None:
         return _in_one_task(rows, keys, order, value, aggregate)
-    ordinary, oversized = hot.split(rows, order[-1])
+    ordinary, oversized = hot.stage_apart(rows, order[-1])
     return _in_one_task(ordinary, keys, order, value, aggregate).unionByName(
         _in_ranges(oversized, keys, order, value, aggregate, merge)
     )

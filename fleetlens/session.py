@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # Unlike the default INT96, this type has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Metrics compress so well that a megabyte of them is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing 120 daily folders directly is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A scoring cycle compiles more classes than the default keeps for the next one.

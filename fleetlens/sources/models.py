@@ -16,9 +16,9 @@ from fleetlens.sources.table import Table
 
 # A row can weigh a megabyte, and Spark reads thousands of rows at once unless the row group ends.
 _PARQUET_OPTIONS = {
-    "parquet.block.size": str(8 * 2**20),
-    "parquet.page.size.row.check.min": "4",
-    "parquet.page.size.row.check.max": "64",
+    "parquet.block.size": str(2**20),
+    "parquet.page.size.row.check.min": "2",
+    "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary#trees.list.element.threshold.list.element": "false",
 }
 

@@ -24,7 +24,7 @@ from fleetlens.operators.series import Series
 from fleetlens.plans.sizing import choose_forest_size
 from fleetlens.policy import ForestParams
 from fleetlens.reports.baselines import scalers_by_run
-from fleetlens.reports.models import describe_trees, forest_feature_usage
+from fleetlens.reports.trees import describe_trees, forest_feature_usage
 from fleetlens.sources.models import ModelStore
 from tests.builders import (
     RAW_SCORE,
