@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.functions.times import as_utc
+from fleetlens.functions.times import as_utc, lookback_start, scoring_start
 from fleetlens.operators.hosts import active_hosts
 from fleetlens.plans import analysis, ingestion, reconciliation, refinement, scoring, training
 from fleetlens.policy import ForestParams
@@ -19,7 +20,7 @@ from fleetlens.sources.documents import DocumentStore, quarantine_table, read_do
 from fleetlens.sources.scores import ScoreExport
 from fleetlens.sources.stores import Stores
 from fleetlens.streaming.runner import Runner, read_stream
-from fleetlens.streaming.scoring import stream_scores
+from fleetlens.streaming.scoring import open_minute_table, stream_scores
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +32,14 @@ class Commands:
         self._spark, self._args = spark, args
         self._stores = Stores.under(spark, args.root, dict(args.alert_store))
         self._documents_path = args.documents or f"{args.root}/documents"
+        self._checkpoint = f"{args.root}/monitor"
         self._params = ForestParams(n_trees=args.trees, seed=args.seed)
 
     def _now(self) -> datetime:
         return self._args.now or datetime.now(timezone.utc)
 
-    def _documents(self) -> DataFrame:
-        return read_documents(self._spark, self._documents_path, self._args.format)
+    def _documents(self, day: date | None = None) -> DataFrame:
+        return read_documents(self._spark, self._documents_path, self._args.format, day)
 
     def ingest(self) -> None:
         """Load a Parquet table of feed lines into the daily indices."""
@@ -76,14 +78,15 @@ class Commands:
     def monitor(self) -> None:
         """Score the documents that arrive in a folder, until stopped or drained."""
 
-        def todays_hosts() -> DataFrame:
-            now = self._now()
-            index = read_documents(self._spark, self._documents_path, self._args.format, now.date())
-            return active_hosts(index, now)
+        def listed_hosts() -> DataFrame:
+            # Just after midnight yesterday's list still counts, while today's fills up.
+            moments = {when.date(): when for when in (scoring_start(self._now()), self._now())}
+            lists = (active_hosts(self._documents(day), when) for day, when in moments.items())
+            return reduce(DataFrame.unionByName, lists)
 
         arrivals = read_stream(self._spark, self._args.inbox, schemas.DOCUMENTS)
-        runner = Runner(f"{self._args.root}/monitor", drain=self._args.drain)
-        stream_scores(arrivals, runner, todays_hosts, self._stores).awaitTermination()
+        runner = Runner(self._checkpoint, drain=self._args.drain)
+        stream_scores(arrivals, runner, listed_hosts, self._stores).awaitTermination()
 
     def analyze(self) -> None:
         """Fit and score named hosts in-sample, and write the tables behind their charts."""
@@ -98,19 +101,21 @@ class Commands:
 
     def tidy(self) -> None:
         """Purge and compact the scores, repair the alert stores, and merge small folders."""
+        settled = lookback_start(self._now(), 1, "hour")
         self._stores.scores.purge(self._now().date())
-        self._stores.scores.compact()
+        self._stores.scores.compact(settled)
         first, *others = self._stores.alerts.values()
         # On the way out the first store gathers every alert; on the way back it passes them on.
         for other in [*others, *others[:-1]]:
             reconciliation.repair_alert_stores(first, other)
         for table in self._stores.tables():
-            table.consolidate()
+            table.consolidate(settled)
 
     def retired(self) -> None:
         """Print the paths that the stores no longer use, for housekeeping to remove."""
         indices = DocumentStore(self._spark, self._documents_path)
-        for table in [indices.table, *self._stores.tables()]:
+        open_minutes = open_minute_table(self._spark, self._checkpoint)
+        for table in [indices.table, open_minutes, *self._stores.tables()]:
             for path in table.retired_paths():
                 print(path)
 

@@ -80,9 +80,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         .when(F.col("ts").isNull(), "bad_timestamp")
         .when(F.col("body._misfit").isNotNull(), "bad_value")
     )
-    judged = fields.withColumns({"reason": reason, "index_day": utc_date("ts")})
+    checked = fields.withColumns({"reason": reason, "index_day": utc_date("ts")})
     payload = F.when(F.length("reason") > 0, F.col("payload")).alias("payload")
-    return judged.select("line_id", "reason", payload, "doc_id", *_DOCUMENT_FIELDS)
+    return checked.select("line_id", "reason", payload, "doc_id", *_DOCUMENT_FIELDS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def _set_aside(parsed: DataFrame, quarantine: Table) -> FeedCounts:
 
 def quarantine_feed(lines: DataFrame, quarantine: Table) -> FeedCounts:
     """Validate lines without loading them, and set the unusable ones aside with a reason."""
-    verdicts = parse_feed(lines).select("line_id", "received_at", "reason", "payload")
-    return _set_aside(stage(verdicts), quarantine)
+    checked = parse_feed(lines).select("line_id", "received_at", "reason", "payload")
+    return _set_aside(stage(checked), quarantine)
 
 
 def ingest_feed(lines: DataFrame, store: DocumentStore, quarantine: Table) -> FeedCounts:

@@ -75,7 +75,7 @@ GROUP BY ALL
 """
 
 THRESHOLD_SWEEP = f"""{WITH} {_LOWEST},
-judged AS (
+compared AS (
     SELECT feature_set, threshold, hostname, score < threshold AS alerts,
            count(*) FILTER (score < threshold)
            OVER (PARTITION BY feature_set, threshold, ts::DATE) AS that_day
@@ -84,7 +84,7 @@ judged AS (
     LEFT JOIN lowest USING (feature_set))
 SELECT feature_set, threshold, count(hostname) AS n_points, count(*) FILTER (alerts) AS n_alerts,
        count(DISTINCT hostname) FILTER (alerts) AS n_hosts, max(that_day) AS peak_day_alerts
-FROM judged GROUP BY ALL
+FROM compared GROUP BY ALL
 """
 
 WEEKLY_SCORES = f"""{WITH}

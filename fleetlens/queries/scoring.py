@@ -71,7 +71,7 @@ def recalibrate_offsets(spark: SparkSession, data_dir: str, now: datetime = NOW)
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """How the latest and the previous model of each metricset judge the last 30 days."""
+    """How the latest and the previous model of each metricset score the last 30 days."""
     snapshot = Snapshot(spark, data_dir)
     return models.compare_model_versions(snapshot.recent_documents(now), snapshot.models)
 

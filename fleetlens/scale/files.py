@@ -68,6 +68,8 @@ class Location:
             published = not self._files.exists(self._path) and self._files.rename(draft, self._path)
         if not published:
             self._files.delete(draft, False)
+            if not self._files.exists(self._path):
+                raise OSError(f"cannot create {self.path}")
         return published
 
 

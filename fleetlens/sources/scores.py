@@ -58,19 +58,20 @@ class ScoreStore:
         oldest_kept = (today - timedelta(days=days)).isoformat()
         self.table.commit([], [f for f in self.table.folders() if f.partition < oldest_kept])
 
-    def compact(self) -> DataFrame:
+    def compact(self, before: datetime | None = None) -> DataFrame:
         """Keep one whole document per host and minute, and read the store back with `n_copies`.
 
         The one with the lowest ALL score stays, so that compaction hides no anomaly of that set.
-        Ties go to the earliest run day, then to the lowest other scores in set order.
+        Ties go to the earliest run day, then to the lowest other scores in set order. With
+        `before`, folders with later minutes are left alone, since a stream may still revise them.
         """
-        folders = self.table.folders()
-        preference = [SCORE_OF[ALL], "run_day", *map(SCORE_OF.get, METRICSETS), *LABEL_OF.values()]
+        folders = self.table.folders(before)
+        precedence = [SCORE_OF[ALL], "run_day", *map(SCORE_OF.get, METRICSETS), *LABEL_OF.values()]
         kept = (
             self.table.read(folders)
             .groupBy("ts", "hostname")
             .agg(
-                F.min(F.struct(*preference)).alias("kept"),
+                F.min(F.struct(*precedence)).alias("kept"),
                 F.expr("sum(coalesce(n_copies, 1)) AS n_copies"),
             )
             .select(*KEY, "kept.*", "n_copies")

@@ -16,6 +16,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
@@ -97,9 +98,10 @@ class Table:
         """The declared columns and their types."""
         return {column.name: column.dataType for column in StructType.fromDDL(self.schema)}
 
-    def folders(self) -> list[Folder]:
-        """The folders that make up the table now."""
-        return self._latest().folders
+    def folders(self, before: datetime | None = None) -> list[Folder]:
+        """The folders that make up the table now, or those without a row from `before` on."""
+        live = self._latest().folders
+        return [f for f in live if before is None or not f.reaches(to_micros(before))]
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders. A new table is empty."""
@@ -128,21 +130,28 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Folder]:
         """Add rows in place of stored ones with equal keys, and give the new rows' folders.
 
-        Only folders that hold such a key are rewritten.
+        Only folders that hold such a key are rewritten. If another job replaces one of them
+        meanwhile, the search starts again.
         """
-        stored, written = self.folders(), self.write(rows)
-        if self.time_column in keys:
-            stored = [old for old in stored if any(old.overlaps(new) for new in written)]
-        outdated, survivors = [], []
-        if written and stored:
-            outdated, survivors = self._without(self.read(written).select(*keys), stored)
-        self.commit(written + survivors, outdated)
+        written = self.write(rows)
+        while written:
+            stored, outdated, survivors = self.folders(), [], []
+            if self.time_column in keys:
+                stored = [old for old in stored if any(old.overlaps(new) for new in written)]
+            if stored:
+                outdated, survivors = self._without(self.read(written).select(*keys), stored)
+            with suppress(ConcurrentChange):
+                self.commit(written + survivors, outdated)
+                break
         return written
 
-    def consolidate(self) -> None:
-        """Merge the many small folders that frequent runs leave into one per partition and day."""
+    def consolidate(self, before: datetime | None = None) -> None:
+        """Merge the many small folders that frequent runs leave into one per partition and day.
+
+        With `before`, folders with later rows are left alone, since a stream may still revise them.
+        """
         groups = defaultdict(list)
-        for folder in self.folders():
+        for folder in self.folders(before):
             day = None if folder.newest is None else folder.newest // (DAY * 1_000_000)
             groups[folder.partition, day].append(folder)
         for folders in groups.values():

@@ -16,8 +16,6 @@ from fleetlens.sources.table import Batch
 
 Cycle = Callable[[DataFrame, Batch], object]
 
-_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def read_stream(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
     """The Parquet files that arrive in a folder. `maxBytesPerTrigger` bounds a cycle's input."""
@@ -29,12 +27,14 @@ class Runner:
     """Runs a stream from a checkpoint: forever, or with `drain` until its input is used up.
 
     `disorder` is how far the order in which rows are read may stray from their order of arrival.
+    `partitions` replaces the session's shuffle partitions, which suit a month of data, not a cycle.
     """
 
     checkpoint: str
     drain: bool = False
     cycle_seconds: int = CYCLE_SECONDS
     disorder: timedelta = timedelta(minutes=5)
+    partitions: int | None = None
 
     def watermark_delay(self, open_for: timedelta) -> str:
         """The watermark that keeps a group's state for as long as rows can still arrive for it."""
@@ -58,7 +58,13 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.cycle_seconds} seconds")
-        # No job here holds rows back for a watermark, so a cycle without input has nothing to do.
         # The query keeps a copy of the settings that it starts with.
-        with settings(rows.sparkSession, {_NO_DATA_BATCHES: "false"}):
+        with settings(rows.sparkSession, self._settings()):
             return writer.start(checkpointLocation=self.checkpoint)
+
+    def _settings(self) -> dict[str, object]:
+        # No job here holds rows back for a watermark, so a cycle without input has nothing to do.
+        chosen: dict[str, object] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.partitions:
+            chosen["spark.sql.shuffle.partitions"] = self.partitions
+        return chosen

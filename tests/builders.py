@@ -6,11 +6,13 @@ import itertools
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetlens.functions import isolation
 from fleetlens.functions.scores import LABEL_OF, SCORE_OF
 from fleetlens.registry import FEATURE_SETS, FEATURES_OF, METRICSETS, PATHS_OF
 from fleetlens.sources import schemas
@@ -151,3 +153,10 @@ def feed(
         for line_id, payload in enumerate(payloads, first_id)
     ]
     return frame(spark, lines, schemas.FEED)
+
+
+def grown(points: np.ndarray, n_trees: int, seed: int = 0, max_samples: int = 256):
+    """A forest grown on the points, and the rows that each of its trees drew."""
+    rng = np.random.default_rng(seed)
+    draws = isolation.draw_rows(len(points), n_trees, min(max_samples, len(points)), rng)
+    return isolation.grow(points, draws, rng), draws

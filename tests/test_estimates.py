@@ -75,9 +75,8 @@ def test_subsample_series(spark, data_dir):
     ordered = run_sql(samples_sql.ORDERED_COMPLETE_SAMPLES, data_dir).to_pandas()
     both = drawn.merge(ordered, validate="1:1")
     series = ["hostname", "metricset", "n_samples"]
-    assert len(both) == len(drawn) and both.groupby(series).ngroups == ordered.groupby(
-        series
-    ).ngroups
+    assert len(both) == len(drawn)
+    assert both.groupby(series).ngroups == ordered.groupby(series).ngroups
     for (_, _, n), draws in both.groupby(series):
         assert sorted(draws.draw) == list(range(1, min(n, 256) + 1))
         assert n <= 256 or 0.3 <= (draws.position <= n / 2).mean() <= 0.7
@@ -103,9 +102,8 @@ def best_of_ten_k_means(points: np.ndarray, k: int) -> float:
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_cluster_hosts(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
-    hosts = models.cluster_hosts(spark, data_dir).toArrow().to_pandas().set_index(
-        "hostname"
-    ).sort_index()
+    clustered = models.cluster_hosts(spark, data_dir).toArrow().to_pandas()
+    hosts = clustered.set_index("hostname").sort_index()
     cells = run_sql(models_sql.HOST_PROFILES, data_dir).to_pandas()
     profiles = cells.pivot(index="hostname", columns="place", values="z").fillna(0.0)
     assert list(hosts.index) == list(profiles.index)

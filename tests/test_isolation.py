@@ -13,13 +13,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from fleetlens.functions import isolation
 from tests import plain_forest
-from tests.builders import RAW_SCORE, TREE
-
-
-def grown(points: np.ndarray, n_trees: int, seed: int = 0, max_samples: int = 256):
-    rng = np.random.default_rng(seed)
-    draws = isolation.draw_rows(len(points), n_trees, min(max_samples, len(points)), rng)
-    return isolation.grow(points, draws, rng), draws
+from tests.builders import RAW_SCORE, TREE, grown
 
 
 def test_average_path_length():

@@ -69,13 +69,8 @@ def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores,
     stores.models.write_models(models(spark, saved))
 
     def actions(now):
-        return dict(
-            rows(
-                training.resume_training(
-                    fleet, stores.models, start, now, SMALL
-                ).groupBy("action").count()
-            )
-        )
+        final = training.resume_training(fleet, stores.models, start, now, SMALL)
+        return dict(rows(final.groupBy("action").count()))
 
     assert actions(NOW) == {"done": 7, "trained": 5, "kept": 1}
     assert actions(at("00:10")) == {"done": 12, "kept": 1}
@@ -87,12 +82,10 @@ def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores,
 def test_recalibration_changes_only_the_offsets_of_latest_models_with_samples(spark, stores):
     untouched = [model("a", "cpu", "2025-03-05"), model("a", "load")]
     stores.models.write_models(models(spark, [model("a", "cpu"), *untouched]))
-    (outcome,) = refinement.recalibrate_offsets(
-        documents(spark, [doc("a", "cpu", "00:00", 9)]), stores.models, NOW
-    ).collect()
-    assert (outcome.n_flagged_before, outcome.new_offset) == (
-        1, pytest.approx(build.RAW_SCORE[9], abs=1e-6)
-    )
+    fleet = documents(spark, [doc("a", "cpu", "00:00", 9)])
+    (outcome,) = refinement.recalibrate_offsets(fleet, stores.models, NOW).collect()
+    assert outcome.n_flagged_before == 1
+    assert outcome.new_offset == pytest.approx(build.RAW_SCORE[9], abs=1e-6)
     expected = models(spark, [model("a", "cpu", score_offset=outcome.new_offset), *untouched])
     assert_same(stores.models.versions().select(*expected.columns), expected)
 
@@ -172,7 +165,7 @@ def test_a_new_installation_fills_all_its_stores(spark, stores):
     quiet = [d for n in range(200) for d in report("a", at("2025-03-01") + timedelta(minutes=n), 0)]
     unusual = [d for n in (1, 2, 50) for d in report("a", f"2025-03-02 00:{n:02d}", n)]
     fleet = documents(spark, quiet + unusual + report("a", "00:01", 500))
-    scores = scoring.train_then_score(fleet, stores, at("2025-03-01"), at("2025-03-09"), NOW)
+    scores = scoring.train_then_score(fleet, stores, at("2025-03-09"), NOW)
     assert rows(scores, "n_train", "label") == [(203, -1)] * 6
     assert (stores.models.versions().count(), stores.scores.read().count()) == (6, 1)
     assert read_alerts(stores.alerts).count() == 2 * scores.where("score < -0.1").count()

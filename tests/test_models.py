@@ -208,9 +208,8 @@ def test_clipping_stops_at_its_limit_and_keeps_a_value_at_exactly_three_deviatio
     series = Series.of(
         select_features(documents(spark, [doc("a", "load", "00:00", row) for row in columns]))
     )
-    assert rows(
-        clipped_scalers(series, max_cuts=3), "feature", "n", "n_kept", "n_rounds", "scale"
-    ) == [
+    clipped = clipped_scalers(series, max_cuts=3)
+    assert rows(clipped, "feature", "n", "n_kept", "n_rounds", "scale") == [
         ("system.load.1", 34, 31, 3, pytest.approx(np.std(ladder[:31]))),
         ("system.load.15", 10, 10, 0, pytest.approx(0.3)),
         ("system.load.5", 34, 33, 1, 1.0),

@@ -60,9 +60,8 @@ def test_a_side_table_is_broadcast_only_if_it_measures_small(spark, skewed, how)
         with small_limits(spark, task_rows=100, broadcast_bytes=limit):
             joined = lookup(skewed, SideTable.measure(names), ["key"], "id", how)
         assert rows(joined) == rows(skewed.join(names, "key", how))
-        assert (
-            "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-        ) == is_broadcast
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
 def test_running_aggregates_carry_over_the_ranges_of_a_hot_key(spark, skewed):
@@ -155,9 +154,7 @@ def test_alert_groups_equal_comparing_every_pair_whatever_counts_as_a_storm(spar
     groups = alert_host_groups(
         alerts(spark, [*raised, alert("timeless", None)]), storm_hosts=storm_hosts
     )
-    assert rows(
-        groups, "hostname", "n_windows", "n_links", "group_name", "group_size"
-    ) == sorted(expected)
+    assert rows(groups) == sorted(expected)
 
 
 @pytest.mark.parametrize("storm_hosts", [1, 2, 3])
