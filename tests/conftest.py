@@ -7,7 +7,7 @@ import pytest
 from fleetlens.session import build_session
 from tests.support import small_limits
 
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             # Far from UTC, off the whole hour and with a change of clocks within the data.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -109,12 +109,15 @@ def test_a_model_depends_on_its_samples_and_the_seed_and_on_nothing_else(spark):
     assert fitted(noisy("a", 300), ForestParams(5, 16, seed=7)) != alone
 
 
-def test_a_series_far_longer_than_its_trees_draw_gets_the_same_model_in_shards(spark):
+@pytest.mark.parametrize("task_rows", [100, 25])
+def test_a_series_far_longer_than_its_trees_draw_gets_the_same_model_in_shards(spark, task_rows):
     fleet = documents(spark, noisy("long", 3000) + noisy("short", 40, seed=1))
     whole = fit_models(complete_series(fleet), SMALL).toArrow()
-    with small_limits(spark, task_rows=100):
+    with small_limits(spark, task_rows):
         series = complete_series(fleet)
-        assert rows(series.hot.shards.rows) == [("long", 30)]
+        assert rows(series.hot.shards.rows.where("hostname = 'long'")) == [
+            ("long", 3000 / task_rows)
+        ]
         assert_same(fit_models(series, SMALL), whole)
 
 
