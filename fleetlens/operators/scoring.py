@@ -138,6 +138,11 @@ def combine_scores(scores: DataFrame) -> DataFrame:
         .agg(*(latest_of(name, "score").alias(SCORE_OF[name]) for name in FEATURE_SETS))
         .dropna(subset=list(SCORE_OF.values()))
     )
+    return score_columns(minutes)
+
+
+def score_columns(minutes: DataFrame) -> DataFrame:
+    """Keep the host, the minute as `ts`, and each set's score with its label."""
     labelled = minutes.withColumns({LABEL_OF[n]: label(SCORE_OF[n]) for n in FEATURE_SETS})
     return labelled.select("hostname", F.col("minute").alias("ts"), *SCORE_COLUMNS)
 

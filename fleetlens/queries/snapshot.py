@@ -44,22 +44,27 @@ class Snapshot:
 
     @property
     def documents(self) -> DataFrame:
+        """The metric documents of all days."""
         return self.table("metric_docs")
 
     @property
     def feed(self) -> DataFrame:
+        """The JSON lines that are not loaded yet."""
         return self.table("metric_feed")
 
     @property
     def models(self) -> DataFrame:
+        """The models of all earlier training runs."""
         return self.table("saved_models")
 
     @property
     def scores(self) -> DataFrame:
+        """The score documents of earlier scoring runs."""
         return self.table("score_docs")
 
     @property
     def alerts(self) -> DataFrame:
+        """The alerts of the main store."""
         return self.table("alerts_main")
 
     def recent_documents(self, now: datetime) -> DataFrame:

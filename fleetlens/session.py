@@ -17,6 +17,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing 120 daily folders directly is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+}
+
+# These can only be set when a session starts.
+AT_START = {
     # A scoring cycle compiles more classes than the default keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,9 +33,13 @@ _changing = threading.RLock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("fleetlens").config(map={**RECOMMENDED, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Whatever `conf` or spark-submit sets wins over `RECOMMENDED`."""
+    builder = SparkSession.builder.appName("fleetlens").config(map={**AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RECOMMENDED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
