@@ -31,9 +31,13 @@ SELECT doc_id, hostname, metricset,
 FROM docs WHERE hostname IS NOT NULL AND metricset IN (SELECT metricset FROM features)
 """
 
-ATTACH_MODELS = f"""{WITH} {scored(EVER)}
-SELECT sample_id AS doc_id, hostname, feature_set AS metricset, trained_at
-FROM scores WHERE feature_set != 'ALL'
+ATTACH_MODELS = f"""{WITH}
+SELECT doc_id, hostname, metricset, trained_at
+FROM cells
+JOIN (SELECT hostname, feature_set AS metricset, trained_at, len(feature_names) AS n_needed,
+             unnest(feature_names) AS feature
+      FROM latest) USING (hostname, metricset, feature)
+GROUP BY ALL HAVING count(*) = any_value(n_needed)
 """
 
 COMBINE_SCORES = f"{WITH} {scored(EVER)} SELECT * FROM minutes"
