@@ -2,60 +2,44 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.scale.joins import lookup
-from fleetlens.scale.limits import task_rows
-from fleetlens.scale.scratch import stage
-from fleetlens.scale.side_table import SideTable
+from fleetlens.scale.scratch import stage, stage_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the text edges (a, b), a `root` that its whole component shares.
+    """For each `node` of the edges (a, b), the least node of its component as `root`.
 
-    While the graph is too large for a task, nodes merge into neighbors: each tosses a coin, and a
-    tail joins a neighboring head. That removes a quarter of the nodes or more on average, even in
-    a long chain, so the steps are logarithmic in number and ever cheaper.
+    In each step a node takes its least neighbor as parent, moves up to its grandparent, and hands
+    its other edges to its parent (after Liu and Tarjan, SOSA 2019). The edges never multiply, and
+    a chain halves in every step. The edges of a hub are pre-aggregated, and in the joins adaptive
+    execution splits them.
     """
-    graph = stage(edges.select("a", "b"))
-    edges, merges = graph.where("a != b"), []
-    while edges.count() > task_rows(edges.sparkSession):
-        merges.append(_merge_step(edges, seed=len(merges)))
-        moved = _follow(_follow(edges, "a", merges[-1], "b"), "b", merges[-1], "a").where("a != b")
-        edges = stage(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    remaining = edges.groupBy(F.lit("graph").alias("whole"))
-    roots = remaining.applyInArrow(_roots_in_task, "node string, root string")
-    for merge in reversed(merges):
-        known = SideTable.measure(roots)
-        roots = known.rows.unionByName(_follow(merge.rows, "root", known, "node"))
-    everyone = graph.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return everyone.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _merge_step(edges: DataFrame, seed: int) -> SideTable:
-    """The neighbor, as `root`, that each merging `node` joins."""
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, root)")
-    tail_to_head = arcs.where(f"xxhash64({seed}, node) < 0 AND xxhash64({seed}, root) >= 0")
-    return SideTable.measure(tail_to_head.groupBy("node").agg(F.min("root").alias("root")))
-
-
-def _follow(rows: DataFrame, column: str, roots: SideTable, spread_by: str) -> DataFrame:
-    """Replace the nodes in a column by their roots, where they have one."""
-    targets = roots.narrow(lambda table: table.select("node", "root").toDF(column, "target"))
-    followed = lookup(rows, targets, [column], spread_by, "left")
-    return followed.withColumn(column, F.coalesce("target", column)).drop("target")
-
-
-def _roots_in_task(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": ends.dictionary, "root": ends.dictionary.take(root)})
+    while True:
+        edges = stage(edges.selectExpr("greatest(a, b) high", "if(a = b, NULL, least(a, b)) low"))
+        nodes, n_open = stage_counting(_parents(edges), "is_open")
+        if not n_open:
+            return nodes.selectExpr("node", "parent AS root")
+        edges = _moved_up(edges, nodes)
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's `parent`, itself for a root. It `is_open` until its component is a star."""
+    ends = edges.selectExpr("stack(2, high, low, false, low, NULL, true) AS (node, lower, is_low)")
+    return (
+        ends.where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(
+            F.expr("coalesce(min(lower), node) AS parent"),
+            F.expr("count(lower) > 0 AND (min(lower) < max(lower) OR any(is_low)) AS is_open"),
+        )
+    )
+
+
+def _moved_up(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    children = nodes.where("parent < node").select("node", "parent")
+    handed_over = edges.join(children.toDF("high", "parent"), "high").where("low != parent")
+    arcs = nodes.select("node", "parent").union(handed_over.select("parent", "low")).toDF("a", "b")
+    followed = arcs.join(children.toDF("b", "parent"), "b", "left")
+    return followed.selectExpr("a", "coalesce(parent, b) AS b")

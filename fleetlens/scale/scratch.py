@@ -15,9 +15,13 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.scale.files import OwnFolder
+from fleetlens.session import settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
     return context.getCheckpointDir()
@@ -77,6 +81,23 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, "stage"), *partition_by)
 
 
+def stage_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """Stage rows, and count in the same pass those that meet a condition."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, F.count_if(F.expr(condition)).alias("n")))
+    return staged, seen.get["n"]
+
+
+def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what many steps lead to, and free the disk that they used on the way.
+
+    Each step's shuffle files go as soon as it has staged its rows, and those rows go at the end.
+    """
+    path = scratch_path(spark, "outcome")
+    with scratch_scope(spark), settings(spark, _FREE_SHUFFLES):
+        return save_table(steps(), path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=8) as pool:
