@@ -3,54 +3,73 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.functions.times import as_utc, lookback_start, scoring_start
-from fleetlens.operators.hosts import active_hosts
-from fleetlens.plans import analysis, ingestion, reconciliation, refinement, scoring, training
-from fleetlens.policy import ForestParams
+from fleetlens.functions.times import as_utc, instant, scoring_start
+from fleetlens.operators.hosts import listings
+from fleetlens.operators.scoring import detect_alerts
+from fleetlens.plans import (
+    analysis,
+    ingestion,
+    reconciliation,
+    refinement,
+    scoring,
+    training,
+    transfer,
+)
+from fleetlens.policy import RETENTION_DAYS, ForestParams
 from fleetlens.session import build_session
 from fleetlens.sources import schemas
+from fleetlens.sources.alerts import FileAlertStore, purge_alerts
 from fleetlens.sources.documents import DocumentStore, quarantine_table, read_documents
+from fleetlens.sources.place import Place
 from fleetlens.sources.scores import ScoreExport
 from fleetlens.sources.stores import Stores
 from fleetlens.streaming.runner import Runner, read_stream
-from fleetlens.streaming.scoring import open_minute_table, stream_scores
+from fleetlens.streaming.scoring import close_open_minutes, stream_scores
 
 log = logging.getLogger(__name__)
 
+_PLACES = """A PLACE is a Parquet folder, or JSON like {"path": "/out", "format": "csv", "options":
+{"sep": ";"}}. Leave out the path for a connector whose options name the table."""
+
 
 class Commands:
     """The commands, with what they share: the session, the clock, the documents and the stores."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self._spark, self._args = spark, args
-        self._stores = Stores.under(spark, args.root, dict(args.alert_store))
-        self._documents_path = args.documents or f"{args.root}/documents"
-        self._checkpoint = f"{args.root}/monitor"
+        elsewhere = dict(args.alert_store), args.scores
+        self._stores = Stores.under(spark, args.root, *elsewhere)
+        self._source = args.documents or Place(f"{args.root}/documents")
         self._params = ForestParams(n_trees=args.trees, seed=args.seed)
+        if args.copy_of:
+            self._stores.fill_from(Stores.under(spark, args.copy_of, *elsewhere))
 
     def _now(self) -> datetime:
         return self._args.now or datetime.now(timezone.utc)
 
     def _documents(self, day: date | None = None) -> DataFrame:
-        return read_documents(self._spark, self._documents_path, self._args.format, day)
+        return read_documents(self._spark, self._source, day)
 
     def ingest(self) -> None:
         """Load a Parquet table of feed lines into the daily indices."""
         lines = self._spark.read.schema(schemas.FEED).parquet(self._args.feed)
         quarantine = quarantine_table(self._spark, f"{self._args.root}/quarantine")
-        ingestion.ingest_feed(lines, DocumentStore(self._spark, self._documents_path), quarantine)
+        ingestion.ingest_feed(lines, DocumentStore(self._spark, self._source), quarantine)
 
     def train(self) -> None:
         """Purge old alerts and train the active hosts on the last 30 days."""
-        models = training.train_fleet(self._documents(), self._stores, self._now(), self._params)
-        log.info("saved %d models", models.count())
+        run = training.train_fleet(self._documents(), self._stores, self._now(), self._params)
+        log.info("training run: %s", dict(run.report.groupBy("outcome").count().collect()))
+        if self._args.report:
+            run.report.write.parquet(self._args.report)
 
     def resume(self) -> None:
         """Fit the models that an earlier training run did not deliver."""
@@ -70,6 +89,13 @@ class Commands:
         if self._args.report:
             run.report.write.parquet(self._args.report)
 
+    def deliver(self) -> None:
+        """Send the last five minutes' alerts to existing tables that have no sample key."""
+        now, receipts = self._now(), f"{self._args.root}/receipts"
+        _, scores = scoring.score_recent(self._documents(), self._stores.models.versions(), now)
+        alerts = detect_alerts(scores, instant(now))
+        transfer.deliver_plain_alerts(alerts, dict(self._args.targets), now, receipts)
+
     def catch_up(self) -> None:
         """Add the score documents that the last 30 days are missing."""
         added = scoring.catch_up_scores(self._documents(), self._stores, self._now())
@@ -81,12 +107,14 @@ class Commands:
         def listed_hosts() -> DataFrame:
             # Just after midnight yesterday's list still counts, while today's fills up.
             moments = {when.date(): when for when in (scoring_start(self._now()), self._now())}
-            lists = (active_hosts(self._documents(day), when) for day, when in moments.items())
+            lists = (listings(self._documents(day), when) for day, when in moments.items())
             return reduce(DataFrame.unionByName, lists)
 
         arrivals = read_stream(self._spark, self._args.inbox, schemas.DOCUMENTS)
-        runner = Runner(self._checkpoint, drain=self._args.drain)
+        runner = Runner(f"{self._args.root}/monitor", drain=self._args.drain)
         stream_scores(arrivals, runner, listed_hosts, self._stores).awaitTermination()
+        if runner.drain:
+            close_open_minutes(runner, listed_hosts, self._stores)
 
     def analyze(self) -> None:
         """Fit and score named hosts in-sample, and write the tables behind their charts."""
@@ -96,46 +124,67 @@ class Commands:
             table().write.parquet(f"{out}/{table.__name__}")
 
     def export(self) -> None:
-        """Publish the score documents as JSON in daily folders."""
-        ScoreExport(self._spark, self._args.out).publish(self._stores.scores.read())
+        """Publish the score documents of all or some run days as JSON in daily folders."""
+        documents = self._stores.scores.table.read(self._args.day)
+        ScoreExport(self._spark, self._args.out).publish(documents)
+
+    def transfer(self) -> None:
+        """Hand all metric and score documents to outside storage; fail if any come back changed."""
+        tables = [
+            (self._documents(), schemas.DOCUMENTS, self._args.metrics_to),
+            (self._stores.scores.read(), schemas.SCORE_DOCUMENTS, self._args.scores_to),
+        ]
+        if sum(transfer.transfer_table(*table).differences.count() for table in tables):
+            raise SystemExit("what was read back differs from what was written")
 
     def tidy(self) -> None:
-        """Purge and compact the scores, repair the alert stores, and merge small folders."""
-        settled = lookback_start(self._now(), 1, "hour")
-        self._stores.scores.purge(self._now().date())
-        self._stores.scores.compact(settled)
-        first, *others = self._stores.alerts.values()
+        """In a copy of the stores: purge, compact the scores, retire models and repair alerts."""
+        stores, now = self._stores, self._now()
+        stores.scores.purge(now.date())
+        stores.scores.compact()
+        stores.models.retire(now)
+        purge_alerts(stores.alerts, now)
+        first, *others = stores.alerts.values()
         # On the way out the first store gathers every alert; on the way back it passes them on.
         for other in [*others, *others[:-1]]:
             reconciliation.repair_alert_stores(first, other)
-        for table in self._stores.tables():
-            table.consolidate(settled)
 
-    def retired(self) -> None:
-        """Print the paths that the stores no longer use, for housekeeping to remove."""
-        indices = DocumentStore(self._spark, self._documents_path)
-        open_minutes = open_minute_table(self._spark, self._checkpoint)
-        for table in [indices.table, open_minutes, *self._stores.tables()]:
-            for path in table.retired_paths():
-                print(path)
+    def expired(self) -> None:
+        """Print the folders that hold only expired scores or alerts, for housekeeping to remove."""
+        scores, now = self._stores.scores, self._now()
+        folders = list(map(scores.table.folder, scores.expired_days(now.date())))
+        for store in self._stores.alerts.values():
+            if isinstance(store, FileAlertStore):
+                over = store.weeks_before(now - timedelta(days=RETENTION_DAYS, weeks=1))
+                folders += map(store.table.folder, over)
+        for folder in folders:
+            print(folder)
 
 
 def _time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _place(text: str) -> Place:
+    return Place(**{"path": None, **json.loads(text)}) if text.startswith("{") else Place(text)
+
+
 def _named_location(text: str) -> tuple[str, str]:
     name, location = text.split("=", 1)
     return name, location
 
 
+def _named_place(text: str) -> tuple[str, Place]:
+    name, place = _named_location(text)
+    return name, _place(place)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--root", required=True, help="folder of the stores")
-    shared.add_argument("--documents", help="metric documents (default: ROOT/documents)")
-    shared.add_argument(
-        "--format", default="parquet", help="of plain files: parquet, orc, json, dump"
-    )
+    shared.add_argument("--copy-of", help="first fill ROOT with copies of the stores in this one")
+    shared.add_argument("--documents", type=_place, metavar="PLACE", help="default: ROOT/documents")
+    shared.add_argument("--scores", type=_place, metavar="PLACE", help="default: ROOT/scores")
     shared.add_argument(
         "--alert-store",
         action="append",
@@ -153,15 +202,17 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable[[Commands], None]) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
-        added = choices.add_parser(name, parents=[shared], help=run.__doc__)
+        added = choices.add_parser(name, parents=[shared], help=run.__doc__, epilog=_PLACES)
         added.set_defaults(run=run)
         return added
 
     command(Commands.ingest).add_argument("feed", help="Parquet table of feed lines")
-    command(Commands.train)
+    command(Commands.train).add_argument("--report", help="new folder for the outcome of each host")
     command(Commands.resume).add_argument("run_start", type=_time, help="when that run began")
     command(Commands.recalibrate)
     command(Commands.score).add_argument("--report", help="new folder for the outcome of each host")
+    deliver = command(Commands.deliver)
+    deliver.add_argument("targets", nargs="+", type=_named_place, metavar="NAME=PLACE")
     command(Commands.catch_up)
     monitor = command(Commands.monitor)
     monitor.add_argument("inbox", help="folder in which Parquet files of documents arrive")
@@ -169,9 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     analyze = command(Commands.analyze)
     analyze.add_argument("hosts", nargs="+")
     analyze.add_argument("--out", required=True, help="new folder for the chart tables")
-    command(Commands.export).add_argument("out", help="folder of the export")
+    export = command(Commands.export)
+    export.add_argument("out", help="folder of the export")
+    export.add_argument("--day", action="append", help="ISO date; repeat it for several")
+    handover = command(Commands.transfer)
+    handover.add_argument("metrics_to", type=_place, help="new PLACE for the metric documents")
+    handover.add_argument("scores_to", type=_place, help="new PLACE for the score documents")
     command(Commands.tidy)
-    command(Commands.retired)
+    command(Commands.expired)
     return parser
 
 

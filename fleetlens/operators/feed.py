@@ -10,16 +10,19 @@ from fleetlens.scale.limits import spread_over_cores
 from fleetlens.sources import schemas
 
 # Spark turns any JSON value into a declared string, so fields that must be text are read as
-# variants, which keep their type. A value under `system` that misses its type marks the line.
-_PAYLOAD = (
-    "_id variant, `@timestamp` variant, beat variant, metricset variant, service variant, "
-    f"system {schemas.SYSTEM}, _misfit string"
+# variants, which keep their type. `system` is read apart: only there is a wrong type a fault.
+_HEADER = (
+    "_id variant, `@timestamp` variant, beat struct<hostname: variant>, "
+    "metricset struct<name: variant>, service struct<aim_of_use: variant>"
 )
+_VALUES = f"system {schemas.SYSTEM}, _misfit string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# An ISO-8601 calendar date and time of day, with Z or an offset.
+# An ISO-8601 calendar date and time of day, with Z or an offset. Date and time have either all
+# their separators or none.
 _ISO_8601 = (
-    r"\A(?<year>\d{4})-?(?<month>\d\d)-?(?<day>\d\d)"
+    r"\A(?=\d{4}-\d\d-\d\dT\d\d:\d\d\D|\d{8}T\d{4}[^:])"
+    r"(?<year>\d{4})-?(?<month>\d\d)-?(?<day>\d\d)"
     r"T(?<hour>\d\d):?(?<minute>\d\d)(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?"
     r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)\z"
 )
@@ -42,9 +45,9 @@ def _is_one_object(payload: Column) -> Column:
     return F.coalesce(payload.rlike(r"\A\s*\{") & (second == digest), F.lit(False))
 
 
-def _text(field: str, path: str = "$") -> Column:
+def _text(field: str) -> Column:
     """A value of the payload if it is text, else null."""
-    value = F.try_variant_get(F.col("body")[field], path, "variant")
+    value = F.col(f"header.{field}")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
@@ -62,15 +65,19 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     Only unusable lines keep their payload. Stage the result before filtering it more than once.
     """
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
-    body = F.from_json("payload", _PAYLOAD, options)
-    bodies = spread_over_cores(lines, "line_id").withColumn("body", body)
+    bodies = spread_over_cores(lines, "line_id").withColumns(
+        {
+            "header": F.from_json("payload", _HEADER, _STRICT_JSON),
+            "body": F.from_json("payload", _VALUES, options),
+        }
+    )
     fields = bodies.withColumns(
         {
             "doc_id": _text("_id"),
-            "ts": _iso_instant(_text("@timestamp")),
-            "hostname": _text("beat", "$.hostname"),
-            "metricset": _text("metricset", "$.name"),
-            "aim_of_use": _text("service", "$.aim_of_use"),
+            "ts": _iso_instant(_text("`@timestamp`")),
+            "hostname": _text("beat.hostname"),
+            "metricset": _text("metricset.name"),
+            "aim_of_use": _text("service.aim_of_use"),
             "system": F.col("body.system"),
         }
     )

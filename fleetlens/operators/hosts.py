@@ -19,11 +19,16 @@ def is_listing(environment: str = PRODUCTION) -> Column:
     return (F.col("metricset") == HEARTBEAT) & (F.col("aim_of_use") == environment)
 
 
-def active_hosts(documents: DataFrame, now: datetime, environment: str = PRODUCTION) -> DataFrame:
-    """The hosts listed in the daily index of `now`, with their number of such documents."""
+def listings(documents: DataFrame, now: datetime, environment: str = PRODUCTION) -> DataFrame:
+    """The `hostname` of each document that lists a host in the daily index of `now`."""
     today = F.col("index_day") == as_utc(now).date()
-    listings = documents.where(today & is_listing(environment) & F.col("hostname").isNotNull())
-    return listings.groupBy("hostname").agg(F.count("*").alias("n_documents"))
+    return documents.where(today & is_listing(environment)).select("hostname").dropna()
+
+
+def active_hosts(documents: DataFrame, now: datetime, environment: str = PRODUCTION) -> DataFrame:
+    """The hosts with any `listings`, and their number."""
+    listed = listings(documents, now, environment)
+    return listed.groupBy("hostname").agg(F.count("*").alias("n_documents"))
 
 
 def restrict_to_hosts(documents: DataFrame, hosts: DataFrame) -> DataFrame:

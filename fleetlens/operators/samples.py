@@ -14,6 +14,7 @@ from fleetlens.operators.series import SERIES, Series
 from fleetlens.registry import FEATURES, METRICSETS
 from fleetlens.scale.hot_keys import hot_keys_among
 from fleetlens.scale.joins import lookup
+from fleetlens.scale.scratch import stage
 from fleetlens.scale.side_table import SideTable
 
 
@@ -125,23 +126,21 @@ def complete_counts(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
     )
 
 
-def drop_incomplete(samples: DataFrame, counts: DataFrame | None = None) -> Series:
-    """Keep the complete samples, each with the `n_samples` of its series.
+def drop_incomplete(samples: DataFrame, hosts: DataFrame | None = None) -> Series:
+    """Keep the complete samples of all or the given hosts, each with its series' `n_samples`.
 
-    Pass some of the `complete_counts` to keep only those series. Choosing series on that small
-    table lets one join of the samples do both.
+    Hosts are chosen on the small table of counts, so that one join of the samples does both.
     """
-    sizes = SideTable.measure(complete_counts(samples) if counts is None else counts)
-    complete = keep_usable(samples, sizes)
-    return Series(complete, hot_keys_among(sizes, ["hostname"], "n_samples"))
+    counts = complete_counts(samples)
+    if hosts is not None:
+        counts = counts.join(hosts, "hostname", "left_semi")
+    sizes = SideTable.measure(counts, n_samples=F.max("n_samples"))
+    return Series(keep_usable(samples, sizes), hot_keys_among(sizes, ["hostname"], "n_samples"))
 
 
 def complete_series(documents: DataFrame, hosts: DataFrame | None = None) -> Series:
-    """The complete samples of the five metricsets, for all hosts or the given ones."""
-    samples = select_features(documents)
-    if hosts is None:
-        return drop_incomplete(samples)
-    return drop_incomplete(samples, complete_counts(samples).join(hosts, "hostname", "left_semi"))
+    """The complete samples of the five metricsets. The documents' 28 features are read once."""
+    return drop_incomplete(stage(select_features(documents)), hosts)
 
 
 def feature_columns(samples: DataFrame) -> DataFrame:

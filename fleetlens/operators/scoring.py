@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import features, isolation
 from fleetlens.functions.arrow import to_matrix, with_columns
-from fleetlens.functions.scores import ANOMALY, LABEL_OF, SCORE_COLUMNS, SCORE_OF, label
-from fleetlens.functions.times import minute_of
+from fleetlens.functions.scores import ANOMALY, LABEL_OF, SCORE_COLUMNS, SCORE_OF, each_set, label
+from fleetlens.functions.times import minute_of, utc_date
 from fleetlens.operators.align import HOST_MINUTE, latest_of, with_all_set
 from fleetlens.operators.samples import keep_usable, select_features
 from fleetlens.operators.series import SERIES, TIME_ORDER, Series, extended
 from fleetlens.policy import ALERT_THRESHOLD
 from fleetlens.registry import FEATURE_SETS, PATHS_OF
 from fleetlens.scale.hot_keys import hot_keys_among
+from fleetlens.scale.joins import side_by_side
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.side_table import SideTable
 
 VERSION = (*SERIES, "trained_at")
 _SCORING_FIELDS = ("feature_names", "means", "scales", "sample_size", "score_offset", "trees")
+_RAW_SCORE = "raw_score double, score_offset double"
 
 
 class Scorable(NamedTuple):
@@ -40,20 +42,46 @@ def current_versions(models: DataFrame, *columns: str) -> DataFrame:
     return models.groupBy(*SERIES).agg(latest).select(*SERIES, "latest.*")
 
 
+def measure_versions(versions: DataFrame, **facts: Column) -> SideTable:
+    """A table of model versions, ready for `pick_versions`."""
+    return SideTable.measure(versions, run_days=F.collect_set(utc_date("trained_at")), **facts)
+
+
 def pick_versions(models: DataFrame, versions: SideTable) -> DataFrame:
-    """The whole models of some versions. Unless these are very many, no tree is shuffled."""
+    """The whole models of some versions. Unless these are very many, no tree is shuffled.
+
+    Of a store, only the folders of the runs that trained them are read.
+    """
+    if "run_day" in models.columns:
+        models = models.where(F.col("run_day").isin(versions.facts["run_days"]))
     return models.join(versions.select(*VERSION).hinted(), list(VERSION), "left_semi")
 
 
 def current_models(models: DataFrame) -> DataFrame:
     """The latest model of each host and set."""
-    return pick_versions(models, SideTable.measure(current_versions(models)))
+    return pick_versions(models, measure_versions(current_versions(models)))
 
 
-def longest_series(samples: DataFrame) -> DataFrame:
-    """For each host, the `n_samples` of its longest series."""
-    counts = [f"count_if(feature_set = '{name}')" for name in FEATURE_SETS]
-    return samples.groupBy("hostname").agg(F.expr(f"greatest({', '.join(counts)}) AS n_samples"))
+def _versions_in_use(samples: DataFrame, models: DataFrame, hosts: DataFrame | None) -> SideTable:
+    """The latest versions of the hosts with samples, each with the bits of its `needed` features
+    and the `n_samples` of its host's longest series. It takes one shuffle, and reads no trees.
+    """
+    rows = side_by_side(
+        samples.select(*SERIES, F.lit(True).alias("is_sample")),
+        models.select(*VERSION, features.needed().alias("needed")),
+        (models if hosts is None else hosts).select("hostname", F.lit(True).alias("is_listed")),
+    )
+    own = {name.lower(): f"FILTER (WHERE feature_set = '{name}')" for name in FEATURE_SETS}
+    lengths = ", ".join(f"count(is_sample) {only}" for only in own.values())
+    per_host = rows.groupBy("hostname").agg(
+        F.bool_or("is_listed").alias("is_listed"),
+        F.expr(f"greatest({lengths}) AS n_samples"),
+        *(F.expr(f"max(trained_at) {only} AS {n}_trained_at") for n, only in own.items()),
+        *(F.expr(f"max_by(needed, trained_at) {only} AS {n}_needed") for n, only in own.items()),
+    )
+    reporting = per_host.where("is_listed AND n_samples > 0")
+    versions = reporting.select("hostname", "n_samples", each_set("trained_at", "needed"))
+    return measure_versions(versions.dropna(), n_samples=F.max("n_samples"))
 
 
 def attach_models(
@@ -64,27 +92,31 @@ def attach_models(
     Samples without a model, or without one of its features, are left out, as are other hosts
     than the given ones. The samples get their model's `trained_at`, but never its trees.
     """
-    reporting = longest_series(samples)
-    if hosts is not None:
-        reporting = reporting.join(hosts, "hostname", "left_semi")
-    latest = current_versions(models.withColumn("needed", features.needed()), "needed")
-    versions = SideTable.measure(latest.join(reporting, "hostname"))
+    versions = _versions_in_use(samples, models, hosts)
     scorable = keep_usable(samples, versions.select(*VERSION, "needed"))
     hot = hot_keys_among(versions, ["hostname"], "n_samples")
     return Scorable(Series(scorable, hot), pick_versions(models, versions))
 
 
+def scorable_samples(samples: DataFrame, models: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The samples of all six sets that scoring would give a score, found without any tree."""
+    needs = _versions_in_use(samples, models, hosts).select(*SERIES, "needed")
+    return keep_usable(with_all_set(Series(keep_usable(samples, needs), None)).samples, needs)
+
+
 def _score_group(samples: pa.Table, models: pa.Table, kept: Sequence[str]) -> pa.Table:
     """Score one shard of one series. Either side may be empty."""
     raw_score, offset, usable = np.empty(0), 0.0, np.zeros(len(samples), bool)
     if len(samples) and len(models):
-        model = models.drop_columns("trees").slice(0, 1).to_pylist()[0]
+        model = {name: models[name][0].as_py() for name in ("feature_set", *_SCORING_FIELDS[:-1])}
         paths = PATHS_OF[model["feature_set"]]
         if set(model["feature_names"]).issubset(paths):
             slots = [paths.index(name) for name in model["feature_names"]]
             values = to_matrix(samples["readings"])[:, slots]
             usable = np.isfinite(values).all(axis=1)
             points = (values[usable] - model["means"]) / model["scales"]
+            if "shift" in kept:
+                points += samples["shift"].to_numpy()[usable, None]
             forest = isolation.from_arrow(models["trees"][0].values)
             raw_score = isolation.raw_scores(forest, model["sample_size"], points)
             offset = model["score_offset"]
@@ -102,7 +134,8 @@ def score_samples(series: Series, models: DataFrame, keep: Sequence[str] = TIME_
     """Score each series with the one model that has its keys; `keep` names columns to carry.
 
     Samples and models meet in a cogroup, so a forest travels once per shard of a series rather
-    than once per sample, and is never broadcast. Samples that lack a feature are skipped.
+    than once per sample, and is never broadcast. Samples that lack a feature are skipped. A kept
+    column `shift` is added to each of a sample's scaled values.
     """
     group, kept = list(series.keys), [*series.keys, *keep]
     samples, models = series.samples, models.select(*group, *_SCORING_FIELDS)
@@ -116,12 +149,38 @@ def score_samples(series: Series, models: DataFrame, keep: Sequence[str] = TIME_
         .cogroup(spread_over_cores(models, *group).groupBy(*group))
         .applyInArrow(
             lambda left, right: _score_group(left, right, kept),
-            extended(samples, kept, "raw_score double, score_offset double"),
+            extended(samples, kept, _RAW_SCORE),
         )
     )
     return label_samples(raw_scores)
 
 
+def score_few_samples(
+    series: Series, models: DataFrame, source: SideTable, keep: Sequence[str] = TIME_ORDER
+) -> DataFrame:
+    """Like `score_samples`, for a few minutes of samples, which weigh far less than the forests.
+
+    If the `source` that they come from is small, they are broadcast to the tasks that read the
+    models, and no forest moves. With their ALL samples they are at most twice its size.
+    """
+    if series.hot or not source.is_small:
+        return score_samples(series, models, keep)
+    keys, kept = list(series.keys), [*series.keys, *keep]
+    sample = F.struct(*dict.fromkeys([*kept, "readings"]))
+    packed = series.samples.groupBy(*keys).agg(F.collect_list(sample).alias("samples"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met in map(pa.table, batches):
+            scored = [
+                _score_group(pa.Table.from_struct_array(samples.values), met.slice(place, 1), kept)
+                for place, samples in enumerate(met["samples"])
+            ]
+            yield from pa.concat_tables(scored).combine_chunks().to_batches()
+
+    met = models.select(*keys, *_SCORING_FIELDS).join(F.broadcast(packed), keys)
+    return label_samples(met.mapInArrow(score, extended(series.samples, kept, _RAW_SCORE)))
+
+
 def score_all_sets(
     documents: DataFrame, models: DataFrame, hosts: DataFrame | None = None
 ) -> DataFrame:

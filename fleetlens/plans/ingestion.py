@@ -25,7 +25,7 @@ class FeedCounts(NamedTuple):
 
 
 def _set_aside(parsed: DataFrame, quarantine: Table) -> FeedCounts:
-    quarantine.upsert(rejected_lines(parsed), ["line_id"])
+    quarantine.add_missing(rejected_lines(parsed), ["line_id"])
     counts = FeedCounts(*parsed.selectExpr("count_if(reason IS NULL)", "count(reason)").first())
     log.info("feed: %d valid and %d invalid lines", *counts)
     return counts
@@ -40,23 +40,24 @@ def quarantine_feed(lines: DataFrame, quarantine: Table) -> FeedCounts:
 def ingest_feed(lines: DataFrame, store: DocumentStore, quarantine: Table) -> FeedCounts:
     """Store the last delivery of each document, and set unusable lines aside.
 
-    Both tables are written by key, so loading the same lines again changes nothing.
+    Both tables are written by key, so loading the same lines again changes nothing. A document
+    that an earlier run has stored stays as it is; `merge_feed` replaces those, in a copy.
     """
     parsed = stage(parse_feed(lines))
     counts, _ = concurrently(
         lines.sparkSession,
         lambda: _set_aside(parsed, quarantine),
-        lambda: store.merge(last_deliveries(parsed)),
+        lambda: store.merge(last_deliveries(parsed), or_keep=True),
     )
     return counts
 
 
 def merge_feed(lines: DataFrame, store: DocumentStore) -> DataFrame:
     """Upsert valid lines by id. Gives the merged store, with each document's `action`."""
-    stored_ids = store.read().select("doc_id")
-    written = store.merge(last_deliveries(stage(parse_feed(lines))))
-    delivered = SideTable.measure(written.select("doc_id"))
-    replaced = stored_ids.join(delivered.hinted(), "doc_id").withColumn("action", F.lit("replaced"))
-    actions = delivered.rows.join(replaced, "doc_id", "left").fillna({"action": "inserted"})
-    merged = store.read().join(SideTable.measure(actions).hinted(), "doc_id", "left")
-    return merged.fillna({"action": "kept"})
+    documents = stage(last_deliveries(stage(parse_feed(lines))))
+    delivered = SideTable.measure(documents.select("doc_id"))
+    stored = store.read().select("doc_id", F.lit("replaced").alias("action"))
+    replaced = stored.join(delivered.hinted(), "doc_id")
+    actions = SideTable.measure(delivered.rows.join(replaced, "doc_id", "left").fillna("inserted"))
+    store.merge(documents)
+    return store.read().join(actions.hinted(), "doc_id", "left").fillna({"action": "kept"})

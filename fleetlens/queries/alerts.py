@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from fleetlens.functions.times import training_start
 from fleetlens.plans import reconciliation
 from fleetlens.queries.snapshot import NOW, Snapshot
 from fleetlens.reports import alert_groups, alerts
+from fleetlens.scale.scratch import stage
 from fleetlens.sources import alerts as alert_stores
 
 _SAMPLE = ("sample_id", "sample_ts")
@@ -62,12 +62,8 @@ def compare_alert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_alert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge copies of the two stores into each other. Gives their rows, marked `copied` or not."""
     stores = Snapshot(spark, data_dir).stores(alerts=True).alerts
-    before = {name: set(store.table.folders()) for name, store in stores.items()}
+    before = stage(alert_stores.read_alerts(stores).drop(*_SAMPLE))
     reconciliation.repair_alert_stores(stores["main"], stores["mirror"])
-    parts = []
-    for name, store in stores.items():
-        received = set(store.table.folders()) - before[name]
-        for folders, copied in [(before[name], False), (received, True)]:
-            held = store.table.read(folders).drop(*_SAMPLE).withColumn("copied", F.lit(copied))
-            parts.append(held.select(F.lit(name).alias("store"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    after = alert_stores.read_alerts(stores).drop(*_SAMPLE)
+    kept = after.intersectAll(before).withColumn("copied", F.lit(False))
+    return kept.union(after.exceptAll(before).withColumn("copied", F.lit(True)))

@@ -1,7 +1,7 @@
 """The results of `queries.feed` in DuckDB's SQL."""
 
 from fleetlens.queries.snapshot_sql import FIELD_OF, WITH
-from fleetlens.registry import FEATURES
+from fleetlens.registry import FEATURE_SETS, FEATURES
 
 _NUMBER_TYPES = {"bigint": "'BIGINT', 'UBIGINT'", "double": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
 _LEVELS = sorted(
@@ -66,3 +66,22 @@ SELECT DISTINCT ON (doc_id)
        doc_id, line_id, index_day, ts, hostname, metricset, list_count(raw)::INT AS n_values
 FROM lines WHERE reason IS NULL ORDER BY line_id
 """
+
+_SIX_SCORES = ", ".join(f"{name.lower()}_score" for name in FEATURE_SETS)
+
+TRANSFER_STORES = f"""{WITH},
+handed(store, day, hostname, ts, raw) AS (
+    SELECT 'metrics', index_day, hostname, ts, raw FROM docs
+    UNION ALL
+    SELECT 'scores', run_day, hostname, ts, [{_SIX_SCORES}] FROM stored),
+places AS (
+    SELECT store, day, hostname, place, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
+           count(*) FILTER (isfinite(value)) AS n_finite,
+           count(*) FILTER (NOT isfinite(value)) AS n_non_finite,
+           coalesce(sum(abs(value)) FILTER (isfinite(value)), 0) AS total
+    FROM (SELECT *, unnest(raw) AS value, generate_subscripts(raw, 1) AS place FROM handed)
+    GROUP BY ALL)
+SELECT store, day, hostname, n_rows, first_ts, last_ts, sum(n_finite)::BIGINT AS n_finite,
+       sum(n_non_finite)::BIGINT AS n_non_finite, list(total ORDER BY place) AS abs_sums
+FROM places GROUP BY ALL
+"""

@@ -12,9 +12,11 @@ from fleetlens.operators import clipping
 from fleetlens.operators.align import with_all_set
 from fleetlens.operators.samples import complete_series, select_features
 from fleetlens.operators.scaler import feature_statistics
+from fleetlens.operators.scoring import VERSION
 from fleetlens.operators.series import SERIES, Series
 from fleetlens.queries.snapshot import HISTORY_START, NOW, Snapshot
 from fleetlens.reports import baselines, models, peers, trees
+from fleetlens.sources.models import with_successors
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -64,6 +66,17 @@ def upsert_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retire_models(spark: SparkSession, data_dir: str, limit: datetime = NOW) -> DataFrame:
+    """Delete superseded models from a copy of the store, counting nodes before and after."""
+    snapshot, version = Snapshot(spark, data_dir), list(VERSION)
+    store = snapshot.stores(models=True).models
+    store.retire(limit)
+    before = snapshot.models.select(*version, models.n_nodes().alias("n_nodes_before"))
+    after = store.versions().select(*version, models.n_nodes().alias("n_nodes_after"))
+    sized = with_successors(snapshot.models).join(before, version).join(after, version, "left")
+    return sized.fillna({"n_nodes_after": 0})
+
+
 def model_coverage(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Active hosts with missing or stale models, and models whose hosts have left."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of `queries.models` in DuckDB's SQL."""
 
-from fleetlens.queries.snapshot_sql import IS_ACTIVE, LAST_30_DAYS, WITH, complete, scale
+from fleetlens.queries.snapshot_sql import IS_ACTIVE, LAST_30_DAYS, NOW, WITH, complete, scale
 
 FIT_SCALERS = f"""{WITH} {complete(LAST_30_DAYS)}
 SELECT hostname, feature_set, feature,
@@ -54,6 +54,14 @@ SELECT hostname, feature_set, m.trained_at, p.trained_at AS previous_trained_at,
 FROM latest m LEFT JOIN (FROM versions WHERE age = 2) p USING (hostname, feature_set)
 """
 
+RETIRE_MODELS = f"""{WITH}
+SELECT v.hostname, v.feature_set, v.trained_at, later.trained_at AS superseded_at,
+       list_sum([len(t.feature) FOR t IN v.trees])::BIGINT AS n_nodes_before,
+       if(superseded_at <= {NOW}, 0, n_nodes_before) AS n_nodes_after
+FROM versions v LEFT JOIN versions later
+ON later.hostname = v.hostname AND later.feature_set = v.feature_set AND later.age = v.age - 1
+"""
+
 MODEL_COVERAGE = f"""{WITH}
 SELECT hostname, feature_set, trained_at, (DATE '2025-03-12' - trained_at::DATE)::INT AS age_days,
        CASE WHEN NOT {IS_ACTIVE} THEN 'orphan' WHEN trained_at IS NULL THEN 'missing'

@@ -6,14 +6,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.functions.times import minute_of, scoring_start
+from fleetlens.functions.times import instant, minute_of, scoring_start
 from fleetlens.operators.samples import as_documents, filter_lookback, select_features
 from fleetlens.operators.scaler import apply_scaler
-from fleetlens.operators.scoring import current_versions, score_all_sets
+from fleetlens.operators.scoring import (
+    current_versions,
+    detect_alerts,
+    scorable_samples,
+    score_all_sets,
+)
 from fleetlens.operators.series import SERIES
-from fleetlens.plans import refinement, scoring
+from fleetlens.plans import refinement, scoring, transfer
 from fleetlens.queries.snapshot import NOW, Snapshot
-from fleetlens.reports import alerts, models, quality
+from fleetlens.reports import alerts, detection, models, quality
+from fleetlens.scale.scratch import scratch_path, stage
+from fleetlens.sources import schemas
+from fleetlens.sources.place import Place
 
 
 def score_fleet(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -32,12 +40,26 @@ def alert_fleet(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
     )
 
 
+def deliver_plain_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Add the five-minute run's alerts to five-column copies of both stores, and read all back."""
+    snapshot, root = Snapshot(spark, data_dir), scratch_path(spark, "plain")
+    targets = {name: Place(f"{root}/{name}") for name in ("main", "mirror")}
+    for name, target in targets.items():
+        target.write(snapshot.table(f"alerts_{name}"))
+    _, scores = scoring.score_recent(snapshot.documents, snapshot.models, now)
+    raised = detect_alerts(scores, instant(now))
+    transfer.deliver_plain_alerts(raised, targets, now, receipts=f"{root}/receipts")
+    main, mirror = (target.read(spark, schemas.ALERTS) for target in targets.values())
+    return main.selectExpr("'main' AS store", "*").union(mirror.selectExpr("'mirror'", "*"))
+
+
 def run_report(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The outcome of the five-minute run for every active host and set."""
     snapshot = Snapshot(spark, data_dir)
     recent, hosts = filter_lookback(snapshot.documents, scoring_start(now)), snapshot.hosts(now)
-    scores = score_all_sets(recent, snapshot.models, hosts)
-    return quality.run_report(hosts, select_features(recent), snapshot.models, scores)
+    samples = stage(select_features(recent))
+    scorable = scorable_samples(samples, snapshot.models, hosts)
+    return quality.run_report(hosts, samples, snapshot.models, scorable)
 
 
 def catch_up_scores(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -76,6 +98,12 @@ def compare_model_versions(spark: SparkSession, data_dir: str, now: datetime = N
     return models.compare_model_versions(snapshot.recent_documents(now), snapshot.models)
 
 
+def evaluate_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each latest metricset model detects incidents of 1, 3 and 6 deviations."""
+    snapshot = Snapshot(spark, data_dir)
+    return as_documents(detection.evaluate_detection(snapshot.documents, snapshot.models))
+
+
 def explain_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The three metrics farthest from normal in each alerting sample of the last 30 days."""
     snapshot = Snapshot(spark, data_dir)

@@ -27,6 +27,12 @@ SELECT unnest(['main', 'mirror']) AS store, hostname, feature_set AS feature, sa
 FROM scores WHERE score < -0.1
 """
 
+DELIVER_PLAIN_ALERTS = f"""{WITH} {_FIVE_MINUTE_RUN}
+SELECT 'main' AS store, * FROM main UNION ALL SELECT 'mirror', * FROM mirror UNION ALL
+SELECT unnest(['main', 'mirror']), hostname, feature_set, -1, score, {NOW}
+FROM scores WHERE score < -0.1
+"""
+
 RUN_REPORT = f"""{WITH} {_FIVE_MINUTE_RUN},
 recent AS (
     SELECT * FROM docs WHERE {LAST_5_MINUTES} AND metricset IN (SELECT metricset FROM features)),
@@ -93,6 +99,27 @@ SELECT n.hostname, n.feature_set, count(*) AS n,
 FROM scores n JOIN scores o USING (sample_id) WHERE n.age = 1 AND o.age = 2 GROUP BY ALL
 """
 
+_ALL_SAMPLES = "(SELECT *, doc_id AS sample_id, metricset AS feature_set FROM cells)"
+
+# Lowering a model's means raises its scaled values. `age` carries the shift through the walk.
+_SHIFTED_MODELS = """(
+    SELECT * REPLACE (shift AS age, [means[i] - shift * scales[i] FOR i IN range(1, len(means) + 1)]
+                      AS means)
+    FROM (SELECT *, unnest([0, 1, 3, 6]) AS shift FROM latest))"""
+
+EVALUATE_DETECTION = f"""{WITH} {walked("scores", _ALL_SAMPLES, _SHIFTED_MODELS)},
+rounded AS (SELECT hostname, feature_set, age, sample_id, round(score, 9) AS score FROM scores)
+SELECT hostname, feature_set AS metricset, p.age AS shift,
+       count(*) FILTER (o.sample_id = p.sample_id) AS n,
+       count(*) FILTER (o.score < 0) // n AS n_flagged_original,
+       count(*) FILTER (p.score < 0) // n AS n_flagged_planted,
+       count(*) FILTER (o.score < -0.1) // n AS n_alerts_original,
+       count(*) FILTER (p.score < -0.1) // n AS n_alerts_planted,
+       avg(sign(o.score - p.score) + 1) / 2 AS auc
+FROM rounded o JOIN rounded p USING (hostname, feature_set)
+WHERE o.age = 0 AND p.age > 0 GROUP BY hostname, feature_set, p.age
+"""
+
 EXPLAIN_ALERTS = f"""{WITH} {scored(LAST_30_DAYS)}
 SELECT hostname, feature_set, sample_id,
        (row_number() OVER (PARTITION BY sample_id ORDER BY abs(z) DESC, i))::INT AS position,

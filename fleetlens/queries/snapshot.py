@@ -80,7 +80,7 @@ class Snapshot:
         stores = Stores.under(self.spark, scratch_path(self.spark, "stores"))
         copies = []
         if models:
-            copies.append(partial(stores.models.write_models, self.models))
+            copies.append(partial(stores.models.table.append, self.models))
         if scores:
             copies.append(partial(stores.scores.table.append, self.scores))
         if alerts:

@@ -27,7 +27,7 @@ def read_models(
 ) -> DataFrame:
     """The models that a copy of the store had in force earlier, by default before the last run."""
     store = Snapshot(spark, data_dir).stores(models=True).models
-    return store.read_models(as_of).drop("trees", "n_train", "n_flagged")
+    return store.read_models(as_of).drop("trees", "n_train", "n_flagged", "run_day")
 
 
 def active_hosts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

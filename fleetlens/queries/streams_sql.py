@@ -6,6 +6,15 @@ _WATCHED = scored(f"{IS_ACTIVE} AND {ON_TIME}")
 
 MONITOR_FLEET_STREAM = f"{WITH} {_WATCHED} SELECT * FROM minutes"
 
+MONITOR_FLEET_ALERTS = f"""{WITH} {_WATCHED},
+raised AS (
+    SELECT s.hostname, feature_set AS feature, sample_id, s.ts AS sample_ts, -1 AS status, score,
+           max(received_at) AS datetime
+    FROM (SELECT *, unnest(string_split(sample_id, '|')) AS doc_id FROM scores WHERE score < -0.1) s
+    JOIN docs USING (doc_id) GROUP BY ALL)
+SELECT unnest(['main', 'mirror']) AS store, * FROM raised
+"""
+
 STREAM_ALERTS = f"""{WITH} {_WATCHED}
 SELECT sample_id, s.hostname, feature_set AS feature, -1 AS status, score, received_at AS datetime
 FROM scores s JOIN docs ON doc_id = sample_id WHERE score < -0.1

@@ -23,6 +23,30 @@ FROM (SELECT hostname, feature_set, place, feature, count(*) AS n, avg(value) AS
 GROUP BY hostname, feature_set
 """
 
+TRAINING_REPORT = f"""{WITH} {_ACTIVE_SERIES},
+recent AS (
+    SELECT * FROM docs WHERE {LAST_30_DAYS} AND metricset IN (SELECT metricset FROM features)),
+received AS (
+    SELECT hostname, metricset AS feature_set FROM recent
+    UNION ALL
+    SELECT hostname, 'ALL' FROM recent
+    GROUP BY hostname, date_trunc('minute', ts) HAVING count(DISTINCT metricset) = 5),
+reported AS (
+    SELECT DISTINCT hostname, metricset, feature, unnest([metricset, 'ALL']) AS feature_set
+    FROM cells WHERE {LAST_30_DAYS})
+SELECT hostname, feature_set, coalesce(r.n, 0) AS n_rows, coalesce(f.n, 0)::INT AS n_features,
+       coalesce(s.n, 0) AS n_samples,
+       CASE WHEN n_rows = 0 THEN 'no_data'
+            WHEN n_features = 0 OR feature_set = 'ALL' AND n_sets < 5 THEN 'no_features'
+            WHEN n_samples = 0 THEN 'no_complete_sample' ELSE 'ok' END AS outcome
+FROM (SELECT hostname, unnest((SELECT list(feature_set) FROM sets)) AS feature_set FROM active)
+LEFT JOIN (SELECT *, count(*) AS n FROM received GROUP BY ALL) r USING (hostname, feature_set)
+LEFT JOIN (SELECT hostname, feature_set, count(*) AS n, count(DISTINCT metricset) AS n_sets
+           FROM reported GROUP BY ALL) f USING (hostname, feature_set)
+LEFT JOIN (SELECT hostname, feature_set, count(DISTINCT sample_id) AS n
+           FROM six_sets GROUP BY ALL) s USING (hostname, feature_set)
+"""
+
 RESUMED_ACTIONS = f"""{WITH} {_ACTIVE_SERIES}
 SELECT hostname, feature_set,
        CASE WHEN m.trained_at >= TIMESTAMP '2025-03-09' THEN 'done'
@@ -41,17 +65,26 @@ SELECT hostname, feature_set, sample_id, date_trunc('minute', ts) AS minute,
 FROM six_sets GROUP BY hostname, feature_set, sample_id, ts
 """
 
-BACKTEST_COUNTS = f"""{WITH},
+_BACKTEST = f"""{WITH},
 runs(run, next_run) AS (VALUES
     (DATE '2025-02-26', DATE '2025-03-02'), (DATE '2025-03-02', DATE '2025-03-05'),
     (DATE '2025-03-05', DATE '2025-03-09'), (DATE '2025-03-09', DATE '2025-03-12')),
 seen AS (
-    SELECT run, hostname, metricset, ts < run AS is_past, list(feature) AS reported
+    SELECT run, hostname, metricset, doc_id, ts < run AS is_past,
+           list(feature ORDER BY place) AS reported, list(value ORDER BY place) AS readings
     FROM cells JOIN runs ON ts >= run - INTERVAL 30 DAY AND ts < next_run
     WHERE {IS_ACTIVE} GROUP BY run, hostname, metricset, ts, doc_id),
 needs AS (
     SELECT run, hostname, metricset, list_distinct(flatten(list(reported))) AS needed
-    FROM seen WHERE is_past GROUP BY ALL)
+    FROM seen WHERE is_past GROUP BY ALL)"""
+
+BACKTEST_VECTORS = f"""{_BACKTEST}
+SELECT run AS run_day, hostname, metricset, doc_id, is_past,
+       [readings[list_position(reported, name)] FOR name IN list_sort(needed)] AS features
+FROM seen JOIN needs USING (run, hostname, metricset) WHERE list_has_all(reported, needed)
+"""
+
+BACKTEST_COUNTS = f"""{_BACKTEST}
 SELECT run AS run_day, hostname, metricset, count(*) FILTER (is_past) AS n_train,
        count(*) FILTER (NOT is_past) AS n_scored
 FROM seen JOIN needs USING (run, hostname, metricset)

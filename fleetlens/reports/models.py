@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import features
@@ -15,6 +15,7 @@ from fleetlens.operators.scoring import (
     VERSION,
     attach_models,
     current_versions,
+    measure_versions,
     pick_versions,
     score_samples,
 )
@@ -24,14 +25,14 @@ from fleetlens.scale.joins import lookup
 from fleetlens.scale.side_table import SideTable
 
 
+def n_nodes() -> Column:
+    """The number of nodes in all of a model's trees."""
+    return F.expr("aggregate(trees.feature, 0L, (n, nodes) -> n + size(nodes))")
+
+
 def describe_models(models: DataFrame) -> DataFrame:
     """Each host and set's latest model without its trees, with their size and its predecessor."""
-    sized = models.withColumns(
-        {
-            "n_trees": F.size("trees.feature"),
-            "n_nodes": F.expr("aggregate(trees.feature, 0L, (n, nodes) -> n + size(nodes))"),
-        }
-    )
+    sized = models.withColumns({"n_trees": F.size("trees.feature"), "n_nodes": n_nodes()})
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("trained_at"))
     return (
         sized.drop("trees")
@@ -64,7 +65,7 @@ def model_coverage(hosts: DataFrame, models: DataFrame, now: datetime) -> DataFr
 
 def compare_model_versions(documents: DataFrame, models: DataFrame) -> DataFrame:
     """Score the same documents with each metricset's latest and previous model, and compare."""
-    latest = SideTable.measure(current_versions(models))
+    latest = measure_versions(current_versions(models))
     superseded = models.join(latest.hinted(), list(VERSION), "left_anti")
     series, previous = attach_models(select_features(documents), superseded)
     by_old = score_samples(series, previous, keep=("sample_id", "readings"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.scale.scratch import stage, stage_counting
+from fleetlens.scale.scratch import stage, stage_with_facts
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         edges = stage(edges.selectExpr("greatest(a, b) high", "if(a = b, NULL, least(a, b)) low"))
-        nodes, n_open = stage_counting(_parents(edges), "is_open")
-        if not n_open:
+        nodes, facts = stage_with_facts(_parents(edges), n_open=F.count_if("is_open"))
+        if not facts["n_open"]:
             return nodes.selectExpr("node", "parent AS root")
         edges = _moved_up(edges, nodes)
 

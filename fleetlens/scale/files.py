@@ -1,4 +1,7 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system.
+
+This is the only module that removes anything, and it removes only what this process has made.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file; a local disk does not, so threads take turns.
-_publishing = threading.Lock()
+# The folders of this process: those with random names, and for those that others can find, a
+# checksum of the names of the files that it has put there.
+_private: set[str] = set()
+_public: dict[str, int] = {}
+_moving = threading.Lock()
+
+
+class NotOwned(RuntimeError):
+    """A change would have to remove files that this run did not write. Make it on a copy."""
 
 
 class Location:
@@ -17,73 +27,84 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
     def children(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_child(self, pattern: str) -> str | None:
-        """The last of the `children`, without fetching the others from the JVM."""
-        found = self._glob(pattern)
-        return found[-1].getPath().getName() if len(found) else None
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return [status.getPath().getName() for status in found]
 
     def n_bytes(self) -> int:
         """The size of everything under this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def make_folder(self) -> None:
+        """Make this folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def move_to(self, path: str) -> bool:
-        """Give this file or folder a new path. False if there is nothing here."""
-        if not self._files.exists(self._path):
+        """Give this file or folder an unused path. False if there is nothing here."""
+        if not self.exists():
             return False
-        target = Location(self._spark, path)._path
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._path, target):
+        target = Location(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {path}")
         return True
 
-    def read_text(self) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, text: str) -> bool:
-        """Create this file whole or not at all. False if someone else created it first."""
-        folder, _, name = self.path.rpartition("/")
-        draft = Location(self._spark, f"{folder}/_{name}.{uuid.uuid4().hex}")._path
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        with _publishing:
-            published = not self._files.exists(self._path) and self._files.rename(draft, self._path)
-        if not published:
-            self._files.delete(draft, False)
-            if not self._files.exists(self._path):
-                raise OSError(f"cannot create {self.path}")
-        return published
+    def move_files_to(self, folder: str) -> list[str]:
+        """Move this folder's data files into another one, and give their new paths."""
+        names = self.children("part-*")
+        with _moving:
+            if Location(self._spark, folder).exists():
+                for name in names:
+                    Location(self._spark, f"{self.path}/{name}").move_to(f"{folder}/{name}")
+            elif names:
+                self.move_to(folder)
+                _public[folder] = 0
+            if folder in _public and _is_private(self.path):
+                _public[folder] += _checksum(names)
+        return [f"{folder}/{name}" for name in names]
+
+    def is_own(self) -> bool:
+        """Whether this process made this folder and everything in it."""
+        if self.path in _public:
+            return _public[self.path] == _checksum(self.children("*"))
+        return self.path in _private
+
+    def remove(self) -> None:
+        """Remove a folder that `is_own`."""
+        with _moving:
+            if not self.is_own():
+                raise NotOwned(self.path)
+            self._files.delete(self._path, True)
+            _private.discard(self.path)
+            _public.pop(self.path, None)
 
 
 class OwnFolder(Location):
-    """A folder with a random name, made by this process. Nothing else is ever removed."""
+    """A new folder with a random name."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._files.delete(self._path, True)
+        self.make_folder()
+        with _moving:
+            _private.add(self.path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._path)
+
+
+def _is_private(path: str) -> bool:
+    return any(f"{path}/".startswith(f"{folder}/") for folder in _private)
+
+
+def _checksum(names: Sequence[str]) -> int:
+    return sum(map(hash, names))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,17 +27,18 @@ class HotKeys:
     most_shards: int
 
     def stage_apart(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys and those of hot keys, computed and staged in one pass."""
-        marked = self._with_n_shards(rows, spread_by)
-        kind = F.expr("if(n_shards IS NULL, 'ordinary', 'hot') AS kind")
-        staged = stage(marked.select(*rows.columns, kind), "kind")
-        ordinary, hot = (staged.where(F.col("kind") == name) for name in ("ordinary", "hot"))
-        return ordinary.drop("kind"), hot.drop("kind")
+        """The rows of ordinary keys, which are not copied, and those of hot keys, staged."""
+        ordinary, hot = (
+            salted_join(rows, self.shards, self.keys, spread_by, how).select(rows.columns)
+            for how in ("left_anti", "left_semi")
+        )
+        return ordinary, stage(hot)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add `shard`: 0 for an ordinary key, and one of its shards for a hot one."""
         shard = F.coalesce(F.pmod(F.xxhash64(spread_by), "n_shards"), F.lit(0))
-        return self._with_n_shards(rows, spread_by).withColumn("shard", shard).drop("n_shards")
+        sized = salted_join(rows, self.shards, self.keys, spread_by, "left")
+        return sized.withColumn("shard", shard).drop("n_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that describe a key, such as its models, once for each `shard`."""
@@ -49,15 +51,15 @@ class HotKeys:
             copies = copies.unionByName(many.withColumnRenamed("copy", "shard"))
         return copies.drop("n_shards")
 
-    def _with_n_shards(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        return salted_join(rows, self.shards, self.keys, spread_by, "left")
-
 
 def hot_keys_among(sizes: SideTable, keys: Sequence[str], size: str) -> HotKeys | None:
-    """The keys with a `size` above the task limit, or None if there are none."""
+    """The keys with a `size` above the task limit, or None if there are none.
+
+    If the greatest size was measured as a fact of the same name, finding none takes no job.
+    """
     limit = task_rows(sizes.rows.sparkSession)
     large = sizes.narrow(lambda rows: rows.where(F.col(size) > limit))
-    if large.rows.isEmpty():
+    if (sizes.facts.get(size, math.inf) or 0) <= limit or large.rows.isEmpty():
         return None
     n_shards = F.ceil(F.max(size) / limit).alias("n_shards")
     shards = SideTable.measure(large.rows.groupBy(*keys).agg(n_shards))

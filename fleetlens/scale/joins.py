@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,14 @@ from fleetlens.scale.hot_keys import find_hot_keys
 from fleetlens.scale.side_table import SideTable
 
 
+def side_by_side(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null for the columns that each lacks.
+
+    Aggregating these by a key does the work of several joins in one pre-aggregated shuffle.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def lookup(
     facts: DataFrame, table: SideTable, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -15,8 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetlens.scale.files import OwnFolder
 from fleetlens.session import settings
@@ -70,22 +69,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def save_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back."""
-    rows.write.options(**options).parquet(path, partitionBy=partition_by or None)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage."""
-    return save_table(rows, scratch_path(rows.sparkSession, "stage"), *partition_by)
+    return save_table(rows, scratch_path(rows.sparkSession, "stage"))
 
 
-def stage_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Stage rows, and count in the same pass those that meet a condition."""
+def observing(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame], **facts: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Save rows, and work out some aggregates of them in the same pass."""
+    if not facts:
+        return save(rows), {}
     seen = Observation()
-    staged = stage(rows.observe(seen, F.count_if(F.expr(condition)).alias("n")))
-    return staged, seen.get["n"]
+    return save(rows.observe(seen, *(fact.alias(name) for name, fact in facts.items()))), seen.get
+
+
+def stage_with_facts(rows: DataFrame, **facts: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `stage`, with the values of some aggregates that would otherwise take another job."""
+    return observing(rows, stage, **facts)
 
 
 def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.scale.files import Location
 from fleetlens.scale.limits import broadcast_bytes
-from fleetlens.scale.scratch import save_table, scratch_path
+from fleetlens.scale.scratch import observing, save_table, scratch_path
 
 # Without compression, the size of the files is the size of the data.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -22,14 +24,15 @@ class SideTable:
 
     rows: DataFrame
     is_small: bool
+    facts: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> SideTable:
-        """Compute the table once, and check whether it is small enough to broadcast."""
+    def measure(cls, rows: DataFrame, **facts: Column) -> SideTable:
+        """Compute the table once, with any aggregates as `facts`, and check its size."""
         spark = rows.sparkSession
         path = scratch_path(spark, "side")
-        staged = save_table(rows, path, **_UNCOMPRESSED)
-        return cls(staged, Location(spark, path).n_bytes() <= broadcast_bytes(spark))
+        staged, seen = observing(rows, partial(save_table, path=path, **_UNCOMPRESSED), **facts)
+        return cls(staged, Location(spark, path).n_bytes() <= broadcast_bytes(spark), seen)
 
     def narrow(self, change: Callable[[DataFrame], DataFrame]) -> SideTable:
         """Filter, project or aggregate the table; the measured size stays an upper bound."""

@@ -10,10 +10,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import as_utc, from_micros, instant, to_micros, utc_date, week_of
+from fleetlens.functions.times import as_utc, instant, to_micros, utc_date, week_of
 from fleetlens.policy import RETENTION_DAYS
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.sources import schemas
+from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
 # An alert names its sample, which lets a store recognize one that it already holds.
@@ -29,8 +30,8 @@ class AlertStore(Protocol):
     def read(self, samples_since: datetime | None = None) -> DataFrame:
         """All alerts, or those of samples from a given time on."""
 
-    def append(self, alerts: DataFrame) -> None:
-        """Add alerts as they are."""
+    def append(self, alerts: DataFrame, of_one_run: bool = False) -> None:
+        """Add alerts as they are. Those `of_one_run` need no sorting by time."""
 
     def delete_before(self, limit: datetime) -> None:
         """Delete alerts raised strictly before `limit`. Those without a time stay."""
@@ -40,33 +41,34 @@ AlertStores = Mapping[str, AlertStore]
 
 
 class FileAlertStore:
-    """Alerts in Parquet, with one folder per week in which they were raised."""
+    """Alerts in files, with one folder per `week` in which they were raised."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, place: str | Place) -> None:
         self.spark = spark
         self.table = Table(
             spark,
-            path,
-            f"{schemas.ALERTS}, sample_id string, sample_ts timestamp",
+            place,
+            f"{schemas.ALERTS}, sample_id string, sample_ts timestamp, week date",
             partition_by="week",
             partition_value=week_of(utc_date("datetime")),
-            time_column="sample_ts",
             optional=("sample_id", "sample_ts"),
         )
 
     def read(self, samples_since: datetime | None = None) -> DataFrame:
-        return self.table.read() if samples_since is None else self.table.read_since(samples_since)
+        return _of_samples_since(self.table.read().drop("week"), samples_since)
 
-    def append(self, alerts: DataFrame) -> None:
-        self.table.append(alerts)
+    def append(self, alerts: DataFrame, of_one_run: bool = False) -> None:
+        self.table.append(alerts, grouped=of_one_run)
+
+    def weeks_before(self, limit: datetime) -> list[str]:
+        """The stored weeks that begin on the day of `limit` or earlier."""
+        last_day = as_utc(limit).date().isoformat()
+        return [week for week in self.table.partitions() if week <= last_day]
 
     def delete_before(self, limit: datetime) -> None:
-        day = as_utc(limit).date()
-        week = (day - timedelta(days=day.weekday())).isoformat()
-        expired = [f for f in self.table.folders() if f.partition and f.partition <= week]
-        straddling = self.table.read(f for f in expired if f.partition == week)
-        if expired:
-            self.table.replace(expired, straddling.where(F.col("datetime") >= instant(limit)))
+        weeks = self.weeks_before(limit)
+        staying = self.table.read(weeks[-1:]).where(F.col("datetime") >= instant(limit))
+        self.table.rewrite(weeks, staying)
 
 
 class JdbcAlertStore:
@@ -98,12 +100,9 @@ class JdbcAlertStore:
             "numPartitions": self._n_connections,
         }
         alerts = self._load(self._table, **(in_ranges if bounds[0] else {}))
-        alerts = alerts.toDF(*(name.lower() for name in alerts.columns))
-        if samples_since is None:
-            return alerts
-        return alerts.where(F.col("sample_ts") >= instant(samples_since))
+        return _of_samples_since(alerts.toDF(*map(str.lower, alerts.columns)), samples_since)
 
-    def append(self, alerts: DataFrame) -> None:
+    def append(self, alerts: DataFrame, of_one_run: bool = False) -> None:
         # The rows may derive from this very table, so they are fixed before the first is added.
         writer = stage(alerts).write.option("numPartitions", self._n_connections)
         writer.jdbc(self._url, self._table, "append", self._properties)
@@ -129,10 +128,14 @@ class JdbcAlertStore:
         return reader.load(url=self._url, dbtable=table)
 
 
-def open_alert_store(spark: SparkSession, location: str) -> AlertStore:
-    """The store at a path, or in the table `alerts` behind a JDBC URL."""
-    kind = JdbcAlertStore if location.startswith("jdbc:") else FileAlertStore
-    return kind(spark, location)
+def _of_samples_since(alerts: DataFrame, start: datetime | None) -> DataFrame:
+    return alerts if start is None else alerts.where(F.col("sample_ts") >= instant(start))
+
+
+def open_alert_store(spark: SparkSession, place: str | Place) -> AlertStore:
+    """The store in a folder, or in the table `alerts` behind a JDBC URL."""
+    is_url = isinstance(place, str) and place.startswith("jdbc:")
+    return (JdbcAlertStore if is_url else FileAlertStore)(spark, place)
 
 
 def read_alerts(stores: AlertStores, samples_since: datetime | None = None) -> DataFrame:
@@ -144,19 +147,23 @@ def read_alerts(stores: AlertStores, samples_since: datetime | None = None) -> D
     return reduce(DataFrame.unionByName, named)
 
 
-def write_alerts(alerts: DataFrame, stores: AlertStores) -> None:
-    """Give each store the alerts that it lacks.
+def write_alerts(
+    alerts: DataFrame,
+    stores: AlertStores,
+    samples_since: datetime | None = None,
+    may_repeat: bool = True,
+) -> None:
+    """Give each store the alerts, of samples from a given time on, that it lacks.
 
     A store that fails does not hold up the others, and a second call completes what is missing.
+    Unless the alerts `may_repeat` earlier ones, no store is read. They are read once per store.
     """
-    alerts = stage(alerts)
-    oldest = alerts.agg(F.min(F.unix_micros("sample_ts"))).first()[0]
 
     def deliver(store: AlertStore) -> None:
-        store.append(alerts.join(store.read(from_micros(oldest)), KEY, "left_anti"))
+        new = alerts.join(store.read(samples_since), KEY, "left_anti") if may_repeat else alerts
+        store.append(new, of_one_run=True)
 
-    if oldest is not None:
-        concurrently(alerts.sparkSession, *(partial(deliver, store) for store in stores.values()))
+    concurrently(alerts.sparkSession, *(partial(deliver, store) for store in stores.values()))
 
 
 def purge_alerts(stores: AlertStores, now: datetime, days: int = RETENTION_DAYS) -> None:

@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 from fleetlens.operators.feed import last_deliveries, parse_feed
 from fleetlens.scale.scratch import stage
 from fleetlens.sources import schemas
+from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
 
 class DocumentStore:
     """Documents with one folder per `index_day`, and one row per `doc_id`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, schemas.DOCUMENTS, partition_by="index_day")
+    def __init__(self, spark: SparkSession, place: str | Place) -> None:
+        self.table = Table(spark, place, schemas.DOCUMENTS, partition_by="index_day")
 
     def read(self, day: date | None = None) -> DataFrame:
         """The documents of all days, or of one, in which case no other folder is even listed."""
-        folders = self.table.folders()
-        return self.table.read(f for f in folders if day is None or f.partition == day.isoformat())
+        return self.table.read(day and [day.isoformat()])
 
-    def merge(self, documents: DataFrame) -> DataFrame:
-        """Insert documents, replacing those of the same id on any day, and read them back."""
-        return self.table.read(self.table.upsert(documents, ["doc_id"]))
+    def merge(self, documents: DataFrame, or_keep: bool = False) -> None:
+        """Insert documents, replacing those of the same id on any day; see `Table.upsert`."""
+        self.table.upsert(documents, ["doc_id"], or_keep)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
@@ -47,16 +47,11 @@ def read_index_dump(spark: SparkSession, path: str) -> DataFrame:
     return last_deliveries(stage(parse_feed(lines)))
 
 
-def read_documents(
-    spark: SparkSession, path: str, file_format: str = "parquet", day: date | None = None
-) -> DataFrame:
-    """Read one day or all days of a document store, of plain files, or of a 'dump' of an index."""
-    store = DocumentStore(spark, path)
-    if store.table.folders():
-        return store.read(day)
-    if file_format == "dump":
-        documents = read_index_dump(spark, path)
+def read_documents(spark: SparkSession, source: str | Place, day: date | None = None) -> DataFrame:
+    """Read one day or all days from any of Spark's formats, or from a 'dump' of an index."""
+    source = Place.of(source)
+    if source.format == "dump":
+        documents = read_index_dump(spark, source.path).drop("line_id")
     else:
-        documents = spark.read.schema(schemas.DOCUMENTS).load(path, file_format)
-    documents = documents.select(*store.table.columns)
+        documents = source.read(spark, schemas.DOCUMENTS)
     return documents if day is None else documents.where(F.col("index_day") == day)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import instant, utc_date
+from fleetlens.functions.times import as_utc, instant, utc_date
 from fleetlens.operators.scoring import VERSION, current_models
+from fleetlens.operators.series import SERIES
 from fleetlens.scale.scratch import concurrently
+from fleetlens.scale.side_table import SideTable
 from fleetlens.sources import schemas
+from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
 # A row can weigh a megabyte, and Spark reads thousands of rows at once unless the row group ends.
@@ -23,37 +26,61 @@ _PARQUET_OPTIONS = {
 }
 
 
+def with_successors(models: DataFrame) -> DataFrame:
+    """Each version without its model, and when it was `superseded_at`; null if it is current."""
+    successor = F.lead("trained_at").over(Window.partitionBy(*SERIES).orderBy("trained_at"))
+    return models.select(*VERSION, successor.alias("superseded_at"))
+
+
 class ModelStore:
-    """Every version of every model. A new run supersedes only the hosts and sets it trained."""
+    """Models in one folder per `run_day`. A run supersedes only the hosts and sets it trained."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(
             spark,
-            path,
-            f"{schemas.MODELS}, n_train bigint, n_flagged bigint",
-            time_column="trained_at",
+            Place(path, options=_PARQUET_OPTIONS),
+            f"{schemas.MODELS}, n_train bigint, n_flagged bigint, run_day date",
+            partition_by="run_day",
+            partition_value=utc_date("trained_at"),
             optional=("n_train", "n_flagged"),
-            options=_PARQUET_OPTIONS,
         )
 
     def write_models(self, models: DataFrame, trained_at: datetime | None = None) -> DataFrame:
-        """Publish models, all or none, and read them back. A version saved before is replaced."""
+        """Save models and read them back. Saving a version again leaves one of it."""
         if trained_at is not None:
             models = models.withColumn("trained_at", instant(trained_at))
-        return self.table.read(self.table.upsert(models, VERSION))
+        return self.table.read_files(self.table.upsert(models, VERSION, or_keep=True))
+
+    def update_models(self, models: DataFrame) -> DataFrame:
+        """Replace saved versions by changed ones, and read these back."""
+        return self.table.read_files(self.table.upsert(models, VERSION))
 
     def write_runs(self, models: DataFrame) -> None:
         """Import a history of models as one write per training run, which is one UTC day."""
         run_day = utc_date("trained_at")
-        days = [row[0] for row in models.select(run_day).distinct().collect()]
-        runs = (partial(self.table.upsert, models.where(run_day == day), VERSION) for day in days)
+        days = [day for (day,) in models.select(run_day).distinct().collect()]
+        write = partial(self.table.add_missing, keys=VERSION)
+        runs = (partial(write, models.where(run_day == day)) for day in days)
         concurrently(models.sparkSession, *runs)
 
     def versions(self, as_of: datetime | None = None) -> DataFrame:
-        """All saved models, or those trained up to `as_of`."""
-        models = self.table.read()
-        return models if as_of is None else models.where(F.col("trained_at") <= instant(as_of))
+        """All saved models, or those trained up to `as_of`, for which no later run is opened."""
+        if as_of is None:
+            return self.table.read()
+        last_day = as_utc(as_of).date().isoformat()
+        earlier = self.table.read(day for day in self.table.partitions() if day <= last_day)
+        return earlier.where(F.col("trained_at") <= instant(as_of))
 
     def read_models(self, as_of: datetime | None = None) -> DataFrame:
         """The model of each host and set that is current now, or was at `as_of`."""
         return current_models(self.versions(as_of))
+
+    def retire(self, limit: datetime) -> None:
+        """Delete the models that were superseded by `limit`. Those in force since then stay."""
+        outdated = SideTable.measure(
+            with_successors(self.versions()).where(F.col("superseded_at") <= instant(limit)),
+            days=F.collect_set(utc_date("trained_at").cast("string")),
+        )
+        days = outdated.facts["days"]
+        staying = self.table.read(days).join(outdated.hinted(), list(VERSION), "left_anti")
+        self.table.rewrite(days, staying)

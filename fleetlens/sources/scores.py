@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scores import LABEL_OF, SCORE_COLUMNS, SCORE_OF
-from fleetlens.functions.times import daily_partition
+from fleetlens.functions.times import daily_partition, instant
 from fleetlens.policy import RETENTION_DAYS
 from fleetlens.registry import ALL, FEATURE_SETS, METRICSETS
 from fleetlens.sources import schemas
+from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
 KEY = ["hostname", "ts"]
@@ -20,55 +23,47 @@ KEY = ["hostname", "ts"]
 class ScoreStore:
     """Score documents, with one folder per `run_day`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(
-            spark,
-            path,
-            f"{schemas.SCORE_DOCUMENTS}, n_copies bigint",
-            partition_by="run_day",
-            time_column="ts",
-            optional=("n_copies",),
-        )
+    def __init__(self, spark: SparkSession, place: str | Place) -> None:
+        schema = f"{schemas.SCORE_DOCUMENTS}, n_copies bigint"
+        self.table = Table(spark, place, schema, partition_by="run_day", optional=("n_copies",))
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All documents, or those of the minutes from `since` on, under whatever run day."""
-        stored = self.table.read() if since is None else self.table.read_since(since)
-        return stored.drop("n_copies")
+        stored = self.table.read().drop("n_copies")
+        return stored if since is None else stored.where(F.col("ts") >= instant(since))
 
     def append(self, documents: DataFrame) -> DataFrame:
-        """Add documents as they are, and read them back."""
-        return self.table.read(self.table.append(documents)).drop("n_copies")
+        """Add documents as they are, and read back the files that hold them."""
+        return self.table.read_files(self.table.append(documents)).drop("n_copies")
 
     def mark_stored(self, documents: DataFrame, since: datetime) -> DataFrame:
         """Add `already_stored` to documents of minutes from `since` on."""
-        stored = self.read(since).select(*KEY).distinct().withColumn("already_stored", F.lit(True))
-        return documents.join(stored, KEY, "left").fillna({"already_stored": False})
+        same = [F.col(f"stored.{name}") == F.col(f"new.{name}").outer() for name in KEY]
+        copies = self.read(since).alias("stored").where(reduce(and_, same))
+        return documents.alias("new").withColumn("already_stored", copies.exists())
 
     def write_scores(self, documents: DataFrame, since: datetime) -> DataFrame:
         """Add the documents, all from `since` on, whose host and minute the store lacks."""
-        stored = self.read(since).select(*KEY).distinct()
-        return self.append(documents.join(stored, KEY, "left_anti"))
+        return self.append(documents.join(self.read(since), KEY, "left_anti"))
 
-    def revise(self, documents: DataFrame) -> None:
-        """Store documents in place of any of the same host and minute."""
-        self.table.upsert(documents, KEY)
+    def expired_days(self, today: date, days: int = RETENTION_DAYS) -> list[str]:
+        """The stored run days that lie more than `days` before today."""
+        oldest_kept = (today - timedelta(days=days)).isoformat()
+        return [day for day in self.table.partitions() if day < oldest_kept]
 
     def purge(self, today: date, days: int = RETENTION_DAYS) -> None:
-        """Drop the run days more than `days` before today. No row is read or rewritten."""
-        oldest_kept = (today - timedelta(days=days)).isoformat()
-        self.table.commit([], [f for f in self.table.folders() if f.partition < oldest_kept])
+        """Delete the folders of the `expired_days`. No row is read or rewritten."""
+        self.table.rewrite(self.expired_days(today, days))
 
-    def compact(self, before: datetime | None = None) -> DataFrame:
+    def compact(self) -> DataFrame:
         """Keep one whole document per host and minute, and read the store back with `n_copies`.
 
         The one with the lowest ALL score stays, so that compaction hides no anomaly of that set.
-        Ties go to the earliest run day, then to the lowest other scores in set order. With
-        `before`, folders with later minutes are left alone, since a stream may still revise them.
+        Ties go to the earliest run day, then to the lowest other scores in set order.
         """
-        folders = self.table.folders(before)
         precedence = [SCORE_OF[ALL], "run_day", *map(SCORE_OF.get, METRICSETS), *LABEL_OF.values()]
         kept = (
-            self.table.read(folders)
+            self.table.read()
             .groupBy("ts", "hostname")
             .agg(
                 F.min(F.struct(*precedence)).alias("kept"),
@@ -76,7 +71,7 @@ class ScoreStore:
             )
             .select(*KEY, "kept.*", "n_copies")
         )
-        self.table.replace(folders, kept)
+        self.table.rewrite(self.table.partitions(), kept)
         return self.table.read()
 
 
@@ -85,27 +80,26 @@ class ScoreExport:
 
     def __init__(self, spark: SparkSession, path: str, index_prefix: str = "scores-") -> None:
         pairs = ", ".join(f"{name}_score double, {name}_label int" for name in FEATURE_SETS)
-        layout = {"partition_by": "index_name", "file_format": "json"}
         as_text = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
         schema = f"hostname string, `@timestamp` {{}}, {pairs}, index_name string"
-        self.table = Table(spark, path, schema.format("timestamp"), options=as_text, **layout)
-        self._as_written = Table(spark, path, schema.format("string"), **layout)
+        self.table, self._as_written = (
+            Table(spark, Place(path, "json", as_text), schema.format(kind), "index_name")
+            for kind in ("timestamp", "string")
+        )
         self._index_prefix = index_prefix
 
     def publish(self, documents: DataFrame) -> None:
-        """Export documents by run day. A day that was exported before is replaced."""
-        index_name = daily_partition(self._index_prefix, "run_day")
-        written = self.table.write(
-            documents.select(
-                "hostname",
-                F.col("ts").alias("@timestamp"),
-                *(F.col(SCORE_OF[name]).alias(f"{name}_score") for name in FEATURE_SETS),
-                *(F.col(LABEL_OF[name]).alias(f"{name}_label") for name in FEATURE_SETS),
-                index_name.alias("index_name"),
-            )
+        """Export documents by run day. A day that this run has exported before is replaced."""
+        index_name = daily_partition(self._index_prefix, "run_day").alias("index_name")
+        objects = documents.select(
+            "hostname",
+            F.col("ts").alias("@timestamp"),
+            *(F.col(SCORE_OF[name]).alias(f"{name}_score") for name in FEATURE_SETS),
+            *(F.col(LABEL_OF[name]).alias(f"{name}_label") for name in FEATURE_SETS),
+            index_name,
         )
-        days = {folder.partition for folder in written}
-        self.table.commit(written, [f for f in self.table.folders() if f.partition in days])
+        indices = [name for (name,) in documents.select(index_name).distinct().collect()]
+        self.table.rewrite(indices, objects)
 
     def read(self) -> DataFrame:
         """The exported objects, with their index and their time both as written and parsed."""

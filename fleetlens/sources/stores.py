@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from fleetlens.scale.scratch import concurrently
 from fleetlens.sources.alerts import AlertStores, FileAlertStore, open_alert_store
 from fleetlens.sources.models import ModelStore
+from fleetlens.sources.place import Place
 from fleetlens.sources.scores import ScoreStore
 from fleetlens.sources.table import Table
 
@@ -22,20 +25,38 @@ class Stores:
     alerts: AlertStores
 
     @classmethod
-    def at(cls, spark: SparkSession, models: str, scores: str, alerts: Mapping[str, str]) -> Stores:
-        """Open the stores at the given locations. One that does not exist yet is empty."""
+    def at(
+        cls,
+        spark: SparkSession,
+        models: str,
+        scores: str | Place,
+        alerts: Mapping[str, str | Place],
+    ) -> Stores:
+        """Open the stores at the given places. One that does not exist yet is empty."""
         alert_stores = {name: open_alert_store(spark, place) for name, place in alerts.items()}
         return cls(ModelStore(spark, models), ScoreStore(spark, scores), alert_stores)
 
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, alerts: Mapping[str, str] | None = None
+        cls,
+        spark: SparkSession,
+        root: str,
+        alerts: Mapping[str, str | Place] | None = None,
+        scores: Place | None = None,
     ) -> Stores:
-        """Open the stores in the usual folders of `root`; alerts may be kept elsewhere."""
+        """Open the stores in the usual folders of `root`; alerts and scores may be elsewhere."""
         alerts = alerts or {name: f"{root}/alerts_{name}" for name in ("main", "mirror")}
-        return cls.at(spark, f"{root}/models", f"{root}/scores", alerts)
-
-    def tables(self) -> list[Table]:
-        """The tables of those stores that are kept in files."""
+        return cls.at(spark, f"{root}/models", scores or f"{root}/scores", alerts)
+
+    def fill_from(self, originals: Stores) -> None:
+        """Make these new stores copies of others, so that this run may change and delete rows."""
+        pairs = zip(self._tables(), originals._tables(), strict=True)
+        copies = [(copy, original) for copy, original in pairs if copy.path != original.path]
+        if used := [copy.path for copy, _ in copies if copy.partitions()]:
+            raise ValueError(f"a copy needs an unused folder: {', '.join(used)}")
+        steps = (partial(copy.append, original.read()) for copy, original in copies)
+        concurrently(self.models.table.spark, *steps)
+
+    def _tables(self) -> list[Table]:
         in_files = [store for store in self.alerts.values() if isinstance(store, FileAlertStore)]
         return [store.table for store in (self.models, self.scores, *in_files)]

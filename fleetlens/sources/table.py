@@ -1,264 +1,187 @@
-"""A table of plain Spark output folders that changes all at once or not at all.
+"""A plain folder of Spark's files, with one subfolder per partition. Any tool can read it.
 
-    <path>/write=<id>/<partition>=<value>/part-*    written once, never changed
-    <path>/_commits/<n>.json                        the folders that make up the table
-
-A change first writes its rows to new folders and then publishes the next list of folders. A job
-that stops before then has changed nothing. Folders that drop out of the list are not removed,
-because a running reader may still need them; `retired_paths` names them for housekeeping.
-
-Jobs may write to a table side by side, as long as they do not write the same keys.
+Rows can be added to any table. Deleting or changing rows means removing files, and the library
+never removes what it did not write in the same run. Jobs that do so therefore work on a copy.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import suppress
-from dataclasses import dataclass, field
-from datetime import datetime
-from functools import cached_property
-from typing import NamedTuple
+import logging
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from fleetlens.functions.times import DAY, to_micros
-from fleetlens.scale.files import Location
+from fleetlens.scale.files import Location, NotOwned, OwnFolder
+from fleetlens.scale.scratch import stage
 from fleetlens.scale.side_table import SideTable
+from fleetlens.sources.place import Place
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job replaced the folders that this one was rewriting. Running it again is safe."""
-
-
-class Folder(NamedTuple):
-    """One written folder, with the range of the table's time column in it, in microseconds."""
-
-    name: str
-    oldest: int | None = None
-    newest: int | None = None
-
-    @property
-    def partition(self) -> str | None:
-        """The partition value as text; dates are ISO dates, so they compare in order."""
-        value = self.name.partition("/")[2].partition("=")[2]
-        return None if value in ("", _NULL_PARTITION) else value
-
-    def reaches(self, micros: int) -> bool:
-        """Whether the folder holds a row of that time or later."""
-        return self.newest is not None and self.newest >= micros
+log = logging.getLogger(__name__)
 
-    def overlaps(self, other: Folder) -> bool:
-        """Whether two folders can hold rows of the same time."""
-        if self.oldest is None or other.oldest is None:
-            return True
-        return self.reaches(other.oldest) and other.reaches(self.oldest)
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query."""
-
-    query_id: str
-    number: int
-
-
-class _Commit(NamedTuple):
-    version: int
-    folders: list[Folder]
-    batches: dict[str, int]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True, eq=False)
 class Table:
-    """A table at `path`, optionally with one folder per value of `partition_by`.
+    """A table with a declared schema, optionally with one folder per value of `partition_by`.
 
-    If `partition_value` is given, it derives that column, and callers never see it. The range of
-    `time_column` is noted for each folder, so that looking for recent rows opens recent folders.
-    Rows may leave out the `optional` columns, which are then stored as null.
+    If `partition_value` is given, it derives that column. Rows may leave out the `optional`
+    columns, which are then stored as null.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: str | None = None
-    partition_value: Column | None = None
-    time_column: str | None = None
-    optional: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    @cached_property
-    def columns(self) -> dict[str, DataType]:
-        """The declared columns and their types."""
-        return {column.name: column.dataType for column in StructType.fromDDL(self.schema)}
-
-    def folders(self, before: datetime | None = None) -> list[Folder]:
-        """The folders that make up the table now, or those without a row from `before` on."""
-        live = self._latest().folders
-        return [f for f in live if before is None or not f.reaches(to_micros(before))]
-
-    def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its folders. A new table is empty."""
-        return self._scan(self.folders() if folders is None else folders).select(*self.columns)
-
-    def read_since(self, start: datetime) -> DataFrame:
-        """The rows whose time column is not before `start`."""
-        micros = to_micros(start)
-        recent = self.read(folder for folder in self.folders() if folder.reaches(micros))
-        return recent.where(F.col(self.time_column) >= F.timestamp_micros(F.lit(micros)))
+    def __init__(
+        self,
+        spark: SparkSession,
+        place: str | Place,
+        schema: str,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
+        optional: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.place, self.schema = spark, Place.of(place), schema
+        self.path = self.place.path and self.place.path.rstrip("/")
+        self.columns = {column.name: column.dataType for column in StructType.fromDDL(schema)}
+        self._partition_by, self._partition_value = partition_by, partition_value
+        self._optional = optional
+
+    def partitions(self) -> list[str]:
+        """The values that have a folder, as text. Dates are ISO dates, so they compare in order."""
+        self._finish_rewrites()
+        return self._partitions_in(self.path)
+
+    def folder(self, partition: str, root: str | None = None) -> str:
+        """The path of a partition."""
+        return f"{root or self.path}/{self._partition_by}={partition}"
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions without listing others. A new table is empty."""
+        if self.path is None:
+            return self.place.read(self.spark, self.schema)
+        if partitions is not None:
+            return self.read_files([*map(self.folder, {*partitions} & {*self.partitions()})])
+        self._finish_rewrites()
+        return self.read_files([self.path] if Location(self.spark, self.path).exists() else [])
+
+    def read_files(self, paths: list[str], root: str | None = None) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
+            row = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
+            return self.spark.range(0).select(row).select("row.*").limit(0)
+        reader = self.spark.read.options(basePath=root or self.path, **self.place.options)
+        return reader.load(paths, self.place.format, self.schema).select(*self.columns)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[Folder]:
-        """Add rows and give their folders. A micro-batch that comes again adds nothing."""
-        return self.replace([], rows, batch)
+    def append(self, rows: DataFrame, grouped: bool = False) -> list[str]:
+        """Add rows, and give the files that hold them.
 
-    def replace(
-        self, folders: Sequence[Folder], rows: DataFrame, batch: Batch | None = None
-    ) -> list[Folder]:
-        """Swap some folders for `rows`, which may be computed from them."""
-        if batch and self.has_batch(batch):
+        Unless they come `grouped` by partition, rows are first shuffled into tasks of even size.
+        """
+        if self.path is None:
+            self.place.append(stage(self._shaped(rows)))
             return []
-        written = self.write(rows)
-        self.commit(written, folders, batch)
-        return written
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Folder]:
-        """Add rows in place of stored ones with equal keys, and give the new rows' folders.
+        return self._move_in(self._drafted(rows, grouped))
 
-        Only folders that hold such a key are rewritten. If another job replaces one of them
-        meanwhile, the search starts again.
-        """
-        written = self.write(rows)
-        while written:
-            stored, outdated, survivors = self.folders(), [], []
-            if self.time_column in keys:
-                stored = [old for old in stored if any(old.overlaps(new) for new in written)]
-            if stored:
-                outdated, survivors = self._without(self.read(written).select(*keys), stored)
-            with suppress(ConcurrentChange):
-                self.commit(written + survivors, outdated)
-                break
-        return written
+    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Add the rows whose keys are not stored yet, which makes it safe to run again."""
+        return self.append(rows.join(self._holding(rows, keys), list(keys), "left_anti"))
 
-    def consolidate(self, before: datetime | None = None) -> None:
-        """Merge the many small folders that frequent runs leave into one per partition and day.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], or_keep: bool = False) -> list[str]:
+        """Add rows in place of stored ones with equal keys, and give the files of the new rows.
 
-        With `before`, folders with later rows are left alone, since a stream may still revise them.
+        With `or_keep`, stored rows that this run may not remove win instead of failing the job.
         """
-        groups = defaultdict(list)
-        for folder in self.folders(before):
-            day = None if folder.newest is None else folder.newest // (DAY * 1_000_000)
-            groups[folder.partition, day].append(folder)
-        for folders in groups.values():
-            if len(folders) > 1:
-                self.commit(self.write(self.read(folders).hint("rebalance"), grouped=True), folders)
-
-    def write(self, rows: DataFrame, grouped: bool = False) -> list[Folder]:
-        """Write rows to new folders, which no reader sees until they are committed.
-
-        Unless they come `grouped` by partition, rows are first shuffled into tasks of even size.
+        draft = self._drafted(rows)
+        new = self.read_files([f"{draft.path}/rows"], f"{draft.path}/rows")
+        partition = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        clashes = self._holding(new, keys).select(partition).distinct().collect()
+        if not clashes:
+            return self._move_in(draft)
+        partitions = {value for (value,) in clashes} | {*self._partitions_in(f"{draft.path}/rows")}
+        if or_keep and self._foreign(partitions):
+            log.warning("%s: rows stored by earlier runs are kept, not replaced", self.path)
+            added = self.add_missing(new, keys)
+            draft.remove()
+            return added
+        added = ["/".join([self.path, *path.split("/")[-2:]]) for path in new.inputFiles()]
+        others = self.read(partitions).join(new.select(*keys), list(keys), "left_anti")
+        self._swap_in(draft, partitions, others)
+        return added
+
+    def rewrite(self, partitions: Collection[str], rows: DataFrame | None = None) -> None:
+        """Replace whole partitions by nothing, or by rows that lie in them.
+
+        The rows are written in full before any folder goes. If the job stops after that, the next
+        use of the table finishes the swap. Raises `NotOwned` before changing anything.
         """
-        name = f"write={uuid.uuid4().hex}"
-        for column in set(self.optional).difference(rows.columns):
-            rows = rows.withColumn(column, F.lit(None).cast(self.columns[column]))
-        if self.partition_value is None:
-            rows = rows.select(*self.columns)
-        else:
-            rows = rows.select(*self.columns, self.partition_value.alias(self.partition_by))
-        if self.partition_by and not grouped:
-            rows = rows.hint("rebalance", self.partition_by)
-        target = f"{self.path}/{name}"
-        rows.write.save(target, self.file_format, partitionBy=self.partition_by, **self.options)
-        if self.partition_by is None:
-            return self._with_time_ranges([Folder(name)])
-        partitions = Location(self.spark, target).children(f"{self.partition_by}=*")
-        return self._with_time_ranges([Folder(f"{name}/{partition}") for partition in partitions])
+        if partitions:
+            self._finish_rewrites()
+            self._swap_in(OwnFolder(self.spark, self.path, "_draft"), partitions, rows)
 
-    def commit(
-        self, added: Sequence[Folder], removed: Sequence[Folder], batch: Batch | None = None
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        for column in set(self._optional).difference(rows.columns):
+            rows = rows.withColumn(column, F.lit(None).cast(self.columns[column]))
+        if self._partition_value is not None:
+            rows = rows.withColumn(self._partition_by, self._partition_value)
+        return rows.select(*self.columns)
+
+    def _holding(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with any of the rows' keys. The table is shuffled only for very many."""
+        wanted = SideTable.measure(rows.select(*keys))
+        return self.read().join(wanted.hinted(), list(keys), "left_semi")
+
+    def _partitions_in(self, root: str) -> list[str]:
+        names = Location(self.spark, root).children(f"{self._partition_by}=*")
+        return [name.partition("=")[2] for name in names]
+
+    def _foreign(self, partitions: Iterable[str]) -> list[str]:
+        folders = (Location(self.spark, self.folder(value)) for value in sorted(partitions))
+        return [folder.path for folder in folders if folder.exists() and not folder.is_own()]
+
+    def _drafted(self, rows: DataFrame, grouped: bool = False) -> OwnFolder:
+        """Write rows to a folder of the table that readers skip for its leading underscore."""
+        draft = OwnFolder(self.spark, self.path, "_draft")
+        self._write(rows, draft, grouped)
+        return draft
+
+    def _write(self, rows: DataFrame, draft: OwnFolder, grouped: bool = False) -> None:
+        rows = self._shaped(rows)
+        if self._partition_by and not grouped:
+            rows = rows.hint("rebalance", self._partition_by)
+        replace(self.place, path=f"{draft.path}/rows").append(rows, self._partition_by)
+
+    def _move_in(self, draft: OwnFolder) -> list[str]:
+        root, files = f"{draft.path}/rows", []
+        moves = [(self.folder(name, root), self.folder(name)) for name in self._partitions_in(root)]
+        for source, target in moves or [(root, self.path)]:
+            files += Location(self.spark, source).move_files_to(target)
+        draft.remove()
+        return files
+
+    def _swap_in(
+        self, draft: OwnFolder, partitions: Collection[str], rows: DataFrame | None
     ) -> None:
-        """Publish a change on top of whatever other jobs have published meanwhile."""
-        while added or removed or batch:
-            version, folders, batches = self._latest()
-            gone = set(removed)
-            if not gone.issubset(folders):
-                raise ConcurrentChange(self.path)
-            if batch:
-                batches[batch.query_id] = batch.number
-            kept = [folder for folder in folders if folder not in gone]
-            text = json.dumps({"folders": [*kept, *added], "batches": batches})
-            if self._commit_file(version + 1).publish_text(text):
-                return
-
-    def has_batch(self, batch: Batch) -> bool:
-        """Whether the table already reflects this micro-batch."""
-        return self._latest().batches.get(batch.query_id, -1) >= batch.number
-
-    def retired_paths(self) -> list[str]:
-        """What the table does not use: old commits, and replaced, purged or uncommitted folders."""
-        live = {folder.name for folder in self.folders()}
-        live_writes = {name.partition("/")[0] for name in live}
-        commits = Location(self.spark, f"{self.path}/_commits").children("*.json")
-        retired = [f"_commits/{name}" for name in commits[:-1]]
-        for write in Location(self.spark, self.path).children("write=*"):
-            if write in live_writes:
-                partitions = Location(self.spark, f"{self.path}/{write}").children("*=*")
-                retired += sorted({f"{write}/{partition}" for partition in partitions} - live)
-            else:
-                retired.append(write)
-        return [f"{self.path}/{name}" for name in retired]
-
-    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
-        """Like `read`, with the `write` and partition columns that name each row's folder."""
-        schema = f"{self.schema}, write string"
-        if self.partition_value is not None:
-            schema += f", {self.partition_by} string"
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
-        if not paths:
-            nothing = self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-            return nothing.select("row.*").limit(0)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
-        return reader.load(paths, self.file_format)
-
-    def _without(self, keys: DataFrame, folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:
-        """The folders that hold any of the keys, and new ones with all their other rows."""
-        side = SideTable.measure(keys)
-        new = side.hinted().alias("new")
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys.columns]
-        clashes = self._scan(folders).alias("old").join(new, same_key, "left_semi")
-        names = {row[0] for row in clashes.select(self._folder_name()).distinct().collect()}
-        if not names:
-            return [], []
-        outdated = [folder for folder in folders if folder.name in names]
-        others = self.read(outdated).alias("old").join(new, same_key, "left_anti")
-        return outdated, self.write(others, grouped=side.is_small)
-
-    def _folder_name(self) -> Column:
-        name = F.concat(F.lit("write="), "write")
-        if self.partition_by is None:
-            return name
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return F.concat(name, F.lit(f"/{self.partition_by}="), value)
-
-    def _with_time_ranges(self, folders: list[Folder]) -> list[Folder]:
-        if self.time_column is None or not folders:
-            return folders
-        micros = F.unix_micros(self.time_column)
-        ranges = self._scan(folders).groupBy(self._folder_name()).agg(F.min(micros), F.max(micros))
-        return sorted(Folder(*row) for row in ranges.collect())
-
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{version:012d}.json")
-
-    def _latest(self) -> _Commit:
-        name = Location(self.spark, f"{self.path}/_commits").last_child("*.json")
-        if name is None:
-            return _Commit(0, [], {})
-        version = int(name.removesuffix(".json"))
-        content = json.loads(self._commit_file(version).read_text())
-        return _Commit(version, [Folder(*f) for f in content["folders"]], content["batches"])
+        if foreign := self._foreign(partitions):
+            draft.remove()
+            raise NotOwned(", ".join(foreign))
+        if rows is not None:
+            self._write(rows, draft)
+        for value in partitions:
+            Location(self.spark, self.folder(value, f"{draft.path}/rows")).make_folder()
+        Location(self.spark, f"{draft.path}/rows").move_to(f"{draft.path}/ready")
+        self._finish_rewrites()
+
+    def _finish_rewrites(self) -> None:
+        """Put ready folders in place. Those of a run that has died only fill the gaps it left."""
+        for name in Location(self.spark, self.path).children("_draft-*"):
+            draft = Location(self.spark, f"{self.path}/{name}")
+            waiting = self._partitions_in(f"{draft.path}/ready")
+            for value in waiting:
+                target = Location(self.spark, self.folder(value))
+                if draft.is_own() and target.is_own():
+                    target.remove()
+                if not target.exists():
+                    ready = Location(self.spark, self.folder(value, f"{draft.path}/ready"))
+                    ready.move_files_to(target.path)
+            if waiting and draft.is_own():
+                draft.remove()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.functions.times import floor_time
-from fleetlens.sources.table import Table
-from fleetlens.streaming.runner import Runner
+from fleetlens.streaming.outputs import SettlingTable
+from fleetlens.streaming.runner import Runner, as_delay
 
 FIVE_MINUTES = timedelta(minutes=5)
 
@@ -46,24 +47,24 @@ def _tally(alerts: DataFrame, time: Column) -> DataFrame:
     return timed.select("hostname", "feature", "micros", "score").mapInArrow(merge, _TALLY)
 
 
-def window_table(spark: SparkSession, path: str) -> Table:
+def window_table(spark: SparkSession, path: str) -> SettlingTable:
     """The fleet's alerts per time window and set."""
-    return Table(spark, path, _WINDOWS, time_column="window_start")
+    return SettlingTable(spark, path, _WINDOWS, ["window_start", "feature"], "window_start")
 
 
 def stream_alert_windows(
-    alerts: DataFrame, runner: Runner, windows: Table, length: timedelta = FIVE_MINUTES
+    alerts: DataFrame, runner: Runner, windows: SettlingTable, length: timedelta = FIVE_MINUTES
 ) -> StreamingQuery:
     """Count alerts and, exactly, their hosts per window. The open window is revised each cycle.
 
     A stream has no distinct count, so each host's first alert of a window enters the one
     aggregation a second time, as a row that counts the host.
     """
-    key = ["window_start", "feature"]
+    key, open_for = ["window_start", "feature"], length + runner.disorder
     tallies = (
         _tally(alerts, floor_time("datetime", int(length.total_seconds())))
         .withColumn("window_start", F.timestamp_micros("micros"))
-        .withWatermark("window_start", runner.watermark_delay(length))
+        .withWatermark("window_start", as_delay(open_for))
     )
     newcomers = tallies.select(*key, "hostname").dropDuplicates()
     counts = (
@@ -76,27 +77,34 @@ def stream_alert_windows(
             F.min("min_score").alias("min_score"),
         )
     )
-    return runner.start(counts, lambda changed, _: windows.upsert(changed, key), "update")
+    revise = partial(windows.revise, clock="window_start", open_for=open_for)
+    return runner.start(counts, revise, "update")
 
 
-def notice_table(spark: SparkSession, path: str) -> Table:
+def notice_table(spark: SparkSession, path: str) -> SettlingTable:
     """Notices, each with the number and the lowest score of the alerts that it covers."""
-    return Table(spark, path, _NOTICES, time_column="notified_at")
+    key = ["hostname", "feature", "notified_at"]
+    return SettlingTable(spark, path, _NOTICES, key, "notified_at")
 
 
 def stream_alert_suppression(
-    alerts: DataFrame, runner: Runner, notices: Table, quiet: timedelta = FIVE_MINUTES
+    alerts: DataFrame, runner: Runner, notices: SettlingTable, quiet: timedelta = FIVE_MINUTES
 ) -> StreamingQuery:
     """Give at most one notice per host and set within `quiet`.
 
     An alert that no notice covers opens one at once. Covered alerts update its count but never
-    extend it. The state is the one open notice of each host and set.
+    extend it. The state is the one open notice of each host and set, and goes once that is over.
+    The rule is sequential, so a task holds a host and set's distinct times of one cycle.
     """
+    open_for = quiet + runner.disorder
     quiet_micros = max(quiet // timedelta(microseconds=1), 1)
 
     def notify(
         key: tuple[str, str], tallies: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         # The open notice enters as one heavy alert; alerts that come out of order join it.
         opened_at = state.get[0] if state.exists else None
         timeline = [_Timeline(*(np.array([value]) for value in state.get))] if state.exists else []
@@ -105,17 +113,21 @@ def stream_alert_suppression(
             timeline = [_Timeline.merged([*timeline, part])]
         covered = timeline[0].covered_by_notices(quiet_micros)
         state.update(tuple(column[-1].item() for column in covered))
+        over_at = (int(covered.micros[-1]) + quiet_micros) // 1000
+        state.setTimeoutTimestamp(max(over_at, state.getCurrentWatermarkMs()) + 1)
         yield pd.DataFrame({"hostname": key[0], "feature": key[1], **covered._asdict()})
 
-    open_notice = f"micros bigint, {_COUNTS}"
+    open_notice, timeout = f"micros bigint, {_COUNTS}", GroupStateTimeout.EventTimeTimeout
     changed = (
         _tally(alerts, F.col("datetime"))
+        .withColumn("raised_at", F.timestamp_micros("micros"))
+        .withWatermark("raised_at", as_delay(open_for))
         .groupBy("hostname", "feature")
-        .applyInPandasWithState(notify, _TALLY, open_notice, "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(notify, _TALLY, open_notice, "update", timeout)
         .withColumn("notified_at", F.timestamp_micros("micros"))
     )
-    key = ["hostname", "feature", "notified_at"]
-    return runner.start(changed, lambda rows, _: notices.upsert(rows, key), "update")
+    revise = partial(notices.revise, clock="notified_at", open_for=open_for)
+    return runner.start(changed, revise, "update")
 
 
 class _Timeline(NamedTuple):

@@ -15,7 +15,7 @@ from fleetlens.functions.times import instant, scoring_start
 from fleetlens.operators.samples import filter_series, select_features
 from fleetlens.operators.scaler import feature_statistics
 from fleetlens.registry import HEARTBEAT
-from fleetlens.sources.table import Table
+from fleetlens.streaming.outputs import LatestTable
 from fleetlens.streaming.runner import Runner
 
 _HEARTBEATS = (
@@ -25,16 +25,18 @@ _HEARTBEATS = (
 _STATISTICS = "hostname string, feature string, n bigint, mean double, scale double"
 
 
-def _keep_current(rows: DataFrame, runner: Runner, table: Table) -> StreamingQuery:
-    return runner.start(rows, lambda state, _: table.replace(table.folders(), state), "complete")
+def _keep_current(rows: DataFrame, runner: Runner, table: LatestTable) -> StreamingQuery:
+    return runner.start(rows, lambda state, _: table.publish(state), "complete")
 
 
-def heartbeat_table(spark: SparkSession, path: str) -> Table:
+def heartbeat_table(spark: SparkSession, path: str) -> LatestTable:
     """When each host was first and last heard from, and the environment it last named."""
-    return Table(spark, path, _HEARTBEATS)
+    return LatestTable(spark, path, _HEARTBEATS)
 
 
-def stream_host_heartbeat(documents: DataFrame, runner: Runner, hosts: Table) -> StreamingQuery:
+def stream_host_heartbeat(
+    documents: DataFrame, runner: Runner, hosts: LatestTable
+) -> StreamingQuery:
     """Maintain the host list from uptime documents, by time of arrival rather than host clocks."""
     naming = "if(aim_of_use IS NULL, NULL, struct(received_at, doc_id))"
     heard = (
@@ -56,13 +58,13 @@ def mark_silent(hosts: DataFrame, now: datetime) -> DataFrame:
     return hosts.withColumn("is_silent", F.col("last_seen") < instant(scoring_start(now)))
 
 
-def statistics_table(spark: SparkSession, path: str) -> Table:
+def statistics_table(spark: SparkSession, path: str) -> LatestTable:
     """The count, mean and scale of every metric of every host."""
-    return Table(spark, path, _STATISTICS)
+    return LatestTable(spark, path, _STATISTICS)
 
 
 def stream_running_scalers(
-    documents: DataFrame, runner: Runner, statistics: Table
+    documents: DataFrame, runner: Runner, statistics: LatestTable
 ) -> StreamingQuery:
     """Keep the statistics up to date between training runs, without rereading a document."""
     return _keep_current(feature_statistics(select_features(documents)), runner, statistics)

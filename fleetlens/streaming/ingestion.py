@@ -2,60 +2,51 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.times import from_micros
 from fleetlens.operators.feed import first_deliveries, parse_feed, rejected_lines
 from fleetlens.scale.scratch import concurrently, stage
-from fleetlens.scale.side_table import SideTable
+from fleetlens.session import settings
 from fleetlens.sources.documents import DocumentStore
-from fleetlens.sources.table import Batch, Table
-from fleetlens.streaming.runner import Runner
+from fleetlens.sources.table import Table
+from fleetlens.streaming.runner import Cycle, Runner
+
+# Ids are remembered for good, so they are kept on disk, and a cycle saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def delivery_ledger(spark: SparkSession, path: str) -> Table:
     """The line that each loaded document came from."""
-    schema = "doc_id string, line_id bigint, received_at timestamp"
-    return Table(spark, path, schema, time_column="received_at")
+    return Table(spark, path, "doc_id string, line_id bigint, received_at timestamp")
 
 
 def stream_ingest_feed(
-    lines: DataFrame,
-    runner: Runner,
-    store: DocumentStore,
-    quarantine: Table,
-    ledger: Table,
-    remember: timedelta | None = None,
+    lines: DataFrame, runner: Runner, store: DocumentStore, quarantine: Table, ledger: Table
 ) -> StreamingQuery:
     """Append the first valid delivery of each document, and quarantine unusable lines.
 
-    Later deliveries are recognized in the ledger, a narrow table that is scanned but not shuffled.
-    Ids are remembered for good, or for `remember` where agents are known to give up resending;
-    a cycle then opens only that much of the ledger.
+    Spark's keyed state tells which ids are new, so a cycle reads no stored row. It would keep any
+    one of a cycle's deliveries, not the first, so the new ids travel beside the lines.
     """
 
-    def cycle(delivered: DataFrame, batch: Batch) -> None:
-        if ledger.has_batch(batch):
-            return
-        parsed = stage(parse_feed(delivered))
-        ids = SideTable.measure(parsed.where("reason IS NULL").select("doc_id").distinct())
-        known = ledger.read()
-        if remember is not None:
-            earliest = parsed.agg(F.min(F.unix_micros("received_at"))).first()[0] or 0
-            known = ledger.read_since(from_micros(earliest) - remember)
-        repeats = known.join(ids.hinted(), "doc_id", "left_semi")
-        new = stage(first_deliveries(parsed).join(repeats, "doc_id", "left_anti"))
-        entries, *_ = concurrently(
+    def load(delivered: DataFrame, cycle: Cycle) -> None:
+        both = stage(delivered)
+        parsed, new_ids = both.where("line_id IS NOT NULL"), both.where("line_id IS NULL")
+        new = stage(first_deliveries(parsed).join(new_ids, "doc_id", "left_semi"))
+        concurrently(
             delivered.sparkSession,
-            lambda: ledger.write(new),
-            lambda: store.table.append(new, batch),
-            lambda: quarantine.append(rejected_lines(parsed), batch),
+            lambda: cycle.append(store.table, new, ["doc_id"]),
+            lambda: cycle.append(ledger, new, ["doc_id"]),
+            lambda: cycle.append(quarantine, rejected_lines(parsed), ["line_id"]),
         )
-        # The ledger is committed last, so a cycle that runs again finds the same documents new.
-        ledger.commit(entries, [], batch)
 
-    return runner.start(lines, cycle)
+    parsed = parse_feed(lines)
+    new_ids = parsed.selectExpr("if(reason IS NULL, doc_id, NULL) AS doc_id").dropDuplicates()
+    with settings(lines.sparkSession, _STATE_ON_DISK):
+        return runner.start(parsed.unionByName(new_ids, allowMissingColumns=True), load)

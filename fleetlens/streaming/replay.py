@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, schema
         self._folder = scratch_path(self._spark, "replay")
         n_cores = self._spark.sparkContext.defaultParallelism
-        self._runner = Runner(f"{self._folder}/checkpoint", partitions=n_cores)
+        self.runner = Runner(f"{self._folder}/checkpoint", disorder=timedelta(), partitions=n_cores)
 
         grid = ", ".join(f"{n / _MAX_DELIVERIES}D" for n in range(_MAX_DELIVERIES))
         quantiles = f"percentile_approx(bigint({arrival}), array({grid}), {_MAX_DELIVERIES})"
@@ -48,7 +49,7 @@ class Replay:
 
     def run(self, job: Job) -> None:
         """Start the job after each delivery and let it drain, resuming from its checkpoint."""
-        runner = replace(self._runner, drain=True)
+        runner = replace(self.runner, drain=True)
         for number in range(len(self._cuts) + 1):
             if self._deliver(number):
                 job(self._stream(), runner).awaitTermination()
@@ -58,7 +59,7 @@ class Replay:
 
         Before each delivery, `publish` gets the condition that a column `by` lies in its range.
         """
-        runner, query = replace(self._runner, cycle_seconds=0), None
+        runner, query = replace(self.runner, cycle_seconds=0), None
         try:
             for number in range(len(self._cuts) + 1):
                 publish(self._delivery_of(by) == number)
@@ -80,5 +81,5 @@ class Replay:
         return pending.move_to(f"{self._folder}/inbox/{number}")
 
     def _stream(self) -> DataFrame:
-        inbox = f"{self._folder}/inbox"
-        return read_stream(self._spark, inbox, self._schema, recursiveFileLookup="true")
+        # A delivery is bounded already, and only whole deliveries are in order.
+        return read_stream(self._spark, f"{self._folder}/inbox", self._schema, max_bytes=None)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,14 +15,34 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.policy import CYCLE_SECONDS
 from fleetlens.scale.scratch import scratch_scope
 from fleetlens.session import settings
-from fleetlens.sources.table import Batch
+from fleetlens.sources.table import Table
 
-Cycle = Callable[[DataFrame, Batch], object]
 
+class Cycle(NamedTuple):
+    """One micro-batch. Only the first after a start `may_repeat` one that was cut short."""
 
-def read_stream(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
-    """The Parquet files that arrive in a folder. `maxBytesPerTrigger` bounds a cycle's input."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    number: int
+    may_repeat: bool
+
+    def append(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add this cycle's rows to a table exactly once. Only a possible repeat reads the table."""
+        if self.may_repeat:
+            table.add_missing(rows, keys)
+        else:
+            table.append(rows)
+
+
+def as_delay(open_for: timedelta) -> str:
+    """The watermark that keeps a group's state for as long as rows can still arrive for it."""
+    return f"{math.ceil(open_for.total_seconds())} seconds"
+
+
+def read_stream(
+    spark: SparkSession, folder: str, schema: str, max_bytes: int | None = 2**30
+) -> DataFrame:
+    """The Parquet files that arrive under a folder, about `max_bytes` of them per cycle at most."""
+    bound = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **bound)
 
 
 @dataclass(frozen=True)
@@ -36,24 +59,20 @@ class Runner:
     disorder: timedelta = timedelta(minutes=5)
     partitions: int | None = None
 
-    def watermark_delay(self, open_for: timedelta) -> str:
-        """The watermark that keeps a group's state for as long as rows can still arrive for it."""
-        return f"{int((open_for + self.disorder).total_seconds())} seconds"
-
-    def start(self, rows: DataFrame, cycle: Cycle, output_mode: str = "append") -> StreamingQuery:
-        """Call `cycle` with each micro-batch.
+    def start(
+        self, rows: DataFrame, work: Callable[[DataFrame, Cycle], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """Call `work` with each micro-batch. What it stages is removed when it ends.
 
-        After a stop, Spark hands over the unfinished micro-batch again, so whatever a cycle writes
-        must be safe to write twice. What it stages is removed when it ends.
+        After a stop, Spark hands over the unfinished micro-batch again; see `Cycle`.
         """
+        n_before = count()
 
         def run_cycle(batch_rows: DataFrame, number: int) -> None:
-            spark = batch_rows.sparkSession
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope(spark):
-                cycle(batch_rows, Batch(query_id or self.checkpoint, number))
+            with scratch_scope(batch_rows.sparkSession):
+                work(batch_rows, Cycle(number, may_repeat=next(n_before) == 0))
 
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(run_cycle)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(run_cycle)
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:

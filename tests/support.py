@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,8 +15,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.queries.snapshot import TABLES
+from fleetlens.scale import files
+from fleetlens.scale.files import Location
 from fleetlens.scale.limits import BROADCAST_BYTES, TASK_ROWS
 from fleetlens.session import settings
+from fleetlens.sources.table import Table
 
 
 def small_limits(spark: SparkSession, task_rows: int, broadcast_bytes: int = 0):
@@ -41,12 +45,42 @@ def stopped_at(
         yield
 
 
+def stopped_writing(name: str):
+    """Expect the block to stop where it would put new files into the table of this name."""
+    return stopped_at(Location, "move_files_to", when=lambda _, folder: f"/{name}/" in f"{folder}/")
+
+
+def as_a_new_run():
+    """Let a block forget which folders this process has made, as after a restart."""
+    return mock.patch.object(files, "_public", {})
+
+
+def read_plainly(table: Table) -> DataFrame:
+    """A table's folder as a dashboard would read it, knowing nothing of the library."""
+    return table.spark.read.load(table.path, table.place.format)
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `jobs` that a block starts, in any thread or stream, and the `rows` they read."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    run = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    work.update(jobs=len(jobs), rows=sum(stage.inputRecords() for stage in run))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{parts}')")
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
 
 import pytest
 
 from fleetlens.operators.feed import parse_feed
 from fleetlens.plans.ingestion import ingest_feed, merge_feed
+from fleetlens.scale.files import Location
 from fleetlens.sources.documents import DocumentStore, quarantine_table, read_documents
-from fleetlens.sources.table import Table
+from fleetlens.sources.place import Place
 from tests.builders import doc, documents, feed, plain
-from tests.support import assert_same, rows, stopped_at
+from tests.support import assert_same, read_plainly, rows, stopped_at
 
 
 def line(doc_id: object = "a", ts: object = "2025-03-12T00:03:33Z", **fields) -> str:
@@ -47,6 +49,10 @@ REASONS = {
         line(ts="2025-03-12"),
         line(ts="2025-03-12T00:03:33"),
         line(ts="2025-02-30T00:00:00Z"),
+        line(ts="2025-0312T00:0330Z"),
+        line(ts="2025-03-12T00:0330Z"),
+        line(ts="2025-03-12T000330Z"),
+        line(ts="20250312T0003:30Z"),
         line(ts="2025-03-12T25:00:00Z"),
         line(ts="2025-03-12T00:00:00+25:00"),
         line(ts="2025-03-12T00:00:00 Europe/Paris"),
@@ -70,6 +76,9 @@ REASONS = {
         line(),
         f" \t{line()}\r\n",
         line(" "),
+        line()[:-1] + ', "beat": {"hostname": "h", "x": 1, "x": 2}}',
+        line()[:-1] + ', "beat": {"hostname": {"x": 1, "x": 2}}}',
+        '{"beat": [{"_id": 5}, 1], "service": 3, "metricset": {"name": [{}]}, ' + line()[1:],
         line(beat="not an object", service={"aim_of_use": 5}, extra={"note": "x" * 100_000}),
         line(_misfit="an unknown field like any other"),
         with_system('{"cpu": null, "load": {"1": 3, "60": "unknown"}, "disk": []}'),
@@ -100,9 +109,10 @@ def test_times_become_utc_instants_and_days(spark):
 
 def test_text_is_decoded_and_anything_else_is_null(spark):
     payload = line('i"d', beat={"hostname": "şube 東 "}, metricset={"name": 5}, service=[])
-    parsed = parse_feed(feed(spark, [payload]))
+    repeating = line()[:-1] + ', "beat": {"x": 1, "x": 2, "hostname": "h"}}'
+    parsed = parse_feed(feed(spark, [payload, repeating]))
     assert rows(parsed, "doc_id", "hostname", "metricset", "aim_of_use") == [
-        ('i"d', "şube 東 ", None, None)
+        ("a", "h", None, None), ('i"d', "şube 東 ", None, None)
     ]
 
 
@@ -121,7 +131,8 @@ def test_loading_keeps_the_last_delivery_and_can_be_repeated(spark, tmp_path):
         assert rows(quarantine.read(), "line_id", "payload") == [(2, line("a", "bad")), (4, None)]
     one_day = read_documents(spark, f"{tmp_path}/d", day=date(2025, 3, 11))
     assert rows(one_day, "doc_id") == [("a",)]
-    assert all("index_day=2025-03-11" in path for path in one_day.inputFiles())
+    assert_same(store.read(date(2025, 3, 11)), one_day)
+    assert sorted(os.listdir(store.table.path)) == ["index_day=2025-03-11", "index_day=2025-03-12"]
 
 
 def test_a_merge_moves_a_document_between_days_at_once_and_leaves_other_days_alone(spark, tmp_path):
@@ -130,11 +141,10 @@ def test_a_merge_moves_a_document_between_days_at_once_and_leaves_other_days_alo
     _, untouched = store.table.append(
         documents(spark, [doc("h", "cpu", ts, 1, name) for name, ts in days.items()])
     )
-    before, lines = store.read(), feed(
-        spark, [line("moved"), line("new"), line("elsewhere", "bad")]
-    )
+    before = store.read().toArrow()
+    lines = feed(spark, [line("moved"), line("new"), line("elsewhere", "bad")])
 
-    with stopped_at(Table, "commit"):
+    with stopped_at(Location, "move_to"):
         merge_feed(lines, store)
     assert_same(store.read(), before)
 
@@ -144,9 +154,12 @@ def test_a_merge_moves_a_document_between_days_at_once_and_leaves_other_days_alo
         ("neighbor", "kept", "h"),
         ("new", "inserted", None),
     ]
-    assert untouched in store.table.folders()
-    merged = store.read()
+    assert os.path.exists(untouched)
+    merged = store.read().toArrow()
+    with stopped_at(Location, "move_files_to"):
+        merge_feed(lines, store)
     assert_same(merge_feed(lines, store).drop("action"), merged)
+    assert_same(read_plainly(store.table).select(merged.column_names), merged)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "orc"])
@@ -154,15 +167,17 @@ def test_plain_files_are_read_with_the_declared_schema(spark, tmp_path, file_for
     fleet = documents(
         spark, [doc("a", "load", "2025-03-11 23:59:59.5", [1, None, 5]), doc(None, None, "00:00")]
     )
-    fleet.write.save(f"{tmp_path}/files", file_format, partitionBy="index_day")
-    assert_same(read_documents(spark, f"{tmp_path}/files", file_format), fleet)
-    assert read_documents(spark, f"{tmp_path}/files", file_format, date(2025, 3, 11)).count() == 1
+    options = {"timestampFormat": "dd.MM.yyyy HH:mm:ss.S"}
+    fleet.write.save(f"{tmp_path}/files", file_format, partitionBy="index_day", **options)
+    source = Place(f"{tmp_path}/files", file_format, options)
+    assert_same(read_documents(spark, source), fleet)
+    assert read_documents(spark, source, date(2025, 3, 11)).count() == 1
 
 
 def test_a_dump_of_a_search_index_is_read_as_documents(spark, tmp_path):
     loaded = line(beat={"hostname": "h"}, metricset={"name": "load"}, system={"load": {"5": 2}})
     (tmp_path / "index.ndjson").write_text("\n".join([loaded, "", loaded]))
-    dump = read_documents(spark, str(tmp_path), "dump")
+    dump = read_documents(spark, Place(str(tmp_path), "dump"))
     assert rows(
         dump.select("doc_id", "hostname", "metricset", "system.load.5")
     ) == [("a", "h", "load", 2)]

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.cli import main
+from fleetlens.operators.samples import select_features
+from fleetlens.operators.scoring import attach_models, score_few_samples
 from fleetlens.plans import refinement, scoring, training
 from fleetlens.plans.analysis import analyze_hosts
 from fleetlens.policy import ForestParams
 from fleetlens.registry import FEATURE_SETS, METRICSETS
+from fleetlens.scale.files import NotOwned
+from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.alerts import read_alerts
 from fleetlens.sources.scores import ScoreExport
 from fleetlens.sources.stores import Stores
-from fleetlens.sources.table import Table
 from tests import builders as build
 from tests.builders import at, doc, documents, model, models, plain, report, six_models
-from tests.support import assert_same, rows, stopped_at
+from tests.support import (
+    as_a_new_run,
+    assert_same,
+    counting_work,
+    rows,
+    small_limits,
+    stopped_writing,
+)
 
 NOW = at("00:03:30")
 SMALL = ForestParams(n_trees=10)
@@ -45,11 +57,11 @@ def test_training_replaces_only_what_it_fits_and_a_stop_leaves_no_trace(spark, s
     without_memory = [d for d in history("no-memory") if d["metricset"] != "memory"]
     fleet = documents(spark, history("a") + without_memory + [doc("retired", "cpu", "2025-03-01")])
 
-    with stopped_at(Table, "commit"):
+    with stopped_writing("models"):
         training.train_fleet(fleet, stores, NOW, SMALL)
     assert stores.models.versions().count() == 3
 
-    assert training.train_fleet(fleet, stores, NOW, SMALL).count() == 6 + 4
+    assert training.train_fleet(fleet, stores, NOW, SMALL).models.count() == 6 + 4
     kept = stores.models.read_models().where("n_train IS NULL")
     assert rows(kept, "hostname", "feature_set") == [("no-memory", "memory"), ("retired", "cpu")]
     assert rows(read_alerts(stores.alerts), "datetime") == [(plain("00:03:30"),)] * 2
@@ -59,6 +71,57 @@ def test_training_replaces_only_what_it_fits_and_a_stop_leaves_no_trace(spark, s
     assert rows(stores.models.versions()) == once
 
 
+def test_training_reports_why_a_set_has_no_model(spark, stores):
+    def but_for(host: str, metricset: str, *instead: dict) -> list[dict]:
+        return [d for d in report(host, "00:00") if d["metricset"] != metricset] + list(instead)
+
+    gaps = [doc("gaps", "load", "00:00", values) for values in ([1, None, None], [None, 1, None])]
+    fleet = documents(
+        spark,
+        report("fine", "00:00")
+        + but_for("silent", "load")
+        + but_for("blank", "load", doc("blank", "load", "00:00", float("nan")))
+        + but_for("gaps", "load", *gaps)
+        + but_for("apart", "load", doc("apart", "load", "00:01")),
+    )
+    run = training.train_fleet(fleet, stores, NOW, SMALL)
+    assert rows(run.report.where("outcome != 'ok'")) == [
+        ("apart", "ALL", 0, 28, 0, "no_data"),
+        ("blank", "ALL", 1, 25, 0, "no_features"),
+        ("blank", "load", 1, 0, 0, "no_features"),
+        ("gaps", "ALL", 1, 27, 0, "no_complete_sample"),
+        ("gaps", "load", 2, 2, 0, "no_complete_sample"),
+        ("silent", "ALL", 0, 25, 0, "no_data"),
+        ("silent", "load", 0, 0, 0, "no_data"),
+    ]
+    assert run.report.count() == 30 and run.models.count() == 23
+    assert_same(training.foresee_training(fleet, NOW), run.report)
+
+
+def test_training_reads_the_features_once_even_with_a_hot_host(spark, stores, tmp_path):
+    documents(spark, history("hot") + history("a", 5)).write.parquet(f"{tmp_path}/fleet")
+    fleet, n_reads = spark.read.parquet(f"{tmp_path}/fleet"), spark.sparkContext.accumulator(0)
+
+    @F.udf(fleet.schema["system"].dataType)
+    def counted(system):
+        n_reads.add(1)
+        return system
+
+    watched = fleet.withColumn("system", counted("system"))
+    with small_limits(spark, task_rows=20, broadcast_bytes=2**20):
+        run = training.train_fleet(watched, stores, NOW, SMALL)
+        assert run.report.where("outcome = 'ok'").count() == 12
+    assert n_reads.value == 45 * len(METRICSETS)
+
+
+def test_training_goes_on_where_it_may_not_purge(spark, stores, caplog):
+    with as_a_new_run():
+        stores.alerts["main"].append(build.alerts(spark, [build.alert("a", "2024-11-01")]))
+    run = training.train_fleet(documents(spark, history("a", 2)), stores, NOW, SMALL)
+    assert run.models.count() == 6 and stores.alerts["main"].read().count() == 1
+    assert "alerts_main/week=2024-10-28" in caplog.text
+
+
 def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores, tmp_path):
     fleet, start = documents(spark, history("a") + history("finished")), at("2025-03-09")
     saved = [
@@ -76,7 +139,7 @@ def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores,
     assert actions(at("00:10")) == {"done": 12, "kept": 1}
     whole = training.train_fleet(fleet, Stores.under(spark, f"{tmp_path}/other"), NOW, SMALL)
     fitted = stores.models.versions().where("n_train IS NOT NULL")
-    assert_same(fitted, whole.where("hostname = 'a' AND feature_set != 'cpu'"))
+    assert_same(fitted, whole.models.where("hostname = 'a' AND feature_set != 'cpu'"))
 
 
 def test_recalibration_changes_only_the_offsets_of_latest_models_with_samples(spark, stores):
@@ -130,7 +193,7 @@ def newest(spark, stores):
 
 @pytest.mark.parametrize("failing", ["scores", "alerts_mirror"])
 def test_scoring_again_after_a_stop_between_writes_stores_nothing_twice(stores, newest, failing):
-    with stopped_at(Table, "commit", when=lambda table, *_: table.path.endswith(failing)):
+    with stopped_writing(failing):
         scoring.score_fleet(newest, stores, NOW)
     scoring.score_fleet(newest, stores, NOW)
     overlapping = scoring.score_fleet(newest, stores, at("00:03:59"))
@@ -145,6 +208,27 @@ def test_scoring_again_after_a_stop_between_writes_stores_nothing_twice(stores,
         assert rows(store.read(), "feature", "sample_ts") == sorted(raised)
 
 
+def test_a_scoring_run_takes_few_jobs(spark, stores, newest):
+    scoring.score_fleet(newest, stores, at("00:02"))
+    with counting_work(spark) as work:
+        scoring.score_fleet(newest, stores, NOW)
+    assert work["jobs"] <= 20
+
+
+def test_scoring_reads_the_trees_of_one_run_in_ten_and_shuffles_none(spark, stores, capsys):
+    runs = [six_models("a", trained=f"2025-02-{day}") for day in range(10, 20)]
+    stores.models.write_models(models(spark, sum(runs, [])))
+    recent = SideTable.measure(select_features(documents(spark, report("a", "00:01"))))
+    series, forests = attach_models(recent.rows, stores.models.versions())
+    with counting_work(spark) as work:
+        assert len(forests.select("trees").collect()) == 6
+    assert work["rows"] == 6 + 6
+
+    score_few_samples(series, forests, recent).explain()
+    above_the_trees = capsys.readouterr().out.partition("FileScan")[0]
+    assert "trees" in above_the_trees and "Exchange" not in above_the_trees
+
+
 def test_the_run_reports_every_active_host_and_set(stores, newest):
     outcomes = {row[:2]: row[2:] for row in rows(scoring.score_fleet(newest, stores, NOW).report)}
     assert len(outcomes) == 3 * 6
@@ -189,23 +273,36 @@ def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path, capsys):
 
     def run(*words: str, source: str = "inbox") -> None:
         shared = ["--root", str(tmp_path), "--documents", f"{tmp_path}/{source}", "--trees", "10"]
-        main([*words, *shared, "--now", "2025-03-12T03:03:30+03:00"])
+        with as_a_new_run():
+            main([words[0], *shared, "--now", "2025-03-12T03:03:30+03:00", *words[1:]])
 
     run("ingest", f"{tmp_path}/feed", source="indices")
     run("train")
+    run("train", "--report", f"{tmp_path}/trained")
     run("resume", "2025-03-12")
-    run("recalibrate")
+    run("recalibrate", "--root", f"{tmp_path}/recalibrated", "--copy-of", str(tmp_path))
     assert stores.models.versions().count() == 6
-    run("score", "--report", f"{tmp_path}/report")
+    run("score", "--report", f"{tmp_path}/scored")
     assert stores.scores.read().count() == 2
-    assert rows(spark.read.parquet(f"{tmp_path}/report"), "outcome") == [("ok",)] * 6
+    for name in ("trained", "scored"):
+        assert rows(spark.read.parquet(f"{tmp_path}/{name}"), "outcome") == [("ok",)] * 6
     run("catch-up")
     run("monitor", f"{tmp_path}/inbox", "--drain")
-    run("tidy")
-    run("retired")
-    retired, in_use = capsys.readouterr().out.split(), stores.scores.read().inputFiles()
-    assert retired and not any(path in file for path in retired for file in in_use)
+    assert stores.scores.read().count() == 41
+
+    with pytest.raises(NotOwned):
+        run("tidy")
+    run("tidy", "--root", f"{tmp_path}/tidy", "--copy-of", str(tmp_path), "--now", "2025-07-09")
+    assert spark.read.parquet(f"{tmp_path}/tidy/scores").count() == 41
+    run("expired", "--now", "2025-07-11")
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/scores/run_day=2025-03-12"]
+
     run("export", f"{tmp_path}/export")
     assert ScoreExport(spark, f"{tmp_path}/export").read().count() == 41
+    as_csv = json.dumps({"path": f"{tmp_path}/csv", "format": "csv", "options": {"sep": ";"}})
+    for _ in range(2):
+        run("score", "--scores", as_csv)
+    assert rows(spark.read.csv(f"{tmp_path}/csv", sep=";"), "_c0") == [("a",)] * 2
+    run("transfer", f"{tmp_path}/metrics-out", f"{tmp_path}/scores-out")
     run("analyze", "a", "--out", f"{tmp_path}/chart")
     assert spark.read.parquet(f"{tmp_path}/chart/counts").count() == 6

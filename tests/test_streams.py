@@ -10,20 +10,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.registry import FEATURE_SETS
+from fleetlens.registry import FEATURE_SETS, METRICSETS
 from fleetlens.sources import schemas
 from fleetlens.sources.documents import DocumentStore, quarantine_table
 from fleetlens.sources.stores import Stores
-from fleetlens.sources.table import Table
 from fleetlens.streaming import alerts, align, hosts, ingestion, scoring
 from fleetlens.streaming.replay import Replay
 from fleetlens.streaming.runner import Runner, read_stream
 from tests.builders import alert, at, doc, frame, model, models, plain, report, six_models
-from tests.support import rows, stopped_at
+from tests.support import as_a_new_run, counting_work, read_plainly, rows, stopped_writing
 
 
 @pytest.fixture
-def deliveries(spark, tmp_path):
+def runner(tmp_path) -> Runner:
+    return Runner(f"{tmp_path}/c", drain=True)
+
+
+@pytest.fixture
+def deliveries(spark, tmp_path, runner):
     """Gives a function that delivers rows and then restarts a job until it has read them."""
 
     def to(job, schema: str = schemas.DOCUMENTS):
@@ -32,10 +36,9 @@ def deliveries(spark, tmp_path):
                 frame(spark, new_rows, schema).coalesce(2).write.parquet(
                     f"{tmp_path}/inbox", "append"
                 )
-            query = job(
-                read_stream(spark, f"{tmp_path}/inbox", schema), Runner(f"{tmp_path}/c", drain=True)
-            )
-            query.awaitTermination()
+            with as_a_new_run():
+                query = job(read_stream(spark, f"{tmp_path}/inbox", schema), runner)
+                query.awaitTermination()
             return query
 
         return deliver
@@ -43,10 +46,6 @@ def deliveries(spark, tmp_path):
     return to
 
 
-def commit_of(name: str):
-    return stopped_at(Table, "commit", when=lambda table, *_: table.path.endswith(name))
-
-
 @pytest.fixture
 def stores(spark, tmp_path) -> Stores:
     stores = Stores.under(spark, str(tmp_path))
@@ -75,7 +74,7 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
     deliver(doc("other", "cpu", "00:05"))
     assert rows(minutes.read()) == []
     deliver(doc("a", "cpu", "00:00:10", 1, received="00:05:30"))
-    with commit_of("minutes"):
+    with stopped_writing("minutes"):
         deliver(doc("a", "cpu", "00:00:20", 2, received="00:05:59.999"))
     deliver(doc("a", "cpu", "00:00:30", 3, received="00:06"), doc("other", "cpu", "09:00"))
     last = deliver({**ahead[0], "received_at": at("09:00")})
@@ -84,6 +83,7 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
     assert rows(minutes.read().select("hostname", "n_documents", first_feature)) == [
         ("a", 6, 2), ("fast", 5, 1)
     ]
+    assert rows(read_plainly(minutes.final), "hostname") == [("a",)]
     assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
@@ -95,8 +95,8 @@ def test_the_monitor_resumes_in_the_middle_of_a_cycle(deliveries, stores, watche
         *minute[:3], *report("off", "00:00", 9), doc("fast", "cpu", "2025-03-14", received="00:00")
     )
     assert stores.alerts["main"].read().count() == 3 and rows(stores.scores.read()) == []
-    with commit_of(failing):
-        deliver(*minute[3:])
+    with stopped_writing(failing):
+        deliver(*minute[3:], doc("off", "cpu", "00:11"))
     deliver()
     assert rows(stores.scores.read(), "hostname", "ts", "all_label") == [("a", plain("00:00"), -1)]
     for store in stores.alerts.values():
@@ -128,15 +128,45 @@ def test_a_running_monitor_revises_open_minutes_and_picks_up_new_models(
         query.processAllAvailable()
     finally:
         query.stop()
+    scoring.close_open_minutes(Runner(f"{tmp_path}/c"), **watched)
     assert rows(stores.scores.read(), "ts", "cpu_label", "load_label") == [
         (plain("00:00"), -1, 1),
         (plain("00:07"), 1, -1),
     ]
 
 
+@pytest.mark.parametrize("n_deliveries", [1, 3, 10])
+def test_the_monitor_alerts_alike_wherever_cycles_end(spark, stores, watched, n_deliveries):
+    def minute(ts: str, value: float, received: str | None = None) -> list[dict]:
+        return [doc("a", name, ts, value, f"{name}@{ts}", received) for name in METRICSETS]
+
+    calms_down = [*minute("00:00:10", 9), doc("a", "cpu", "00:00:20", 0, "calm", "00:05:59")]
+    flares_up = [
+        *minute("00:10:10", 0),
+        doc("a", "cpu", "00:10:20", 9, "flare", "00:12"),
+        doc("a", "cpu", "00:10:05", 0, "outdated", "00:14"),
+        doc("a", "cpu", "00:10:30", 0, "late", "00:16"),
+    ]
+    others = [doc("fast", "cpu", "2025-03-14", 0, received=f"00:{n:02d}") for n in range(0, 30, 2)]
+    arrivals = frame(spark, calms_down + flares_up + others + minute("00:30", 9), schemas.DOCUMENTS)
+    replay = Replay(arrivals, schemas.DOCUMENTS, "received_at", n_deliveries)
+    replay.run(partial(scoring.stream_scores, **watched))
+    assert rows(stores.scores.read(), "all_label") == [(-1,), (1,)]
+    for _ in range(2):
+        scoring.close_open_minutes(replay.runner, **watched)
+
+    flare = "|".join(["flare", *(d["doc_id"] for d in flares_up[1:5])])
+    expected = [(d["doc_id"], plain(ts)) for ts in ("00:00:10", "00:30") for d in minute(ts, 9)]
+    last = "|".join(sample_id for sample_id, _ in expected[5:])
+    expected += [("flare", plain("00:12")), (flare, plain("00:12")), (last, plain("00:30"))]
+    assert read_plainly(stores.scores.table).count() == 3
+    for store in stores.alerts.values():
+        assert rows(read_plainly(store.table), "sample_id", "datetime") == sorted(expected)
+
+
 def test_alerts_do_not_wait_for_their_minute(deliveries, stores, watched):
     deliver = deliveries(partial(scoring.stream_alerts, **watched))
-    with commit_of("alerts_mirror"):
+    with stopped_writing("alerts_mirror"):
         deliver(
             doc("a", "cpu", "00:00", 9, "on-time", "00:05:59"),
             doc("a", "cpu", "00:00", 9, "late", "00:06"),
@@ -153,7 +183,7 @@ def test_a_document_meets_the_model_of_its_arrival_and_no_other(
     stores.models.write_models(models(spark, [narrow, model("b", "load", "00:03")]))
     scores = scoring.sample_score_table(spark, f"{tmp_path}/samples")
     deliver = deliveries(partial(scoring.stream_model_refresh, models=stores.models, scores=scores))
-    with commit_of("samples"):
+    with stopped_writing("samples"):
         deliver(
             *(doc("b", "load", "00:00", 1, f"whole{n}", f"00:0{n}") for n in range(4)),
             *(doc("b", "load", "00:00", [1, None, 1], f"gap{n}", f"00:0{n}") for n in (2, 3)),
@@ -168,35 +198,61 @@ def test_a_document_meets_the_model_of_its_arrival_and_no_other(
     ]
 
 
-@pytest.mark.parametrize(("remember", "n_loads"), [(None, 1), (timedelta(hours=1), 2)])
-def test_the_first_delivery_wins_while_it_is_remembered(
-    spark, tmp_path, deliveries, remember, n_loads
-):
-    def line(line_id: int, doc_id: str | None, received: str = "00:00") -> dict:
-        body = {
-            "_id": doc_id, "@timestamp": "2020-01-01T00:00:00Z", "beat": {"hostname": f"h{line_id}"}
-        }
-        return {"line_id": line_id, "received_at": at(received), "payload": json.dumps(body)}
-
-    store, quarantine = DocumentStore(spark, f"{tmp_path}/d"), quarantine_table(
-        spark, f"{tmp_path}/q"
-    )
-    ledger = ingestion.delivery_ledger(spark, f"{tmp_path}/ledger")
-    job = partial(
-        ingestion.stream_ingest_feed,
-        store=store,
-        quarantine=quarantine,
-        ledger=ledger,
-        remember=remember,
-    )
-    deliver = deliveries(job, schemas.FEED)
-    with commit_of("ledger"):
+def line(line_id: int, doc_id: str | None, received: str = "00:00") -> dict:
+    body = {"_id": doc_id, "@timestamp": "2020-01-01T00:00Z", "beat": {"hostname": f"h{line_id}"}}
+    return {"line_id": line_id, "received_at": at(received), "payload": json.dumps(body)}
+
+
+@pytest.fixture
+def loaded(spark, tmp_path) -> dict:
+    return {
+        "store": DocumentStore(spark, f"{tmp_path}/d"),
+        "quarantine": quarantine_table(spark, f"{tmp_path}/q"),
+        "ledger": ingestion.delivery_ledger(spark, f"{tmp_path}/ledger"),
+    }
+
+
+def test_the_first_delivery_wins_for_good(deliveries, loaded):
+    deliver = deliveries(partial(ingestion.stream_ingest_feed, **loaded), schemas.FEED)
+    with stopped_writing("ledger"):
         deliver(line(2, "x"), line(1, "x"), line(3, None))
     deliver(line(4, "x", "00:30"), line(5, "y", "00:30"))
-    assert rows(store.read(), "doc_id", "hostname") == [("x", "h1"), ("y", "h5")]
-    assert rows(quarantine.read(), "line_id") == [(3,)]
     deliver(line(6, "x", "09:00"))
-    assert store.read().where("doc_id = 'x'").count() == n_loads
+    assert rows(loaded["store"].read(), "doc_id", "hostname") == [("x", "h1"), ("y", "h5")]
+    assert rows(loaded["ledger"].read(), "doc_id", "line_id") == [("x", 1), ("y", 5)]
+    assert rows(loaded["quarantine"].read(), "line_id") == [(3,)]
+
+
+@pytest.mark.parametrize("job", ["monitor", "feed"])
+def test_a_cycle_reads_no_more_as_the_stores_grow(spark, tmp_path, watched, loaded, job):
+    start, schema, delivery = {
+        "monitor": (
+            partial(scoring.stream_scores, **watched),
+            schemas.DOCUMENTS,
+            lambda n: report("a", at("00:00") + timedelta(hours=n), 9),
+        ),
+        "feed": (
+            partial(ingestion.stream_ingest_feed, **loaded),
+            schemas.FEED,
+            lambda n: [line(3 * n, f"d{n}"), line(3 * n + 1, "d0"), line(3 * n + 2, None)],
+        ),
+    }[job]
+    (tmp_path / "inbox").mkdir()
+    runner, reads = Runner(f"{tmp_path}/c", cycle_seconds=0, partitions=2), []
+    query = start(read_stream(spark, f"{tmp_path}/inbox", schema), runner)
+    try:
+        for n in range(6):
+            frame(spark, delivery(n), schema).coalesce(1).write.parquet(f"{tmp_path}/next")
+            with counting_work(spark) as work:
+                (tmp_path / "next").rename(tmp_path / "inbox" / str(n))
+                query.processAllAvailable()
+                query.processAllAvailable()
+            reads.append(work["rows"])
+    finally:
+        query.stop()
+    assert 0 < reads[-1] <= reads[2]
+    written = watched["stores"].scores if job == "monitor" else loaded["store"]
+    assert written.read().count() == (5 if job == "monitor" else 6)
 
 
 def test_heartbeats_go_by_arrival_and_keep_the_last_named_environment(spark, tmp_path, deliveries):
@@ -207,7 +263,7 @@ def test_heartbeats_go_by_arrival_and_keep_the_last_named_environment(spark, tmp
         doc("a", "uptime", before, env="TEST"),
         doc("quiet", "uptime", "2025-03-14", received=before, env=None),
     )
-    with commit_of("hosts"):
+    with stopped_writing("hosts"):
         deliver(doc("a", "uptime", "2025-01-01", received="2025-03-11 23:58", env=None))
     deliver()
     listed = hosts.mark_silent(table.read(), at("00:03:30"))
@@ -224,7 +280,7 @@ def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(
     deliver = deliveries(partial(hosts.stream_running_scalers, statistics=table))
     fleet = [doc("a", "memory", "00:00", [10**15 + n % 3, None, None]) for n in range(20)]
     deliver(*fleet[:7])
-    with commit_of("statistics"):
+    with stopped_writing("statistics"):
         deliver(*fleet[7:])
     deliver()
     assert rows(table.read(), "n", "scale") == [
@@ -236,7 +292,7 @@ def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries):
     windows = alerts.window_table(spark, f"{tmp_path}/windows")
     deliver = deliveries(partial(alerts.stream_alert_windows, windows=windows), schemas.ALERTS)
     deliver(alert("a", "00:00"), alert("a", "00:00"), alert("a", None))
-    with commit_of("windows"):
+    with stopped_writing("windows"):
         deliver(alert("a", "00:04"), alert("b", "00:04:59.9", score=-0.4), alert("a", "00:05"))
     deliver()
     assert rows(windows.read()) == [
@@ -259,3 +315,14 @@ def test_covered_alerts_never_extend_a_notice_wherever_cycles_end(spark, tmp_pat
         ("cpu", plain("00:06"), 2, -0.25),
         ("cpu", plain("00:12"), 1, -0.26),
     ]
+    notices.settle()
+    assert read_plainly(notices.final).count() == notices.read().count() == 4
+
+
+def test_notices_that_are_over_leave_the_state(spark, tmp_path, deliveries):
+    notices = alerts.notice_table(spark, f"{tmp_path}/notices")
+    deliver = deliveries(partial(alerts.stream_alert_suppression, notices=notices), schemas.ALERTS)
+    deliver(*(alert(f"h{n}", "00:00") for n in range(9)), alert("a", "01:00"))
+    last = deliver(alert("a", "01:01"))
+    assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert rows(notices.read(), "n_alerts") == [(1,)] * 9 + [(2,)]
