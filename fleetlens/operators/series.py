@@ -8,20 +8,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.functions.arrow import with_columns
+from fleetlens.functions.arrow import to_matrix, with_columns
 from fleetlens.policy import FETCH_ROWS, ForestParams
 from fleetlens.scale.hot_keys import HotKeys, find_hot_keys
 from fleetlens.scale.limits import spread_over_cores, task_rows
 from fleetlens.scale.ordering import with_positions
+from fleetlens.scale.scratch import stage
 
 SERIES = ("hostname", "feature_set")
 TIME_ORDER = ("ts", "sample_id")
 
-Routine = Callable[[pa.Table], Mapping[str, np.ndarray | pa.Array]]
+Columns = Mapping[str, np.ndarray | pa.Array]
 
 
 @dataclass(frozen=True)
@@ -86,26 +87,72 @@ def subsample_series(series: Series, params: ForestParams = ForestParams()) -> D
 
 
 def apply_per_series(
-    series: Series, routine: Routine, added: str, history: int, keep: Sequence[str] = TIME_ORDER
+    series: Series,
+    routine: Callable[[pa.Table], Columns],
+    added: str,
+    history: int | None = None,
+    keep: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """Run `routine` over every series in time order, and keep the columns that it adds.
 
-    The routine gets an Arrow table of consecutive samples, with their `position`, and returns one
-    array for each column declared in `added`. `history` is the number of earlier samples that can
-    affect a sample's result. A long series is cut into stretches that run side by side, each
-    preceded by that many samples, whose own results are discarded.
+    The routine gets an Arrow table of a whole series, with each sample's `position`, and returns
+    one array for each column declared in `added`. So the series must fit in a task, unless the
+    routine declares how it may be split: by `apply_with_summaries`, or by its `history`, the number
+    of earlier samples that can affect a result. A long series then runs as stretches side by side,
+    each preceded by that many samples, whose own results are discarded.
     """
-    stretch = max(task_rows(series.samples.sparkSession), history)
-    own = f"(position - 1) div {stretch}"
-    last = f"(least(position + {history}, n_rows) - 1) div {stretch}"
-    rows = order_series(series).withColumn("stretch", F.expr(f"explode(sequence({own}, {last}))"))
+    length = max(task_rows(series.samples.sparkSession), history or 0)
+    own = f"(position - 1) div {length}"
+    last = f"(least(position + {history}, n_rows) - 1) div {length}"
+    stretch = F.lit(0) if history is None else F.expr(f"explode(sequence({own}, {last}))")
+    rows = order_series(series).withColumn("stretch", stretch)
     kept = [*series.keys, *keep, "position"]
 
     def run(key: tuple[pa.Scalar, ...], samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("position")
-        lead_in = key[-1].as_py() * stretch + 1 - samples["position"][0].as_py()
+        lead_in = key[-1].as_py() * length + 1 - samples["position"][0].as_py()
         return with_columns(samples.select(kept), routine(samples)).slice(lead_in)
 
+    return _by_stretch(rows, series).applyInArrow(run, extended(rows, kept, added))
+
+
+def apply_with_summaries(
+    series: Series,
+    summarize: Callable[[pa.Table], Sequence[float]],
+    routine: Callable[[pa.Table, np.ndarray, int], Columns],
+    added: str,
+    keep: Sequence[str] = TIME_ORDER,
+) -> DataFrame:
+    """Like `apply_per_series`, for a routine that needs all of a series of any length.
+
+    A first pass has `summarize` reduce each stretch to a few numbers, such as a count and a sum.
+    The routine then gets one stretch, a matrix with the summaries of all the series' stretches in
+    time order, and the row of its own. Means, fits and running totals all take this form.
+    """
+    length = task_rows(series.samples.sparkSession)
+    rows = stage(order_series(series).withColumn("stretch", F.expr(f"(position - 1) div {length}")))
+    group, kept = [*series.keys, "stretch"], [*series.keys, *keep, "position"]
+
+    def reduce(samples: pa.Table) -> pa.Table:
+        summary = np.array([summarize(samples.sort_by("position"))], float)
+        return with_columns(samples.select(group).slice(0, 1), {"summary": summary})
+
+    def run(key: tuple[pa.Scalar, ...], samples: pa.Table, known: pa.Table) -> pa.Table:
+        samples = samples.sort_by("position")
+        summaries = to_matrix(pa.chunked_array([known["summaries"][0].values]))
+        return with_columns(samples.select(kept), routine(samples, summaries, key[-1].as_py()))
+
+    for_each_stretch = (
+        _by_stretch(rows, series)
+        .applyInArrow(reduce, extended(rows, group, "summary array<double>"))
+        .groupBy(*series.keys)
+        .agg(F.sort_array(F.collect_list(F.struct("stretch", "summary"))).alias("each"))
+        .selectExpr(*series.keys, "explode(each.stretch) AS stretch", "each.summary AS summaries")
+    )
+    both = _by_stretch(rows, series).cogroup(_by_stretch(for_each_stretch, series))
+    return both.applyInArrow(run, extended(rows, kept, added))
+
+
+def _by_stretch(rows: DataFrame, series: Series) -> GroupedData:
     group = [*series.keys, "stretch"]
-    rows = spread_over_cores(rows, *group) if series.hot else rows
-    return rows.drop("n_rows").groupBy(*group).applyInArrow(run, extended(rows, kept, added))
+    return (spread_over_cores(rows, *group) if series.hot else rows).groupBy(*group)
