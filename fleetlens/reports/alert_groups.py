@@ -4,25 +4,31 @@ Pairing the hosts of each time window would be quadratic in the fleet. The links
 exactly without that:
 
 * A storm is a window with very many hosts. Hosts that were in the same storms form a cohort, which
-  stands for all of them. Links that storms alone explain are found between cohorts, and counted
-  by multiplying. Any other link must rest on a quiet window.
-* Candidates must share a signature of two windows, which unrelated hosts hardly ever do. A host
-  has a few signatures per window, chosen so that no link can be missed; see `_signatures`.
+  stands for all of them. Links that storms alone explain are found by multiplying blocks of
+  cohorts, and leave a task only as one count and one edge per cohort.
+* Any other link must rest on a quiet window. Its hosts share a signature of two windows, which
+  unrelated hosts hardly ever do, chosen so that no link can be missed; see `_signatures`.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.graphs import least_reachable
 from fleetlens.scale.components import connected_components
 from fleetlens.scale.joins import lookup
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.scale.side_table import SideTable
 
+_BLOCK_COHORTS = _STORMS_AT_ONCE = 1024
+
 
 def alert_host_groups(
     alerts: DataFrame,
@@ -89,9 +95,9 @@ def _window_sets(alerts: DataFrame, window_seconds: int, storm_hosts: int | None
     )
 
 
-def _signatures(sets: DataFrame, n_leading: str) -> DataFrame:
+def _signatures(sets: DataFrame) -> DataFrame:
     """Pairs (x, y) of a row's windows, of which it shares one with every row that it is linked to
-    and with which it has one of its first `n_leading` windows in common.
+    and with which it has a quiet window in common. Those lead its list.
 
     Without their (need - 1) div 2 most crowded windows, two linked rows still share more than
     need div 2. So if there are no more buckets than that, two shared windows fall into the same
@@ -102,7 +108,7 @@ def _signatures(sets: DataFrame, n_leading: str) -> DataFrame:
         "hostname",
         "need",
         "size(windows) AS size",
-        f"{n_leading} AS n_leading",
+        "size(windows) - size(storms) AS n_leading",
         "slice(windows, 1, greatest(size(windows) - (need - 1) div 2, 0)) AS kept",
         "shiftleft(1, length(bin(need)) - 2) AS n_buckets",
     ).where("size >= need")
@@ -117,9 +123,9 @@ def _signatures(sets: DataFrame, n_leading: str) -> DataFrame:
     )
 
 
-def _overlapping(sets: DataFrame, n_leading: str) -> DataFrame:
+def _overlapping(sets: DataFrame) -> DataFrame:
     """The rows a and b, as structs, that share a signature and as many windows as both `need`."""
-    index = SideTable.measure(_signatures(sets, n_leading))
+    index = SideTable.measure(_signatures(sets))
     others = index.select("hostname AS other", "need AS other_need", "size AS other_size", "x", "y")
     candidates = (
         lookup(spread_over_cores(index.rows, "hostname", "x"), others, ["x", "y"], "hostname")
@@ -138,25 +144,53 @@ def _links_by_storms(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each host's number of links that storms alone explain, and edges that connect the same."""
     stormy = hosts.where("size(storms) >= need").selectExpr("hostname", "need", "storms AS windows")
     named = [F.min("hostname").alias("cohort"), F.count("*").alias("n")]
-    cohorts = SideTable.measure(stormy.groupBy("windows", "need").agg(*named))
-    alike = _overlapping(cohorts.rows.withColumnRenamed("cohort", "hostname"), "size(windows)")
-    pairs = stage(alike.selectExpr("a.hostname AS a", "b.hostname AS b", "a.n n_a", "b.n n_b"))
+    cohorts = SideTable.measure(stormy.groupBy("windows", "need").agg(*named), size=F.count("*"))
+    n_blocks = cohorts.facts["size"] // _BLOCK_COHORTS + 1
+    tiled = (
+        cohorts.rows.withColumn("block", F.pmod(F.hash("cohort"), F.lit(n_blocks)))
+        .withColumn("other", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    tiles = spread_over_cores(tiled, "low", "high").groupBy("low", "high")
+    found = stage(tiles.applyInArrow(_link_cohorts, "a string, b string, n long"))
     reach = (
-        pairs.selectExpr("stack(2, a, n_b, b, n_a) AS (cohort, n)")
+        found.selectExpr("a AS cohort", "n")
         .unionByName(cohorts.rows.selectExpr("cohort", "n - 1 AS n"))
         .groupBy("cohort")
         .agg(F.sum("n").alias("n_links"))
     )
     linked = cohorts.narrow(lambda rows: rows.drop("n").join(reach, "cohort"))
     members = lookup(stormy, linked, ["windows", "need"], "hostname")
-    edges = members.selectExpr("cohort AS a", "hostname AS b").unionByName(pairs.select("a", "b"))
+    edges = members.selectExpr("cohort AS a", "hostname AS b").unionByName(found.select("a", "b"))
     return members.select("hostname", "n_links"), edges
 
 
+def _link_cohorts(tile: pa.Table) -> pa.Table:
+    """Each cohort `a` that links to `n` hosts of a tile, and a cohort `b` for its group there."""
+    blocks, need, n_hosts = (tile[name].to_numpy() for name in ("block", "need", "n"))
+    rows, columns = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
+    windows = tile["windows"].combine_chunks()
+    cohort = pc.list_parent_indices(windows).to_numpy()
+    storm = windows.flatten().dictionary_encode().indices.to_numpy()
+    n_shared = np.zeros((len(rows), len(columns)), np.float32)
+    for first in range(0, storm.max() + 1, _STORMS_AT_ONCE):
+        some = (first <= storm) & (storm < first + _STORMS_AT_ONCE)
+        was_hit = np.zeros((len(tile), storm[some].max() - first + 1), np.float32)
+        was_hit[cohort[some], storm[some] - first] = 1
+        n_shared += was_hit[rows] @ was_hit[columns].T
+
+    linked = n_shared >= np.maximum.outer(need[rows], need[columns])
+    a, b = np.nonzero(np.triu(linked, 1) if np.array_equal(rows, columns) else linked)
+    a, b, size = rows[a], columns[b], len(tile)
+    n = (np.bincount(a, n_hosts[b], size) + np.bincount(b, n_hosts[a], size)).astype(int)
+    roots = tile["cohort"].take(least_reachable(size, a, b))
+    return pa.table({"a": tile["cohort"], "b": roots, "n": n}).filter(n > 0)
+
+
 def _other_links(hosts: DataFrame) -> DataFrame:
     """The links (a, b) that need at least one quiet window."""
     return stage(
-        _overlapping(hosts, "size(windows) - size(storms)")
+        _overlapping(hosts)
         .where("size(array_intersect(a.storms, b.storms)) < greatest(a.need, b.need)")
         .selectExpr("a.hostname AS a", "b.hostname AS b")
     )

@@ -187,6 +187,24 @@ def test_storms_over_a_whole_fleet_are_counted_without_pairing_its_hosts(spark):
     assert rows(groups.drop("hostname").distinct()) == [(4, n_hosts - 1, "0", n_hosts)]
 
 
+def test_partial_storms_over_a_large_fleet_give_exact_links(spark):
+    was_hit = np.random.default_rng(0).random((5000, 30)) < np.linspace(0.03, 0.7, 5000)[:, None]
+    was_hit[::2, :15] = was_hit[1::2, 15:] = False
+    linked = was_hit.astype("f4") @ was_hit.astype("f4").T >= 3
+    n_links = linked.sum(axis=1) - linked.diagonal()
+    least = np.arange(5000)
+    while ((lower := np.where(linked, least, least[:, None]).min(axis=1)) < least).any():
+        least = lower
+
+    visits = [{"hostname": f"{host:04d}", "w": w} for host, w in np.argwhere(was_hit).tolist()]
+    raised = frame(spark, visits, "hostname string, w bigint")
+    groups = alert_host_groups(raised.withColumn("datetime", F.timestamp_seconds(F.col("w") * 300)))
+    assert rows(groups, "hostname", "n_links", "group_name") == [
+        (f"{host:04d}", n_links[host], f"{least[host]:04d}")
+        for host in np.flatnonzero(was_hit.any(axis=1))
+    ]
+
+
 def test_a_scope_removes_what_it_staged_in_any_thread_and_nothing_else(spark):
     def files(table) -> list[Path]:
         return [Path(uri.removeprefix("file://")) for uri in table.inputFiles()]
