@@ -34,6 +34,7 @@ from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wr
 from fleetlens.scale.components import connected_components
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import stage, stage_outcome
+from fleetlens.scale.side_table import SideTable
 
 _BLOCK_ROWS = _PANEL_COLUMNS = 1024
 _ENTRIES_PER_ROW = 512
@@ -82,8 +83,8 @@ def without_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) ->
     """The rows, unchanged, that have the least id in their `jaccard_components`, or no id."""
     docs = one_row_per_id(docs, "doc_id", "text")
     components = stage_outcome(docs.sparkSession, lambda: _components(docs, rule, _BLOCK_ROWS))
-    dropped = components.where("doc_id != component_id")
-    return wrapped(docs, "doc_id").join(dropped, "doc_id", "left_anti").select("row.*")
+    dropped = SideTable.measure(components.where("doc_id != component_id").select("doc_id"))
+    return wrapped(docs, "doc_id").join(dropped.hinted(), "doc_id", "left_anti").select("row.*")
 
 
 def jaccard_pairs(
@@ -125,43 +126,47 @@ def _members(sets: DataFrame, classes: DataFrame) -> DataFrame:
 def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Each document's `n_shingles`. One that may link also has `shingles` and their `digest`."""
 
-    def describe(text: bytes, n_own: int | None, has_id: bool) -> tuple:
+    def describe(text: bytes, has_id: bool) -> tuple:
         shingles = rule.shingles(text)
-        size = len(shingles)
-        if has_id and size and rule.is_reached(size - (n_own or 0), size):
-            return size, xxh3_128_digest(shingles), shingles.view(np.int64)
-        return size, None, None
+        if has_id and len(shingles):
+            return len(shingles), xxh3_128_digest(shingles), shingles.view(np.int64)
+        return len(shingles), None, None
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs, has_id = docs.select(F.col("doc_id").cast("long"), "text"), F.col("doc_id").isNotNull()
+    loners = _loners(docs.where(has_id), rule)
+    suspects = SideTable.measure(docs.select("doc_id").join(loners, "doc_id", "left_anti"))
     described = with_computed(
-        docs.join(_own_shingles(docs, rule), "doc_id", "left"),
-        [utf8("text"), F.col("n_own"), F.col("doc_id").isNotNull()],
+        docs.join(suspects.hinted(), "doc_id", "left_semi").union(docs.where(~has_id)),
+        [utf8("text"), has_id],
         each_row(describe),
         "n_shingles long, digest binary, shingles array<long>",
     )
-    return stage(described.drop("text", "n_own"))
+    return stage(described.drop("text")).unionByName(loners, allowMissingColumns=True)
 
 
-def _own_shingles(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """A lower bound `n_own` on the number of shingles that a document shares with no other.
+def _loners(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """The documents, with their `n_shingles`, that one block of columns proves to have no link.
 
-    It is the exact number within a block of columns, which is wide enough to rule out a
-    document with mostly its own text. Any other document goes on to the full product.
+    They have more shingles of their own there than a linked document can have in all. The block is
+    wide enough to show that for mostly original text. All others go on to the full product.
     """
     last_column = int(min((1 - rule.threshold) * Fraction(5, 3), 1) * (2**64 - 1))
 
-    def leading(text: bytes) -> tuple:
+    def in_block(text: bytes) -> tuple:
         shingles = rule.shingles(text)
-        return (shingles[shingles <= last_column].view(np.int64),)
+        return len(shingles), shingles[shingles <= last_column].view(np.int64)
 
-    block = with_computed(docs, [utf8("text")], each_row(leading), "shingles array<long>")
+    schema, size = "n_shingles long, shingles array<long>", F.col("n_shingles")
     return stage(
-        block.select("doc_id", F.explode("shingles").alias("shingle"))
+        with_computed(docs, [utf8("text")], each_row(in_block), schema)
+        .select("doc_id", size, F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+        .agg(*map(F.expr, ["min(doc_id) doc_id", "min(n_shingles) n_shingles", "count(*) n_rows"]))
         .where("n_rows = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_own"))
+        .groupBy("doc_id", size)
+        .count()
+        .where(~rule.is_reached(size - F.col("count"), size))
+        .drop("count")
     )
 
 
