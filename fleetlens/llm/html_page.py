@@ -37,6 +37,8 @@ _CHROME_WORDS = set(
     navigation newsletter notice popup promo related share sidebar social sponsor
     sponsored""".split()
 )
+# These are named after the page's layout or their own words, as highlighted code is by syntax.
+_NAMED_FREELY = set("body h1 h2 h3 h4 h5 h6 html main".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BREAK = "\0"
 
@@ -132,12 +134,13 @@ class Page(HTMLParser):
         element.in_content = parent.in_content or parent.is_content
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or "hidden" in attributes
         element.is_content = tag in ("article", "main") or attributes.get("role") == "main"
+        in_code = self._n_open["pre"] or self._n_open["code"]
         # A header inside the content holds its headline. An article inside another is a comment.
         element.is_chrome = (
             tag in _CHROME_TAGS
             or (tag == "header" and not element.in_content)
             or (tag == "article" and self._n_open[tag] > 0)
-            or (tag not in ("html", "body", "main") and _is_named_as_chrome(attributes))
+            or (tag not in _NAMED_FREELY and not in_code and _is_named_as_chrome(attributes))
         )
         return element
 

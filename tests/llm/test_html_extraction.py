@@ -60,6 +60,7 @@ MARKUP = {
     "<article>A reply</article></article><article>Teaser</article></main>": "Head\nBody\nMore",
     "<article>Brief</article><div class=comments><article>A much longer reply</article>": "Brief",
     "<form><div class=with-sidebar><h1>Head</h1>Body<nav>Menu</nav></div></form>": "Head\nBody",
+    "<h2 id=related-work>Work</h2><pre>x <span class=comment># note</span>": "Work\nx # note",
     "<div>" * 20_000 + "deep": "deep",
     "<p>line" * 20_000: "\n".join(["line"] * 20_000),
 }
