@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -75,9 +75,9 @@ def counting_work(spark: SparkSession) -> Iterator[Counter]:
     work.update(jobs=len(jobs), rows=sum(stage.inputRecords() for stage in run))
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             parts = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{parts}')")

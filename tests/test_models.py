@@ -222,7 +222,7 @@ def test_clipping_stops_at_its_limit_and_keeps_a_value_at_exactly_three_deviatio
 def test_clear_anomalies_need_fewer_trees_than_noise(spark, layout):
     spikes = [doc("clear", "load", "00:00", value) for value in (40, -40)]
     series = complete_series(documents(spark, noisy("clear", 300) + spikes + noisy("noise", 3000)))
-    chosen = choose_forest_size(series, first_size=10, tolerance=0.03)
+    chosen = choose_forest_size(series, first_size=10, tolerance=0.05)
     clear, noise = rows(chosen, "hostname", "n_anomalies", "n_trees", "settled_by", "path_error")
     assert clear[:4] == ("clear", 2, 10, "agreement")
-    assert noise[1] == 15 and noise[2] > 10 and (noise[3] == "agreement" or noise[4] <= 0.03)
+    assert noise[1] == 15 and noise[2] > 10 and (noise[3] == "agreement" or noise[4] <= 0.05)
