@@ -9,10 +9,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from fleetlens.llm import queries
+from fleetlens.llm import queries, queries_sql
 from fleetlens.scale.scratch import stage
 from tests.llm.corpus import documents, prose, with_clutter
-from tests.support import rows
+from tests.support import assert_same, rows, run_sql
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -75,16 +75,20 @@ def test_held_out_accuracy_on_a_whole_table(spark, data_root, query, truth, is_r
     ("query", "table"),
     [
         (queries.source_mix, "documents"),
-        (queries.embedding_duplicates, "embeddings"),
         (queries.quality_verdicts, "documents"),
         (queries.token_digests, "documents"),
         (queries.page_texts, "pages"),
-        (queries.near_duplicate_documents, "documents"),
         (queries.texts_without_repeats, "documents"),
-        (queries.archived_pages, "pages"),
     ],
 )
 def test_a_query_has_one_row_for_every_row_of_its_table(spark, data_root, query, table):
     given = queries.read_table(spark, f"{data_root}/sf0.001", table)
     key = given.columns[0]
     assert rows(query(spark, f"{data_root}/sf0.001"), key) == rows(given, key)
+
+
+@pytest.mark.parametrize("name", [name for name in vars(queries_sql) if name.isupper()])
+def test_a_query_matches_its_sql(spark, data_root, name):
+    folder, tables = f"{data_root}/sf0.01", ("documents", "embeddings", "pages")
+    expected = run_sql(getattr(queries_sql, name), folder, tables)
+    assert_same(getattr(queries, name.lower())(spark, folder), expected)
