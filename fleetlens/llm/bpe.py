@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NONE = -1
 _ID = np.dtype("<u4")
+_ENCODED = "token_ids binary, n_tokens long"
+_BATCH_BYTES, _PLACES_AT_ONCE = 4 * 2**20, 2**18
 
 
 @dataclass(frozen=True)
@@ -57,15 +59,14 @@ class BytePairCodec:
         parts = np.array([_last_merge(token, ranks) for token in tokens], np.int32)
         return cls(pa.array(tokens, pa.binary()), parts, pattern)
 
-    def encode(self, docs: DataFrame, batch_bytes: int = 8 * 2**20) -> DataFrame:
+    def encode(self, docs: DataFrame, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
         """Add the `token_ids` of each whole `text`, and `n_tokens`.
 
         The ids are packed as little-endian unsigned 32-bit integers, as trainers read them. A null
         text counts as empty and has none. There are no special tokens. Where equal pairs overlap,
         the leftmost merges. Neither other rows nor `batch_bytes` change a row's ids.
         """
-        schema = "token_ids binary, n_tokens long"
-        return with_computed(docs, [utf8("text")], self._encode, schema, batch_bytes)
+        return with_computed(docs, [utf8("text")], self._encode, _ENCODED, batch_bytes)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the bytes that packed `token_ids` stand for, as `decoded`.
@@ -73,7 +74,17 @@ class BytePairCodec:
         Null counts as no ids. An id outside the vocabulary is an error.
         """
         packed = F.coalesce("token_ids", F.lit(b""))
-        return with_computed(rows, [packed], self._decode, "decoded binary", 4 * 2**20)
+        return with_computed(rows, [packed], self._decode, "decoded binary", _BATCH_BYTES)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`decode` after `encode`, in one Python worker per task instead of two."""
+
+        def both(texts: pa.Array) -> tuple:
+            packed, n_tokens = self._encode(texts)
+            return packed, n_tokens, *self._decode(packed)
+
+        schema = f"{_ENCODED}, decoded binary"
+        return with_computed(docs, [utf8("text")], both, schema, _BATCH_BYTES)
 
     def _encode(self, texts: pa.Array) -> tuple:
         split = regex.compile(self.pattern).findall
@@ -85,7 +96,8 @@ class BytePairCodec:
         encoded = self._replay(words.dictionary).take(words.indices)
         bounds = encoded.offsets.to_numpy()[words_of_texts.offsets.to_numpy()]
         ids = encoded.values.to_numpy().astype(_ID)
-        return [ids[start:end].tobytes() for start, end in pairwise(bounds)], np.diff(bounds)
+        packed = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
+        return pa.array(packed, pa.binary()), np.diff(bounds)
 
     def _decode(self, packed: pa.Array) -> tuple:
         rows = [np.frombuffer(row, _ID) for row in packed.to_pylist()]
@@ -105,7 +117,8 @@ class BytePairCodec:
         before[bounds] = after[bounds - 1] = _NONE
 
         index = _PairIndex(self.parts)
-        index.add(places, token, token[after])
+        for some in np.array_split(places, len(places) // _PLACES_AT_ONCE + 1):
+            index.add(some, token[some], token[after[some]])
         while index:
             rank, places = index.pop()
             left, right = self.parts[rank]

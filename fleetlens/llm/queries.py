@@ -47,9 +47,8 @@ def is_held_out() -> Column:
 def tokenize_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Replace each text by its token ids, with digests of these and of what they decode to."""
     codec = BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decoded = codec.decode(codec.encode(docs).drop("text"))
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return decoded.withColumns(digests).drop("decoded")
+    return codec.round_trip(docs).withColumns(digests).drop("text", "decoded")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

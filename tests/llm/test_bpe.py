@@ -52,7 +52,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, batch_bytes
 
 def test_odd_rows_and_columns(spark, codec):
     docs = with_clutter(documents(spark, [(None, None)] * 2), "N_tokens", "decoded")
-    both = codec.decode(codec.encode(docs))
+    both = codec.round_trip(docs)
     assert rows(both, "token_ids", "n_tokens", "decoded", "row") == [(b"", 0, b"", "extra")] * 2
     assert rows(codec.decode(codec.encode(docs.limit(0)))) == []
     assert rows(codec.decode(frame(spark, [{}], "token_ids binary"))) == [(None, b"")]
