@@ -7,6 +7,7 @@ never removes what it did not write in the same run. Jobs that do so therefore w
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Two threads that finished the same rewrite would remove each other's work.
+_swapping = threading.Lock()
+
 
 class Table:
     """A table with a declared schema, optionally with one folder per value of `partition_by`.
@@ -48,6 +52,8 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values that have a folder, as text. Dates are ISO dates, so they compare in order."""
+        if self.path is None:
+            raise ValueError(f"a table behind the {self.place.format} connector has no folders")
         self._finish_rewrites()
         return self._partitions_in(self.path)
 
@@ -115,8 +121,7 @@ class Table:
         use of the table finishes the swap. Raises `NotOwned` before changing anything.
         """
         if partitions:
-            self._finish_rewrites()
-            self._swap_in(OwnFolder(self.spark, self.path, "_draft"), partitions, rows)
+            self._swap_in(self._new_draft(), partitions, rows)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         for column in set(self._optional).difference(rows.columns):
@@ -138,9 +143,13 @@ class Table:
         folders = (Location(self.spark, self.folder(value)) for value in sorted(partitions))
         return [folder.path for folder in folders if folder.exists() and not folder.is_own()]
 
+    def _new_draft(self) -> OwnFolder:
+        """A folder of the table that readers skip for its leading underscore."""
+        self._finish_rewrites()
+        return OwnFolder(self.spark, self.path, "_draft")
+
     def _drafted(self, rows: DataFrame, grouped: bool = False) -> OwnFolder:
-        """Write rows to a folder of the table that readers skip for its leading underscore."""
-        draft = OwnFolder(self.spark, self.path, "_draft")
+        draft = self._new_draft()
         self._write(rows, draft, grouped)
         return draft
 
@@ -172,16 +181,19 @@ class Table:
         self._finish_rewrites()
 
     def _finish_rewrites(self) -> None:
-        """Put ready folders in place. Those of a run that has died only fill the gaps it left."""
         for name in Location(self.spark, self.path).children("_draft-*"):
-            draft = Location(self.spark, f"{self.path}/{name}")
-            waiting = self._partitions_in(f"{draft.path}/ready")
-            for value in waiting:
-                target = Location(self.spark, self.folder(value))
-                if draft.is_own() and target.is_own():
-                    target.remove()
-                if not target.exists():
-                    ready = Location(self.spark, self.folder(value, f"{draft.path}/ready"))
-                    ready.move_files_to(target.path)
-            if waiting and draft.is_own():
-                draft.remove()
+            with _swapping:
+                self._finish(Location(self.spark, f"{self.path}/{name}"))
+
+    def _finish(self, draft: Location) -> None:
+        """Put ready folders in place. Those of a run that has died only fill the gaps it left."""
+        waiting = self._partitions_in(f"{draft.path}/ready")
+        for value in waiting:
+            target = Location(self.spark, self.folder(value))
+            if draft.is_own() and target.is_own():
+                target.remove()
+            if not target.exists():
+                ready = Location(self.spark, self.folder(value, f"{draft.path}/ready"))
+                ready.move_files_to(target.path)
+        if waiting and draft.is_own():
+            draft.remove()
