@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.scale.files import Location
 from fleetlens.scale.scratch import scratch_path
-from fleetlens.streaming.runner import Runner, read_stream
+from fleetlens.streaming.runner import Runner, await_end, read_stream
 
 Job = Callable[[DataFrame, Runner], StreamingQuery]
 
@@ -52,7 +52,7 @@ class Replay:
         runner = replace(self.runner, drain=True)
         for number in range(len(self._cuts) + 1):
             if self._deliver(number):
-                job(self._stream(), runner).awaitTermination()
+                await_end(job(self._stream(), runner))
 
     def run_without_restart(self, job: Job, publish: Callable[[Column], object], by: str) -> None:
         """Keep one query running through all deliveries, while other rows are published in step.

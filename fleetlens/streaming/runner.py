@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import count
@@ -17,6 +19,8 @@ from fleetlens.scale.scratch import scratch_scope
 from fleetlens.session import settings
 from fleetlens.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Cycle(NamedTuple):
     """One micro-batch. Only the first after a start `may_repeat` one that was cut short."""
@@ -37,6 +41,19 @@ def as_delay(open_for: timedelta) -> str:
     return f"{math.ceil(open_for.total_seconds())} seconds"
 
 
+def report_dropped_rows(query: StreamingQuery) -> None:
+    """Warn of the rows that a stream's last cycle read too far out of order to count."""
+    operators = query.lastProgress.stateOperators if query.lastProgress else []
+    if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("stream %s: %d rows were read too late to count", query.id, n_dropped)
+
+
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and report on its last cycle."""
+    query.awaitTermination()
+    report_dropped_rows(query)
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: str, max_bytes: int | None = 2**30
 ) -> DataFrame:
@@ -66,11 +83,14 @@ class Runner:
 
         After a stop, Spark hands over the unfinished micro-batch again; see `Cycle`.
         """
-        n_before = count()
+        n_before, started = count(), Future()
 
         def run_cycle(batch_rows: DataFrame, number: int) -> None:
+            is_first = next(n_before) == 0
+            if not is_first:
+                report_dropped_rows(started.result())
             with scratch_scope(batch_rows.sparkSession):
-                work(batch_rows, Cycle(number, may_repeat=next(n_before) == 0))
+                work(batch_rows, Cycle(number, may_repeat=is_first))
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(run_cycle)
         if self.drain:
@@ -79,7 +99,8 @@ class Runner:
             writer = writer.trigger(processingTime=f"{self.cycle_seconds} seconds")
         # The query keeps a copy of the settings that it starts with.
         with settings(rows.sparkSession, self._settings()):
-            return writer.start(checkpointLocation=self.checkpoint)
+            started.set_result(writer.start(checkpointLocation=self.checkpoint))
+        return started.result()
 
     def _settings(self) -> dict[str, object]:
         # No job here holds rows back for a watermark, so a cycle without input has nothing to do.

@@ -16,7 +16,7 @@ from fleetlens.sources.documents import DocumentStore, quarantine_table
 from fleetlens.sources.stores import Stores
 from fleetlens.streaming import alerts, align, hosts, ingestion, scoring
 from fleetlens.streaming.replay import Replay
-from fleetlens.streaming.runner import Runner, read_stream
+from fleetlens.streaming.runner import Runner, await_end, read_stream
 from tests.builders import alert, at, doc, frame, model, models, plain, report, six_models
 from tests.support import as_a_new_run, counting_work, read_plainly, rows, stopped_writing
 
@@ -38,7 +38,7 @@ def deliveries(spark, tmp_path, runner):
                 )
             with as_a_new_run():
                 query = job(read_stream(spark, f"{tmp_path}/inbox", schema), runner)
-                query.awaitTermination()
+                await_end(query)
             return query
 
         return deliver
@@ -288,16 +288,17 @@ def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(
     ]
 
 
-def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries):
+def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries, caplog):
     windows = alerts.window_table(spark, f"{tmp_path}/windows")
     deliver = deliveries(partial(alerts.stream_alert_windows, windows=windows), schemas.ALERTS)
     deliver(alert("a", "00:00"), alert("a", "00:00"), alert("a", None))
     with stopped_writing("windows"):
         deliver(alert("a", "00:04"), alert("b", "00:04:59.9", score=-0.4), alert("a", "00:05"))
-    deliver()
+    deliver(alert("c", "2025-03-01"))
     assert rows(windows.read()) == [
         (plain("00:00"), "cpu", 4, 2, -0.4), (plain("00:05"), "cpu", 1, 1, -0.2)
     ]
+    assert "too late to count" in caplog.text
 
 
 @pytest.mark.parametrize("n_deliveries", [1, 4])
