@@ -32,6 +32,7 @@ from fleetlens.functions.graphs import least_reachable
 from fleetlens.llm.hashing import ngram_hashes, word_hashes
 from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
 from fleetlens.scale.components import connected_components
+from fleetlens.scale.joins import side_by_side
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import stage, stage_outcome
 from fleetlens.scale.side_table import SideTable
@@ -95,8 +96,8 @@ def jaccard_pairs(
     Returns the pairs (a, b, n_shared, n_union) of different shingle sets, with a < b, and for each
     `doc_id` the `representative` that stands for its set in them.
     """
-    sets = _sets(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), rule)
-    matrix = _distinct_rows(sets)
+    docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    sets, matrix = _sets_and_matrix(docs, rule)
     rows = _compact_rows(matrix, rule).withColumn("is_settled", F.lit(False))
     pairs = _tiles(rows, rule, block_rows).applyInArrow(
         lambda tile: _tile_pairs(tile, rule), "a long, b long, n_shared long, n_union long"
@@ -106,8 +107,7 @@ def jaccard_pairs(
 
 
 def _components(docs: DataFrame, rule: Similarity, block_rows: int) -> DataFrame:
-    sets = _sets(docs, rule)
-    matrix = _distinct_rows(sets)
+    sets, matrix = _sets_and_matrix(docs, rule)
     rows = _compact_rows(matrix, rule)
     tiles = _tiles(rows, rule, block_rows)
     found = tiles.applyInArrow(lambda tile: _tile_edges(tile, rule), "a long, b long")
@@ -123,6 +123,25 @@ def _members(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return members.union(sets.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id"))
 
 
+def _sets_and_matrix(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The `_sets` without their shingles, and one row per distinct set that may link.
+
+    Such a row has the set's least document as `node`. Only these keep their shingles on disk.
+    """
+
+    def steps() -> DataFrame:
+        sets = _sets(docs, rule)
+        distinct = (
+            sets.where("digest IS NOT NULL")
+            .groupBy("digest", F.col("n_shingles").alias("size"))
+            .agg(F.min("doc_id").alias("node"), F.any_value("shingles").alias("shingles"))
+        )
+        return side_by_side(sets.drop("shingles"), distinct)
+
+    both = stage_outcome(docs.sparkSession, steps)
+    return both.where("node IS NULL").drop("node"), both.where("node IS NOT NULL")
+
+
 def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Each document's `n_shingles`. One that may link also has `shingles` and their `digest`."""
 
@@ -141,7 +160,7 @@ def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
         each_row(describe),
         "n_shingles long, digest binary, shingles array<long>",
     )
-    return stage(described.drop("text")).unionByName(loners, allowMissingColumns=True)
+    return side_by_side(stage(described.drop("text")), loners)
 
 
 def _loners(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -280,15 +299,6 @@ def _tile_edges(tile: pa.Table, rule: Similarity) -> pa.Table:
     return pa.table({"a": nodes, "b": roots}).filter(nodes != roots)
 
 
-def _distinct_rows(sets: DataFrame) -> DataFrame:
-    """One row per distinct set that may link, with its least document as `node`."""
-    return stage(
-        sets.where("digest IS NOT NULL")
-        .groupBy("digest", F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("node"), F.any_value("shingles").alias("shingles"))
-    )
-
-
 def _overlaps(low: pa.Table, high: pa.Table) -> np.ndarray:
     """The product of two sparse blocks, from dense panels of the columns that both have."""
     overlaps = np.zeros((len(low), len(high)))
