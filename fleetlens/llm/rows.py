@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 Compute = Callable[..., Sequence[pa.Array | Sequence]]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(column: str) -> Column:
     """The bytes of a text. Null counts as empty."""
@@ -39,8 +41,12 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns for one Arrow array per input.
 
-    A call gets about `batch_bytes` of the first input, which must be binary and not null.
+    A call gets about `batch_bytes` of the first input, which must be binary and not null. Spark
+    holds several copies of each Arrow batch outside its heap, so unless the session has chosen a
+    size for those, it is given one of 8 MB.
     """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "8m")
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     kept = other_columns(rows, *added.names)
@@ -55,6 +61,9 @@ def with_computed(
                 values = compute(*part.columns[len(kept) :])
                 arrays = [pa.array(column, kind) for column, kind in zip(values, types)]
                 yield pa.record_batch([*part.columns[: len(kept)], *arrays], names)
+        # A worker outlives its task, and would otherwise keep the most that any task has needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return given.mapInArrow(add_columns, result).toDF(*kept, *added.names)
 
@@ -65,7 +74,8 @@ def each_row(compute: Callable[..., tuple]) -> Compute:
 
 
 def _parts(batch: pa.RecordBatch, content: pa.Array, n_bytes: int) -> Iterator[pa.RecordBatch]:
-    part_of_row = np.cumsum(pc.binary_length(content).to_numpy(), dtype=np.int64) // n_bytes
+    sizes = pc.binary_length(content).to_numpy()
+    part_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // n_bytes
     _, starts, lengths = np.unique(part_of_row, return_index=True, return_counts=True)
     return map(batch.slice, starts, lengths)
 
