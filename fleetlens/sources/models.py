@@ -43,6 +43,7 @@ class ModelStore:
             partition_by="run_day",
             partition_value=utc_date("trained_at"),
             optional=("n_train", "n_flagged"),
+            heavy=True,
         )
 
     def write_models(self, models: DataFrame, trained_at: datetime | None = None) -> DataFrame:

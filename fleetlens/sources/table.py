@@ -32,7 +32,7 @@ class Table:
     """A table with a declared schema, optionally with one folder per value of `partition_by`.
 
     If `partition_value` is given, it derives that column. Rows may leave out the `optional`
-    columns, which are then stored as null.
+    columns, which are then stored as null. Rows that are `heavy` are never shuffled to be written.
     """
 
     def __init__(
@@ -43,12 +43,13 @@ class Table:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         optional: Sequence[str] = (),
+        heavy: bool = False,
     ) -> None:
         self.spark, self.place, self.schema = spark, Place.of(place), schema
         self.path = self.place.path and self.place.path.rstrip("/")
         self.columns = {column.name: column.dataType for column in StructType.fromDDL(schema)}
         self._partition_by, self._partition_value = partition_by, partition_value
-        self._optional = optional
+        self._optional, self._heavy = optional, heavy
 
     def partitions(self) -> list[str]:
         """The values that have a folder, as text. Dates are ISO dates, so they compare in order."""
@@ -155,7 +156,7 @@ class Table:
 
     def _write(self, rows: DataFrame, draft: OwnFolder, grouped: bool = False) -> None:
         rows = self._shaped(rows)
-        if self._partition_by and not grouped:
+        if self._partition_by and not (grouped or self._heavy):
             rows = rows.hint("rebalance", self._partition_by)
         replace(self.place, path=f"{draft.path}/rows").append(rows, self._partition_by)
 
