@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.scale.hot_keys import HotKeys, hot_keys_among
+from fleetlens.scale.joins import sharded_join
 from fleetlens.scale.scratch import stage, stage_with_facts
+from fleetlens.scale.side_table import SideTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,15 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step a node takes its least neighbor as parent, moves up to its grandparent, and hands
     its other edges to its parent (after Liu and Tarjan, SOSA 2019). The edges never multiply, and
-    a chain halves in every step. The edges of a hub are pre-aggregated, and in the joins adaptive
-    execution splits them.
+    a chain halves in every step. The edges of a hub are pre-aggregated, and sharded in the joins.
     """
     while True:
         edges = stage(edges.selectExpr("greatest(a, b) high", "if(a = b, NULL, least(a, b)) low"))
-        nodes, facts = stage_with_facts(_parents(edges), n_open=F.count_if("is_open"))
+        nodes, facts = stage_with_facts(
+            _parents(edges), n_open=F.count_if("is_open"), n_edges=F.max("n_edges")
+        )
         if not facts["n_open"]:
             return nodes.selectExpr("node", "parent AS root")
-        edges = _moved_up(edges, nodes)
+        hubs = hot_keys_among(SideTable(nodes, is_small=False, facts=facts), ["node"], "n_edges")
+        edges = _moved_up(edges, nodes, hubs)
 
 
 def _parents(edges: DataFrame) -> DataFrame:
@@ -33,13 +38,15 @@ def _parents(edges: DataFrame) -> DataFrame:
         .agg(
             F.expr("coalesce(min(lower), node) AS parent"),
             F.expr("count(lower) > 0 AND (min(lower) < max(lower) OR any(is_low)) AS is_open"),
+            F.count("*").alias("n_edges"),
         )
     )
 
 
-def _moved_up(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _moved_up(edges: DataFrame, nodes: DataFrame, hubs: HotKeys | None) -> DataFrame:
     children = nodes.where("parent < node").select("node", "parent")
-    handed_over = edges.join(children.toDF("high", "parent"), "high").where("low != parent")
-    arcs = nodes.select("node", "parent").union(handed_over.select("parent", "low")).toDF("a", "b")
-    followed = arcs.join(children.toDF("b", "parent"), "b", "left")
-    return followed.selectExpr("a", "coalesce(parent, b) AS b")
+    lifted = sharded_join(edges.toDF("node", "low").dropna(), children, ["node"], hubs, "low")
+    handed_over = lifted.where("low != parent").select("parent", "low")
+    arcs = nodes.select("node", "parent").union(handed_over.distinct() if hubs else handed_over)
+    followed = sharded_join(arcs.toDF("a", "node"), children, ["node"], hubs, "a", "left")
+    return followed.selectExpr("a", "coalesce(parent, node) AS b")

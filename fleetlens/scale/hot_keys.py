@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.scale.copies import repeat_rows, salted_join
 from fleetlens.scale.limits import task_rows
-from fleetlens.scale.scratch import stage
+from fleetlens.scale.scratch import stage, stage_with_facts
 from fleetlens.scale.side_table import SideTable
 
 # A model can weigh a megabyte, so no single task makes more copies of one than this.
@@ -66,6 +66,14 @@ def hot_keys_among(sizes: SideTable, keys: Sequence[str], size: str) -> HotKeys
     return HotKeys(tuple(keys), shards, shards.rows.agg(F.max("n_shards")).first()[0])
 
 
+def stage_counts(
+    counts: DataFrame, keys: Sequence[str], size: str
+) -> tuple[DataFrame, HotKeys | None]:
+    """Stage an aggregation that tells each key's `size`, and learn its hot keys on the way."""
+    staged, facts = stage_with_facts(counts, **{size: F.max(size)})
+    return staged, hot_keys_among(SideTable(staged, is_small=False, facts=facts), keys, size)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count the rows of each key, and give the keys above the task limit, or None."""
     large = rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows.sparkSession))

@@ -7,7 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from fleetlens.scale.hot_keys import find_hot_keys
+from fleetlens.scale.hot_keys import HotKeys, find_hot_keys
 from fleetlens.scale.side_table import SideTable
 
 
@@ -29,7 +29,19 @@ def lookup(
     key's rows of the table are repeated.
     """
     hot = None if table.is_small else find_hot_keys(facts, on)
+    return sharded_join(facts, table.rows if hot else table.hinted(), on, hot, spread_by, how)
+
+
+def sharded_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys | None,
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """The join of `lookup`, for a table of any size and facts whose `hot` keys are known."""
     if hot is None:
-        return facts.join(table.hinted(), list(on), how)
-    copies = hot.replicate(table.rows).hint("merge")
+        return facts.join(table, list(on), how)
+    copies = hot.replicate(table).hint("merge")
     return hot.scatter(facts, spread_by).join(copies, [*on, "shard"], how).drop("shard")

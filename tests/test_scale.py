@@ -18,8 +18,8 @@ from fleetlens.reports.alert_groups import alert_host_groups
 from fleetlens.scale import ordering
 from fleetlens.scale.components import connected_components
 from fleetlens.scale.copies import repeat_rows
-from fleetlens.scale.hot_keys import find_hot_keys
-from fleetlens.scale.joins import lookup
+from fleetlens.scale.hot_keys import find_hot_keys, stage_counts
+from fleetlens.scale.joins import lookup, sharded_join
 from fleetlens.scale.scratch import concurrently, scratch_scope, shared_folder, stage
 from fleetlens.scale.side_table import SideTable
 from fleetlens.session import settings
@@ -64,6 +64,23 @@ def test_a_side_table_is_broadcast_only_if_it_measures_small(spark, skewed, how)
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_known_counts_spread_a_hot_key_over_the_tasks_of_a_join(spark, skewed):
+    assert stage_counts(skewed.groupBy("key").count(), ["key"], "count")[1] is None
+    with small_limits(spark, task_rows=20, broadcast_bytes=2**20), settings(spark, MANY_RANGES):
+        counts, hot = stage_counts(skewed.groupBy("key").count(), ["key"], "count")
+        joined = sharded_join(skewed, counts, ["key"], hot, "id")
+        assert rows(joined) == rows(skewed.join(counts, "key"))
+        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert max(n for _, n in rows(tasks)) < 300
+
+
+def test_hubs_of_any_rank_are_sharded_without_changing_components(spark):
+    spokes = [(hub, n) for hub in (0, 100, 299) for n in range(300) if n % 3 == hub % 3]
+    edges = frame(spark, [{"a": a, "b": b} for a, b in [*spokes, (299, 298)]], "a long, b long")
+    with small_limits(spark, task_rows=20, broadcast_bytes=2**20):
+        assert rows(connected_components(edges)) == [(n, min(n % 3, 1)) for n in range(300)]
+
+
 def test_running_aggregates_carry_over_the_ranges_of_a_hot_key(spark, skewed):
     groups = defaultdict(list)
     for _, key, value in rows(skewed):
