@@ -1,7 +1,8 @@
 """Remove repeated passages from documents, by sliding spans of sentences.
 
 Only hashes and offsets of spans are shuffled to find the repeats. The first holder of a span is
-found by an aggregation, so a passage may be in any share of the documents.
+found by an aggregation, and its other holders are sharded if they are many, so a passage may be in
+any share of the documents.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
+from fleetlens.scale.hot_keys import stage_counts
+from fleetlens.scale.joins import sharded_join
 from fleetlens.scale.scratch import stage, stage_outcome
 
 # A sentence ends at a line break or a closing mark, and owns the white space that follows.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*(?=\s))\s*""")
+_HASH = ("high", "low")
 _ADDED = ("removed", "n_removed_chars")
 
 
@@ -109,12 +113,11 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
     fields = F.arrays_zip("high", "low", "start", "end", "is_echo")
     spans = stage(hashed.select("doc_id", F.inline(fields)))
     distinct = spans.where("NOT is_echo")
-    shared = stage(
-        distinct.groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs"))
-        .where("n_docs > 1")
+    holders = distinct.groupBy(*_HASH).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")
     )
-    copied = distinct.join(shared, ["high", "low"]).where("doc_id > first_id")
+    shared, common = stage_counts(holders.where("n_docs > 1"), _HASH, "n_docs")
+    copied = sharded_join(distinct, shared, _HASH, common, "doc_id").where("doc_id > first_id")
     repeated = copied.select(spans.columns).union(spans.where("is_echo"))
     places = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("places")
     gathered = repeated.groupBy("doc_id").agg(places)
