@@ -11,8 +11,8 @@ step uses that bound to leave out work that cannot produce a link:
    the rows that share a rare column and are of comparable size.
 4. A tile accumulates its overlaps panel by panel, and keeps the pairs that reach the threshold.
 
-So a passage that many documents share costs no more than any other. Shingles are compared by
-64-bit hashes.
+So a passage that many documents share costs no more than any other. The joins shard the shingles,
+sets and families that very many documents have. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from fleetlens.functions.graphs import least_reachable
 from fleetlens.llm.hashing import ngram_hashes, word_hashes
 from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
 from fleetlens.scale.components import connected_components
-from fleetlens.scale.joins import side_by_side
+from fleetlens.scale.hot_keys import hot_keys_among, stage_counts
+from fleetlens.scale.joins import sharded_join, side_by_side
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import stage, stage_outcome
 from fleetlens.scale.side_table import SideTable
@@ -102,7 +103,7 @@ def jaccard_pairs(
     pairs = _tiles(rows, rule, block_rows).applyInArrow(
         lambda tile: _tile_pairs(tile, rule), "a long, b long, n_shared long, n_union long"
     )
-    members = _members(sets, matrix.select("digest", "node"))
+    members = _members(sets, matrix, matrix.select("digest", "node"))
     return pairs, members.selectExpr("doc_id", "node AS representative")
 
 
@@ -113,13 +114,15 @@ def _components(docs: DataFrame, rule: Similarity, block_rows: int) -> DataFrame
     found = tiles.applyInArrow(lambda tile: _tile_edges(tile, rule), "a long, b long")
     proven = rows.where("is_settled AND node != anchor").select("node", "anchor")
     classes = matrix.join(connected_components(found.union(proven)), "node", "left")
-    members = _members(sets, classes.selectExpr("digest", "coalesce(root, node) AS node"))
+    members = _members(sets, matrix, classes.selectExpr("digest", "coalesce(root, node) AS node"))
     return members.withColumnRenamed("node", "component_id")
 
 
-def _members(sets: DataFrame, classes: DataFrame) -> DataFrame:
+def _members(sets: DataFrame, matrix: DataFrame, classes: DataFrame) -> DataFrame:
     """Each document with the `node` of its set's digest, or with itself if it cannot link."""
-    members = sets.join(classes, "digest").select("doc_id", "n_shingles", "node")
+    much_copied = hot_keys_among(SideTable(matrix, is_small=False), ["digest"], "n_copies")
+    joined = sharded_join(sets, classes, ["digest"], much_copied, "doc_id")
+    members = joined.select("doc_id", "n_shingles", "node")
     return members.union(sets.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id"))
 
 
@@ -134,7 +137,11 @@ def _sets_and_matrix(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Data
         distinct = (
             sets.where("digest IS NOT NULL")
             .groupBy("digest", F.col("n_shingles").alias("size"))
-            .agg(F.min("doc_id").alias("node"), F.any_value("shingles").alias("shingles"))
+            .agg(
+                F.min("doc_id").alias("node"),
+                F.count("*").alias("n_copies"),
+                F.any_value("shingles").alias("shingles"),
+            )
         )
         return side_by_side(sets.drop("shingles"), distinct)
 
@@ -198,19 +205,16 @@ def _compact_rows(matrix: DataFrame, rule: Similarity) -> DataFrame:
     a link between the two, the row `is_settled`.
     """
     entries = matrix.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = stage(
-        entries.groupBy("shingle")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.bit_xor(F.xxhash64("node")).alias("column"),
-            F.min("node").alias("leader"),
-            F.min_by("size", "node").alias("leader_size"),
-        )
-        .where("n_rows > 1")
+    columns = entries.groupBy("shingle").agg(
+        F.count("*").alias("n_rows"),
+        F.bit_xor(F.xxhash64("node")).alias("column"),
+        F.min("node").alias("leader"),
+        F.min_by("size", "node").alias("leader_size"),
     )
+    shared, common = stage_counts(columns.where("n_rows > 1"), ["shingle"], "n_rows")
     commoner = Window.partitionBy("node").orderBy(F.desc("n_rows"), "column")
     merged = (
-        entries.join(shared, "shingle")
+        sharded_join(entries, shared, ["shingle"], common, "node")
         .groupBy("node", "size", "column", "n_rows", "leader", "leader_size")
         .agg(F.count("*").alias("weight"))
         .withColumn("behind", F.sum("weight").over(commoner))
@@ -244,25 +248,29 @@ def _tiles(rows: DataFrame, rule: Similarity, block_rows: int) -> GroupedData:
     each other: a large group of near copies takes linear work.
     """
     rows = rows.withColumn("family", F.struct("anchor", "is_settled"))
+    load = F.sum(F.greatest(F.lit(1), F.size("columns") / _ENTRIES_PER_ROW))
+    families = rows.groupBy("family").agg(
+        F.ceil(load / block_rows).alias("n_blocks"), F.count("*").alias("n_rows")
+    )
+    blocks, large = stage_counts(families, ["family"], "n_rows")
+
     probes = rows.select("node", "size", "family", F.explode("leading").alias("column"))
-    offers = stage(
-        probes.groupBy("column", F.col("family").alias("other")).agg(
-            F.min("size").alias("least"), F.max("size").alias("most")
-        )
+    offered = (
+        probes.groupBy("column", F.col("family").alias("other"))
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n"))
+        .join(blocks.selectExpr("family AS other", "n_blocks AS n_others"), "other")
     )
+    offers, common = stage_counts(offered, ["column"], "n")
     size = F.col("size")
     meetings = (
-        probes.join(offers, "column")
+        sharded_join(probes, offers, ["column"], common, "node")
         .where("family != other OR NOT family.is_settled")
         .where(rule.is_reached(size, F.col("least")) & rule.is_reached(F.col("most"), size))
-        .select("node", "other")
+        .select("node", "other", "n_others")
         .distinct()
     )
-    load = F.sum(F.greatest(F.lit(1), F.size("columns") / _ENTRIES_PER_ROW))
-    blocks = stage(rows.groupBy("family").agg(F.ceil(load / block_rows).alias("n_blocks")))
     sent = (
-        meetings.join(blocks.toDF("other", "n_others"), "other")
-        .join(rows.join(blocks, "family"), "node")
+        meetings.join(sharded_join(rows, blocks, ["family"], large, "node"), "node")
         .withColumn("part", F.expr("explode(sequence(0L, n_others - 1))"))
         .withColumn("own", F.expr("struct(family, pmod(xxhash64(node), n_blocks) AS part)"))
         .withColumn("met", F.expr("struct(other AS family, part)"))

@@ -17,7 +17,7 @@ from fleetlens.llm.jaccard_join import (
     without_near_duplicates,
 )
 from tests.llm.corpus import documents, least_connected, with_clutter, words
-from tests.support import rows
+from tests.support import rows, small_limits
 
 
 def shingles(text: str, n: int) -> frozenset:
@@ -58,6 +58,13 @@ def test_components_equal_those_of_all_pairs(spark, texts, block_rows):
     assert rows(found) == [(n, len(own), least[n]) for n, own in enumerate(sets)]
 
 
+def test_sharding_common_shingles_sets_and_families_changes_nothing(spark, texts):
+    docs = documents(spark, enumerate(texts + texts[:2] * 20))
+    expected = rows(jaccard_components(docs))
+    with small_limits(spark, task_rows=5, broadcast_bytes=2**20):
+        assert rows(jaccard_components(docs)) == expected
+
+
 def test_pairs_and_overlaps_are_exact_at_another_threshold_and_in_narrow_panels(spark, texts):
     sets, first = [shingles(text, 2) for text in texts], {}
     members = [(n, first.setdefault(own, n)) for n, own in enumerate(sets)]
