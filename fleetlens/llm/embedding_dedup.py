@@ -6,12 +6,14 @@ length, so by the Cauchy-Schwarz inequality a product is off by at most e1 + e2
 the vectors of pairs that may still reach the threshold are fetched in full precision.
 
 A tile reports a count and one spanning edge per vector, never its pairs. Tasks are bounded and
-even however large a label is, but the number of tiles grows with its square.
+even however large a label is, but the number of products grows with its square. A block is
+shuffled once for every tile that it is in, so the blocks of a large label are as large as a task
+can hold, and are multiplied panel by panel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +25,15 @@ from fleetlens.functions.arrow import to_matrix
 from fleetlens.functions.graphs import least_reachable
 from fleetlens.llm.rows import one_row_per_id
 from fleetlens.scale.components import connected_components
-from fleetlens.scale.joins import lookup
+from fleetlens.scale.hot_keys import HotKeys, stage_counts
+from fleetlens.scale.joins import lookup, sharded_join
 from fleetlens.scale.limits import spread_over_cores
 from fleetlens.scale.scratch import stage, stage_outcome
 from fleetlens.scale.side_table import SideTable
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
+_VECTOR = ("label", "embedding")
 _TILE = ("family", "low", "high")
 _COMPARABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -35,7 +41,10 @@ _COMPARABLE = """
 
 # Far more than single precision can lose in working out a bound.
 _ROUNDING = 1e-5
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**16
+_PANEL_ROWS = 1024
+# Past a few blocks, which keep some cores busy, blocks grow until they have this many components.
+_FEW_BLOCKS, _BLOCK_CELLS = 8, 2**21
 
 
 class Quantised(NamedTuple):
@@ -54,16 +63,35 @@ class Quantised(NamedTuple):
         errors = np.linalg.norm(units - scales * codes, axis=1)
         return cls(codes.astype(np.int8), scales[:, 0].astype("f4"), errors.astype("f4"))
 
+    def take(self, rows: slice | np.ndarray) -> Quantised:
+        """Some of the vectors."""
+        return Quantised(*(cells[rows] for cells in self))
+
     def upper_bounds(self, other: Quantised) -> np.ndarray:
         """For each pair of vectors, a number that their cosine does not exceed."""
+        return self._bounds(self._products(other), other.errors)
+
+    def possible_pairs(self, other: Quantised, threshold: float) -> Pairs:
+        """The pairs whose upper bound reaches the threshold.
+
+        Most vectors are ruled out at once, by their greatest product and the greatest error.
+        """
+        greatest = self._products(other).max(axis=1, keepdims=True)
+        rows = np.flatnonzero(self._bounds(greatest, other.errors.max()) >= threshold)
+        a, b = np.nonzero(self.take(rows).upper_bounds(other) >= threshold)
+        return rows[a], b
+
+    def _products(self, other: Quantised) -> np.ndarray:
+        """The products of these codes with the other vectors' scaled codes."""
         # Floats multiply far faster than integers, and exactly while the sums fit the mantissa.
         exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        bounds = self.codes.astype(exact) @ other.codes.astype(exact).T
-        bounds *= self.scales[:, None]
-        bounds *= other.scales
-        bounds += np.outer(self.errors, 1 + other.errors)
-        bounds += other.errors + _ROUNDING
-        return bounds
+        products = self.codes.astype(exact) @ other.codes.astype(exact).T
+        products *= other.scales
+        return products
+
+    def _bounds(self, products: np.ndarray, other_errors: np.ndarray) -> np.ndarray:
+        slack = self.errors[:, None] * (1 + other_errors) + other_errors + _ROUNDING
+        return products * self.scales[:, None] + slack
 
 
 def near_duplicate_vectors(
@@ -72,7 +100,8 @@ def near_duplicate_vectors(
     """Link the vectors (vec_id, embedding, label) of a label whose cosine reaches the threshold.
 
     Returns each `vec_id` with its `n_links`, the least id that links lead to as `component_id`,
-    and whether it is that one and so `kept`. `block_rows` changes the work but not the result.
+    and whether it is that one and so `kept`. `block_rows` is the size of a small label's blocks,
+    and changes the work but not the result.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds
     a null or non-finite number. Vectors of different lengths never link, and equal ones always do.
@@ -85,10 +114,11 @@ def near_duplicate_vectors(
 
 def _components(rows: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     comparable = rows.where(_COMPARABLE)
-    distinct = comparable.groupBy("label", "embedding").agg(
+    counted = comparable.groupBy(*_VECTOR).agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
-    blocked = stage(_with_blocks(stage(distinct), block_rows))
+    distinct, much_copied = stage_counts(counted, _VECTOR, "copies")
+    blocked = stage(_with_blocks(distinct, block_rows))
     suspects = _suspects(blocked, threshold).join(blocked.drop("family", "label"), "node")
     linked = stage(
         spread_over_cores(suspects, *_TILE)
@@ -97,27 +127,40 @@ def _components(rows: DataFrame, threshold: float, block_rows: int) -> DataFrame
     )
     counts = linked.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     classes = stage(
-        blocked.join(counts, "node", "left")
+        distinct.withColumn("embedding", F.expr("if(copies > 1, embedding, NULL)"))
+        .join(counts, "node", "left")
         .join(connected_components(linked), "node", "left")
         .selectExpr(
-            "label",
-            "embedding",
+            *_VECTOR,
+            "node",
             "coalesce(n_links, 0) + copies - 1 AS n_links",
             "coalesce(root, node) AS component_id",
         )
     )
-    members = comparable.join(classes, ["label", "embedding"])
+    members = _members(comparable, classes, much_copied)
     loners = rows.where(f"NOT coalesce({_COMPARABLE}, false)").selectExpr("vec_id", "0L", "vec_id")
-    everyone = members.select("vec_id", "n_links", "component_id").union(loners)
-    return everyone.withColumn("kept", F.expr("vec_id <=> component_id"))
+    return members.union(loners).withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def _members(vectors: DataFrame, classes: DataFrame, much_copied: HotKeys | None) -> DataFrame:
+    """Each `vec_id` with what was found for its class. Only classes of copies name their vector."""
+    found = ("n_links", "component_id")
+    copied = SideTable.measure(classes.where("embedding IS NOT NULL"))
+    if copied.is_small:
+        copies = vectors.join(copied.hinted(), list(_VECTOR))
+    else:
+        copies = sharded_join(vectors, copied.rows, _VECTOR, much_copied, "vec_id")
+    singles = classes.where("embedding IS NULL").select("node", *found)
+    return copies.select("vec_id", *found).union(singles)
 
 
 def _with_blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
     """Add the `family` of vectors that may link, its `n_blocks`, and each vector's `block`."""
     sized = distinct.withColumn("length", F.size("embedding"))
+    n_small = F.least(F.ceil(F.count("*") / block_rows), F.lit(_FEW_BLOCKS))
+    n_full = F.ceil(F.sum("length") / _BLOCK_CELLS)
     families = sized.groupBy("label", "length").agg(
-        F.min("node").cast("long").alias("family"),
-        F.ceil(F.count("*") / block_rows).alias("n_blocks"),
+        F.min("node").cast("long").alias("family"), F.greatest(n_small, n_full).alias("n_blocks")
     )
     placed = lookup(sized, SideTable.measure(families), ["label", "length"], "node")
     return placed.withColumns(
@@ -162,17 +205,24 @@ def _unpack_block(block: dict) -> tuple[np.ndarray, Quantised]:
 def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
     blocks = tile.to_pylist()
     nodes, sides = zip(*map(_unpack_block, blocks))
-    possible = _possible_pairs(sides, threshold)
-    suspects = np.union1d(nodes[0][possible.any(axis=1)], nodes[-1][possible.any(axis=0)])
+    marks = [np.zeros(len(some), bool) for some in nodes]
+    for a, b in _possible_pairs(sides, threshold):
+        marks[0][a] = marks[-1][b] = True
+    suspects = np.concatenate(nodes)[np.concatenate(marks)]
     return pa.table({**{name: [blocks[0][name]] for name in _TILE}, "nodes": [suspects]})
 
 
-def _possible_pairs(sides: Iterable[Quantised], threshold: float) -> np.ndarray:
-    """Which pairs of two blocks, or within one, may reach the threshold. Each pair counts once."""
-    first, *second = sides
-    if second:
-        return first.upper_bounds(*second) >= threshold
-    return np.triu(first.upper_bounds(first) >= threshold, 1)
+def _possible_pairs(sides: Sequence[Quantised], threshold: float) -> Iterator[Pairs]:
+    """Panel by panel, each pair of two blocks, or within one, that may reach the threshold."""
+    first, last, is_one_block = sides[0], sides[-1], len(sides) == 1
+    for i in range(0, len(first.codes), _PANEL_ROWS):
+        panel = first.take(slice(i, i + _PANEL_ROWS))
+        for j in range(i if is_one_block else 0, len(last.codes), _PANEL_ROWS):
+            a, b = panel.possible_pairs(last.take(slice(j, j + _PANEL_ROWS)), threshold)
+            if is_one_block and i == j:
+                a, b = a[a < b], b[a < b]
+            if len(a):
+                yield a + i, b + j
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -180,23 +230,26 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     vectors = _vectors(tile)
+    lengths = np.linalg.norm(vectors, axis=1)
     sides = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
-    a, b = np.nonzero(_possible_pairs((Quantised.of(vectors[side]) for side in sides), threshold))
-    a, b = sides[0][a], sides[-1][b]
-    is_link = _cosines(vectors, a, b) >= threshold
-    a, b = a[is_link], b[is_link]
-    n_links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-    roots = nodes[least_reachable(len(nodes), a, b)]
-    return pa.table({"a": nodes, "b": roots, "n_links": n_links.astype(int)}).filter(n_links > 0)
-
-
-def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for a, b in _possible_pairs([Quantised.of(vectors[side]) for side in sides], threshold):
+        a, b = sides[0][a], sides[-1][b]
+        is_link = _dot_products(vectors, a, b) / (lengths[a] * lengths[b]) >= threshold
+        a, b = a[is_link], b[is_link]
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b, copies[a])
+        if (root[a] != root[b]).any():
+            root = least_reachable(len(nodes), root[a], root[b])[root]
+    return pa.table({"a": nodes, "b": nodes[root], "n_links": n_links}).filter(n_links > 0)
+
+
+def _dot_products(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     products, step = np.empty(len(a)), max(_CELLS_AT_ONCE // vectors.shape[1], 1)
     for start in range(0, len(a), step):
         part = slice(start, start + step)
         products[part] = np.einsum("ij,ij->i", vectors[a[part]], vectors[b[part]])
-    lengths = np.linalg.norm(vectors, axis=1)
-    return products / (lengths[a] * lengths[b])
+    return products
 
 
 def _vectors(rows: pa.Table) -> np.ndarray:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from fleetlens.llm import embedding_dedup
 from fleetlens.llm.embedding_dedup import Quantised, near_duplicate_vectors
 from tests.builders import frame
 from tests.llm.corpus import least_connected, with_clutter
-from tests.support import rows
+from tests.support import rows, small_limits
 
 
 def vectors(spark, listed):
@@ -49,6 +51,20 @@ def test_links_equal_those_of_all_pairs(spark, block_rows):
     ]
 
 
+def test_links_are_exact_across_the_panels_of_full_blocks_and_the_shards_of_copies(spark):
+    rng = np.random.default_rng(1)
+    near = rng.normal(size=(6, 16)).repeat(40, 0) + rng.normal(0, 0.13, (240, 16))
+    points = rng.permutation(np.vstack([near, near[:1].repeat(120, 0)]))
+    linked = (cosines(points) >= 0.98) & ~np.eye(360, dtype=bool)
+    least = least_connected(range(360), np.argwhere(linked).tolist())
+
+    table = vectors(spark, [(n, point, 1) for n, point in enumerate(points.tolist())])
+    narrow = mock.patch.multiple(embedding_dedup, _PANEL_ROWS=7, _BLOCK_CELLS=80 * 16)
+    with narrow, small_limits(spark, task_rows=20):
+        found = rows(near_duplicate_vectors(table))
+    assert found == [(n, linked[n].sum(), least[n], least[n] == n) for n in range(360)]
+
+
 def test_odd_vectors_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     listed = [
