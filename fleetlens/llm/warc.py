@@ -2,20 +2,24 @@
 
 An archive starts with its dictionary in a skippable frame, and has one frame per record. Spark's
 own sink and source move the files, so they may lie on any file system that it reaches, and a task
-that is run again leaves no second copy.
+that is run again leaves no second copy. Spark can only hand over a binary file whole, so tasks open
+very large archives themselves and stream them.
 """
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -97,27 +101,38 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 2**30
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = 2**30,
+    max_whole_bytes: int = 128 * 2**20,
 ) -> DataFrame:
-    """One row per record of the .warc.zst archives under a path. A task holds one archive whole.
+    """One row per record of the .warc.zst archives under a path.
 
     A row has the archive's `path` and the frame's `offset`, all `headers`, the `payload` after any
     HTTP headers, `payload_bytes`, and the common headers as columns. Version, mandatory headers,
     lengths, checksums and digests are validated. A fault fails the job if `strict`, and otherwise
     gives a row that has only its place and an `error`. An empty archive has no records.
+
+    Spark delivers an archive of up to `max_whole_bytes` whole. A larger one gives the same rows,
+    but is streamed frame by frame through `pyarrow.fs`, which must reach it from the executors.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                frames = decode_frames(memoryview(content.as_buffer()), max_record_bytes)
-                rows = (_row(name, offset, record, strict) for offset, record in frames)
-                sized = ((row, 1024 + len(row.get("payload") or b"")) for row in rows)
-                for some in _groups(sized, _BATCH_BYTES):
-                    yield pa.RecordBatch.from_pylist(some, _RECORDS)
+            for file in (row.as_py() for row in batch.to_struct_array()):
+                with _opened(file["uri"], file["content"]) as archive:
+                    frames = decode_frames(archive, max_record_bytes)
+                    rows = (_row(file["path"], offset, record, strict) for offset, record in frames)
+                    sized = ((row, 1024 + len(row.get("payload") or b"")) for row in rows)
+                    for some in _groups(sized, _BATCH_BYTES):
+                        yield pa.RecordBatch.from_pylist(some, _RECORDS)
 
     files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{_SUFFIX}")
-    records = files.select("path", "content").mapInArrow(unpack, from_arrow_schema(_RECORDS))
+    uri, is_small = F.col("_metadata.file_path").alias("uri"), F.col("length") <= max_whole_bytes
+    small = files.where(is_small).select("path", uri, "content")
+    large = files.where(~is_small).select("path", uri, F.lit(None))
+    records = small.union(large).mapInArrow(unpack, from_arrow_schema(_RECORDS))
     headers = F.col("headers")
     return records.withColumns(
         {
@@ -187,6 +202,14 @@ def _groups[T](sized: Iterable[tuple[T, int]], limit: int) -> Iterator[list[T]]:
         yield group
 
 
+def _opened(uri: str, content: bytes | None) -> BinaryIO:
+    """An archive as a file: its `content` if Spark has read it, and otherwise where it lies."""
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
+
+
 def _row(path: str, offset: int, record: bytes | WarcError, strict: bool) -> dict:
     try:
         if isinstance(record, WarcError):

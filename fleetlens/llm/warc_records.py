@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import struct
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 import zstandard
 
@@ -70,20 +72,22 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
     return struct.pack("<II", _DICTIONARY_FRAME, len(content)) + content
 
 
-def decode_frames(archive: memoryview, max_bytes: int) -> Iterator[tuple[int, bytes | WarcError]]:
-    """The offset and content of each record's frame, or what is wrong with it.
+def decode_frames(archive: BinaryIO, max_bytes: int) -> Iterator[tuple[int, bytes | WarcError]]:
+    """The offset and content of each record's frame in a seekable file, or what is wrong with it.
 
-    A damaged frame is passed over if its end can be told. Otherwise it ends the archive.
+    Only one frame is in memory at a time. A damaged frame is passed over if its end can be told.
+    Otherwise it ends the archive.
     """
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    while start < len(archive):
-        end = len(archive)
+    decompressor, start, size = zstandard.ZstdDecompressor(), 0, archive.seek(0, io.SEEK_END)
+    while start < size:
+        end = size
         try:
-            magic, end = _frame_extent(archive, start)
+            magic, end = _frame_extent(archive, start, size)
             if magic == _FRAME:
-                yield start, _inflate(decompressor, archive[start:end], max_bytes)
+                frame = _stored(archive, start, end, max_bytes)
+                yield start, _inflate(decompressor, frame, max_bytes)
             elif magic == _DICTIONARY_FRAME and start == 0:
-                content = bytes(archive[8:end])
+                content = _stored(archive, 8, end, max_bytes)
                 if content.startswith(zstandard.FRAME_HEADER):
                     content = _inflate(decompressor, content, max_bytes)
                 decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
@@ -92,19 +96,19 @@ def decode_frames(archive: memoryview, max_bytes: int) -> Iterator[tuple[int, by
         start = end
 
 
-def _frame_extent(archive: memoryview, start: int) -> tuple[int, int]:
+def _frame_extent(archive: BinaryIO, start: int, size: int) -> tuple[int, int]:
     """A frame's magic number and end, from the sizes of its blocks (RFC 8878)."""
 
     def number(place: int, n_bytes: int) -> int:
-        if place + n_bytes > len(archive):
+        if place + n_bytes > size:
             raise WarcError("the archive is cut off")
-        return int.from_bytes(archive[place : place + n_bytes], "little")
+        return int.from_bytes(_read_at(archive, place, n_bytes), "little")
 
     magic = number(start, 4)
     if magic in _SKIPPABLE:
         end = start + 8 + number(start + 4, 4)
     elif magic == _FRAME:
-        head, is_last = archive[start : start + 18], False
+        head, is_last = _read_at(archive, start, 18), False
         end = start + zstandard.frame_header_size(head)
         while not is_last:
             block = number(end, 3)
@@ -113,14 +117,23 @@ def _frame_extent(archive: memoryview, start: int) -> tuple[int, int]:
         end += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise WarcError("not a Zstandard frame")
-    if end > len(archive):
+    if end > size:
         raise WarcError("the archive is cut off")
     return magic, end
 
 
-def _inflate(
-    decompressor: zstandard.ZstdDecompressor, frame: memoryview | bytes, max_bytes: int
-) -> bytes:
+def _read_at(archive: BinaryIO, place: int, n_bytes: int) -> bytes:
+    archive.seek(place)
+    return archive.read(n_bytes)
+
+
+def _stored(archive: BinaryIO, start: int, end: int, max_bytes: int) -> bytes:
+    if end - start > max_bytes:
+        raise WarcError(f"the frame takes more than {max_bytes} bytes")
+    return _read_at(archive, start, end - start)
+
+
+def _inflate(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
     if zstandard.frame_content_size(frame) > max_bytes:
         raise WarcError(f"the frame holds more than {max_bytes} bytes")
     return decompressor.decompress(frame, max_output_size=max_bytes)
