@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from fleetlens.llm.hashing import ngram_hashes, word_hashes
 from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
 from fleetlens.scale.hot_keys import stage_counts
 from fleetlens.scale.joins import sharded_join
@@ -24,6 +26,8 @@ from fleetlens.scale.scratch import stage, stage_outcome
 
 # A sentence ends at a line break or a closing mark, and owns the white space that follows.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*(?=\s))\s*""")
+_WORD = re.compile(r"\S+")
+_PIECE_WORDS = 10
 _HASH = ("high", "low")
 _ADDED = ("removed", "n_removed_chars")
 
@@ -35,24 +39,27 @@ class SpanRule:
     A span is a shortest run of `span_sentences` sentences or more with at least `min_words` words,
     so that stock phrases do not count as passages. A run of `ample_words` words needs no more
     sentences. Spans are equal if their words are, by a 128-bit hash.
+
+    Transcripts and lists have no sentence marks. A sentence of over `max_sentence_words` words is
+    therefore broken into pieces, which count as sentences. With the defaults, a repeat of over 50
+    words within such text is always found, and at most ten words remain at either end of it.
     """
 
     span_sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    max_sentence_words: int = 50
 
     def __post_init__(self) -> None:
         if self.span_sentences < 1 or not 1 <= self.min_words <= self.ample_words:
             raise ValueError("a span needs a sentence, and from 1 to ample_words words")
+        if self.max_sentence_words < _PIECE_WORDS:
+            raise ValueError(f"max_sentence_words must be at least {_PIECE_WORDS}")
 
     def spans(self, content: bytes) -> tuple:
         """The halves of each span's hash, its offsets, and whether this text has it earlier."""
         text = content.decode(errors="replace")
-        first_word = len(text) - len(text.lstrip())
-        bounds = [0, *(match.end() for match in _SENTENCE_END.finditer(text, first_word))]
-        if bounds[-1] < len(text):
-            bounds.append(len(text))
-        words = [text[start:end].split() for start, end in pairwise(bounds)]
+        bounds, words = self._sentences(text)
         sentences = [" ".join(sentence).encode() for sentence in words]
         runs = self._runs([0, *accumulate(map(len, words))])
         hashes = [xxh3_128_digest(b" ".join(sentences[first:last])) for first, last in runs]
@@ -65,6 +72,23 @@ class SpanRule:
             [seen.setdefault(digest, place) < place for place, digest in enumerate(hashes)],
         )
 
+    def _sentences(self, text: str) -> tuple[list[int], list[list[str]]]:
+        """The offsets between the sentences, both ends included, and the words of each."""
+        first_word = len(text) - len(text.lstrip())
+        marked = [0, *(match.end() for match in _SENTENCE_END.finditer(text, first_word))]
+        if marked[-1] < len(text):
+            marked.append(len(text))
+        bounds, words = [0], []
+        for start, end in pairwise(marked):
+            if len(sentence := text[start:end].split()) <= self.max_sentence_words:
+                bounds.append(end)
+                words.append(sentence)
+            else:
+                ends = [*_breaks(text, start, end), end]
+                bounds += ends
+                words += (text[left:right].split() for left, right in pairwise([start, *ends]))
+        return bounds, words
+
     def _runs(self, words_before: list[int]) -> list[tuple[int, int]]:
         """The spans that start or end at each sentence, as ranges of sentences in order."""
         runs = set()
@@ -101,6 +125,18 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return cut.withColumn("row", row).select("row.*", *_ADDED)
 
 
+def _breaks(text: str, start: int, end: int) -> list[int]:
+    """Where to break a long sentence, so that equal words break alike wherever they stand.
+
+    Of any `_PIECE_WORDS` gaps in a row, the one whose two words hash lowest is a break (winnowing,
+    after Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+    """
+    words = list(_WORD.finditer(text, start, end))
+    gaps = ngram_hashes(word_hashes([word[0].encode() for word in words]), 2)
+    lowest = sliding_window_view(gaps, _PIECE_WORDS).argmin(axis=1)
+    return [words[gap + 1].start() for gap in np.unique(lowest + np.arange(len(lowest)))]
+
+
 def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """For each document with spans that occurred before, their `starts` and `ends`."""
     hashed = with_computed(
