@@ -8,7 +8,7 @@ step uses that bound to leave out work that cannot produce a link:
 2. Equal rows become one. Columns of a single row go, and columns with the same rows become one
    that has a weight. Rows with too little weight left are dropped.
 3. Rows are dealt to bounded blocks, similar ones together. Two blocks meet in a tile only with
-   the rows that share a rare column and are of comparable size.
+   the rows that share a rare column, and have enough weight behind it for each other's size.
 4. A tile accumulates its overlaps panel by panel, and keeps the pairs that reach the threshold.
 
 So a passage that many documents share costs no more than any other. The joins shard the shingles,
@@ -32,6 +32,7 @@ from fleetlens.functions.graphs import least_reachable
 from fleetlens.llm.hashing import ngram_hashes, word_hashes
 from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
 from fleetlens.scale.components import connected_components
+from fleetlens.scale.copies import repeat_rows
 from fleetlens.scale.hot_keys import hot_keys_among, stage_counts
 from fleetlens.scale.joins import sharded_join, side_by_side
 from fleetlens.scale.limits import spread_over_cores
@@ -40,6 +41,8 @@ from fleetlens.scale.side_table import SideTable
 
 _BLOCK_ROWS = _PANEL_COLUMNS = 1024
 _ENTRIES_PER_ROW = 512
+_N_PIVOTS = 16
+_ROW = ("node", "size", "columns", "weights")
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,11 @@ class Similarity:
         """Whether part / whole reaches the threshold, in exact arithmetic."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
+    def greatest_partner(self, size: str, overlap: str) -> Column:
+        """The size of the largest set that such an `overlap` links with a set of this `size`."""
+        part, whole = self.threshold.as_integer_ratio()
+        return F.expr(f"{overlap} * {part + whole} div {part} - {size}")
+
 
 def jaccard_components(
     docs: DataFrame, rule: Similarity = Similarity(), block_rows: int = _BLOCK_ROWS
@@ -109,15 +117,19 @@ def jaccard_pairs(
 
 def _components(docs: DataFrame, rule: Similarity, block_rows: int) -> DataFrame:
     sets, matrix = _sets_and_matrix(docs, rule)
-    rows = _compact_rows(matrix, rule)
-    tiles = _tiles(rows, rule, block_rows)
-    found = tiles.applyInArrow(lambda tile: _tile_edges(tile, rule), "a long, b long")
-    proven = rows.where("is_settled AND node != anchor").select("node", "anchor")
-    classes = matrix.join(connected_components(found.union(proven)), "node", "left")
+    rows = _settle_by_pivots(_compact_rows(matrix, rule), rule, block_rows)
+    classes = matrix.join(_connect(rows, _tiles(rows, rule, block_rows), rule), "node", "left")
     members = _members(sets, matrix, classes.selectExpr("digest", "coalesce(root, node) AS node"))
     return members.withColumnRenamed("node", "component_id")
 
 
+def _connect(rows: DataFrame, tiles: GroupedData, rule: Similarity) -> DataFrame:
+    """The `root` of each `node` that links in some tiles, or is known to reach its anchor."""
+    found = tiles.applyInArrow(lambda tile: _tile_edges(tile, rule), "a long, b long")
+    proven = rows.where("is_settled AND node != anchor").select("node", "anchor")
+    return connected_components(found.union(proven))
+
+
 def _members(sets: DataFrame, matrix: DataFrame, classes: DataFrame) -> DataFrame:
     """Each document with the `node` of its set's digest, or with itself if it cannot link."""
     much_copied = hot_keys_among(SideTable(matrix, is_small=False), ["digest"], "n_copies")
@@ -224,7 +236,7 @@ def _compact_rows(matrix: DataFrame, rule: Similarity) -> DataFrame:
     is_leading = rule.is_reached(F.col("behind"), size)
     rows = merged.groupBy("node", "size").agg(
         F.collect_list(F.struct("column", "weight")).alias("entries"),
-        F.collect_list(F.when(is_leading, F.col("column"))).alias("leading"),
+        F.collect_list(F.when(is_leading, F.struct("column", "behind"))).alias("leading"),
         F.max(F.struct("led", -F.col("leader"), "leader", "leader_size")).alias("best"),
     )
     return stage(
@@ -240,6 +252,46 @@ def _compact_rows(matrix: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def _settle_by_pivots(rows: DataFrame, rule: Similarity, block_rows: int) -> DataFrame:
+    """Settle more rows where an anchor has left over a block of them to meet each other.
+
+    Near copies may well link with each other but not with their anchor, as when it only quotes
+    them. So all rows of such an anchor first meet a few pivots, drawn from its settled and from
+    its other rows. Each component that is known by then has its root as the new anchor.
+    """
+    draws = (
+        F.min_by("node", F.when(F.col("is_settled") == bool(n % 2), F.xxhash64("node", F.lit(n))))
+        for n in range(_N_PIVOTS)
+    )
+    anchors = rows.groupBy("anchor").agg(
+        *_extent(block_rows),
+        F.count_if(~F.col("is_settled")).alias("n_open"),
+        F.array_distinct(F.array(*draws)).alias("pivots"),
+    )
+    crowded, large = stage_counts(anchors.where(F.col("n_open") > block_rows), ["anchor"], "n_rows")
+    if crowded.isEmpty():
+        return rows
+    members = sharded_join(rows, crowded.select("anchor", "n_blocks"), ["anchor"], large, "node")
+    drawn = crowded.select("anchor", "n_blocks", F.explode("pivots").alias("node"))
+    pivots = repeat_rows(drawn.join(rows.select(*_ROW), "node"), "n_blocks", block_rows)
+    sent = (
+        members.selectExpr("anchor", "pmod(xxhash64(node), n_blocks) part", "true is_low", *_ROW)
+        .union(pivots.selectExpr("anchor", "copy", "false", *_ROW))
+        .withColumn("is_high", ~F.col("is_low"))
+    )
+    tiles = spread_over_cores(sent, "anchor", "part").groupBy("anchor", "part")
+    roots = _connect(rows, tiles, rule)
+    is_settled = F.expr("is_settled OR root IS NOT NULL")
+    settled = {"anchor": F.coalesce("root", "anchor"), "is_settled": is_settled}
+    return stage(rows.join(roots, "node", "left").withColumns(settled).drop("root"))
+
+
+def _extent(block_rows: int) -> tuple[Column, Column]:
+    """Aggregates: a group's `n_rows`, and the `n_blocks` for them, where long rows count more."""
+    load = F.sum(F.greatest(F.lit(1), F.size("columns") / _ENTRIES_PER_ROW))
+    return F.count("*").alias("n_rows"), F.ceil(load / block_rows).alias("n_blocks")
+
+
 def _tiles(rows: DataFrame, rule: Similarity, block_rows: int) -> GroupedData:
     """The rows of each tile, grouped. `is_low` and `is_high` tell its two blocks apart.
 
@@ -248,24 +300,21 @@ def _tiles(rows: DataFrame, rule: Similarity, block_rows: int) -> GroupedData:
     each other: a large group of near copies takes linear work.
     """
     rows = rows.withColumn("family", F.struct("anchor", "is_settled"))
-    load = F.sum(F.greatest(F.lit(1), F.size("columns") / _ENTRIES_PER_ROW))
-    families = rows.groupBy("family").agg(
-        F.ceil(load / block_rows).alias("n_blocks"), F.count("*").alias("n_rows")
-    )
+    families = rows.groupBy("family").agg(*_extent(block_rows))
     blocks, large = stage_counts(families, ["family"], "n_rows")
 
-    probes = rows.select("node", "size", "family", F.explode("leading").alias("column"))
+    probes = rows.select("node", "size", "family", F.inline("leading"))
+    probes = probes.withColumn("reach", rule.greatest_partner("size", "behind"))
     offered = (
         probes.groupBy("column", F.col("family").alias("other"))
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n"))
+        .agg(F.min("size").alias("least"), F.max("reach").alias("most"), F.count("*").alias("n"))
         .join(blocks.selectExpr("family AS other", "n_blocks AS n_others"), "other")
     )
     offers, common = stage_counts(offered, ["column"], "n")
-    size = F.col("size")
     meetings = (
         sharded_join(probes, offers, ["column"], common, "node")
         .where("family != other OR NOT family.is_settled")
-        .where(rule.is_reached(size, F.col("least")) & rule.is_reached(F.col("most"), size))
+        .where("least <= reach AND size <= most")
         .select("node", "other", "n_others")
         .distinct()
     )
@@ -279,7 +328,7 @@ def _tiles(rows: DataFrame, rule: Similarity, block_rows: int) -> GroupedData:
             "greatest(own, met) AS high",
             "own >= met AS is_high",
             "own <= met AS is_low",
-            *("node", "size", "columns", "weights"),
+            *_ROW,
         )
     )
     return spread_over_cores(sent, "low", "high").groupBy("low", "high")

@@ -85,6 +85,33 @@ def test_a_large_group_of_near_copies_needs_no_tile(spark):
         assert rows(jaccard_components(copies).groupBy("component_id").count()) == [(0, 20_000)]
 
 
+def components_and_products(spark, texts: list[str]) -> tuple[list[int], int]:
+    """The component of each text, and how many pairs of rows all tiles have multiplied."""
+    n_products, tile_edges = spark.sparkContext.accumulator(0), jaccard_join._tile_edges
+
+    def counting(tile, rule):
+        n_products.add(len(tile.filter(tile["is_low"])) * len(tile.filter(tile["is_high"])))
+        return tile_edges(tile, rule)
+
+    with mock.patch.object(jaccard_join, "_tile_edges", counting):
+        found = rows(jaccard_components(documents(spark, enumerate(texts)), block_rows=100))
+    return [component for *_, component in found], n_products.value
+
+
+def test_near_copies_that_the_first_document_only_quotes_take_linear_work(spark):
+    base, comment = (" ".join(words(random.Random(seed), 60)) for seed in (0, 1))
+    texts = [f"{base} {comment}", *(f"{base} {n}" for n in range(2000))]
+    components, n_products = components_and_products(spark, texts)
+    assert components == [0] + [1] * 2000 and 0 < n_products < 20 * len(texts)
+
+
+def test_form_letters_just_below_the_threshold_take_linear_work(spark):
+    form = " ".join(words(random.Random(0), 60))
+    texts = [" ".join([form, *(f"{n}-{field}" for field in range(8))]) for n in range(2000)]
+    components, n_products = components_and_products(spark, texts)
+    assert components == list(range(2000)) and n_products < 20 * len(texts)
+
+
 def test_odd_rows_and_columns(spark):
     long_text = " ".join(map(str, range(100_000)))
     listed = [
