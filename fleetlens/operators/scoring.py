@@ -161,10 +161,16 @@ def score_few_samples(
     """Like `score_samples`, for a few minutes of samples, which weigh far less than the forests.
 
     If the `source` that they come from is small, they are broadcast to the tasks that read the
-    models, and no forest moves. With their ALL samples they are at most twice its size.
+    models, and only the forests of hot series move. With their ALL samples they are at most twice
+    its size.
     """
-    if series.hot or not source.is_small:
+    if not source.is_small:
         return score_samples(series, models, keep)
+    if hot := series.hot:
+        ordinary, crowded = hot.stage_apart(series.samples, "sample_id")
+        hot_models = models.join(hot.shards.hinted(), list(hot.keys), "left_semi")
+        in_place = score_few_samples(Series(ordinary, None, series.keys), models, source, keep)
+        return in_place.union(score_samples(Series(crowded, hot, series.keys), hot_models, keep))
     keys, kept = list(series.keys), [*series.keys, *keep]
     sample = F.struct(*dict.fromkeys([*kept, "readings"]))
     packed = series.samples.groupBy(*keys).agg(F.collect_list(sample).alias("samples"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.cli import main
 from fleetlens.operators.samples import select_features
-from fleetlens.operators.scoring import attach_models, score_few_samples
+from fleetlens.operators.scoring import attach_models, score_few_samples, score_samples
 from fleetlens.plans import refinement, scoring, training
 from fleetlens.plans.analysis import analyze_hosts
 from fleetlens.policy import ForestParams
@@ -229,6 +230,20 @@ def test_scoring_reads_the_trees_of_one_run_in_ten_and_shuffles_none(spark, stor
     assert "trees" in above_the_trees and "Exchange" not in above_the_trees
 
 
+def test_a_hot_host_makes_no_other_hosts_forests_move(spark):
+    crowd = [doc("hot", "cpu", f"00:01:{10 + n}", n) for n in range(9)]
+    recent = SideTable.measure(select_features(documents(spark, report("a", "00:01") + crowd)))
+    saved = models(spark, six_models("a") + six_models("hot"))
+    with (
+        small_limits(spark, task_rows=3, broadcast_bytes=2**20),
+        mock.patch("fleetlens.operators.scoring.score_samples", wraps=score_samples) as cogrouped,
+    ):
+        found = rows(score_few_samples(*attach_models(recent.rows, saved), recent))
+    _, moved, _ = cogrouped.call_args.args
+    assert set(rows(moved, "hostname")) == {("hot",)}
+    assert len(found) == 5 + 9 and found == rows(score_samples(*attach_models(recent.rows, saved)))
+
+
 def test_the_run_reports_every_active_host_and_set(stores, newest):
     outcomes = {row[:2]: row[2:] for row in rows(scoring.score_fleet(newest, stores, NOW).report)}
     assert len(outcomes) == 3 * 6
