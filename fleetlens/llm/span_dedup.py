@@ -1,4 +1,4 @@
-"""Remove repeated passages from documents, by sliding spans of sentences.
+"""Remove repeated passages from documents, by sliding spans of sentences and of words.
 
 Only hashes and offsets of spans are shuffled to find the repeats. The first holder of a span is
 found by an aggregation, and its other holders are sharded if they are many, so a passage may be in
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetlens.llm.hashing import ngram_hashes, word_hashes
+from fleetlens.llm.hashing import code_points, ngram_hashes, word_hashes
 from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
 from fleetlens.scale.hot_keys import stage_counts
 from fleetlens.scale.joins import sharded_join
@@ -26,23 +27,29 @@ from fleetlens.scale.scratch import stage, stage_outcome
 
 # A sentence ends at a line break or a closing mark, and owns the white space that follows.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*(?=\s))\s*""")
-_WORD = re.compile(r"\S+")
+# By code point. The last entry stands for all higher ones, of which none is white space.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _PIECE_WORDS = 10
 _HASH = ("high", "low")
+# Spans are compared in parts, by their hash, so that the disk holds one part's shuffle at a time.
+_PARTS = 3
 _ADDED = ("removed", "n_removed_chars")
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are compared.
+    """Which runs of sentences and of words are compared.
 
     A span is a shortest run of `span_sentences` sentences or more with at least `min_words` words,
     so that stock phrases do not count as passages. A run of `ample_words` words needs no more
     sentences. Spans are equal if their words are, by a 128-bit hash.
 
     Transcripts and lists have no sentence marks. A sentence of over `max_sentence_words` words is
-    therefore broken into pieces, which count as sentences. With the defaults, a repeat of over 50
-    words within such text is always found, and at most ten words remain at either end of it.
+    therefore broken into pieces, which count as sentences.
+
+    A passage may also begin or end in mid-sentence. So the whole text is broken in the same way,
+    whatever its marks, and the `ample_words` words after each break are a span too. By default a
+    repeat of over 40 words is always found, and at most ten words remain at either end of it.
     """
 
     span_sentences: int = 3
@@ -59,19 +66,39 @@ class SpanRule:
     def spans(self, content: bytes) -> tuple:
         """The halves of each span's hash, its offsets, and whether this text has it earlier."""
         text = content.decode(errors="replace")
-        bounds, words = self._sentences(text)
-        sentences = [" ".join(sentence).encode() for sentence in words]
-        runs = self._runs([0, *accumulate(map(len, words))])
-        hashes = [xxh3_128_digest(b" ".join(sentences[first:last])) for first, last in runs]
+        spans = sorted(self._sentence_spans(text) + self._word_spans(text))
+        hashes = [digest for _, _, digest in spans]
         halves, seen = np.frombuffer(b"".join(hashes), "<i8"), {}
         return (
             halves[0::2].copy(),
             halves[1::2].copy(),
-            [bounds[first] for first, _ in runs],
-            [bounds[last] for _, last in runs],
+            [start for start, _, _ in spans],
+            [end for _, end, _ in spans],
             [seen.setdefault(digest, place) < place for place, digest in enumerate(hashes)],
         )
 
+    def _sentence_spans(self, text: str) -> list[tuple[int, int, bytes]]:
+        """The offsets and hash of each span of sentences."""
+        bounds, words = self._sentences(text)
+        sentences = [" ".join(sentence).encode() for sentence in words]
+        return [
+            (bounds[first], bounds[last], xxh3_128_digest(b" ".join(sentences[first:last])))
+            for first, last in self._runs([0, *accumulate(map(len, words))])
+        ]
+
+    def _word_spans(self, text: str) -> list[tuple[int, int, bytes]]:
+        """The offsets and hash of the `ample_words` words after each break of the whole text.
+
+        The next word is hashed too but not cut, as the word after a passage is often equal by
+        chance. The seed keeps a span from repeating the span of sentences in the same place.
+        """
+        bounds, words = _words(text, 0, len(text))
+        return [
+            (bounds[first], bounds[last - 1], xxh3_128_digest(b" ".join(words[first:last]), seed=1))
+            for first in _breaks(words)
+            if (last := first + self.ample_words + 1) <= len(words)
+        ]
+
     def _sentences(self, text: str) -> tuple[list[int], list[list[str]]]:
         """The offsets between the sentences, both ends included, and the words of each."""
         first_word = len(text) - len(text.lstrip())
@@ -84,9 +111,10 @@ class SpanRule:
                 bounds.append(end)
                 words.append(sentence)
             else:
-                ends = [*_breaks(text, start, end), end]
-                bounds += ends
-                words += (text[left:right].split() for left, right in pairwise([start, *ends]))
+                offsets, encoded = _words(text, start, end)
+                ends = [*_breaks(encoded), len(sentence)]
+                bounds += (offsets[place] for place in ends)
+                words += (sentence[left:right] for left, right in pairwise([0, *ends]))
         return bounds, words
 
     def _runs(self, words_before: list[int]) -> list[tuple[int, int]]:
@@ -103,7 +131,7 @@ class SpanRule:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from each document (doc_id, text) the sentences of every span that occurred before.
+    """Cut from each document (doc_id, text) the words of every span that occurred before.
 
     The first occurrence is that in the least `doc_id`, and there the earliest. Adds the
     `removed` stretches (start, end) in code points of the old text, from 0 and without their
@@ -125,16 +153,25 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return cut.withColumn("row", row).select("row.*", *_ADDED)
 
 
-def _breaks(text: str, start: int, end: int) -> list[int]:
-    """Where to break a long sentence, so that equal words break alike wherever they stand.
+def _words(text: str, start: int, end: int) -> tuple[list[int], list[bytes]]:
+    """The offsets at which the words of a stretch start, followed by its end, and these words."""
+    stretch = text[start:end]
+    is_space = _IS_SPACE.take(code_points(" " + stretch), mode="clip")
+    offsets = start + np.flatnonzero(is_space[:-1] > is_space[1:])
+    return [*offsets.tolist(), end], list(map(str.encode, stretch.split()))
+
+
+def _breaks(words: list[bytes]) -> list[int]:
+    """Before which words to break a text, so that equal words break alike wherever they stand.
 
     Of any `_PIECE_WORDS` gaps in a row, the one whose two words hash lowest is a break (winnowing,
     after Schleimer, Wilkerson and Aiken, SIGMOD 2003).
     """
-    words = list(_WORD.finditer(text, start, end))
-    gaps = ngram_hashes(word_hashes([word[0].encode() for word in words]), 2)
+    if len(words) <= _PIECE_WORDS:
+        return []
+    gaps = ngram_hashes(word_hashes(words), 2)
     lowest = sliding_window_view(gaps, _PIECE_WORDS).argmin(axis=1)
-    return [words[gap + 1].start() for gap in np.unique(lowest + np.arange(len(lowest)))]
+    return (np.unique(lowest + np.arange(len(lowest))) + 1).tolist()
 
 
 def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -149,17 +186,24 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
     fields = F.arrays_zip("high", "low", "start", "end", "is_echo")
     spans = stage(hashed.select("doc_id", F.inline(fields)))
     distinct = spans.where("NOT is_echo")
-    holders = distinct.groupBy(*_HASH).agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")
-    )
-    shared, common = stage_counts(holders.where("n_docs > 1"), _HASH, "n_docs")
-    copied = sharded_join(distinct, shared, _HASH, common, "doc_id").where("doc_id > first_id")
-    repeated = copied.select(spans.columns).union(spans.where("is_echo"))
+    copied = [_copied(distinct.where(F.pmod("low", _PARTS) == part)) for part in range(_PARTS)]
+    echoes = spans.where("is_echo").select("doc_id", "start", "end")
+    repeated = reduce(DataFrame.union, copied, echoes)
     places = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("places")
     gathered = repeated.groupBy("doc_id").agg(places)
     return gathered.selectExpr("doc_id", "places.start AS starts", "places.end AS ends")
 
 
+def _copied(spans: DataFrame) -> DataFrame:
+    """The places (doc_id, start, end) of the spans that an earlier document has too, staged."""
+    holders = spans.groupBy(*_HASH).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")
+    )
+    shared, common = stage_counts(holders.where("n_docs > 1"), _HASH, "n_docs")
+    copied = sharded_join(spans, shared, _HASH, common, "doc_id").where("doc_id > first_id")
+    return stage(copied.select("doc_id", "start", "end"))
+
+
 def _cut(content: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple:
     """The text without some spans, the stretches that they form, and the length of these."""
     if starts is None:
