@@ -7,6 +7,7 @@ the menus of a host with a single page, so what a page itself marks as such is d
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,52 +27,40 @@ _ADDED = ("text", "n_chars", "n_template_blocks")
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's pages, and on what share of them, a template's subtree is found."""
+    """On how many of a host's pages, and on what share of them, a template's subtree is found.
+
+    One on `ample_pages` pages needs no share, as the menu of one section of a very large site.
+    """
 
     min_pages: int
     min_share: float
+    ample_pages: float = math.inf
 
     def holds(self, n_pages: Column, host_pages: Column) -> Column:
         """Whether a subtree on `n_pages` of a host's pages recurs that often."""
-        return (n_pages >= self.min_pages) & (n_pages >= self.min_share * host_pages)
+        is_common = (n_pages >= self.min_share * host_pages) | (n_pages >= self.ample_pages)
+        return (n_pages >= self.min_pages) & is_common
+
+
+_ANYWHERE = Recurrence(3, 0.05, ample_pages=1000)
+_IN_MAIN = Recurrence(10, 0.9, ample_pages=1000)
+_IN_ARTICLE = Recurrence(10, 0.9)
 
 
 def site_templates(
     pages: DataFrame,
-    anywhere: Recurrence = Recurrence(3, 0.05),
-    in_article: Recurrence = Recurrence(10, 0.9),
+    anywhere: Recurrence = _ANYWHERE,
+    in_article: Recurrence = _IN_ARTICLE,
+    in_main: Recurrence = _IN_MAIN,
 ) -> DataFrame:
-    """For each `host` of the pages (url, html), the hashes of the subtrees of its `template`.
+    """One row for each `host` of the pages (url, html) and hashed `subtree` of its template.
 
-    Authors repeat themselves too, so a subtree inside a marked article must recur far more often.
-    Pages with the same main text count once. The least share bounds a template's size by twenty
-    times the subtrees of the host's average page.
+    Authors repeat themselves too, so a subtree inside a marked article, or elsewhere in the marked
+    main part, must recur far more often. Pages with the same main text count once.
     """
-
-    def steps() -> DataFrame:
-        outlined = with_computed(
-            pages.select(_host(), "html").where("host IS NOT NULL"),
-            [utf8("html")],
-            each_row(_outline),
-            "content binary, subtrees array<long>",
-        )
-        copies = outlined.groupBy("host", "content")
-        distinct = stage(copies.agg(F.min("subtrees").alias("subtrees")))
-        sizes = SideTable.measure(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
-        counts = (
-            distinct.select("host", F.explode("subtrees").alias("subtree"))
-            .groupBy("host", "subtree")
-            .agg(F.count("*").alias("n_pages"))
-            .where(F.col("n_pages") >= min(anywhere.min_pages, in_article.min_pages))
-        )
-        counted = F.col("n_pages"), F.col("host_pages")
-        recurs = F.when(F.col("subtree") < 0, in_article.holds(*counted))
-        recurring = lookup(counts, sizes, ["host"], "subtree").where(
-            recurs.otherwise(anywhere.holds(*counted))
-        )
-        return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
-
-    return stage_outcome(pages.sparkSession, steps)
+    return stage_outcome(
+        pages.sparkSession, lambda: _templates(_outlines(pages), anywhere, in_article, in_main)
+    )
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -83,11 +72,18 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     broken markup is mended. A page without a host has no template. Repeated rows each get their
     text, and no rows give no rows.
     """
-    known = SideTable.measure(site_templates(pages) if templates is None else templates)
-    spread = F.xxhash64("url", "html").alias("spread")
-    hosted = wrapped(pages, F.coalesce(_host(), F.lit("")).alias("host"), spread, replaced=_ADDED)
+
+    def steps() -> DataFrame:
+        outlines = _outlines(pages)
+        known = SideTable.measure(_templates(outlines) if templates is None else templates)
+        subtrees = outlines.select("host", "page", F.explode("subtrees").alias("subtree"))
+        found = lookup(subtrees, known, ["host", "subtree"], "page")
+        return found.groupBy("page").agg(F.collect_set("subtree").alias("template"))
+
+    by_page = SideTable.measure(stage_outcome(pages.sparkSession, steps))
+    keyed = wrapped(pages, _page(), F.xxhash64("url").alias("spread"), replaced=_ADDED)
     extracted = with_computed(
-        lookup(hosted, known, ["host"], "spread", "left").select("row", "template"),
+        lookup(keyed, by_page, ["page"], "spread", "left").select("row", "template"),
         [utf8("row.html"), F.col("template")],
         each_row(_extract),
         "text string, n_chars long, n_template_blocks long",
@@ -99,9 +95,49 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
 
 
+def _page() -> Column:
+    return F.xxhash64(_host(), "html").alias("page")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """For each `page` with a `host`, the hashes of its main `content` and `subtrees`, staged."""
+    outlined = with_computed(
+        pages.select(_host(), _page(), F.col("html").alias("content")).where("host IS NOT NULL"),
+        [utf8("content")],
+        each_row(_outline),
+        "content binary, subtrees array<long>",
+    )
+    return stage(outlined)
+
+
+def _templates(
+    outlines: DataFrame,
+    anywhere: Recurrence = _ANYWHERE,
+    in_article: Recurrence = _IN_ARTICLE,
+    in_main: Recurrence = _IN_MAIN,
+) -> DataFrame:
+    distinct = stage(outlines.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
+    sizes = SideTable.measure(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
+    counts = (
+        distinct.select("host", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= min(rule.min_pages for rule in (anywhere, in_article, in_main)))
+    )
+    counted = F.col("n_pages"), F.col("host_pages")
+    recurs = (
+        F.when(F.col("subtree") >= 0, anywhere.holds(*counted))
+        .when(F.col("subtree") % 2 == 0, in_article.holds(*counted))
+        .otherwise(in_main.holds(*counted))
+    )
+    return lookup(counts, sizes, ["host"], "subtree").where(recurs).select("host", "subtree")
+
+
 def _subtree(element: Element) -> int:
-    """The key by which a subtree is counted, negative inside a marked article."""
-    return ~element.digest if element.in_content or element.is_content else element.digest
+    """The key by which a subtree is counted: negative in marked content, and even in an article."""
+    if not (element.in_content or element.is_content):
+        return element.digest
+    return ~((element.digest & ~1) | element.in_article)
 
 
 def _layout(page: Page) -> tuple[Element, list[Element]]:

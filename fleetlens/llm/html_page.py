@@ -53,6 +53,7 @@ class Element:
     is_chrome: bool = False
     is_content: bool = False
     in_content: bool = False
+    in_article: bool = False
     has_headline: bool = False
     end: int = 0
     n_chars: int = 0
@@ -132,6 +133,7 @@ class Page(HTMLParser):
         parent = self._open[-1]
         element = Element(tag, len(self.pieces), has_headline=tag == "h1")
         element.in_content = parent.in_content or parent.is_content
+        element.in_article = parent.in_article or tag == "article"
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or "hidden" in attributes
         element.is_content = tag in ("article", "main") or attributes.get("role") == "main"
         in_code = self._n_open["pre"] or self._n_open["code"]

@@ -47,6 +47,18 @@ def test_inside_an_article_only_what_nearly_every_page_has_is_template(spark):
     assert texts_of(extract_text(crawl)) == ["\n".join(body) for body in bodies]
 
 
+def test_a_section_of_a_large_host_loses_its_template_whatever_its_share(spark):
+    sections = [
+        ("<div>Section menu</div><p>Story {}", "Story {}"),
+        ("<main><p>Story {}<div>Tell a friend</div></main>", "Story {}"),
+        ("<article><p>Story {}<p>A pet phrase.</article>", "Story {}\nA pet phrase."),
+    ]
+    site = list(enumerate(sections * 1000 + [("<p>Story {}", "Story {}")] * 18_000))
+    crawl = pages(spark, [("http://big.example/", html.format(n)) for n, (html, _) in site])
+    expected = {(n, text.format(n)) for n, (_, text) in site}
+    assert not expected.symmetric_difference(rows(extract_text(crawl), "page_id", "text"))
+
+
 MARKUP = {
     None: "",
     "": "",
