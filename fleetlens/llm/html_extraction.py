@@ -23,6 +23,7 @@ from fleetlens.scale.side_table import SideTable
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _ADDED = ("text", "n_chars", "n_template_blocks")
+_PROSE = {"h2", "h3", "h4", "h5", "h6", "p"}
 
 
 @dataclass(frozen=True)
@@ -140,40 +141,51 @@ def _subtree(element: Element) -> int:
     return ~((element.digest & ~1) | element.in_article)
 
 
-def _layout(page: Page) -> tuple[Element, list[Element]]:
-    """The element that holds the main text, and those that the page marks as other things."""
+def _main_text(page: Page, recurring: list[Element]) -> str:
+    """The text that is left without the `recurring` blocks and those marked as other things.
+
+    It is narrowed to a marked element only if that holds the headline and most of this text. An
+    article with a sibling that has a heading or paragraph of its own is just one part of the body.
+    """
 
     def wraps_article(element: Element) -> bool:
         return element.has_headline and 2 * element.n_chars > page.whole.n_chars
 
     chrome = [each for each in page.elements if each.is_chrome and not wraps_article(each)]
+    removed = chrome + recurring
     steps = np.zeros(len(page.pieces) + 1, int)
-    for element in chrome:
+    for element in removed:
         steps[element.start] += 1
         steps[element.end] -= 1
-    free_before = np.append(0, np.cumsum(np.cumsum(steps) == 0))
+    lengths = [len(piece.strip()) for piece in page.pieces]
+    left_before = [0, *np.cumsum((np.cumsum(steps)[:-1] == 0) * lengths).tolist()]
+
+    def n_left(element: Element) -> int:
+        return left_before[element.end] - left_before[element.start]
+
+    left = list(filter(n_left, page.elements))
+    body = [each for each in left if each.tag == "h1" or each.in_article and each.tag in _PROSE]
+    if not any(element.tag == "h1" for element in body):
+        return page.text(page.whole, removed)
+    start, end = min(each.start for each in body), max(each.end for each in body)
     marked = [
         element
-        for element in page.elements
-        if element.is_content and free_before[element.end] > free_before[element.start]
+        for element in left
+        if element.is_content
+        and element.start <= start <= end <= element.end
+        and 2 * n_left(element) > left_before[-1]
     ]
-    root = max(
-        marked,
-        key=lambda element: (element.has_headline, element.tag == "article", element.n_chars),
-        default=page.whole,
-    )
-    return root, chrome
+    return page.text(min(marked, key=n_left, default=page.whole), removed)
 
 
 def _outline(html: bytes) -> tuple:
     page = Page(html.decode(errors="replace"))
-    content = xxh3_128_digest(page.text(*_layout(page)).encode())
+    content = xxh3_128_digest(_main_text(page, []).encode())
     return content, sorted(set(map(_subtree, page.blocks())))
 
 
 def _extract(html: bytes, template: list[int] | None) -> tuple:
     page, known = Page(html.decode(errors="replace")), set(template or ())
-    root, chrome = _layout(page)
     recurring = [element for element in page.blocks() if _subtree(element) in known]
-    text = page.text(root, chrome + recurring)
+    text = _main_text(page, recurring)
     return text, len(text), len(recurring)

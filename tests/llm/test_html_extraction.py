@@ -59,6 +59,19 @@ def test_a_section_of_a_large_host_loses_its_template_whatever_its_share(spark):
     assert not expected.symmetric_difference(rows(extract_text(crawl), "page_id", "text"))
 
 
+def test_a_page_is_narrowed_only_to_what_holds_its_headline_and_most_of_its_text(spark):
+    bodies = {
+        "<article>One</article><article>Two</article><article>Three</article>": "One\nTwo\nThree",
+        "<main><p>The whole long body<article>Teaser</article>": "The whole long body\nTeaser",
+        "<article><h1>Head</h1></article><div>The body follows</div>": "Head\nThe body follows",
+        "<article><h1>Head</h1><p>Long part</article><article><p>End": "Head\nLong part\nEnd",
+        "<h1>Head</h1><article>The whole long body</article>": "Head\nThe whole long body",
+        "<nav>A very long menu</nav>Out<article><h1>Head</h1>Body</article>": "Head\nBody",
+    }
+    crawl = pages(spark, [(None, html) for html in bodies])
+    assert texts_of(extract_text(crawl)) == list(bodies.values())
+
+
 MARKUP = {
     None: "",
     "": "",
