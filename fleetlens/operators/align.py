@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.arrow import with_columns
 from fleetlens.functions.times import minute_of
-from fleetlens.operators.series import Series
+from fleetlens.operators.series import TIME_ORDER, Series, extended
 from fleetlens.registry import ALL, METRICSETS
 from fleetlens.scale.copies import salted_join
 from fleetlens.scale.limits import spread_over_cores
@@ -14,6 +19,9 @@ from fleetlens.scale.side_table import SideTable
 
 HOST_MINUTE = ("minute", "hostname")
 
+_SAMPLE = ("feature_set", "sample_id", "ts", "readings", "present")
+_MEMBER = "struct(sample_id, readings, present)"
+
 
 def latest_of(name: str, value: str) -> Column:
     """Aggregate: the SQL expression `value` for one set's latest sample, by time and then id."""
@@ -44,7 +52,7 @@ def complete_minutes(samples: DataFrame, **also: Column) -> DataFrame:
     if "minute" not in samples.columns:
         samples = samples.withColumn("minute", minute_of("ts"))
     minutes = samples.groupBy(*HOST_MINUTE).agg(
-        *(latest_of(n, "struct(sample_id, readings, present)").alias(n) for n in METRICSETS),
+        *(latest_of(n, _MEMBER).alias(n) for n in METRICSETS),
         *(aggregate.alias(name) for name, aggregate in also.items()),
     )
     return minutes.dropna(subset=list(METRICSETS))
@@ -65,10 +73,53 @@ def samples_of_minutes(minutes: DataFrame) -> DataFrame:
     return minutes.selectExpr("hostname", f"inline(array({six}))")
 
 
-def with_all_set(series: Series, **also: Column) -> Series:
-    """The five metricsets and ALL. An ALL series is never longer than those it is made of."""
-    aligned = align_metricsets(series.samples, **also)
-    return series.transform(lambda samples: samples.select(*aligned.columns).unionByName(aligned))
+def with_all_set(series: Series) -> Series:
+    """The five metricsets and ALL, from one scan. No ALL series is longer than its members."""
+    own, joint = (f"struct({', '.join(fields)})" for fields in (_SAMPLE, _all_sample()))
+    emitted = f"inline(if(completes_minute, array({own}, {joint}), array({own})))"
+    return series.transform(lambda _: _walk_minutes(series).selectExpr("hostname", emitted))
+
+
+def all_samples(series: Series) -> DataFrame:
+    """Only the ALL samples of `with_all_set`: the rows of `align_metricsets`, for a batch job."""
+    return _walk_minutes(series).where("completes_minute").selectExpr("hostname", *_all_sample())
+
+
+def _walk_minutes(series: Series) -> DataFrame:
+    """Each sample beside the latest five of its host's minute up to it.
+
+    The last sample of a minute that has all five `completes_minute`. Rows are sorted only after
+    their one shuffle, and none is gathered in a list.
+    """
+    samples = series.samples.select("hostname", *_SAMPLE, minute_of("ts").alias("minute"))
+    group = list(HOST_MINUTE)
+    if series.hot:
+        schema = extended(samples, samples.columns, "leads boolean")
+        marked = samples.mapInArrow(_mark_latest, schema)
+        samples = marked.withColumn("apart", F.expr("if(leads, NULL, sample_id)"))
+        group.append("apart")
+    in_order = Window.partitionBy(*group).orderBy(*TIME_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    members = {name: F.expr(f"if(feature_set = '{name}', {_MEMBER}, NULL)") for name in METRICSETS}
+    latest = (F.last(member, True).over(so_far).alias(name) for name, member in members.items())
+    walked = samples.select("*", *latest, F.lead("ts").over(in_order).alias("next_ts"))
+    has_all = " AND ".join(f"{name} IS NOT NULL" for name in METRICSETS)
+    return walked.withColumn("completes_minute", F.expr(f"next_ts IS NULL AND {has_all}"))
+
+
+def _mark_latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the sample that `leads` its host, minute and set within each batch.
+
+    No other can be part of an ALL sample, so the rest of a crowded minute can go to any task.
+    """
+    keys = [*HOST_MINUTE, "feature_set"]
+    for samples in map(pa.table, batches):
+        places = np.arange(len(samples))
+        numbered = samples.select([*keys, *TIME_ORDER]).append_column("place", pa.array(places))
+        in_order = numbered.sort_by([(name, "ascending") for name in TIME_ORDER])
+        latest = in_order.group_by(keys, use_threads=False).aggregate([("place", "last")])
+        leads = np.isin(places, latest["place_last"].to_numpy())
+        yield from with_columns(samples, {"leads": leads}).to_batches()
 
 
 def align_every_combination(samples: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.functions.arrow import to_matrix, with_columns
+from fleetlens.functions.arrow import with_columns
 from fleetlens.policy import FETCH_ROWS, ForestParams
 from fleetlens.scale.hot_keys import HotKeys, find_hot_keys
 from fleetlens.scale.limits import spread_over_cores, task_rows
-from fleetlens.scale.ordering import with_positions
+from fleetlens.scale.ordering import positions_in_ranges, with_positions
+from fleetlens.scale.prefix_scan import Merge, as_state, prefix_scan
 from fleetlens.scale.scratch import stage
 
 SERIES = ("hostname", "feature_set")
@@ -86,71 +87,92 @@ def subsample_series(series: Series, params: ForestParams = ForestParams()) -> D
     return numbered.where(F.col("draw") <= params.max_samples)
 
 
+@dataclass(frozen=True)
+class Carry:
+    """What a routine needs to know of the rest of its series, as a state of a few numbers.
+
+    `summarize` gives the state of a stretch of samples. `merge` gives that of two stretches in a
+    row from theirs. It must be associative, but may depend on their order. Totals, means, fits,
+    last known values and linear recurrences all take this form.
+    """
+
+    summarize: Callable[[pa.Table], Sequence[float]]
+    merge: Merge
+
+
 def apply_per_series(
     series: Series,
-    routine: Callable[[pa.Table], Columns],
+    routine: Callable[[pa.Table, np.ndarray | None, np.ndarray], Columns],
     added: str,
-    history: int | None = None,
+    carry: Carry,
     keep: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """Run `routine` over every series in time order, and keep the columns that it adds.
 
-    The routine gets an Arrow table of a whole series, with each sample's `position`, and returns
-    one array for each column declared in `added`. So the series must fit in a task, unless the
-    routine declares how it may be split: by `apply_with_summaries`, or by its `history`, the number
-    of earlier samples that can affect a result. A long series then runs as stretches side by side,
-    each preceded by that many samples, whose own results are discarded.
+    The routine gets an Arrow table of consecutive samples with their `position`, the state of all
+    samples before them, None if there are none, and the state of the whole series. It returns one
+    array for each column declared in `added`.
+
+    An ordinary series is a single stretch. A hot one is cut into many, which are summarized side
+    by side, get their two states from a prefix scan, and then run side by side.
     """
-    length = max(task_rows(series.samples.sparkSession), history or 0)
-    own = f"(position - 1) div {length}"
-    last = f"(least(position + {history}, n_rows) - 1) div {length}"
-    stretch = F.lit(0) if history is None else F.expr(f"explode(sequence({own}, {last}))")
-    rows = order_series(series).withColumn("stretch", stretch)
-    kept = [*series.keys, *keep, "position"]
+    kept, group = [*series.keys, *keep, "position"], [*series.keys, "stretch"]
 
-    def run(key: tuple[pa.Scalar, ...], samples: pa.Table) -> pa.Table:
+    def run_whole(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("position")
-        lead_in = key[-1].as_py() * length + 1 - samples["position"][0].as_py()
-        return with_columns(samples.select(kept), routine(samples)).slice(lead_in)
-
-    return _by_stretch(rows, series).applyInArrow(run, extended(rows, kept, added))
+        whole = np.array(carry.summarize(samples), float)
+        return with_columns(samples.select(kept), routine(samples, None, whole))
 
+    def summarize(samples: pa.Table) -> pa.Table:
+        state = np.array([carry.summarize(samples.sort_by("position"))], float)
+        return with_columns(samples.select(group).slice(0, 1), {"state": state})
 
-def apply_with_summaries(
+    def run_stretch(samples: pa.Table, known: pa.Table) -> pa.Table:
+        samples = samples.sort_by("position")
+        states = as_state(known["before"][0]), as_state(known["whole"][0])
+        return with_columns(samples.select(kept), routine(samples, *states))
+
+    ordinary, long = series.samples, None
+    if series.hot:
+        ordinary, long = series.hot.stage_apart(series.samples, "sample_id")
+    rows = order_series(Series(ordinary, None, series.keys))
+    schema = extended(rows, kept, added)
+    results = rows.groupBy(*series.keys).applyInArrow(run_whole, schema)
+    if long is None:
+        return results
+
+    stretch = F.expr(f"(position - 1) div {task_rows(long.sparkSession)}")
+    rows = stage(positions_in_ranges(long, series.keys, TIME_ORDER).withColumn("stretch", stretch))
+    stretches = _by_stretch(rows, series)
+    states = stretches.applyInArrow(summarize, extended(rows, group, "state array<double>"))
+    known = _by_stretch(prefix_scan(states, series.keys, "stretch", carry.merge), series)
+    return results.union(stretches.cogroup(known).applyInArrow(run_stretch, schema))
+
+
+def apply_with_history(
     series: Series,
-    summarize: Callable[[pa.Table], Sequence[float]],
-    routine: Callable[[pa.Table, np.ndarray, int], Columns],
+    routine: Callable[[pa.Table], Columns],
     added: str,
+    history: int,
     keep: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
-    """Like `apply_per_series`, for a routine that needs all of a series of any length.
+    """Like `apply_per_series`, for a routine that looks back `history` samples and has no state.
 
-    A first pass has `summarize` reduce each stretch to a few numbers, such as a count and a sum.
-    The routine then gets one stretch, a matrix with the summaries of all the series' stretches in
-    time order, and the row of its own. Means, fits and running totals all take this form.
+    A long series runs as stretches side by side, each preceded by that many samples, whose own
+    results are discarded.
     """
-    length = task_rows(series.samples.sparkSession)
-    rows = stage(order_series(series).withColumn("stretch", F.expr(f"(position - 1) div {length}")))
-    group, kept = [*series.keys, "stretch"], [*series.keys, *keep, "position"]
-
-    def reduce(samples: pa.Table) -> pa.Table:
-        summary = np.array([summarize(samples.sort_by("position"))], float)
-        return with_columns(samples.select(group).slice(0, 1), {"summary": summary})
+    length = max(task_rows(series.samples.sparkSession), history)
+    own = f"(position - 1) div {length}"
+    last = f"(least(position + {history}, n_rows) - 1) div {length}"
+    rows = order_series(series).withColumn("stretch", F.expr(f"explode(sequence({own}, {last}))"))
+    kept = [*series.keys, *keep, "position"]
 
-    def run(key: tuple[pa.Scalar, ...], samples: pa.Table, known: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("position")
-        summaries = to_matrix(pa.chunked_array([known["summaries"][0].values]))
-        return with_columns(samples.select(kept), routine(samples, summaries, key[-1].as_py()))
-
-    for_each_stretch = (
-        _by_stretch(rows, series)
-        .applyInArrow(reduce, extended(rows, group, "summary array<double>"))
-        .groupBy(*series.keys)
-        .agg(F.sort_array(F.collect_list(F.struct("stretch", "summary"))).alias("each"))
-        .selectExpr(*series.keys, "explode(each.stretch) AS stretch", "each.summary AS summaries")
-    )
-    both = _by_stretch(rows, series).cogroup(_by_stretch(for_each_stretch, series))
-    return both.applyInArrow(run, extended(rows, kept, added))
+        lead_in = key[-1].as_py() * length + 1 - samples["position"][0].as_py()
+        return with_columns(samples.select(kept), routine(samples)).slice(lead_in)
+
+    return _by_stretch(rows, series).applyInArrow(run, extended(rows, kept, added))
 
 
 def _by_stretch(rows: DataFrame, series: Series) -> GroupedData:

@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
-import math
-import sys
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlens.functions.arrow import to_matrix
-from fleetlens.operators.series import Series, apply_per_series
+from fleetlens.operators.series import Carry, Columns, Series, apply_per_series
 
 
-def fading_history(weight: float) -> int:
-    """The number of samples after which even the largest double has faded below the smallest."""
-    span_of_doubles = math.log(sys.float_info.max) - math.log(math.ulp(0.0))
-    return 0 if weight == 1 else math.ceil(span_of_doubles / -math.log1p(-weight))
+def smooth_series(series: Series, weight: float = 0.1) -> DataFrame:
+    """Add `smoothed`: `weight` times a complete sample plus the rest times the previous result.
 
+    A stretch turns the level before it into `fading` times that level plus its own `gain`. Its
+    state has these two, and the level that it ends on if it begins the series.
+    """
 
-def smooth_series(series: Series, weight: float = 0.1) -> DataFrame:
-    """Add `smoothed`: `weight` times a complete sample plus the rest times the previous result."""
+    def summarize(samples: pa.Table) -> np.ndarray:
+        values = _values(samples)
+        fading = (1 - weight) ** len(values)
+        gain = weight * (1 - weight) ** np.arange(len(values))[::-1] @ values
+        return np.concatenate([np.full_like(gain, fading), gain, fading * values[0] + gain])
+
+    def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        fading, gain, _ = second.reshape(3, -1)
+        return (fading * first.reshape(3, -1) + [np.zeros_like(gain), gain, gain]).ravel()
+
+    def smooth(samples: pa.Table, before: np.ndarray | None, _: np.ndarray) -> Columns:
+        level = [] if before is None else before.reshape(3, -1)[2:]
+        values = pd.DataFrame(np.vstack([*level, _values(samples)]))
+        return {"smoothed": values.ewm(alpha=weight, adjust=False).mean().to_numpy()[len(level) :]}
+
+    return apply_per_series(series, smooth, "smoothed array<double>", Carry(summarize, merge))
 
-    def smooth(samples: pa.Table) -> dict[str, np.ndarray]:
-        readings = to_matrix(samples["readings"])
-        values = pd.DataFrame(readings[:, np.isfinite(readings[0])])
-        return {"smoothed": values.ewm(alpha=weight, adjust=False).mean().to_numpy()}
 
-    return apply_per_series(series, smooth, "smoothed array<double>", fading_history(weight))
+def _values(samples: pa.Table) -> np.ndarray:
+    readings = to_matrix(samples["readings"])
+    return readings[:, np.isfinite(readings[0])]

@@ -71,7 +71,7 @@ def apply_per_series(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def align_metricsets(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The ALL samples of the last 30 days: one per host and complete minute."""
-    aligned = align.align_metricsets(_recent_series(spark, data_dir, now).samples)
+    aligned = align.all_samples(_recent_series(spark, data_dir, now))
     return samples.feature_columns(aligned).select(
         "hostname", F.col("ts").alias("minute"), "sample_id", "feature_names", "features"
     )

@@ -111,6 +111,12 @@ def with_positions(
     return counted.drop("one").withColumnsRenamed({"running": "position", "total": "n_rows"})
 
 
+def positions_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Like `with_positions`, for rows of which any group may be hot. They are read twice."""
+    counted = _in_ranges(rows.withColumn("one", F.lit(1)), keys, order, "one", F.sum, _ADD)
+    return counted.drop("one").withColumnsRenamed({"running": "position", "total": "n_rows"})
+
+
 def exact_quantile(value: str, fraction: Column) -> Column:
     """Aggregate: the linearly interpolated quantile of `value`.
 

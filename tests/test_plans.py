@@ -76,3 +76,10 @@ def test_top_rows_are_cut_before_their_shuffle(plan_of, query):
 def test_generated_methods_are_short_enough_to_be_compiled(plan_of, query):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
     assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize("query", [samples.align_metricsets, training.analyze_fleet])
+def test_alignment_scans_the_samples_once_and_shuffles_them_unsorted(plan_of, query):
+    plan = plan_of(query)
+    assert len(re.findall("FileScan .*readings", plan)) == 1
+    assert "Sort" not in plan.partition("Exchange hashpartitioning(minute")[2] != ""
