@@ -48,13 +48,16 @@ def measure_versions(versions: DataFrame, **facts: Column) -> SideTable:
 
 
 def pick_versions(models: DataFrame, versions: SideTable) -> DataFrame:
-    """The whole models of some versions. Unless these are very many, no tree is shuffled.
+    """The whole models of some versions.
 
-    Of a store, only the folders of the runs that trained them are read.
+    Of a store, only the folders of the runs that trained them are read, and no tree is shuffled.
     """
     if "run_day" in models.columns:
         models = models.where(F.col("run_day").isin(versions.facts["run_days"]))
-    return models.join(versions.select(*VERSION).hinted(), list(VERSION), "left_semi")
+    wanted = versions.select("hostname AS host", "feature_set AS of_set", "trained_at AS time")
+    # As a third equality, the time would make Spark shuffle what is bucketed by the other two.
+    is_wanted = "hostname = host AND feature_set = of_set AND trained_at BETWEEN time AND time"
+    return models.join(wanted.hinted(), F.expr(is_wanted), "left_semi")
 
 
 def current_models(models: DataFrame) -> DataFrame:
@@ -100,8 +103,10 @@ def attach_models(
 
 def scorable_samples(samples: DataFrame, models: DataFrame, hosts: DataFrame) -> DataFrame:
     """The samples of all six sets that scoring would give a score, found without any tree."""
-    needs = _versions_in_use(samples, models, hosts).select(*SERIES, "needed")
-    return keep_usable(with_all_set(Series(keep_usable(samples, needs), None)).samples, needs)
+    versions = _versions_in_use(samples, models, hosts)
+    needs = versions.select(*SERIES, "needed")
+    hot = hot_keys_among(versions, ["hostname"], "n_samples")
+    return keep_usable(with_all_set(Series(keep_usable(samples, needs), hot)).samples, needs)
 
 
 def _score_group(samples: pa.Table, models: pa.Table, kept: Sequence[str]) -> pa.Table:
@@ -142,17 +147,17 @@ def score_samples(series: Series, models: DataFrame, keep: Sequence[str] = TIME_
     if series.hot:
         samples, models = series.hot.scatter(samples, "sample_id"), series.hot.replicate(models)
         group.append("shard")
-    samples = samples.select(*dict.fromkeys([*group, *keep, "readings"]))
-    raw_scores = (
-        spread_over_cores(samples, *group)
-        .groupBy(*group)
-        .cogroup(spread_over_cores(models, *group).groupBy(*group))
-        .applyInArrow(
-            lambda left, right: _score_group(left, right, kept),
-            extended(samples, kept, _RAW_SCORE),
-        )
-    )
-    return label_samples(raw_scores)
+    dealt = (spread_over_cores(rows, *group) for rows in (samples, models))
+    return _score_cogrouped(*dealt, group, kept)
+
+
+def _score_cogrouped(
+    samples: DataFrame, models: DataFrame, group: Sequence[str], kept: Sequence[str]
+) -> DataFrame:
+    samples = samples.select(*dict.fromkeys([*group, *kept, "readings"]))
+    met = samples.groupBy(*group).cogroup(models.select(*group, *_SCORING_FIELDS).groupBy(*group))
+    schema = extended(samples, kept, _RAW_SCORE)
+    return label_samples(met.applyInArrow(lambda rows, own: _score_group(rows, own, kept), schema))
 
 
 def score_few_samples(
@@ -160,18 +165,19 @@ def score_few_samples(
 ) -> DataFrame:
     """Like `score_samples`, for a few minutes of samples, which weigh far less than the forests.
 
-    If the `source` that they come from is small, they are broadcast to the tasks that read the
-    models, and only the forests of hot series move. With their ALL samples they are at most twice
-    its size.
+    So the samples go to the tasks that read the models, and only the forests of hot series move.
+    They are broadcast if the `source` that they come from is small; with their ALL samples they are
+    at most twice its size. Otherwise they are shuffled to the buckets of the model store.
     """
-    if not source.is_small:
-        return score_samples(series, models, keep)
     if hot := series.hot:
         ordinary, crowded = hot.stage_apart(series.samples, "sample_id")
-        hot_models = models.join(hot.shards.hinted(), list(hot.keys), "left_semi")
+        hot_series = SideTable.measure(crowded.select(*SERIES).distinct())
+        hot_models = models.join(hot_series.hinted(), list(SERIES), "left_semi")
         in_place = score_few_samples(Series(ordinary, None, series.keys), models, source, keep)
         return in_place.union(score_samples(Series(crowded, hot, series.keys), hot_models, keep))
     keys, kept = list(series.keys), [*series.keys, *keep]
+    if not source.is_small:
+        return _score_cogrouped(series.samples, models, keys, kept)
     sample = F.struct(*dict.fromkeys([*kept, "readings"]))
     packed = series.samples.groupBy(*keys).agg(F.collect_list(sample).alias("samples"))
 
@@ -195,21 +201,25 @@ def score_all_sets(
     return score_samples(with_all_set(series), needed_models)
 
 
-def combine_scores(scores: DataFrame) -> DataFrame:
-    """One row per host and minute with six scores and labels: ALL's, and its five members'."""
+def combine_scores(scores: DataFrame, **also: Column) -> DataFrame:
+    """One row per host and minute with six scores and labels: ALL's, and its five members'.
+
+    `also` names further aggregates over the minute's scores.
+    """
+    six = (latest_of(name, "score").alias(SCORE_OF[name]) for name in FEATURE_SETS)
     minutes = (
         scores.withColumn("minute", minute_of("ts"))
         .groupBy(*HOST_MINUTE)
-        .agg(*(latest_of(name, "score").alias(SCORE_OF[name]) for name in FEATURE_SETS))
+        .agg(*six, *(aggregate.alias(name) for name, aggregate in also.items()))
         .dropna(subset=list(SCORE_OF.values()))
     )
-    return score_columns(minutes)
+    return score_columns(minutes, *also)
 
 
-def score_columns(minutes: DataFrame) -> DataFrame:
-    """Keep the host, the minute as `ts`, and each set's score with its label."""
+def score_columns(minutes: DataFrame, *also: str) -> DataFrame:
+    """Keep the host, the minute as `ts`, each set's score with its label, and any named columns."""
     labelled = minutes.withColumns({LABEL_OF[n]: label(SCORE_OF[n]) for n in FEATURE_SETS})
-    return labelled.select("hostname", F.col("minute").alias("ts"), *SCORE_COLUMNS)
+    return labelled.select("hostname", F.col("minute").alias("ts"), *SCORE_COLUMNS, *also)
 
 
 def score_documents(minutes: DataFrame, run_day: Column) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.feed import last_deliveries, parse_feed, rejected_lines
+from fleetlens.scale.joins import measure_keys
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.documents import DocumentStore
@@ -37,27 +39,65 @@ def quarantine_feed(lines: DataFrame, quarantine: Table) -> FeedCounts:
     return _set_aside(stage(checked), quarantine)
 
 
-def ingest_feed(lines: DataFrame, store: DocumentStore, quarantine: Table) -> FeedCounts:
+def ingest_feed(
+    lines: DataFrame, store: DocumentStore, quarantine: Table, corrections: Table | None = None
+) -> FeedCounts:
     """Store the last delivery of each document, and set unusable lines aside.
 
-    Both tables are written by key, so loading the same lines again changes nothing. A document
-    that an earlier run has stored stays as it is; `merge_feed` replaces those, in a copy.
+    All tables are written by key, so loading the same lines again changes nothing. New documents
+    are appended, but changing a stored one takes a new edition of the store. A load that runs every
+    few minutes therefore leaves such deliveries in `corrections`, for `merge_corrections`.
     """
+
+    def load() -> None:
+        if corrections is None:
+            store.merge(last_deliveries(parsed))
+            return
+        documents = stage(last_deliveries(parsed))
+        stored = stage(store.find(documents))
+        outdated = stored.exceptAll(documents.select(stored.columns))
+        store.table.append(documents.join(stored, "doc_id", "left_anti"))
+        if corrections.add_missing(documents.join(outdated, "doc_id", "left_semi"), ["line_id"]):
+            log.info("feed: corrections wait in %s for the next merge", corrections.path)
+
     parsed = stage(parse_feed(lines))
-    counts, _ = concurrently(
-        lines.sparkSession,
-        lambda: _set_aside(parsed, quarantine),
-        lambda: store.merge(last_deliveries(parsed), or_keep=True),
-    )
+    counts, _ = concurrently(lines.sparkSession, lambda: _set_aside(parsed, quarantine), load)
     return counts
 
 
+def hold_for_merge(lines: DataFrame, corrections: Table) -> None:
+    """Let the last valid delivery of each document wait for `merge_corrections`, new or not."""
+    corrections.add_missing(stage(last_deliveries(stage(parse_feed(lines)))), ["line_id"])
+
+
+def merge_corrections(
+    corrections: Table, store: DocumentStore, prepare: Callable[[DataFrame], object] | None = None
+) -> None:
+    """Upsert the last waiting delivery of each document. They then wait no longer.
+
+    `prepare` is called with those documents while the store still holds their old versions.
+    """
+    waiting = corrections.read()
+    lines = measure_keys(waiting.select("line_id"))
+    if not lines.facts["n"]:
+        return
+    documents = stage(last_deliveries(waiting.withColumn("reason", F.lit(None))))
+    if prepare:
+        prepare(documents)
+    store.merge(documents)
+    corrections.republish(
+        lambda rows: rows.join(lines.hinted(), "line_id", "left_anti"),
+        f"merged {lines.facts['checksum']}",
+    )
+
+
 def merge_feed(lines: DataFrame, store: DocumentStore) -> DataFrame:
-    """Upsert valid lines by id. Gives the merged store, with each document's `action`."""
+    """Upsert valid lines by id. Gives the merged store, with each document's `action`.
+
+    Replacements appear all at once, so a document that changes days is never in both or neither.
+    """
     documents = stage(last_deliveries(stage(parse_feed(lines))))
-    delivered = SideTable.measure(documents.select("doc_id"))
-    stored = store.read().select("doc_id", F.lit("replaced").alias("action"))
-    replaced = stored.join(delivered.hinted(), "doc_id")
-    actions = SideTable.measure(delivered.rows.join(replaced, "doc_id", "left").fillna("inserted"))
-    store.merge(documents)
+    replaced = store.merge(documents).withColumn("action", F.lit("replaced"))
+    delivered = documents.select("doc_id").join(replaced, "doc_id", "left")
+    actions = SideTable.measure(delivered.fillna({"action": "inserted"}))
     return store.read().join(actions.hinted(), "doc_id", "left").fillna({"action": "kept"})

@@ -22,7 +22,7 @@ def _text(path: str) -> str:
     return f"if(json_type(body, '$.{path}') = 'VARCHAR', body ->> '$.{path}', NULL)"
 
 
-_LINES = f"""{WITH},
+WITH_LINES = f"""{WITH},
 fields AS (
     SELECT line_id, make_timestamp(epoch_us(received_at)) AS received_at, payload, body,
            {_text("_id")} AS doc_id, {_text('"@timestamp"')} AS written,
@@ -41,15 +41,15 @@ lines AS (
 last_lines AS (SELECT DISTINCT ON (doc_id) * FROM lines WHERE reason IS NULL ORDER BY line_id DESC)
 """
 
-INGEST_FEED = f"""{_LINES}
+INGEST_FEED = f"""{WITH_LINES}
 SELECT doc_id, index_day, ts, hostname, metricset, aim_of_use, raw AS feature_values FROM last_lines
 """
 
-QUARANTINE_FEED = f"""{_LINES}
+QUARANTINE_FEED = f"""{WITH_LINES}
 SELECT line_id, received_at, reason, payload FROM lines WHERE reason IS NOT NULL
 """
 
-MERGE_FEED = f"""{_LINES},
+MERGE_FEED = f"""{WITH_LINES},
 merged AS (
     SELECT doc_id, if(doc_id IN (SELECT doc_id FROM docs), 'replaced', 'inserted') AS action,
            index_day, ts, hostname, metricset, raw
@@ -61,7 +61,7 @@ SELECT * EXCLUDE (raw, finite), len(finite)::INT AS n_values, list_sum(finite) A
 FROM (SELECT *, [value FOR value IN raw IF isfinite(value)] AS finite FROM merged)
 """
 
-STREAM_INGEST_FEED = f"""{_LINES}
+STREAM_INGEST_FEED = f"""{WITH_LINES}
 SELECT DISTINCT ON (doc_id)
        doc_id, line_id, index_day, ts, hostname, metricset, list_count(raw)::INT AS n_values
 FROM lines WHERE reason IS NULL ORDER BY line_id

@@ -6,19 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.functions.times import instant, minute_of, scoring_start
+from fleetlens.functions.times import as_utc, minute_of, scoring_start, utc_date
+from fleetlens.operators.feed import last_deliveries, parse_feed
 from fleetlens.operators.samples import as_documents, filter_lookback, select_features
 from fleetlens.operators.scaler import apply_scaler
 from fleetlens.operators.scoring import (
+    combine_scores,
     current_versions,
-    detect_alerts,
     scorable_samples,
     score_all_sets,
+    score_documents,
 )
 from fleetlens.operators.series import SERIES
-from fleetlens.plans import refinement, scoring, transfer
+from fleetlens.plans import refinement, rescoring, scoring, transfer
 from fleetlens.queries.snapshot import NOW, Snapshot
-from fleetlens.reports import alerts, detection, models, quality
+from fleetlens.reports import alerts, detection, incidents, models, quality
 from fleetlens.scale.scratch import scratch_path, stage
 from fleetlens.sources import schemas
 from fleetlens.sources.place import Place
@@ -46,8 +48,7 @@ def deliver_plain_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW
     targets = {name: Place(f"{root}/{name}") for name in ("main", "mirror")}
     for name, target in targets.items():
         target.write(snapshot.table(f"alerts_{name}"))
-    _, scores = scoring.score_recent(snapshot.documents, snapshot.models, now)
-    raised = detect_alerts(scores, instant(now))
+    raised = scoring.recent_alerts(snapshot.documents, snapshot.models, now).rows
     transfer.deliver_plain_alerts(raised, targets, now, receipts=f"{root}/receipts")
     main, mirror = (target.read(spark, schemas.ALERTS) for target in targets.values())
     return main.selectExpr("'main' AS store", "*").union(mirror.selectExpr("'mirror'", "*"))
@@ -69,6 +70,15 @@ def catch_up_scores(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return scoring.catch_up_scores(snapshot.documents, stores, now)
 
 
+def rescore_changed_minutes(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Score the stored documents into a new table, then carry the feed's changes through to it."""
+    snapshot = Snapshot(spark, data_dir)
+    documents, saved, store = snapshot.documents, snapshot.models, snapshot.stores().scores
+    store.append(score_documents(combine_scores(score_all_sets(documents, saved)), utc_date("ts")))
+    delivered = stage(last_deliveries(stage(parse_feed(snapshot.feed))))
+    return rescoring.rescore_changed_minutes(delivered, documents, saved, store, as_utc(now).date())
+
+
 def rescore_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label the whole history with the current models, sample by sample."""
     snapshot = Snapshot(spark, data_dir)
@@ -108,3 +118,10 @@ def explain_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     """The three metrics farthest from normal in each alerting sample of the last 30 days."""
     snapshot = Snapshot(spark, data_dir)
     return alerts.explain_alerts(snapshot.recent_documents(now), snapshot.models)
+
+
+def similar_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each minute that an ALL model alerts on, the fleet's three most similar earlier ones."""
+    snapshot = Snapshot(spark, data_dir)
+    found = incidents.find_incidents(snapshot.documents, snapshot.models)
+    return incidents.similar_incidents(found)

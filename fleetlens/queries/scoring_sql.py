@@ -1,5 +1,6 @@
 """The results of `queries.scoring` in DuckDB's SQL, with the trees walked by recursion."""
 
+from fleetlens.queries.feed_sql import WITH_LINES
 from fleetlens.queries.snapshot_sql import (
     CONTAMINATION,
     EVER,
@@ -12,6 +13,7 @@ from fleetlens.queries.snapshot_sql import (
     scored,
     walked,
 )
+from fleetlens.registry import FEATURE_SETS, FEATURES
 
 _FIVE_MINUTE_RUN = scored(f"{IS_ACTIVE} AND {LAST_5_MINUTES}")
 _IS_STORED = "EXISTS (FROM stored s WHERE s.hostname = m.hostname AND s.ts = m.ts)"
@@ -129,3 +131,47 @@ FROM (SELECT hostname, feature_set, sample_id, score, unnest(feature_names) AS f
       FROM scores WHERE score < -0.1)
 QUALIFY position <= 3
 """
+
+_SIX_SCORES = f"[{', '.join(f'{name.lower()}_score' for name in FEATURE_SETS)}]"
+
+# Unlike the job, this scores every minute twice.
+RESCORE_CHANGED_MINUTES = f"""{WITH_LINES},
+merged_cells AS (
+    SELECT doc_id, hostname, metricset, ts, place, feature, value
+    FROM cells ANTI JOIN last_lines USING (doc_id)
+    UNION ALL
+    SELECT doc_id, hostname, metricset, ts, place, feature, raw[place]
+    FROM last_lines JOIN features USING (metricset) WHERE isfinite(raw[place])),
+earlier AS (
+    WITH RECURSIVE source AS (FROM cells) {scored(EVER, "source")}
+    SELECT hostname, ts, {_SIX_SCORES} AS old_scores FROM minutes),
+later AS (
+    WITH RECURSIVE source AS (FROM merged_cells) {scored(EVER, "source")}
+    SELECT hostname, ts, {_SIX_SCORES} AS new_scores FROM minutes)
+SELECT hostname, ts,
+       CASE WHEN old_scores IS NULL THEN 'added'
+            WHEN new_scores IS NULL THEN 'withdrawn'
+            WHEN list_max([abs(p[1] - p[2]) FOR p IN list_zip(old_scores, new_scores)]) > 1e-9
+            THEN 'revised' END AS change,
+       old_scores, new_scores
+FROM earlier FULL JOIN later USING (hostname, ts) WHERE change IS NOT NULL
+"""
+
+SIMILAR_INCIDENTS = f"""{WITH} {scored(EVER)},
+incidents AS MATERIALIZED (
+    SELECT hostname, ts AS minute, score,
+           [coalesce(z[list_position(feature_names, path)], 0)
+            FOR path IN {[feature.path for feature in FEATURES]}] AS profile
+    FROM scores WHERE feature_set = 'ALL' AND score < -0.1),
+pairs AS (
+    SELECT i.hostname, i.minute, i.score, m.hostname AS match_hostname, m.minute AS match_minute,
+           list_distance(i.profile, m.profile) AS distance
+    FROM incidents i LEFT JOIN incidents m
+    ON m.minute < i.minute AND (m.hostname != i.hostname OR m.minute <= i.minute - INTERVAL 1 DAY))
+SELECT hostname, minute,
+       row_number() OVER (PARTITION BY hostname, minute
+                          ORDER BY round(distance, 6), match_minute DESC, match_hostname
+       )::INT AS position,
+       score, match_hostname, match_minute, distance
+FROM pairs QUALIFY position <= 3
+"""

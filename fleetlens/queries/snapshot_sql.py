@@ -129,7 +129,7 @@ def walked(name: str, samples: str, models: str) -> str:
     FROM {name}_paths JOIN {name}_scaled USING (point) JOIN {name}_models USING (model))"""
 
 
-def scored(where: str) -> str:
+def scored(where: str, cells: str = "cells") -> str:
     """Define `scores`, of all six sets under the latest models, and `minutes`, six to a row."""
     columns = ", ".join(
         f"max({field}) FILTER (s.feature_set = '{name}') AS {name.lower()}_{field}"
@@ -138,7 +138,7 @@ def scored(where: str) -> str:
     )
     return f""",
 scorable AS (
-    SELECT c.* FROM (SELECT * FROM cells WHERE {where}) c
+    SELECT c.* FROM (SELECT * FROM {cells} WHERE {where}) c
     JOIN latest m ON m.hostname = c.hostname AND m.feature_set = c.metricset
     QUALIFY count(*) FILTER (list_contains(feature_names, feature)) OVER (PARTITION BY doc_id)
             = len(feature_names))

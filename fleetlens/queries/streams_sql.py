@@ -6,13 +6,19 @@ _WATCHED = scored(f"{IS_ACTIVE} AND {ON_TIME}")
 
 MONITOR_FLEET_STREAM = f"{WITH} {_WATCHED} SELECT * FROM minutes"
 
-MONITOR_FLEET_ALERTS = f"""{WITH} {_WATCHED},
+_RAISED = f"""{WITH} {_WATCHED},
 raised AS (
     SELECT s.hostname, feature_set AS feature, sample_id, s.ts AS sample_ts, -1 AS status, score,
            max(received_at) AS datetime
     FROM (SELECT *, unnest(string_split(sample_id, '|')) AS doc_id FROM scores WHERE score < -0.1) s
     JOIN docs USING (doc_id) GROUP BY ALL)
-SELECT unnest(['main', 'mirror']) AS store, * FROM raised
+"""
+
+MONITOR_FLEET_ALERTS = f"{_RAISED} SELECT unnest(['main', 'mirror']) AS store, * FROM raised"
+
+MONITOR_EXISTING_TABLES = f"""{_RAISED}
+SELECT 'main' AS store, * FROM main UNION ALL SELECT 'mirror', * FROM mirror UNION ALL
+SELECT unnest(['main', 'mirror']), hostname, feature, status, score, datetime FROM raised
 """
 
 STREAM_ALERTS = f"""{WITH} {_WATCHED}

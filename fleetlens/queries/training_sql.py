@@ -106,3 +106,28 @@ FROM (SELECT *, true AS is_past FROM six_sets UNION ALL SELECT *, false FROM lat
 JOIN needs USING (hostname, feature_set)
 WHERE list_contains(needed, feature) GROUP BY ALL
 """
+
+SCHEDULED_RETENTION = f"""{WITH},
+runs(run_no, run_start) AS (
+    VALUES (1, TIMESTAMP '2025-03-05'), (2, TIMESTAMP '2025-03-09'), (3, TIMESTAMP '2025-03-12')),
+handed(store, hostname, time, next_time) AS (
+    SELECT 'main', hostname, datetime, NULL::TIMESTAMP FROM main UNION ALL
+    SELECT 'mirror', hostname, datetime, NULL FROM mirror UNION ALL
+    SELECT 'scores', hostname, run_day::TIMESTAMP, NULL FROM stored UNION ALL
+    SELECT 'models', hostname, trained_at,
+           lead(trained_at) OVER (PARTITION BY hostname, feature_set ORDER BY trained_at)
+    FROM versions),
+lives AS (
+    SELECT *, (SELECT 1 + count(*) FROM runs WHERE run_no < 3 AND run_start <= time) AS added_in,
+           (SELECT min(run_no) FROM runs WHERE if(
+               store = 'models',
+               next_time < run_start OR run_no = 3 AND next_time IS NOT NULL,
+               time < run_start - INTERVAL 120 DAY)) AS removed_in
+    FROM handed)
+SELECT run_start, store, hostname, count(*) FILTER (added_in = run_no) AS n_added,
+       count(*) FILTER (removed_in = run_no) AS n_removed, count(*) FILTER (stays) AS n_kept,
+       min(time) FILTER (stays) AS oldest_kept
+FROM (SELECT *, added_in <= run_no AND coalesce(removed_in > run_no, true) AS stays
+      FROM lives, runs)
+GROUP BY ALL
+"""

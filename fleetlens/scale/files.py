@@ -1,110 +1,100 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system.
 
-This is the only module that removes anything, and it removes only what this process has made.
+Nothing in the library can be removed but an `OwnFolder`, which this process has made itself.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Self
 
 from pyspark.sql import SparkSession
 
-# The folders of this process: those with random names, and for those that others can find, a
-# checksum of the names of the files that it has put there.
-_private: set[str] = set()
-_public: dict[str, int] = {}
-_moving = threading.Lock()
-
-
-class NotOwned(RuntimeError):
-    """A change would have to remove files that this run did not write. Make it on a copy."""
+# Of two threads that find a folder missing, only one may give it that name.
+_founding = threading.Lock()
 
 
 class Location:
     """A path on whatever file system the session can reach: HDFS, an object store or a disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark, self._parse = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path, self._path = path, self._parse(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = path
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def children(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern, sorted."""
-        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return [status.getPath().getName() for status in found]
+        """What matches a glob pattern in this folder, as sorted relative paths."""
+        found, depth = self._files.globStatus(self._inside(pattern)), pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def n_bytes(self) -> int:
         """The size of everything under this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def make_folder(self) -> None:
-        """Make this folder and its parents, unless they exist."""
-        self._files.mkdirs(self._path)
+    def make_folder(self, child: str = "") -> None:
+        """Make this folder, or one inside it, and its parents, unless they exist."""
+        self._files.mkdirs(self._inside(child))
 
     def move_to(self, path: str) -> bool:
         """Give this file or folder an unused path. False if there is nothing here."""
         if not self.exists():
             return False
-        target = Location(self._spark, path)
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
+        target = self._parse(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
             raise OSError(f"cannot move {self.path} to {path}")
         return True
 
     def move_files_to(self, folder: str) -> list[str]:
         """Move this folder's data files into another one, and give their new paths."""
+
+        def move(name: str) -> None:
+            Location(self._spark, f"{self.path}/{name}").move_to(f"{folder}/{name}")
+
         names = self.children("part-*")
-        with _moving:
-            if Location(self._spark, folder).exists():
-                for name in names:
-                    Location(self._spark, f"{self.path}/{name}").move_to(f"{folder}/{name}")
-            elif names:
-                self.move_to(folder)
-                _public[folder] = 0
-            if folder in _public and _is_private(self.path):
-                _public[folder] += _checksum(names)
+        with _founding:
+            is_done = names and not self._files.exists(self._parse(folder)) and self.move_to(folder)
+        if not is_done:
+            with ThreadPoolExecutor(max_workers=16) as pool:
+                list((pool.map if len(names) > 16 else map)(move, names))
         return [f"{folder}/{name}" for name in names]
 
-    def is_own(self) -> bool:
-        """Whether this process made this folder and everything in it."""
-        if self.path in _public:
-            return _public[self.path] == _checksum(self.children("*"))
-        return self.path in _private
-
-    def remove(self) -> None:
-        """Remove a folder that `is_own`."""
-        with _moving:
-            if not self.is_own():
-                raise NotOwned(self.path)
-            self._files.delete(self._path, True)
-            _private.discard(self.path)
-            _public.pop(self.path, None)
+    def _inside(self, child: str):
+        return self._path.suffix(f"/{child}") if child else self._path
 
 
 class OwnFolder(Location):
-    """A new folder with a random name."""
+    """A new folder with a random name. A `with` block removes it at its end."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
-        with _moving:
-            _private.add(self.path)
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends."""
-        self._files.deleteOnExit(self._path)
+    def __enter__(self) -> Self:
+        return self
 
+    def __exit__(self, *_: object) -> None:
+        self.remove()
 
-def _is_private(path: str) -> bool:
-    return any(f"{path}/".startswith(f"{folder}/") for folder in _private)
+    def rename(self, path: str) -> None:
+        """Give the folder an unused path, and go on standing for it."""
+        self.move_to(path)
+        self.path, self._path = path, self._parse(path)
 
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or something that this process has put in it."""
+        self._files.delete(self._inside(child), True)
 
-def _checksum(names: Sequence[str]) -> int:
-    return sum(map(hash, names))
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._path)

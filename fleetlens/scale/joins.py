@@ -6,10 +6,14 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlens.scale.hot_keys import HotKeys, find_hot_keys
 from fleetlens.scale.side_table import SideTable
 
+# More keys than this would be found in too many Bloom filters by chance.
+_KEYS_IN_A_FILTER = 10_000
+
 
 def side_by_side(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with null for the columns that each lacks.
@@ -45,3 +49,24 @@ def sharded_join(
         return facts.join(table, list(on), how)
     copies = hot.replicate(table).hint("merge")
     return hot.scatter(facts, spread_by).join(copies, [*on, "shard"], how).drop("shard")
+
+
+def measure_keys(keys: DataFrame) -> SideTable:
+    """A table of keys with their number `n`, and a `checksum` that does not depend on order."""
+    checksum = F.sum(F.xxhash64(*keys.columns).cast("decimal(38)"))
+    return SideTable.measure(keys, n=F.count("*"), checksum=checksum)
+
+
+def with_keys(rows: DataFrame, keys: SideTable) -> DataFrame:
+    """The rows that have one of the measured keys. They are shuffled only for very many keys.
+
+    A few thousand text ids go into the scan itself, which then skips the row groups whose
+    statistics or Bloom filters rule them all out.
+    """
+    names, types = zip(*keys.rows.dtypes)
+    if types == ("string",) and keys.is_small and keys.facts["n"] <= _KEYS_IN_A_FILTER:
+        # Written as bytes, no id needs escaping, and all reach the JVM in one call.
+        in_hex = keys.rows.dropna().select(F.hex(*names)).collect()
+        ids = [f"string(X'{digits}')" for (digits,) in in_hex]
+        return rows.where(f"{names[0]} IN ({', '.join(ids)})" if ids else "false")
+    return rows.join(keys.hinted(), list(names), "left_semi").select(rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.fleetlens.taskRows"
 BROADCAST_BYTES = "spark.fleetlens.broadcastBytes"
+STEP_FILES = "spark.fleetlens.stepFiles"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -21,8 +22,17 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def step_files(spark: SparkSession) -> int:
+    """About how many files one step of a long copy reads. A stop loses one step's work at most."""
+    return int(spark.conf.get(STEP_FILES, str(32 * spark.sparkContext.defaultParallelism)))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one for each core."""
+    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS)
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys for a step that is bound by CPU, which Spark must not merge by bytes."""
-    spark = rows.sparkSession
-    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS)
-    return rows.repartition(max(int(configured), spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

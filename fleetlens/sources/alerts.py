@@ -10,10 +10,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import as_utc, instant, to_micros, utc_date, week_of
+from fleetlens.functions.times import as_utc, instant, to_micros, utc_date
 from fleetlens.policy import RETENTION_DAYS
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.sources import schemas
+from fleetlens.sources.batch import Batch
 from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
@@ -22,16 +23,23 @@ from fleetlens.sources.table import Table
 KEY = ["hostname", "feature", "sample_id"]
 
 
-class AlertStore(Protocol):
-    """What the jobs need of a place that keeps alerts."""
+class AlertSink(Protocol):
+    """What scoring needs of a place that it sends alerts to."""
+
+    def deliver(self, alerts: Batch, may_repeat: bool) -> None:
+        """Add the alerts of a run or cycle; if they `may_repeat` earlier ones, only the new."""
+
+
+class AlertStore(AlertSink, Protocol):
+    """What the other jobs need of a place that keeps alerts with their samples."""
 
     spark: SparkSession
 
     def read(self, samples_since: datetime | None = None) -> DataFrame:
         """All alerts, or those of samples from a given time on."""
 
-    def append(self, alerts: DataFrame, of_one_run: bool = False) -> None:
-        """Add alerts as they are. Those `of_one_run` need no sorting by time."""
+    def append(self, alerts: DataFrame) -> None:
+        """Add alerts as they are."""
 
     def delete_before(self, limit: datetime) -> None:
         """Delete alerts raised strictly before `limit`. Those without a time stay."""
@@ -41,34 +49,45 @@ AlertStores = Mapping[str, AlertStore]
 
 
 class FileAlertStore:
-    """Alerts in files, with one folder per `week` in which they were raised."""
+    """Alerts in files, with one folder per `day` of their sample, or else of their own time.
+
+    Whenever an alert is raised again, it thus belongs in the folder that already has it.
+    """
 
     def __init__(self, spark: SparkSession, place: str | Place) -> None:
         self.spark = spark
         self.table = Table(
             spark,
             place,
-            f"{schemas.ALERTS}, sample_id string, sample_ts timestamp, week date",
-            partition_by="week",
-            partition_value=week_of(utc_date("datetime")),
+            f"{schemas.ALERTS}, sample_id string, sample_ts timestamp, day date",
+            partition_by="day",
+            partition_value=utc_date(F.coalesce("sample_ts", "datetime")),
             optional=("sample_id", "sample_ts"),
         )
 
     def read(self, samples_since: datetime | None = None) -> DataFrame:
-        return _of_samples_since(self.table.read().drop("week"), samples_since)
+        if samples_since is None:
+            return self.table.read().drop("day")
+        first_day = as_utc(samples_since).date().isoformat()
+        recent = self._of_days([day for day in self.table.partitions() if day >= first_day])
+        return _of_samples_since(recent, samples_since)
 
-    def append(self, alerts: DataFrame, of_one_run: bool = False) -> None:
-        self.table.append(alerts, grouped=of_one_run)
+    def append(self, alerts: DataFrame) -> None:
+        self.table.append(alerts)
 
-    def weeks_before(self, limit: datetime) -> list[str]:
-        """The stored weeks that begin on the day of `limit` or earlier."""
-        last_day = as_utc(limit).date().isoformat()
-        return [week for week in self.table.partitions() if week <= last_day]
+    def deliver(self, alerts: Batch, may_repeat: bool) -> None:
+        held = self._of_days(alerts.days if may_repeat else []).where(alerts.spans())
+        self.table.append(alerts.rows.join(held, KEY, "left_anti"), grouped=len(alerts.days) <= 2)
 
     def delete_before(self, limit: datetime) -> None:
-        weeks = self.weeks_before(limit)
-        staying = self.table.read(weeks[-1:]).where(F.col("datetime") >= instant(limit))
-        self.table.rewrite(weeks, staying)
+        is_expired = F.col("datetime") < instant(limit)
+        if not self.table.read().where(is_expired).isEmpty():
+            stays = ~is_expired | F.col("datetime").isNull()
+            self.table.republish(lambda rows: rows.where(stays), f"keep from {to_micros(limit)}")
+
+    def _of_days(self, days: list[str]) -> DataFrame:
+        first_day = F.lit(min(days, default=None)).try_cast("date")
+        return self.table.read(days).where(F.col("day") >= first_day).drop("day")
 
 
 class JdbcAlertStore:
@@ -102,7 +121,11 @@ class JdbcAlertStore:
         alerts = self._load(self._table, **(in_ranges if bounds[0] else {}))
         return _of_samples_since(alerts.toDF(*map(str.lower, alerts.columns)), samples_since)
 
-    def append(self, alerts: DataFrame, of_one_run: bool = False) -> None:
+    def deliver(self, alerts: Batch, may_repeat: bool) -> None:
+        held = self.read().where(alerts.spans()) if may_repeat else alerts.rows.limit(0)
+        self.append(alerts.rows.join(held, KEY, "left_anti"))
+
+    def append(self, alerts: DataFrame) -> None:
         # The rows may derive from this very table, so they are fixed before the first is added.
         writer = stage(alerts).write.option("numPartitions", self._n_connections)
         writer.jdbc(self._url, self._table, "append", self._properties)
@@ -133,9 +156,17 @@ def _of_samples_since(alerts: DataFrame, start: datetime | None) -> DataFrame:
 
 
 def open_alert_store(spark: SparkSession, place: str | Place) -> AlertStore:
-    """The store in a folder, or in the table `alerts` behind a JDBC URL."""
-    is_url = isinstance(place, str) and place.startswith("jdbc:")
-    return (JdbcAlertStore if is_url else FileAlertStore)(spark, place)
+    """The store in a folder, or in a database.
+
+    A place of the format `jdbc` has the options `url` and `dbtable`, and any others that the
+    connection needs, such as `user` and `password`. A bare JDBC URL means its table `alerts`.
+    """
+    if isinstance(place, str):
+        return (JdbcAlertStore if place.startswith("jdbc:") else FileAlertStore)(spark, place)
+    if place.format != "jdbc":
+        return FileAlertStore(spark, place)
+    options = dict(place.options)
+    return JdbcAlertStore(spark, options.pop("url"), options.pop("dbtable", "alerts"), options)
 
 
 def read_alerts(stores: AlertStores, samples_since: datetime | None = None) -> DataFrame:
@@ -148,22 +179,17 @@ def read_alerts(stores: AlertStores, samples_since: datetime | None = None) -> D
 
 
 def write_alerts(
-    alerts: DataFrame,
-    stores: AlertStores,
-    samples_since: datetime | None = None,
-    may_repeat: bool = True,
+    alerts: DataFrame | Batch, sinks: Mapping[str, AlertSink], may_repeat: bool = True
 ) -> None:
-    """Give each store the alerts, of samples from a given time on, that it lacks.
+    """Give each store the alerts that it lacks, looking only among samples of their own times.
 
     A store that fails does not hold up the others, and a second call completes what is missing.
-    Unless the alerts `may_repeat` earlier ones, no store is read. They are read once per store.
+    Unless the alerts `may_repeat` earlier ones, no store with keys is read.
     """
-
-    def deliver(store: AlertStore) -> None:
-        new = alerts.join(store.read(samples_since), KEY, "left_anti") if may_repeat else alerts
-        store.append(new, of_one_run=True)
-
-    concurrently(alerts.sparkSession, *(partial(deliver, store) for store in stores.values()))
+    batch = alerts if isinstance(alerts, Batch) else Batch.stage(alerts, "sample_ts")
+    if batch.days:
+        steps = (partial(sink.deliver, batch, may_repeat) for sink in sinks.values())
+        concurrently(batch.rows.sparkSession, *steps)
 
 
 def purge_alerts(stores: AlertStores, now: datetime, days: int = RETENTION_DAYS) -> None:

@@ -2,31 +2,55 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.feed import last_deliveries, parse_feed
+from fleetlens.scale.joins import measure_keys, with_keys
 from fleetlens.scale.scratch import stage
 from fleetlens.sources import schemas
+from fleetlens.sources.editions import Editions
 from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
+# Ids are random, so only a Bloom filter can tell that a row group lacks one. Each filter is sized
+# to its row group, and errs so rarely that 10,000 absent ids open one group in a hundred.
+_ID_FILTERS = {
+    "parquet.bloom.filter.enabled#doc_id": "true",
+    "parquet.bloom.filter.fpp#doc_id": "1e-7",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#doc_id": "10",
+    "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+    "parquet.block.row.count.limit": "500000",
+}
+
 
 class DocumentStore:
     """Documents with one folder per `index_day`, and one row per `doc_id`."""
 
     def __init__(self, spark: SparkSession, place: str | Place) -> None:
+        place = Place.of(place).tuned(_ID_FILTERS)
         self.table = Table(spark, place, schemas.DOCUMENTS, partition_by="index_day")
 
     def read(self, day: date | None = None) -> DataFrame:
         """The documents of all days, or of one, in which case no other folder is even listed."""
         return self.table.read(day and [day.isoformat()])
 
-    def merge(self, documents: DataFrame, or_keep: bool = False) -> None:
-        """Insert documents, replacing those of the same id on any day; see `Table.upsert`."""
-        self.table.upsert(documents, ["doc_id"], or_keep)
+    def find(self, documents: DataFrame) -> DataFrame:
+        """The stored documents, of any day, that have the id of a given one."""
+        return with_keys(self.read(), measure_keys(documents.select("doc_id")))
+
+    def merge(self, documents: DataFrame) -> DataFrame:
+        """Insert documents, and give the ids of those that they replace; see `Table.upsert`."""
+        return self.table.upsert(documents, ["doc_id"]).replaced
+
+
+def correction_table(spark: SparkSession, path: str) -> Table:
+    """The deliveries that differ from a stored document, while they wait for the next merge."""
+    return Table(spark, path, f"{schemas.DOCUMENTS}, line_id bigint", "index_day")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
@@ -53,5 +77,6 @@ def read_documents(spark: SparkSession, source: str | Place, day: date | None =
     if source.format == "dump":
         documents = read_index_dump(spark, source.path).drop("line_id")
     else:
-        documents = source.read(spark, schemas.DOCUMENTS)
+        path = source.path and Editions(spark, source.path).current()
+        documents = replace(source, path=path).read(spark, schemas.DOCUMENTS)
     return documents if day is None else documents.where(F.col("index_day") == day)

@@ -33,7 +33,10 @@ def with_successors(models: DataFrame) -> DataFrame:
 
 
 class ModelStore:
-    """Models in one folder per `run_day`. A run supersedes only the hosts and sets it trained."""
+    """Models in one folder per `run_day`. A run supersedes only the hosts and sets it trained.
+
+    The files are bucketed by host and set, so samples can be shuffled to where their trees lie.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(
@@ -43,18 +46,17 @@ class ModelStore:
             partition_by="run_day",
             partition_value=utc_date("trained_at"),
             optional=("n_train", "n_flagged"),
-            heavy=True,
+            bucket_by=SERIES,
         )
 
     def write_models(self, models: DataFrame, trained_at: datetime | None = None) -> DataFrame:
-        """Save models and read them back. Saving a version again leaves one of it."""
+        """Save models and read them back. They replace any of the same version.
+
+        Models that have just been fitted get their `trained_at`, and are written where they lie.
+        """
         if trained_at is not None:
             models = models.withColumn("trained_at", instant(trained_at))
-        return self.table.read_files(self.table.upsert(models, VERSION, or_keep=True))
-
-    def update_models(self, models: DataFrame) -> DataFrame:
-        """Replace saved versions by changed ones, and read these back."""
-        return self.table.read_files(self.table.upsert(models, VERSION))
+        return self.table.upsert(models, VERSION, grouped=trained_at is not None).rows
 
     def write_runs(self, models: DataFrame) -> None:
         """Import a history of models as one write per training run, which is one UTC day."""
@@ -76,12 +78,24 @@ class ModelStore:
         """The model of each host and set that is current now, or was at `as_of`."""
         return current_models(self.versions(as_of))
 
-    def retire(self, limit: datetime) -> None:
-        """Delete the models that were superseded by `limit`. Those in force since then stay."""
-        outdated = SideTable.measure(
-            with_successors(self.versions()).where(F.col("superseded_at") <= instant(limit)),
-            days=F.collect_set(utc_date("trained_at").cast("string")),
+    def retire(self, limit: datetime | None = None) -> None:
+        """Drop the models that are superseded, or only those that were so by `limit`.
+
+        The trees of a run of which nothing stays are not even read.
+        """
+        since, run_day = F.col("superseded_at"), utc_date("trained_at")
+        is_outdated = since.isNotNull() if limit is None else since <= instant(limit)
+        versions = SideTable.measure(
+            with_successors(self.versions()),
+            checksum=F.sum(F.when(is_outdated, F.xxhash64(*VERSION).cast("decimal(38)"))),
+            days=F.collect_set(run_day),
+            days_in_use=F.collect_set(F.when(is_outdated, None).otherwise(run_day)),
         )
-        days = outdated.facts["days"]
-        staying = self.table.read(days).join(outdated.hinted(), list(VERSION), "left_anti")
-        self.table.rewrite(days, staying)
+        if (checksum := versions.facts["checksum"]) is not None:
+            outdated = versions.narrow(lambda rows: rows.where(is_outdated)).hinted()
+            unused = set(versions.facts["days"]).difference(versions.facts["days_in_use"])
+            self.table.republish(
+                lambda stored: stored.join(outdated, list(VERSION), "left_anti"),
+                f"retire {checksum}",
+                without=[day.isoformat() for day in unused],
+            )

@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Options under which the text formats give back every value. Spark's defaults cut times to
+# milliseconds, and in CSV trim white space and take empty text for null.
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+EXACT_CSV = {
+    **EXACT_JSON,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    "nullValue": r"\N",
+}
+
 
 @dataclass(frozen=True)
 class Place:
@@ -18,13 +31,18 @@ class Place:
 
     path: str | None
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, place: str | Place) -> Place:
         """Take a bare path as a folder of Parquet files."""
         return cls(place) if isinstance(place, str) else place
 
+    def tuned(self, parquet_options: Mapping[str, str]) -> Place:
+        """The same place with some defaults for Parquet files. Its own options win."""
+        defaults = parquet_options if self.format == "parquet" else {}
+        return replace(self, options={**defaults, **self.options})
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows here, with the declared columns and types."""
         declared, reader = StructType.fromDDL(schema), spark.read.options(**self.options)

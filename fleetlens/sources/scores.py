@@ -6,73 +6,159 @@ from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scores import LABEL_OF, SCORE_COLUMNS, SCORE_OF
-from fleetlens.functions.times import daily_partition, instant
+from fleetlens.functions.times import as_utc, daily_partition, instant, utc_date
 from fleetlens.policy import RETENTION_DAYS
 from fleetlens.registry import ALL, FEATURE_SETS, METRICSETS
+from fleetlens.scale.files import Location
 from fleetlens.sources import schemas
+from fleetlens.sources.batch import Batch
 from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
 KEY = ["hostname", "ts"]
 
+# A page is the least that a reader can skip. One of these holds about a host's day.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.block.row.count.limit": "250000"}
+
+
+def _is_ahead() -> Column:
+    return utc_date("ts") > F.col("run_day")
+
+
+def worst_document() -> Column:
+    """Aggregate: of a minute's documents, the one with the lowest ALL score, as a struct.
+
+    Ties go to the earliest run day, then to the lowest other scores in set order.
+    """
+    others = map(SCORE_OF.get, METRICSETS)
+    return F.min(F.struct(SCORE_OF[ALL], "run_day", *others, *LABEL_OF.values()))
+
 
 class ScoreStore:
-    """Score documents, with one folder per `run_day`."""
+    """Score documents, with one folder per `run_day` and each file in order of host and time.
+
+    A minute is stored on its own day or later, so looking for it opens no earlier folder. The
+    exception is a host whose clock runs ahead. A small table beside the store, `ahead`, points to
+    such minutes. It is written first, so it may name too many but never too few, and it is rebuilt
+    from the store if it is missing. Remove it after another tool has added to the store.
+    """
 
     def __init__(self, spark: SparkSession, place: str | Place) -> None:
+        place = Place.of(place).tuned(_SMALL_PAGES)
         schema = f"{schemas.SCORE_DOCUMENTS}, n_copies bigint"
-        self.table = Table(spark, place, schema, partition_by="run_day", optional=("n_copies",))
+        self.table = Table(spark, place, schema, "run_day", optional=("n_copies",), sort_by=KEY)
+        self.ahead = place.path and Table(
+            spark,
+            f"{self.table.editions.home}.ahead",
+            "hostname string, ts timestamp, run_day date, day date",
+            partition_by="day",
+            partition_value=utc_date("ts"),
+        )
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """All documents, or those of the minutes from `since` on, under whatever run day."""
-        stored = self.table.read().drop("n_copies")
-        return stored if since is None else stored.where(F.col("ts") >= instant(since))
+    def read(self, since: datetime | None = None, host: str | None = None) -> DataFrame:
+        """All documents, or those of the minutes from `since` on, of all hosts or of one."""
+        chosen = F.lit(True) if host is None else F.col("hostname") == host
+        if since is not None:
+            chosen &= F.col("ts") >= instant(since)
+        if since is None or self.ahead is None:
+            return self.table.read().where(chosen).drop("n_copies")
+        first_day = as_utc(since).date().isoformat()
+        days = [day for day in self._days_ahead() if day >= first_day]
+        pointers = self.ahead.read(days).where(chosen) if days else None
+        return self._from_day(first_day, pointers).where(chosen).drop("n_copies")
+
+    def around(self, minutes: Batch) -> DataFrame:
+        """Stored rows that include all those of some hosts' minutes, from the fewest files."""
+        if self.ahead is None or not minutes.days:
+            return self.table.read([]).where(minutes.spans())
+        days = set(minutes.days).intersection(self._days_ahead())
+        pointers = self.ahead.read(days).join(minutes.rows, KEY, "left_semi") if days else None
+        return self._from_day(minutes.days[0], pointers).where(minutes.spans())
 
     def append(self, documents: DataFrame) -> DataFrame:
         """Add documents as they are, and read back the files that hold them."""
-        return self.table.read_files(self.table.append(documents)).drop("n_copies")
+        batch = self._staged(documents)
+        return self._add(batch.rows, batch)
 
-    def mark_stored(self, documents: DataFrame, since: datetime) -> DataFrame:
-        """Add `already_stored` to documents of minutes from `since` on."""
+    def write_scores(self, documents: DataFrame) -> DataFrame:
+        """Add the documents whose host and minute are new. Gives all, `already_stored` or not."""
+        batch = self._staged(documents)
         same = [F.col(f"stored.{name}") == F.col(f"new.{name}").outer() for name in KEY]
-        copies = self.read(since).alias("stored").where(reduce(and_, same))
-        return documents.alias("new").withColumn("already_stored", copies.exists())
-
-    def write_scores(self, documents: DataFrame, since: datetime) -> DataFrame:
-        """Add the documents, all from `since` on, whose host and minute the store lacks."""
-        return self.append(documents.join(self.read(since), KEY, "left_anti"))
-
-    def expired_days(self, today: date, days: int = RETENTION_DAYS) -> list[str]:
-        """The stored run days that lie more than `days` before today."""
-        oldest_kept = (today - timedelta(days=days)).isoformat()
-        return [day for day in self.table.partitions() if day < oldest_kept]
+        # This names the files that are there now, so it gives the same after the write as before.
+        copies = self.around(batch).alias("stored").where(reduce(and_, same))
+        marked = batch.rows.alias("new").withColumn("already_stored", copies.exists())
+        if self.ahead is None:
+            marked = self._staged(marked).rows
+        self._add(marked.where("NOT already_stored"), batch)
+        return marked
+
+    def replace_minutes(self, minutes: Batch, documents: DataFrame) -> None:
+        """Make `documents` the only ones of some hosts' minutes; these may thereby get none."""
+        batch = self._staged(documents)
+        self._point_to(batch.rows, batch)
+        self.table.upsert(batch.rows, KEY, minutes.rows.select(KEY), self.around(minutes))
 
     def purge(self, today: date, days: int = RETENTION_DAYS) -> None:
-        """Delete the folders of the `expired_days`. No row is read or rewritten."""
-        self.table.rewrite(self.expired_days(today, days))
+        """Leave out the run days that lie more than `days` before today, without reading them."""
+        oldest = (today - timedelta(days=days)).isoformat()
+        if expired := [day for day in self.table.partitions() if day < oldest]:
+            purpose, stays = f"keep from {oldest}", F.col("run_day") >= oldest
+            self.table.republish(lambda rows: rows, purpose, without=expired)
+            if self.ahead.partitions():
+                self.ahead.republish(lambda rows: rows.where(stays), purpose)
 
     def compact(self) -> DataFrame:
         """Keep one whole document per host and minute, and read the store back with `n_copies`.
 
-        The one with the lowest ALL score stays, so that compaction hides no anomaly of that set.
-        Ties go to the earliest run day, then to the lowest other scores in set order.
+        It is the `worst_document`, so that compaction hides no anomaly of the ALL set.
         """
-        precedence = [SCORE_OF[ALL], "run_day", *map(SCORE_OF.get, METRICSETS), *LABEL_OF.values()]
-        kept = (
+        repeated = (
             self.table.read()
             .groupBy("ts", "hostname")
             .agg(
-                F.min(F.struct(*precedence)).alias("kept"),
+                worst_document().alias("kept"),
                 F.expr("sum(coalesce(n_copies, 1)) AS n_copies"),
+                F.count("*").alias("n_rows"),
             )
-            .select(*KEY, "kept.*", "n_copies")
+            .where("n_rows > 1")
         )
-        self.table.rewrite(self.table.partitions(), kept)
-        return self.table.read()
+        self.table.upsert(repeated.select(*KEY, "kept.*", "n_copies"), KEY)
+        return self.table.read().fillna({"n_copies": 1})
+
+    def _staged(self, documents: DataFrame) -> Batch:
+        one_run = F.expr("min(run_day) = max(run_day)")
+        return Batch.stage(documents, "ts", n_ahead=F.count_if(_is_ahead()), of_one_run=one_run)
+
+    def _add(self, documents: DataFrame, part_of: Batch) -> DataFrame:
+        self._point_to(documents, part_of)
+        files = self.table.append(documents, part_of.facts["of_one_run"]) if part_of.days else []
+        return self.table.read_files(files).drop("n_copies")
+
+    def _point_to(self, documents: DataFrame, part_of: Batch) -> None:
+        if self.ahead is not None:
+            self._days_ahead()
+            if part_of.facts["n_ahead"]:
+                self.ahead.append(documents.where(_is_ahead()))
+
+    def _days_ahead(self) -> list[str]:
+        """The days with minutes that were stored early. If that is unknown, a scan finds out."""
+        folder = Location(self.table.spark, self.ahead.path)
+        if not folder.exists():
+            if self.table.partitions():
+                self.ahead.draft(self.table.read().where(_is_ahead())).move_to(folder.path)
+            folder.make_folder()
+        return self.ahead.partitions()
+
+    def _from_day(self, first_day: str, pointers: DataFrame | None) -> DataFrame:
+        """The rows of the run days from `first_day` on, and of those that some pointers name."""
+        run_days = [day for day in self.table.partitions() if day >= first_day]
+        if pointers is not None:
+            run_days += pointers.agg(F.collect_set(F.col("run_day").cast("string"))).first()[0]
+        return self.table.read(run_days).where(F.col("run_day") >= min(run_days, default=first_day))
 
 
 class ScoreExport:
@@ -89,7 +175,7 @@ class ScoreExport:
         self._index_prefix = index_prefix
 
     def publish(self, documents: DataFrame) -> None:
-        """Export documents by run day. A day that this run has exported before is replaced."""
+        """Export documents by run day. A day that was exported before is replaced."""
         index_name = daily_partition(self._index_prefix, "run_day").alias("index_name")
         objects = documents.select(
             "hostname",
@@ -98,8 +184,7 @@ class ScoreExport:
             *(F.col(LABEL_OF[name]).alias(f"{name}_label") for name in FEATURE_SETS),
             index_name,
         )
-        indices = [name for (name,) in documents.select(index_name).distinct().collect()]
-        self.table.rewrite(indices, objects)
+        self.table.replace_partitions(objects)
 
     def read(self) -> DataFrame:
         """The exported objects, with their index and their time both as written and parsed."""

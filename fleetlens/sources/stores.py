@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from fleetlens.scale.scratch import concurrently
 from fleetlens.sources.alerts import AlertStores, FileAlertStore, open_alert_store
 from fleetlens.sources.models import ModelStore
 from fleetlens.sources.place import Place
@@ -48,15 +46,10 @@ class Stores:
         alerts = alerts or {name: f"{root}/alerts_{name}" for name in ("main", "mirror")}
         return cls.at(spark, f"{root}/models", scores or f"{root}/scores", alerts)
 
-    def fill_from(self, originals: Stores) -> None:
-        """Make these new stores copies of others, so that this run may change and delete rows."""
-        pairs = zip(self._tables(), originals._tables(), strict=True)
-        copies = [(copy, original) for copy, original in pairs if copy.path != original.path]
-        if used := [copy.path for copy, _ in copies if copy.partitions()]:
-            raise ValueError(f"a copy needs an unused folder: {', '.join(used)}")
-        steps = (partial(copy.append, original.read()) for copy, original in copies)
-        concurrently(self.models.table.spark, *steps)
-
-    def _tables(self) -> list[Table]:
-        in_files = [store for store in self.alerts.values() if isinstance(store, FileAlertStore)]
-        return [store.table for store in (self.models, self.scores, *in_files)]
+    def tables(self) -> dict[str, Table]:
+        """The stores that are kept in files, by name."""
+        tables = {"models": self.models.table, "scores": self.scores.table}
+        for name, store in self.alerts.items():
+            if isinstance(store, FileAlertStore):
+                tables[f"alerts_{name}"] = store.table
+        return {name: table for name, table in tables.items() if table.editions}

@@ -1,38 +1,48 @@
 """A plain folder of Spark's files, with one subfolder per partition. Any tool can read it.
 
-Rows can be added to any table. Deleting or changing rows means removing files, and the library
-never removes what it did not write in the same run. Jobs that do so therefore work on a copy.
+Files are only ever added. To delete or replace rows, a job publishes a new edition; see `editions`.
 """
 
 from __future__ import annotations
 
 import logging
-import threading
-from collections.abc import Collection, Iterable, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.scale.files import Location, NotOwned, OwnFolder
-from fleetlens.scale.scratch import stage
-from fleetlens.scale.side_table import SideTable
-from fleetlens.sources.place import Place
+from fleetlens.scale.files import Location, OwnFolder
+from fleetlens.scale.joins import measure_keys, with_keys
+from fleetlens.scale.limits import step_files, task_count
+from fleetlens.scale.scratch import stage, stage_with_facts
+from fleetlens.sources.buckets import Buckets
+from fleetlens.sources.editions import Editions, Superseded, UnfinishedEdition
+from fleetlens.sources.place import EXACT_JSON, Place
 
 log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Staying = Callable[[DataFrame], DataFrame]
 
-# Two threads that finished the same rewrite would remove each other's work.
-_swapping = threading.Lock()
+
+class Upsert(NamedTuple):
+    """The new rows as the table holds them, and the keys of the rows that it had before."""
+
+    rows: DataFrame
+    replaced: DataFrame
 
 
 class Table:
     """A table with a declared schema, optionally with one folder per value of `partition_by`.
 
     If `partition_value` is given, it derives that column. Rows may leave out the `optional`
-    columns, which are then stored as null. Rows that are `heavy` are never shuffled to be written.
+    columns, which are then stored as null. Files are in the order of `sort_by`, so that a filter
+    on it skips most of each. Rows that are too heavy to shuffle are kept in buckets.
     """
 
     def __init__(
@@ -43,33 +53,41 @@ class Table:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         optional: Sequence[str] = (),
-        heavy: bool = False,
+        sort_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.spark, self.place, self.schema = spark, Place.of(place), schema
-        self.path = self.place.path and self.place.path.rstrip("/")
+        self.editions = self.place.path and Editions(spark, self.place.path)
         self.columns = {column.name: column.dataType for column in StructType.fromDDL(schema)}
         self._partition_by, self._partition_value = partition_by, partition_value
-        self._optional, self._heavy = optional, heavy
+        self._optional, self._sort_by, self._bucket_by = optional, sort_by, bucket_by
+
+    @property
+    def path(self) -> str:
+        """The folder of the current edition."""
+        if self.editions is None:
+            raise ValueError(f"a table behind the {self.place.format} connector has no folders")
+        return self.editions.current()
 
     def partitions(self) -> list[str]:
         """The values that have a folder, as text. Dates are ISO dates, so they compare in order."""
-        if self.path is None:
-            raise ValueError(f"a table behind the {self.place.format} connector has no folders")
-        self._finish_rewrites()
-        return self._partitions_in(self.path)
+        return [name.partition("=")[2] for name in self._folders_in(self.path)]
 
-    def folder(self, partition: str, root: str | None = None) -> str:
-        """The path of a partition."""
-        return f"{root or self.path}/{self._partition_by}={partition}"
+    def folder_name(self, partition: str) -> str:
+        """What a partition's folder is called."""
+        return f"{self._partition_by}={partition}"
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing others. A new table is empty."""
-        if self.path is None:
+        if self.editions is None:
             return self.place.read(self.spark, self.schema)
+        root = self.path
         if partitions is not None:
-            return self.read_files([*map(self.folder, {*partitions} & {*self.partitions()})])
-        self._finish_rewrites()
-        return self.read_files([self.path] if Location(self.spark, self.path).exists() else [])
+            return self._read_folders(root, map(self.folder_name, partitions))
+        if buckets := self._buckets_of(root):
+            rows = buckets.read(self.spark, replace(self.place, path=root), self.schema)
+            return rows.select(*self.columns)
+        return self.read_files([root] if Location(self.spark, root).exists() else [], root)
 
     def read_files(self, paths: list[str], root: str | None = None) -> DataFrame:
         """The rows in some of the table's files or folders."""
@@ -79,50 +97,117 @@ class Table:
         reader = self.spark.read.options(basePath=root or self.path, **self.place.options)
         return reader.load(paths, self.place.format, self.schema).select(*self.columns)
 
+    def expose(self, view: str) -> None:
+        """Point a view in the session's catalog at the current edition, for dashboards to read."""
+        source = f"{self.place.format}.`{self.path}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
+
     def append(self, rows: DataFrame, grouped: bool = False) -> list[str]:
         """Add rows, and give the files that hold them.
 
-        Unless they come `grouped` by partition, rows are first shuffled into tasks of even size.
+        Unless they come `grouped` by partition or bucket, rows are first shuffled into even tasks.
         """
-        if self.path is None:
+        if self.editions is None:
             self.place.append(stage(self._shaped(rows)))
             return []
-        return self._move_in(self._drafted(rows, grouped))
+        with self.draft(rows, grouped) as draft:
+            return self._move_in(draft)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Add the rows whose keys are not stored yet, which makes it safe to run again."""
-        return self.append(rows.join(self._holding(rows, keys), list(keys), "left_anti"))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], or_keep: bool = False) -> list[str]:
-        """Add rows in place of stored ones with equal keys, and give the files of the new rows.
+        held = with_keys(self.read(), measure_keys(rows.select(*keys)))
+        return self.append(rows.join(held, list(keys), "left_anti"))
 
-        With `or_keep`, stored rows that this run may not remove win instead of failing the job.
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        withdrawn: DataFrame | None = None,
+        among: DataFrame | None = None,
+        grouped: bool = False,
+    ) -> Upsert:
+        """Add rows in place of stored ones with equal keys, and delete the `withdrawn` keys.
+
+        As long as no stored row has to go, this only appends. Otherwise all changes appear at once,
+        in a new edition. A caller that knows where the keys can lie passes those rows as `among`.
         """
-        draft = self._drafted(rows)
-        new = self.read_files([f"{draft.path}/rows"], f"{draft.path}/rows")
-        partition = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        clashes = self._holding(new, keys).select(partition).distinct().collect()
-        if not clashes:
-            return self._move_in(draft)
-        partitions = {value for (value,) in clashes} | {*self._partitions_in(f"{draft.path}/rows")}
-        if or_keep and self._foreign(partitions):
-            log.warning("%s: rows stored by earlier runs are kept, not replaced", self.path)
-            added = self.add_missing(new, keys)
-            draft.remove()
-            return added
-        added = ["/".join([self.path, *path.split("/")[-2:]]) for path in new.inputFiles()]
-        others = self.read(partitions).join(new.select(*keys), list(keys), "left_anti")
-        self._swap_in(draft, partitions, others)
-        return added
-
-    def rewrite(self, partitions: Collection[str], rows: DataFrame | None = None) -> None:
-        """Replace whole partitions by nothing, or by rows that lie in them.
-
-        The rows are written in full before any folder goes. If the job stops after that, the next
-        use of the table finishes the swap. Raises `NotOwned` before changing anything.
+        keys = list(keys)
+        with self.draft(rows, grouped) as draft:
+            if not self.partitions():
+                return Upsert(self.read_files(self._move_in(draft)), self.read([]).select(keys))
+            new = self.read_files([draft.path], draft.path)
+            named = new.select(keys)
+            wanted = measure_keys(named if withdrawn is None else named.unionByName(withdrawn))
+            found = with_keys(self.read() if among is None else among, wanted)
+            held, facts = stage_with_facts(found.select(*keys, self._digest()), n=F.count("*"))
+            if not facts["n"]:
+                return Upsert(self.read_files(self._move_in(draft)), held.select(keys))
+            offered = measure_keys(new.select(*keys, self._digest()))
+            if held.exceptAll(offered.rows).isEmpty():
+                self.append(new.join(held, keys, "left_anti"))
+            else:
+                self.republish(
+                    lambda stored: stored.join(wanted.hinted(), keys, "left_anti"),
+                    f"upsert {offered.facts['checksum']} for {wanted.facts['checksum']}",
+                    added=draft,
+                )
+        return Upsert(self.read().join(wanted.hinted(), keys, "left_semi"), held.select(keys))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Store rows in place of whatever their partitions held."""
+        with self.draft(rows) as draft:
+            filled = {name.partition("=")[2] for name in self._folders_in(draft.path)}
+            if filled.isdisjoint(self.partitions()):
+                self._move_in(draft)
+            else:
+                self.republish(lambda stored: stored, uuid.uuid4().hex, filled, draft)
+
+    def republish(
+        self,
+        staying: Staying,
+        purpose: str,
+        without: Collection[str] = (),
+        added: OwnFolder | None = None,
+    ) -> None:
+        """Publish a new edition with the `staying` rows, which are chosen each by itself.
+
+        The partitions `without` are left out unread, and the rows of a draft are `added`. The copy
+        goes partition by partition, and merges small files on the way. After a stop, any process
+        that gives the same `purpose` writes only the partitions still absent. Files that other
+        jobs append meanwhile are taken along. Readers see nothing until all is done.
         """
-        if partitions:
-            self._swap_in(self._new_draft(), partitions, rows)
+        source = self.path
+        edition = UnfinishedEdition(self.spark, self.editions.unused(), purpose)
+        gaining = dict.fromkeys(self._folders_in(added.path) if added else (), frozenset())
+        files = gaining | self._files_in(source, without)
+        copied = {name: files[name] for name in edition.resume(_counted(files))}
+        while due := {n: f - copied.get(n, set()) for n, f in files.items() if f != copied.get(n)}:
+            for step in _in_steps(_counted(due), step_files(self.spark)):
+                paths = [f"{source}/{name}/{file}" for name in step for file in sorted(due[name])]
+                rows = staying(self.read_files(paths, source))
+                if added:
+                    rows = rows.unionByName(self._read_folders(added.path, {*step} - {*copied}))
+                with self.draft(rows, bound_for=edition.path) as draft:
+                    edition.take(draft, _counted(files))
+            copied, files = files, gaining | self._files_in(source, without)
+        edition.publish()
+        log.info("%s is superseded by %s", source, self.path)
+
+    def draft(
+        self, rows: DataFrame, grouped: bool = False, bound_for: str | None = None
+    ) -> OwnFolder:
+        """Write rows beside the table, laid out as in the edition that they are `bound_for`."""
+        rows, draft = self._shaped(rows), self.editions.new_draft()
+        place = replace(self.place, path=draft.path)
+        if buckets := self._bucket_by and self._buckets_for(bound_for or self.path):
+            buckets.write(rows, place, self._partition_by, grouped)
+            return draft
+        if self._partition_by and not grouped:
+            rows = rows.hint("rebalance", self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._partition_by, *self._sort_by)
+        place.append(rows, self._partition_by)
+        return draft
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         for column in set(self._optional).difference(rows.columns):
@@ -131,70 +216,58 @@ class Table:
             rows = rows.withColumn(self._partition_by, self._partition_value)
         return rows.select(*self.columns)
 
-    def _holding(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with any of the rows' keys. The table is shuffled only for very many."""
-        wanted = SideTable.measure(rows.select(*keys))
-        return self.read().join(wanted.hinted(), list(keys), "left_semi")
+    def _digest(self) -> Column:
+        return F.md5(F.to_json(F.struct(*self.columns), EXACT_JSON)).alias("digest")
+
+    def _buckets_of(self, root: str) -> Buckets | None:
+        return Buckets.of(Location(self.spark, root), self._bucket_by) if self._bucket_by else None
+
+    def _buckets_for(self, root: str) -> Buckets | None:
+        """An edition's buckets. A new one has as many as the last, or as the session has tasks."""
+        if not (self._buckets_of(root) or self._folders_in(root)):
+            chosen = self._buckets_of(self.path) or Buckets(task_count(self.spark), self._bucket_by)
+            chosen.mark(Location(self.spark, root))
+        return self._buckets_of(root)
+
+    def _folders_in(self, root: str) -> list[str]:
+        return Location(self.spark, root).children(self.folder_name("*"))
+
+    def _read_folders(self, root: str, names: Iterable[str]) -> DataFrame:
+        present = sorted({*names}.intersection(self._folders_in(root)))
+        return self.read_files([f"{root}/{name}" for name in present], root)
+
+    def _files_in(self, root: str, without: Collection[str]) -> dict[str, set[str]]:
+        """The names of the data files in each partition's folder."""
+        files, skipped = defaultdict(set), set(map(self.folder_name, without))
+        for uri in self.read_files([root], root).inputFiles():
+            folder, name = unquote(uri).split("/")[-2:]
+            if not folder.startswith(self.folder_name("")):
+                raise ValueError(f"{root} is not partitioned by {self._partition_by}")
+            if folder not in skipped:
+                files[folder].add(name)
+        return dict(files)
 
-    def _partitions_in(self, root: str) -> list[str]:
-        names = Location(self.spark, root).children(f"{self._partition_by}=*")
-        return [name.partition("=")[2] for name in names]
-
-    def _foreign(self, partitions: Iterable[str]) -> list[str]:
-        folders = (Location(self.spark, self.folder(value)) for value in sorted(partitions))
-        return [folder.path for folder in folders if folder.exists() and not folder.is_own()]
-
-    def _new_draft(self) -> OwnFolder:
-        """A folder of the table that readers skip for its leading underscore."""
-        self._finish_rewrites()
-        return OwnFolder(self.spark, self.path, "_draft")
+    def _move_in(self, draft: OwnFolder) -> list[str]:
+        root, files = self.path, []
+        for inner in [f"/{name}" for name in self._folders_in(draft.path)] or [""]:
+            files += Location(self.spark, draft.path + inner).move_files_to(root + inner)
+        if files and self.path != root:
+            raise Superseded(root)
+        return files
 
-    def _drafted(self, rows: DataFrame, grouped: bool = False) -> OwnFolder:
-        draft = self._new_draft()
-        self._write(rows, draft, grouped)
-        return draft
 
-    def _write(self, rows: DataFrame, draft: OwnFolder, grouped: bool = False) -> None:
-        rows = self._shaped(rows)
-        if self._partition_by and not (grouped or self._heavy):
-            rows = rows.hint("rebalance", self._partition_by)
-        replace(self.place, path=f"{draft.path}/rows").append(rows, self._partition_by)
+def _counted(files: dict[str, set[str]]) -> dict[str, int]:
+    return {name: len(some) for name, some in files.items()}
 
-    def _move_in(self, draft: OwnFolder) -> list[str]:
-        root, files = f"{draft.path}/rows", []
-        moves = [(self.folder(name, root), self.folder(name)) for name in self._partitions_in(root)]
-        for source, target in moves or [(root, self.path)]:
-            files += Location(self.spark, source).move_files_to(target)
-        draft.remove()
-        return files
 
-    def _swap_in(
-        self, draft: OwnFolder, partitions: Collection[str], rows: DataFrame | None
-    ) -> None:
-        if foreign := self._foreign(partitions):
-            draft.remove()
-            raise NotOwned(", ".join(foreign))
-        if rows is not None:
-            self._write(rows, draft)
-        for value in partitions:
-            Location(self.spark, self.folder(value, f"{draft.path}/rows")).make_folder()
-        Location(self.spark, f"{draft.path}/rows").move_to(f"{draft.path}/ready")
-        self._finish_rewrites()
-
-    def _finish_rewrites(self) -> None:
-        for name in Location(self.spark, self.path).children("_draft-*"):
-            with _swapping:
-                self._finish(Location(self.spark, f"{self.path}/{name}"))
-
-    def _finish(self, draft: Location) -> None:
-        """Put ready folders in place. Those of a run that has died only fill the gaps it left."""
-        waiting = self._partitions_in(f"{draft.path}/ready")
-        for value in waiting:
-            target = Location(self.spark, self.folder(value))
-            if draft.is_own() and target.is_own():
-                target.remove()
-            if not target.exists():
-                ready = Location(self.spark, self.folder(value, f"{draft.path}/ready"))
-                ready.move_files_to(target.path)
-        if waiting and draft.is_own():
-            draft.remove()
+def _in_steps(n_files: dict[str, int], limit: int) -> Iterator[list[str]]:
+    """Partitions in order, in runs that each end with the one that takes them to `limit` files."""
+    step, total = [], 0
+    for name in sorted(n_files):
+        step.append(name)
+        total += n_files[name]
+        if total >= limit:
+            yield step
+            step, total = [], 0
+    if step:
+        yield step

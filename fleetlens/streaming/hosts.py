@@ -29,9 +29,9 @@ def _keep_current(rows: DataFrame, runner: Runner, table: LatestTable) -> Stream
     return runner.start(rows, lambda state, _: table.publish(state), "complete")
 
 
-def heartbeat_table(spark: SparkSession, path: str) -> LatestTable:
+def heartbeat_table(spark: SparkSession, path: str, view: str | None = None) -> LatestTable:
     """When each host was first and last heard from, and the environment it last named."""
-    return LatestTable(spark, path, _HEARTBEATS)
+    return LatestTable(spark, path, _HEARTBEATS, view)
 
 
 def stream_host_heartbeat(
@@ -58,9 +58,9 @@ def mark_silent(hosts: DataFrame, now: datetime) -> DataFrame:
     return hosts.withColumn("is_silent", F.col("last_seen") < instant(scoring_start(now)))
 
 
-def statistics_table(spark: SparkSession, path: str) -> LatestTable:
+def statistics_table(spark: SparkSession, path: str, view: str | None = None) -> LatestTable:
     """The count, mean and scale of every metric of every host."""
-    return LatestTable(spark, path, _STATISTICS)
+    return LatestTable(spark, path, _STATISTICS, view)
 
 
 def stream_running_scalers(

@@ -7,18 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.feed import first_deliveries, parse_feed, rejected_lines
 from fleetlens.scale.scratch import concurrently, stage
-from fleetlens.session import settings
 from fleetlens.sources.documents import DocumentStore
 from fleetlens.sources.table import Table
-from fleetlens.streaming.runner import Cycle, Runner
-
-# Ids are remembered for good, so they are kept on disk, and a cycle saves only its changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from fleetlens.streaming.runner import STATE_ON_DISK, Cycle, Runner
 
 
 def delivery_ledger(spark: SparkSession, path: str) -> Table:
@@ -48,5 +39,5 @@ def stream_ingest_feed(
 
     parsed = parse_feed(lines)
     new_ids = parsed.selectExpr("if(reason IS NULL, doc_id, NULL) AS doc_id").dropDuplicates()
-    with settings(lines.sparkSession, _STATE_ON_DISK):
-        return runner.start(parsed.unionByName(new_ids, allowMissingColumns=True), load)
+    both = parsed.unionByName(new_ids, allowMissingColumns=True)
+    return runner.start(both, load, conf=STATE_ON_DISK)

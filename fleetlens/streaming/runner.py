@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
@@ -21,6 +21,15 @@ from fleetlens.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# For state that can outgrow the heap. It is kept on disk, and a cycle saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+IDLE_CYCLES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Cycle(NamedTuple):
     """One micro-batch. Only the first after a start `may_repeat` one that was cut short."""
@@ -68,6 +77,7 @@ class Runner:
 
     `disorder` is how far the order in which rows are read may stray from their order of arrival.
     `partitions` replaces the session's shuffle partitions, which suit a month of data, not a cycle.
+    Rows that a watermark frees come out with the next cycle; `prompt` runs one even without input.
     """
 
     checkpoint: str
@@ -75,9 +85,14 @@ class Runner:
     cycle_seconds: int = CYCLE_SECONDS
     disorder: timedelta = timedelta(minutes=5)
     partitions: int | None = None
+    prompt: bool = True
 
     def start(
-        self, rows: DataFrame, work: Callable[[DataFrame, Cycle], object], mode: str = "append"
+        self,
+        rows: DataFrame,
+        work: Callable[[DataFrame, Cycle], object],
+        mode: str = "append",
+        conf: Mapping[str, object] | None = None,
     ) -> StreamingQuery:
         """Call `work` with each micro-batch. What it stages is removed when it ends.
 
@@ -98,13 +113,13 @@ class Runner:
         else:
             writer = writer.trigger(processingTime=f"{self.cycle_seconds} seconds")
         # The query keeps a copy of the settings that it starts with.
-        with settings(rows.sparkSession, self._settings()):
+        with settings(rows.sparkSession, self._settings() | dict(conf or {})):
             started.set_result(writer.start(checkpointLocation=self.checkpoint))
         return started.result()
 
     def _settings(self) -> dict[str, object]:
-        # No job here holds rows back for a watermark, so a cycle without input has nothing to do.
-        chosen: dict[str, object] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        # Unless a job holds rows back for a watermark, a cycle without input has nothing to do.
+        chosen: dict[str, object] = {IDLE_CYCLES: False}
         if self.partitions:
             chosen["spark.sql.shuffle.partitions"] = self.partitions
         return chosen

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -15,8 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.queries.snapshot import TABLES
-from fleetlens.scale import files
-from fleetlens.scale.files import Location
+from fleetlens.scale.files import Location, OwnFolder
 from fleetlens.scale.limits import BROADCAST_BYTES, TASK_ROWS
 from fleetlens.session import settings
 from fleetlens.sources.table import Table
@@ -47,12 +48,29 @@ def stopped_at(
 
 def stopped_writing(name: str):
     """Expect the block to stop where it would put new files into the table of this name."""
-    return stopped_at(Location, "move_files_to", when=lambda _, folder: f"/{name}/" in f"{folder}/")
+    inside = re.compile(rf"/{name}(\.edition-\d+)?/")
+    return stopped_at(Location, "move_to", when=lambda _, path: bool(inside.search(f"{path}/")))
 
 
-def as_a_new_run():
-    """Let a block forget which folders this process has made, as after a restart."""
-    return mock.patch.object(files, "_public", {})
+@contextmanager
+def killed_at(n: int) -> Iterator[list[int]]:
+    """End the block at its file operation number `n`, with no cleaning up. Lists those refused."""
+    numbers, refused = count(), []
+
+    def guarded(owner: type, method: str):
+        original = getattr(owner, method)
+
+        def call(*args):
+            if (number := next(numbers)) >= n:
+                refused.append(number)
+                raise InterruptedError
+            return original(*args)
+
+        return mock.patch.object(owner, method, call)
+
+    with guarded(Location, "make_folder"), guarded(Location, "move_to"):
+        with guarded(OwnFolder, "remove"), suppress(InterruptedError):
+            yield refused
 
 
 def read_plainly(table: Table) -> DataFrame:

@@ -156,7 +156,7 @@ def test_a_merge_moves_a_document_between_days_at_once_and_leaves_other_days_alo
     ]
     assert os.path.exists(untouched)
     merged = store.read().toArrow()
-    with stopped_at(Location, "move_files_to"):
+    with stopped_at(Location, "make_folder"):
         merge_feed(lines, store)
     assert_same(merge_feed(lines, store).drop("action"), merged)
     assert_same(read_plainly(store.table).select(merged.column_names), merged)

@@ -16,21 +16,13 @@ from fleetlens.plans import refinement, scoring, training
 from fleetlens.plans.analysis import analyze_hosts
 from fleetlens.policy import ForestParams
 from fleetlens.registry import FEATURE_SETS, METRICSETS
-from fleetlens.scale.files import NotOwned
 from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.alerts import read_alerts
 from fleetlens.sources.scores import ScoreExport
 from fleetlens.sources.stores import Stores
 from tests import builders as build
 from tests.builders import at, doc, documents, model, models, plain, report, six_models
-from tests.support import (
-    as_a_new_run,
-    assert_same,
-    counting_work,
-    rows,
-    small_limits,
-    stopped_writing,
-)
+from tests.support import assert_same, counting_work, rows, small_limits, stopped_writing
 
 NOW = at("00:03:30")
 SMALL = ForestParams(n_trees=10)
@@ -115,12 +107,14 @@ def test_training_reads_the_features_once_even_with_a_hot_host(spark, stores, tm
     assert n_reads.value == 45 * len(METRICSETS)
 
 
-def test_training_goes_on_where_it_may_not_purge(spark, stores, caplog):
-    with as_a_new_run():
-        stores.alerts["main"].append(build.alerts(spark, [build.alert("a", "2024-11-01")]))
-    run = training.train_fleet(documents(spark, history("a", 2)), stores, NOW, SMALL)
-    assert run.models.count() == 6 and stores.alerts["main"].read().count() == 1
-    assert "alerts_main/week=2024-10-28" in caplog.text
+def test_training_can_apply_retention_to_all_stores_of_earlier_runs(spark, stores, tmp_path):
+    stores.alerts["main"].append(build.alerts(spark, [build.alert("a", "2024-11-01")]))
+    stores.scores.append(build.score_docs(spark, [build.score_doc("a", "2024-11-01")]))
+    stores.models.write_models(models(spark, [model("a", "cpu"), model("gone", "cpu")]))
+    fleet, reopened = documents(spark, history("a", 2)), Stores.under(spark, str(tmp_path))
+    run = training.train_fleet(fleet, reopened, NOW, SMALL, full_retention=True)
+    assert (run.models.count(), stores.models.versions().count()) == (6, 7)
+    assert rows(read_alerts(stores.alerts)) == rows(stores.scores.read()) == []
 
 
 def test_a_resumed_run_fits_the_rest_as_the_whole_run_would_have(spark, stores, tmp_path):
@@ -288,14 +282,13 @@ def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path, capsys):
 
     def run(*words: str, source: str = "inbox") -> None:
         shared = ["--root", str(tmp_path), "--documents", f"{tmp_path}/{source}", "--trees", "10"]
-        with as_a_new_run():
-            main([words[0], *shared, "--now", "2025-03-12T03:03:30+03:00", *words[1:]])
+        main([words[0], *shared, "--now", "2025-03-12T03:03:30+03:00", *words[1:]])
 
     run("ingest", f"{tmp_path}/feed", source="indices")
     run("train")
     run("train", "--report", f"{tmp_path}/trained")
     run("resume", "2025-03-12")
-    run("recalibrate", "--root", f"{tmp_path}/recalibrated", "--copy-of", str(tmp_path))
+    run("recalibrate")
     assert stores.models.versions().count() == 6
     run("score", "--report", f"{tmp_path}/scored")
     assert stores.scores.read().count() == 2
@@ -305,12 +298,10 @@ def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path, capsys):
     run("monitor", f"{tmp_path}/inbox", "--drain")
     assert stores.scores.read().count() == 41
 
-    with pytest.raises(NotOwned):
-        run("tidy")
-    run("tidy", "--root", f"{tmp_path}/tidy", "--copy-of", str(tmp_path), "--now", "2025-07-09")
-    assert spark.read.parquet(f"{tmp_path}/tidy/scores").count() == 41
-    run("expired", "--now", "2025-07-11")
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/scores/run_day=2025-03-12"]
+    run("tidy", "--now", "2025-07-09")
+    assert stores.scores.read().count() == 41
+    run("dashboard", "a", "--out", f"{tmp_path}/dashboard")
+    assert spark.read.parquet(f"{tmp_path}/dashboard").count() == 6 * 41
 
     run("export", f"{tmp_path}/export")
     assert ScoreExport(spark, f"{tmp_path}/export").read().count() == 41
@@ -321,3 +312,27 @@ def test_the_commands_run_a_whole_cycle(spark, stores, tmp_path, capsys):
     run("transfer", f"{tmp_path}/metrics-out", f"{tmp_path}/scores-out")
     run("analyze", "a", "--out", f"{tmp_path}/chart")
     assert spark.read.parquet(f"{tmp_path}/chart/counts").count() == 6
+
+
+def test_the_commands_merge_corrections_and_locate_the_stores(spark, stores, tmp_path, capsys):
+    def run(command: str, *words: str) -> list[str]:
+        main([command, "--root", str(tmp_path), "--now", "2025-03-12T00:03:30Z", *words])
+        return capsys.readouterr().out.splitlines()
+
+    fleet = documents(spark, [*report("a", "00:01", 9)[1:], doc("a", "cpu", "00:01", 9, "wrong")])
+    fleet.write.parquet(f"{tmp_path}/documents", partitionBy="index_day")
+    stores.models.write_models(models(spark, six_models("a")))
+    run("score")
+    run("similar", "--out", f"{tmp_path}/similar")
+    assert rows(spark.read.parquet(f"{tmp_path}/similar"), "position", "distance") == [(1, None)]
+
+    corrected = json.dumps({"_id": "wrong", "@timestamp": "2025-03-11T12:00Z"})
+    build.feed(spark, [corrected]).write.parquet(f"{tmp_path}/feed")
+    run("ingest", f"{tmp_path}/feed")
+    assert run("expired") == [] and stores.scores.read().count() == 1
+    run("merge", "--rescore")
+    run("merge", f"{tmp_path}/feed")
+    assert {f"{tmp_path}/documents", f"{tmp_path}/scores"} < set(run("expired"))
+    assert f"documents {tmp_path}/documents.edition-1" in run("locate", "--views", "default")
+    moved = spark.table("default.documents").where("doc_id = 'wrong'")
+    assert rows(moved, "index_day") == [(date(2025, 3, 11),)] and rows(stores.scores.read()) == []

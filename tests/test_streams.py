@@ -11,14 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.registry import FEATURE_SETS, METRICSETS
+from fleetlens.scale.files import OwnFolder
 from fleetlens.sources import schemas
 from fleetlens.sources.documents import DocumentStore, quarantine_table
+from fleetlens.sources.place import Place
+from fleetlens.sources.plain_alerts import PlainAlertTable
 from fleetlens.sources.stores import Stores
 from fleetlens.streaming import alerts, align, hosts, ingestion, scoring
 from fleetlens.streaming.replay import Replay
 from fleetlens.streaming.runner import Runner, await_end, read_stream
 from tests.builders import alert, at, doc, frame, model, models, plain, report, six_models
-from tests.support import as_a_new_run, counting_work, read_plainly, rows, stopped_writing
+from tests.support import counting_work, read_plainly, rows, stopped_at, stopped_writing
 
 
 @pytest.fixture
@@ -36,9 +39,8 @@ def deliveries(spark, tmp_path, runner):
                 frame(spark, new_rows, schema).coalesce(2).write.parquet(
                     f"{tmp_path}/inbox", "append"
                 )
-            with as_a_new_run():
-                query = job(read_stream(spark, f"{tmp_path}/inbox", schema), runner)
-                await_end(query)
+            query = job(read_stream(spark, f"{tmp_path}/inbox", schema), runner)
+            await_end(query)
             return query
 
         return deliver
@@ -87,7 +89,7 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
     assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
-@pytest.mark.parametrize("failing", ["scores", "alerts_mirror", "open_minutes"])
+@pytest.mark.parametrize("failing", ["scores", "alerts_mirror", "commit"])
 def test_the_monitor_resumes_in_the_middle_of_a_cycle(deliveries, stores, watched, failing):
     deliver = deliveries(partial(scoring.stream_scores, **watched))
     minute = report("a", "00:00:10", 9)
@@ -95,7 +97,9 @@ def test_the_monitor_resumes_in_the_middle_of_a_cycle(deliveries, stores, watche
         *minute[:3], *report("off", "00:00", 9), doc("fast", "cpu", "2025-03-14", received="00:00")
     )
     assert stores.alerts["main"].read().count() == 3 and rows(stores.scores.read()) == []
-    with stopped_writing(failing):
+    # Its scratch folder is the last thing that a cycle deals with before Spark commits its state.
+    after_all_writes = stopped_at(OwnFolder, "remove", when=lambda folder: "/scope-" in folder.path)
+    with after_all_writes if failing == "commit" else stopped_writing(failing):
         deliver(*minute[3:], doc("off", "cpu", "00:11"))
     deliver()
     assert rows(stores.scores.read(), "hostname", "ts", "all_label") == [("a", plain("00:00"), -1)]
@@ -123,6 +127,8 @@ def test_a_running_monitor_revises_open_minutes_and_picks_up_new_models(
             doc("a", "load", "00:00:20", 9, received="00:06"),
         )
         query.processAllAvailable()
+        deliver(*report("a", "00:06", 0), doc("off", "uptime", "00:11"))
+        query.processAllAvailable()
         stores.models.write_models(models(spark, [model("a", "load", "00:06", score_offset=-0.1)]))
         deliver(*report("a", "00:07", 0))
         query.processAllAvailable()
@@ -131,8 +137,45 @@ def test_a_running_monitor_revises_open_minutes_and_picks_up_new_models(
     scoring.close_open_minutes(Runner(f"{tmp_path}/c"), **watched)
     assert rows(stores.scores.read(), "ts", "cpu_label", "load_label") == [
         (plain("00:00"), -1, 1),
+        (plain("00:06"), 1, -1),
         (plain("00:07"), 1, -1),
     ]
+    load_alerts = stores.alerts["main"].read().where("feature = 'load'")
+    assert rows(load_alerts, "sample_ts") == [(plain("00:07"),)]
+
+
+def test_minutes_leave_the_state_by_the_clock_of_the_store_alone(deliveries, stores, watched):
+    def n_in_state(query) -> int:
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    deliver = deliveries(partial(scoring.stream_scores, **watched))
+    ahead = report("fast", "2025-03-14 10:00", received="00:00")
+    deliver(*report("a", "00:00"), *ahead, doc("off", "uptime", "00:10:59"))
+    assert rows(stores.scores.read()) == []
+    last = deliver(doc("off", "uptime", "00:11"))
+    assert rows(stores.scores.read(), "hostname") == [("a",)]
+    assert n_in_state(last) == len(METRICSETS) + 2
+
+
+def test_the_monitor_fills_tables_without_a_key_once_across_stops_and_an_early_close(
+    spark, tmp_path, deliveries, runner, watched
+):
+    sinks = {
+        name: PlainAlertTable(spark, f"{tmp_path}/{name}", f"{tmp_path}/receipts/{name}")
+        for name in ("main", "mirror")
+    }
+    for table in sinks.values():
+        table.target.write(frame(spark, [alert("old", None)], schemas.ALERTS))
+    deliver = deliveries(partial(scoring.stream_scores, **watched, sinks=sinks))
+    with stopped_at(Place, "append", when=lambda place, *_: place == sinks["mirror"].target):
+        deliver(*report("a", "00:00", 9), doc("a", "cpu", "00:00", 9))
+    deliver()
+    scoring.close_open_minutes(runner, **watched, sinks=sinks)
+    deliver(doc("a", "cpu", "00:30", 9))
+    for table in sinks.values():
+        written = spark.read.parquet(table.target.path)
+        assert len(written.columns) == 5
+        assert rows(written, "feature") == [(n,) for n in sorted([*FEATURE_SETS, *["cpu"] * 3])]
 
 
 @pytest.mark.parametrize("n_deliveries", [1, 3, 10])
@@ -273,6 +316,14 @@ def test_heartbeats_go_by_arrival_and_keep_the_last_named_environment(spark, tmp
     ]
 
 
+def test_a_host_table_and_its_view_hold_each_host_once_after_restarts(spark, tmp_path, deliveries):
+    for n_runs in (1, 2, 3):
+        table = hosts.heartbeat_table(spark, f"{tmp_path}/hosts", view="heartbeats")
+        deliveries(partial(hosts.stream_host_heartbeat, hosts=table))(doc("a", "uptime", "00:00"))
+        for current in (read_plainly(table.table), spark.table("heartbeats")):
+            assert rows(current, "hostname", "n_heartbeats") == [("a", n_runs)]
+
+
 def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(
     spark, tmp_path, deliveries
 ):
