@@ -1,7 +1,8 @@
 """Each operator with its production settings, on a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
+`pages` (page_id, url, html), `embeddings` (vec_id, embedding, label) and `benchmark` (item_id,
+text).
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from fleetlens.llm.embedding_dedup import near_duplicate_vectors
 from fleetlens.llm.html_extraction import extract_text
 from fleetlens.llm.jaccard_join import jaccard_components
 from fleetlens.llm.language_id import fit_language_filters
+from fleetlens.llm.lexical_search import LexicalIndex
+from fleetlens.llm.license_scan import scan_licenses
 from fleetlens.llm.mixing import cyclic_weights, plan_mix
 from fleetlens.llm.quality_attention import AttentionQualityModel
 from fleetlens.llm.quality_rules import NgramQualityModel
+from fleetlens.llm.source_divergence import source_divergence
 from fleetlens.llm.span_dedup import remove_repeated_spans
 from fleetlens.llm.warc import read_warc, write_warc
 from fleetlens.scale.scratch import scratch_path
@@ -116,3 +120,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = AttentionQualityModel.fit(docs, labels).score(docs)
     predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to review them for contamination."""
+    index = LexicalIndex.build(read_table(spark, folder, "documents"))
+    return index.search(read_table(spark, folder, "benchmark"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that mark it."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, or whose standard notices it holds."""
+    return scan_licenses(read_table(spark, folder, "documents"))

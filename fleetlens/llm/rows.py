@@ -45,8 +45,7 @@ def with_computed(
     holds several copies of each Arrow batch outside its heap, so unless the session has chosen a
     size for those, it is given one of 8 MB.
     """
-    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "8m")
+    _limit_batches(rows)
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     kept = other_columns(rows, *added.names)
@@ -61,13 +60,41 @@ def with_computed(
                 values = compute(*part.columns[len(kept) :])
                 arrays = [pa.array(column, kind) for column, kind in zip(values, types)]
                 yield pa.record_batch([*part.columns[: len(kept)], *arrays], names)
-        # A worker outlives its task, and would otherwise keep the most that any task has needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_memory()
 
     return given.mapInArrow(add_columns, result).toDF(*kept, *added.names)
 
 
+def map_batches(
+    rows: DataFrame, compute: Compute, schema: str, batch_bytes: int = 8 * 2**20
+) -> DataFrame:
+    """Like `with_computed`, for a function that turns a batch's columns into rows of its own."""
+    _limit_batches(rows)
+    result = StructType.fromDDL(schema)
+    names, types = result.names, [to_arrow_type(field.dataType) for field in result]
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch, batch.column(0), batch_bytes):
+                arrays = list(map(pa.array, compute(*part.columns), types))
+                yield from pa.table(arrays, names).to_batches(2**16)
+        _release_memory()
+
+    inputs = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    return inputs.mapInArrow(condense, result)
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise keep the most that any task has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def each_row(compute: Callable[..., tuple]) -> Compute:
     """Make a function from one row's inputs to its new values fit for `with_computed`."""
     return lambda *inputs: list(zip(*map(compute, *(column.to_pylist() for column in inputs))))

@@ -89,6 +89,6 @@ def test_a_query_has_one_row_for_every_row_of_its_table(spark, data_root, query,
 
 @pytest.mark.parametrize("name", [name for name in vars(queries_sql) if name.isupper()])
 def test_a_query_matches_its_sql(spark, data_root, name):
-    folder, tables = f"{data_root}/sf0.01", ("documents", "embeddings", "pages")
+    folder, tables = f"{data_root}/sf0.01", ("documents", "embeddings", "pages", "benchmark")
     expected = run_sql(getattr(queries_sql, name), folder, tables)
     assert_same(getattr(queries, name.lower())(spark, folder), expected)
