@@ -8,6 +8,7 @@ the menus of a host with a single page, so what a page itself marks as such is d
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ from fleetlens.scale.side_table import SideTable
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _ADDED = ("text", "n_chars", "n_template_blocks")
-_PROSE = {"h2", "h3", "h4", "h5", "h6", "p"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = {*_HEADINGS, "p"}
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     The text has one line per block, with character references decoded and white space collapsed.
     It is empty if the html is null or shows nothing. Pages may be of any length and depth, and
     broken markup is mended. A page without a host has no template. Repeated rows each get their
-    text, and no rows give no rows.
+    text. An input column with the name of an added one is replaced, and no rows give no rows.
     """
 
     def steps() -> DataFrame:
@@ -141,28 +143,47 @@ def _subtree(element: Element) -> int:
     return ~((element.digest & ~1) | element.in_article)
 
 
-def _main_text(page: Page, recurring: list[Element]) -> str:
-    """The text that is left without the `recurring` blocks and those marked as other things.
-
-    It is narrowed to a marked element only if that holds the headline and most of this text. An
-    article with a sibling that has a heading or paragraph of its own is just one part of the body.
-    """
-
-    def wraps_article(element: Element) -> bool:
-        return element.has_headline and 2 * element.n_chars > page.whole.n_chars
-
-    chrome = [each for each in page.elements if each.is_chrome and not wraps_article(each)]
-    removed = chrome + recurring
+def _measure_without(page: Page, removed: list[Element]) -> Callable[[Element], int]:
+    """A function that tells how many of an element's characters lie outside the removed ones."""
     steps = np.zeros(len(page.pieces) + 1, int)
     for element in removed:
         steps[element.start] += 1
         steps[element.end] -= 1
-    lengths = [len(piece.strip()) for piece in page.pieces]
+    lengths = page.piece_lengths()
     left_before = [0, *np.cumsum((np.cumsum(steps)[:-1] == 0) * lengths).tolist()]
+    return lambda element: left_before[element.end] - left_before[element.start]
+
+
+def _chrome(page: Page) -> list[Element]:
+    """What a page marks as not its article. No name deletes the article or anything around it.
 
-    def n_left(element: Element) -> int:
-        return left_before[element.end] - left_before[element.start]
+    The article is the first <article> with a headline. Failing that, the best candidate is
+    spared if nothing but headings would be left without it. No length decides.
+    """
+    marked = [
+        each
+        for each in page.elements
+        if each.is_chrome and not (each.tag == "form" and (each.has_headline or each.has_content))
+    ]
+    candidates = [e for e in page.elements if (e.is_content or e.tag == "h1") and not e.is_aside]
+    if not candidates:
+        return marked
+    article = min(candidates, key=lambda e: (e.tag != "article", not e.has_headline, e.start))
+    spared = [each for each in marked if not each.covers(article)]
+    if len(spared) == len(marked) or article.tag == "article" and article.has_headline:
+        return spared
+    headings = [each for each in page.elements if each.tag in _HEADINGS]
+    return marked if _measure_without(page, marked + headings)(page.whole) else spared
+
+
+def _main_text(page: Page, recurring: list[Element]) -> str:
+    """The text that is left without the `recurring` blocks and those marked as other things.
 
+    It is narrowed to a marked element only if that holds the headline and most of this text. An
+    article with a sibling that has a heading or paragraph of its own is just one part of the body.
+    """
+    removed = _chrome(page) + recurring
+    n_left = _measure_without(page, removed)
     left = list(filter(n_left, page.elements))
     body = [each for each in left if each.tag == "h1" or each.in_article and each.tag in _PROSE]
     if not any(element.tag == "h1" for element in body):
@@ -173,7 +194,7 @@ def _main_text(page: Page, recurring: list[Element]) -> str:
         for element in left
         if element.is_content
         and element.start <= start <= end <= element.end
-        and 2 * n_left(element) > left_before[-1]
+        and 2 * n_left(element) > n_left(page.whole)
     ]
     return page.text(min(marked, key=n_left, default=page.whole), removed)
 

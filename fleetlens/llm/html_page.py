@@ -30,36 +30,56 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 # The tags, and the words in a role, class or id, by which a page marks what is not its article.
-_CHROME_TAGS = set("aside dialog footer form menu nav".split())
+_CHROME_TAGS = set("aside dialog footer menu nav".split())
 _CHROME_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer masthead menu nav navbar
     navigation newsletter notice popup promo related share sidebar social sponsor
     sponsored""".split()
 )
+# Words that only tell where such a part is, or which piece of it. With any other word, as in
+# "has-sidebar" or "related-work", a name says nothing about what its element is.
+_NEUTRAL_WORDS = set(
+    """area articles bar block body bottom box buttons container content global header icons inline
+    item left link links list main media page post posts primary reader right secondary section
+    signup site slot text thread top unit user widget wrap wrapper""".split()
+)
 # These are named after the page's layout or their own words, as highlighted code is by syntax.
 _NAMED_FREELY = set("body h1 h2 h3 h4 h5 h6 html main".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _BREAK = "\0"
 
 
 @dataclass(slots=True)
 class Element:
-    """An element that covers the page's pieces from `start` up to `end`."""
+    """An element that covers the page's pieces from `start` up to `end`.
+
+    It `is_chrome` if its tag or name marks it as not the article. A name or a form may turn out to
+    wrap the article after all, but nothing that `is_aside`, or lies in such, can be the article.
+    """
 
     tag: str
     start: int
     is_unseen: bool = False
     is_chrome: bool = False
+    is_aside: bool = False
     is_content: bool = False
+    in_chrome: bool = False
     in_content: bool = False
     in_article: bool = False
     has_headline: bool = False
+    has_content: bool = False
+    has_own_paragraph: bool = False
     end: int = 0
     n_chars: int = 0
     digest: int = 0
     children: list[str] = field(default_factory=list)
 
+    def covers(self, other: Element) -> bool:
+        """Whether this is the other element or one around it."""
+        return self.start <= other.start and other.end <= self.end
+
 
 class Page(HTMLParser):
     """A parsed page. Tags that are never closed end where a browser would end them.
@@ -76,7 +96,10 @@ class Page(HTMLParser):
         self._open = [self.whole]
         self._open_blocks = [""]
         self._n_open: Counter[str] = Counter()
-        self.feed(html.replace(_BREAK, "").removeprefix("\N{BYTE ORDER MARK}"))
+        self._open_articles: list[Element] = []
+        html = html.replace(_BREAK, "").removeprefix("\N{BYTE ORDER MARK}")
+        # Eight digits are beyond Unicode already, and Python refuses to read thousands.
+        self.feed(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html))
         self.close()
         while len(self._open) > 1:
             self._end_innermost()
@@ -86,6 +109,10 @@ class Page(HTMLParser):
         """The block elements that hold any text."""
         return [element for element in self.elements if element.tag in _BLOCKS]
 
+    def piece_lengths(self) -> list[int]:
+        """How many characters each piece shows, less the white space around them."""
+        return [0 if piece == _BREAK else len(piece.strip()) for piece in self.pieces]
+
     def text(self, root: Element, without: list[Element]) -> str:
         """The text under an element, less some subtrees: one trimmed line per block."""
         kept, place = [], root.start
@@ -107,6 +134,8 @@ class Page(HTMLParser):
         if tag not in _VOID and tag != "head":
             self._open.append(self._classify(tag, dict(attrs)))
             self._n_open[tag] += 1
+            if tag == "article":
+                self._open_articles.append(self._open[-1])
             if tag in _BLOCKS:
                 self._open_blocks.append(tag)
 
@@ -125,6 +154,12 @@ class Page(HTMLParser):
                 parent.children.append(words)
                 parent.n_chars += len(words)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read an unknown section as a comment, where Python's parser would fail."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i, report)
+
     def _add_break(self) -> None:
         if not self._open[-1].is_unseen:
             self.pieces.append(_BREAK)
@@ -136,14 +171,21 @@ class Page(HTMLParser):
         element.in_article = parent.in_article or tag == "article"
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or "hidden" in attributes
         element.is_content = tag in ("article", "main") or attributes.get("role") == "main"
-        in_code = self._n_open["pre"] or self._n_open["code"]
-        # A header inside the content holds its headline. An article inside another is a comment.
-        element.is_chrome = (
+        element.has_content = element.is_content
+        is_named_freely = tag in _NAMED_FREELY or self._n_open["pre"] or self._n_open["code"]
+        marks = set() if is_named_freely else _chrome_words(attributes)
+        # A header inside the content holds its headline. An article inside another is a reply to
+        # it, unless that one has said nothing yet.
+        follows_body = parent.in_article and self._open_articles[-1].has_own_paragraph
+        is_aside = (
             tag in _CHROME_TAGS
             or (tag == "header" and not element.in_content)
-            or (tag == "article" and self._n_open[tag] > 0)
-            or (tag not in _NAMED_FREELY and not in_code and _is_named_as_chrome(attributes))
+            or (tag == "article" and follows_body)
+            or not marks.isdisjoint(("comment", "comments"))
         )
+        element.is_aside = is_aside or parent.is_aside
+        element.is_chrome = is_aside or tag == "form" or bool(marks)
+        element.in_chrome = element.is_chrome or parent.in_chrome and not element.is_content
         return element
 
     def _end_innermost(self) -> None:
@@ -153,6 +195,11 @@ class Page(HTMLParser):
         if element.tag in _BLOCKS:
             self._open_blocks.pop()
             self._add_break()
+        if element.tag == "article":
+            self._open_articles.pop()
+        elif element.tag == "p" and element.n_chars and element.in_article:
+            is_body = not (element.in_chrome or self._n_open["header"])
+            self._open_articles[-1].has_own_paragraph |= is_body
         if element.n_chars:
             digest = xxh3_64_hexdigest(_BREAK.join([element.tag, *element.children]).encode())
             element.digest = int(digest, 16) >> 1
@@ -162,8 +209,15 @@ class Page(HTMLParser):
             parent.children.append(digest)
             parent.n_chars += element.n_chars
             parent.has_headline |= element.has_headline
-
-
-def _is_named_as_chrome(attributes: dict[str, str | None]) -> bool:
-    names = (attributes[key] or "" for key in attributes.keys() & {"role", "class", "id"})
-    return any(word.lower() in _CHROME_WORDS for name in names for word in _NAME_WORD.findall(name))
+            parent.has_content |= element.has_content and not element.is_aside
+
+
+def _chrome_words(attributes: dict[str, str | None]) -> set[str]:
+    """The telling words of those roles, classes and ids that as a whole name a part of chrome."""
+    found = set()
+    for key in attributes.keys() & {"role", "class", "id"}:
+        for name in (attributes[key] or "").split():
+            words = set(map(str.lower, _NAME_WORD.findall(name))) - _NEUTRAL_WORDS
+            if words <= _CHROME_WORDS:
+                found |= words
+    return found

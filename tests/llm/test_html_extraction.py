@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
+from html import unescape
 
 from fleetlens.llm.html_extraction import extract_text, site_templates
 from tests.builders import frame
@@ -86,6 +89,8 @@ MARKUP = {
     "<article>Brief</article><div class=comments><article>A much longer reply</article>": "Brief",
     "<form><div class=with-sidebar><h1>Head</h1>Body<nav>Menu</nav></div></form>": "Head\nBody",
     "<h2 id=related-work>Work</h2><pre>x <span class=comment># note</span>": "Work\nx # note",
+    "<p>a<![foo[ x ]]>b<![ if ]>c<![CDATA[ <p> ]]>": "abc",
+    f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "\N{REPLACEMENT CHARACTER} A",
     "<div>" * 20_000 + "deep": "deep",
     "<p>line" * 20_000: "\n".join(["line"] * 20_000),
 }
@@ -98,3 +103,81 @@ def test_markup_and_odd_rows(spark):
     assert all(len(text) == n for text, n in rows(extracted, "text", "n_chars"))
     assert set(rows(extracted, "host", "template")) == {("extra", "extra")}
     assert rows(extract_text(crawl.limit(0))) == []
+
+
+ARTICLES = {
+    "<h1>Head</h1><div class='no-sidebar'><article><p>Body</article></div>": "Head\nBody",
+    "<div class='content has-sidebar'><article><h2>Head</h2>Body</article></div>": "Head\nBody",
+    "<div class='content sidebar'><article><h2>Head</h2>Body</article></div>": "Head\nBody",
+    "<article class='post tag-social-policy'><h1>Head</h1><p>Body</article>": "Head\nBody",
+    "<article class='post category-cookies'><h2>Head</h2><p>Body</article>": "Head\nBody",
+    "<main><article class='post sponsored'><h1>Head</h1><p>Body</article></main>": "Head\nBody",
+    "<form id=aspnetForm><article><h2>Head</h2><p>Body</article></form>": "Head\nBody",
+    "<article><p>Body<section id='related-work'><p>More</section></article>": "Body\nMore",
+    "<article><h1>Head</h1><article><p>Body</article></article>": "Head\nBody",
+    "<div class=banner><h1>Head</h1><p>Body</div>": "Head\nBody",
+    "<div class=sidebar><article><h3>Teaser</h3></article></div><p>Body</p>": "Body",
+}
+
+
+def test_no_name_deletes_an_article_and_comments_never_change_one(spark):
+    reply = f"<h1>A reader</h1><p>{prose(random.Random(2), 40)}"
+    comments = [
+        "",
+        f"<div class='comment'>{reply}</div>" * 4,
+        f"<section id='comments'><article>{reply}</article></section>",
+        f"<ol class='comment-list'><li><article class='comment-body'>{reply}</article></ol>",
+    ]
+    cases = [(html, text, added) for html, text in ARTICLES.items() for added in comments]
+    both_ways = [page for html, _, added in cases for page in (html + added, added + html)]
+    found = texts_of(extract_text(pages(spark, [(None, html) for html in both_ways])))
+    assert found[0::2] == found[1::2] == [text for _, text, _ in cases]
+
+
+def test_exactly_the_subtrees_that_plain_counting_finds_to_recur_are_deleted(spark, layout):
+    rng = random.Random(3)
+
+    def tree(depth: int) -> tuple:
+        if depth == 0 or rng.random() < 0.4:
+            return (f"w{int(rng.expovariate(0.02))}",)
+        return (f"w{rng.randrange(2)}", *(tree(depth - 1) for _ in range(rng.randint(1, 2))))
+
+    def subtrees(node: tuple) -> set[tuple]:
+        return {node}.union(*map(subtrees, node[1:]))
+
+    def markup(node: tuple) -> str:
+        return f"<div>{node[0]}{''.join(map(markup, node[1:]))}</div>"
+
+    def lines(node: tuple, template: set[tuple]) -> list[str]:
+        inner = [line for child in node[1:] for line in lines(child, template)]
+        return [] if node in template else [node[0], *inner]
+
+    pool, crawl, expected = [tree(3) for _ in range(60)], [], []
+    for host, n_pages in {"a": 2, "b": 12, "c": 130}.items():
+        site = [(f"page{n}", *rng.sample(pool, 2), tree(2)) for n in range(n_pages)]
+        counts = Counter(node for page in site for node in subtrees(page))
+        template = {node for node, n in counts.items() if n >= max(3, 0.05 * n_pages)}
+        crawl += [(f"http://{host}.example/", markup(page)) for page in site]
+        expected += ["\n".join(lines(page, template)) for page in site]
+    assert texts_of(extract_text(pages(spark, crawl))) == expected
+
+
+def test_the_given_pages_give_their_articles_also_without_their_marks(spark, data_root):
+    given = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    crawl, expected = [], []
+    for _, url, html in rows(given, "page_id", "url", "html"):
+        article = re.search(r"<article>(.*?)(</article>|$)", html, re.DOTALL)[1]
+        blocks = re.split(r"</?(?:h1|p|br)>", article)
+        lines = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        crawl.append((url, article))
+        expected.append("\n".join(filter(None, lines)))
+    assert texts_of(extract_text(given)) == expected
+
+    # All pages get the chrome of one, with nothing left to tell it by but its recurrence.
+    unmarked = re.sub(r"\b(nav|footer|article)>", "div>", html).replace(' class="ad"', "")
+    site = [("http://one.example/", unmarked.replace(article, own)) for _, own in crawl]
+    # A line that many articles share now goes too. Their first two lines have tags of their own.
+    tagged = [tuple((min(n, 2), line) for n, line in enumerate(t.split("\n"))) for t in expected]
+    holders = Counter(block for blocks in set(tagged) for block in set(blocks))
+    own = ([b[1] for b in blocks if holders[b] < 0.05 * len(set(tagged))] for blocks in tagged)
+    assert texts_of(extract_text(pages(spark, site))) == list(map("\n".join, own))
