@@ -7,222 +7,130 @@ any share of the documents.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left, bisect_right
-from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import compress
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from fleetlens.llm.hashing import code_points, ngram_hashes, word_hashes
-from fleetlens.llm.rows import each_row, one_row_per_id, utf8, with_computed, wrapped
+from fleetlens.llm.rows import each_row, map_batches, one_row_per_id, utf8, with_computed, wrapped
+from fleetlens.llm.spans import SpanRule, find_spans
+from fleetlens.scale.files import Location
 from fleetlens.scale.hot_keys import stage_counts
 from fleetlens.scale.joins import sharded_join
-from fleetlens.scale.scratch import stage, stage_outcome
+from fleetlens.scale.scratch import scratch_path, stage, stage_outcome
+from fleetlens.scale.side_table import SideTable
 
-# A sentence ends at a line break or a closing mark, and owns the white space that follows.
-_SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*(?=\s))\s*""")
-# By code point. The last entry stands for all higher ones, of which none is white space.
-_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
-_PIECE_WORDS = 10
 _HASH = ("high", "low")
-# Spans are compared in parts, by their hash, so that the disk holds one part's shuffle at a time.
-_PARTS = 3
+_PLACE = ("start", "end", "of_sentences")
 _ADDED = ("removed", "n_removed_chars")
-
-
-@dataclass(frozen=True)
-class SpanRule:
-    """Which runs of sentences and of words are compared.
-
-    A span is a shortest run of `span_sentences` sentences or more with at least `min_words` words,
-    so that stock phrases do not count as passages. A run of `ample_words` words needs no more
-    sentences. Spans are equal if their words are, by a 128-bit hash.
-
-    Transcripts and lists have no sentence marks. A sentence of over `max_sentence_words` words is
-    therefore broken into pieces, which count as sentences.
-
-    A passage may also begin or end in mid-sentence. So the whole text is broken in the same way,
-    whatever its marks, and the `ample_words` words after each break are a span too. By default a
-    repeat of over 40 words is always found, and at most ten words remain at either end of it.
-    """
-
-    span_sentences: int = 3
-    min_words: int = 20
-    ample_words: int = 30
-    max_sentence_words: int = 50
-
-    def __post_init__(self) -> None:
-        if self.span_sentences < 1 or not 1 <= self.min_words <= self.ample_words:
-            raise ValueError("a span needs a sentence, and from 1 to ample_words words")
-        if self.max_sentence_words < _PIECE_WORDS:
-            raise ValueError(f"max_sentence_words must be at least {_PIECE_WORDS}")
-
-    def spans(self, content: bytes) -> tuple:
-        """The halves of each span's hash, its offsets, and whether this text has it earlier."""
-        text = content.decode(errors="replace")
-        spans = sorted(self._sentence_spans(text) + self._word_spans(text))
-        hashes = [digest for _, _, digest in spans]
-        halves, seen = np.frombuffer(b"".join(hashes), "<i8"), {}
-        return (
-            halves[0::2].copy(),
-            halves[1::2].copy(),
-            [start for start, _, _ in spans],
-            [end for _, end, _ in spans],
-            [seen.setdefault(digest, place) < place for place, digest in enumerate(hashes)],
-        )
-
-    def _sentence_spans(self, text: str) -> list[tuple[int, int, bytes]]:
-        """The offsets and hash of each span of sentences."""
-        bounds, words = self._sentences(text)
-        sentences = [" ".join(sentence).encode() for sentence in words]
-        return [
-            (bounds[first], bounds[last], xxh3_128_digest(b" ".join(sentences[first:last])))
-            for first, last in self._runs([0, *accumulate(map(len, words))])
-        ]
-
-    def _word_spans(self, text: str) -> list[tuple[int, int, bytes]]:
-        """The offsets and hash of the `ample_words` words after each break of the whole text.
-
-        The next word is hashed too but not cut, as the word after a passage is often equal by
-        chance. The seed keeps a span from repeating the span of sentences in the same place.
-        """
-        bounds, words = _words(text, 0, len(text))
-        return [
-            (bounds[first], bounds[last - 1], xxh3_128_digest(b" ".join(words[first:last]), seed=1))
-            for first in _breaks(words)
-            if (last := first + self.ample_words + 1) <= len(words)
-        ]
-
-    def _sentences(self, text: str) -> tuple[list[int], list[list[str]]]:
-        """The offsets between the sentences, both ends included, and the words of each."""
-        first_word = len(text) - len(text.lstrip())
-        marked = [0, *(match.end() for match in _SENTENCE_END.finditer(text, first_word))]
-        if marked[-1] < len(text):
-            marked.append(len(text))
-        bounds, words = [0], []
-        for start, end in pairwise(marked):
-            if len(sentence := text[start:end].split()) <= self.max_sentence_words:
-                bounds.append(end)
-                words.append(sentence)
-            else:
-                offsets, encoded = _words(text, start, end)
-                ends = [*_breaks(encoded), len(sentence)]
-                bounds += (offsets[place] for place in ends)
-                words += (sentence[left:right] for left, right in pairwise([0, *ends]))
-        return bounds, words
-
-    def _runs(self, words_before: list[int]) -> list[tuple[int, int]]:
-        """The spans that start or end at each sentence, as ranges of sentences in order."""
-        runs = set()
-        for place, count in enumerate(words_before):
-            enough = bisect_left(words_before, count + self.min_words)
-            ample = bisect_left(words_before, count + self.ample_words)
-            runs.add((place, min(max(place + self.span_sentences, enough), ample)))
-            enough = bisect_right(words_before, count - self.min_words) - 1
-            ample = bisect_right(words_before, count - self.ample_words) - 1
-            runs.add((max(min(place - self.span_sentences, enough), ample), place))
-        return sorted(run for run in runs if run[0] >= 0 and run[1] < len(words_before))
+# Spans are stored in parts, by their hash. Unless they are few, these are compared in several
+# passes, so that the disk holds one pass's shuffle at a time.
+_PARTS, _PASS_BYTES = 4, 256 * 2**20
+# A span that its own text has earlier needs no comparison.
+_ECHOES = -1
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from each document (doc_id, text) the words of every span that occurred before.
 
-    The first occurrence is that in the least `doc_id`, and there the earliest. Adds the
-    `removed` stretches (start, end) in code points of the old text, from 0 and without their
-    end, and their total `n_removed_chars`. A whole copy is left empty.
+    The first occurrence is that in the least `doc_id`, and there the earliest. Adds the `removed`
+    stretches (start, end, kind) in code points of the old text, from 0 and without their end, and
+    their total `n_removed_chars`. The kind is 'sentences' if spans of whole sentences cover all of
+    the stretch, 'words' if they cover none, and otherwise 'both'. A whole copy is left empty.
 
     A null text stays null, a text too short for a span stays as it is, and a text of any
     length counts whole. Of rows that share an id, only that with the greatest text stays. Rows
-    without id are neither compared nor changed. No rows give no rows.
+    without id are neither compared nor changed. An input column with the name of an added one is
+    replaced, and no rows give no rows.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     repeats = stage_outcome(docs.sparkSession, lambda: _repeats(docs, rule))
+    rows = wrapped(docs, "doc_id", replaced=_ADDED)
+    affected = SideTable.measure(repeats.select("doc_id"))
+    if affected.is_small:
+        whole, hit = (rows.join(affected.hinted(), "doc_id", how) for how in ("anti", "semi"))
+        rows = hit.join(repeats.hint("merge"), "doc_id").unionByName(whole, True)
+    else:
+        rows = rows.join(repeats, "doc_id", "left")
     cut = with_computed(
-        wrapped(docs, "doc_id", replaced=_ADDED).join(repeats, "doc_id", "left"),
-        [F.expr("if(starts IS NULL, X'', binary(row.text))"), F.col("starts"), F.col("ends")],
+        rows,
+        [F.expr("if(start IS NULL, X'', binary(row.text))"), *map(F.col, _PLACE)],
         each_row(_cut),
-        "rest string, removed array<struct<start: long, end: long>>, n_removed_chars long",
+        "rest string, removed array<struct<start: long, end: long, kind: string>>, "
+        "n_removed_chars long",
     )
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     return cut.withColumn("row", row).select("row.*", *_ADDED)
 
 
-def _words(text: str, start: int, end: int) -> tuple[list[int], list[bytes]]:
-    """The offsets at which the words of a stretch start, followed by its end, and these words."""
-    stretch = text[start:end]
-    is_space = _IS_SPACE.take(code_points(" " + stretch), mode="clip")
-    offsets = start + np.flatnonzero(is_space[:-1] > is_space[1:])
-    return [*offsets.tolist(), end], list(map(str.encode, stretch.split()))
-
-
-def _breaks(words: list[bytes]) -> list[int]:
-    """Before which words to break a text, so that equal words break alike wherever they stand.
-
-    Of any `_PIECE_WORDS` gaps in a row, the one whose two words hash lowest is a break (winnowing,
-    after Schleimer, Wilkerson and Aiken, SIGMOD 2003).
-    """
-    if len(words) <= _PIECE_WORDS:
-        return []
-    gaps = ngram_hashes(word_hashes(words), 2)
-    lowest = sliding_window_view(gaps, _PIECE_WORDS).argmin(axis=1)
-    return (np.unique(lowest + np.arange(len(lowest))) + 1).tolist()
+def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """For each document with spans that occurred before, the lists of their places in order."""
 
+    def hash_spans(contents: pa.BinaryArray, doc_ids: pa.Array) -> list:
+        spans = find_spans([text.decode(errors="replace") for text in contents.to_pylist()], rule)
+        part = np.where(spans.is_echo, _ECHOES, spans.low % _PARTS)
+        return [doc_ids.take(spans.text), *(getattr(spans, name) for name in _HASH + _PLACE), part]
 
-def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document with spans that occurred before, their `starts` and `ends`."""
-    hashed = with_computed(
-        docs.where("doc_id IS NOT NULL").select("doc_id", "text"),
-        [utf8("text")],
-        each_row(rule.spans),
-        "high array<long>, low array<long>, start array<int>, end array<int>, "
-        "is_echo array<boolean>",
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "spans")
+    schema = (
+        f"doc_id {docs.select('doc_id').dtypes[0][1]}, high long, low long, "
+        "start int, end int, of_sentences boolean, part int"
     )
-    fields = F.arrays_zip("high", "low", "start", "end", "is_echo")
-    spans = stage(hashed.select("doc_id", F.inline(fields)))
-    distinct = spans.where("NOT is_echo")
-    copied = [_copied(distinct.where(F.pmod("low", _PARTS) == part)) for part in range(_PARTS)]
-    echoes = spans.where("is_echo").select("doc_id", "start", "end")
-    repeated = reduce(DataFrame.union, copied, echoes)
-    places = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("places")
-    gathered = repeated.groupBy("doc_id").agg(places)
-    return gathered.selectExpr("doc_id", "places.start AS starts", "places.end AS ends")
+    texts = docs.where("doc_id IS NOT NULL").select(utf8("text"), "doc_id")
+    writer = map_batches(texts, hash_spans, schema, batch_bytes=2**19).write.partitionBy("part")
+    writer.options(**{f"parquet.enable.dictionary#{half}": "false" for half in _HASH}).parquet(path)
+
+    spans, n_bytes = spark.read.schema(schema).parquet(path), Location(spark, path).n_bytes()
+    passes = np.array_split(np.arange(_PARTS), min(1 + n_bytes // _PASS_BYTES, _PARTS))
+    copied = [_copied(spans.where(F.col("part").isin(parts.tolist()))) for parts in passes]
+    echoes = spans.where(F.col("part") == _ECHOES).select("doc_id", *_PLACE)
+    places = F.sort_array(F.collect_list(F.struct(*_PLACE))).alias("places")
+    gathered = reduce(DataFrame.union, copied, echoes).groupBy("doc_id").agg(places)
+    return gathered.select("doc_id", *(f"places.{field}" for field in _PLACE))
 
 
 def _copied(spans: DataFrame) -> DataFrame:
-    """The places (doc_id, start, end) of the spans that an earlier document has too, staged."""
+    """The documents and places of the spans that an earlier document has too, staged."""
     holders = spans.groupBy(*_HASH).agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")
     )
     shared, common = stage_counts(holders.where("n_docs > 1"), _HASH, "n_docs")
     copied = sharded_join(spans, shared, _HASH, common, "doc_id").where("doc_id > first_id")
-    return stage(copied.select("doc_id", "start", "end"))
+    return stage(copied.select("doc_id", *_PLACE))
 
 
-def _cut(content: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple:
-    """The text without some spans, the stretches that they form, and the length of these."""
-    if starts is None:
-        return None, [], 0
-    text, stretches = content.decode(errors="replace"), []
-    for start, end in zip(starts, ends):
+def _stretches(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """The ranges that some spans, in order, cover."""
+    stretches = []
+    for start, end in spans:
         if stretches and start <= stretches[-1][1]:
             stretches[-1][1] = max(stretches[-1][1], end)
         else:
             stretches.append([start, end])
+    return stretches
+
+
+def _cut(content: bytes, starts: list | None, ends: list | None, of_sentences: list) -> tuple:
+    """The text without some spans, the stretches that they form, and the length of these."""
+    if starts is None:
+        return None, [], 0
+    text, spans = content.decode(errors="replace"), list(zip(starts, ends))
+    sentences = _stretches(list(compress(spans, of_sentences)))[::-1]
     pieces, removed, place = [], [], 0
-    for start, end in stretches:
+    for start, end in _stretches(spans):
+        kind = "words"
+        while sentences and sentences[-1][0] < end:
+            kind = "sentences" if sentences.pop() == [start, end] else "both"
         before, words_end = text[place:start].rstrip(), start + len(text[start:end].rstrip())
         gap = text[place + len(before) : start]
         # Where a stretch ends its line, the space before it goes instead of the line break.
         if before and (end == len(text) or "\n" in text[words_end:end] and "\n" not in gap):
             start, end = start - len(gap), words_end
         pieces.append(text[place:start])
-        removed.append((start, end))
+        removed.append((start, end, kind))
         place = end
     rest = "".join(pieces) + text[place:]
     return rest, removed, len(text) - len(rest)
