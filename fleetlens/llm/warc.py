@@ -34,11 +34,12 @@ from fleetlens.llm.warc_records import (
     parse_record,
     sha1_label,
 )
-from fleetlens.scale.files import Location
 from fleetlens.scale.joins import lookup
 from fleetlens.scale.side_table import SideTable
 
-_SUFFIX = ".warc.zst"
+# Spark lets a job choose how its files' names begin, but not how they end.
+_PREFIX = "pages.warc.zst"
+_ARCHIVES = f"{{*.warc.zst,{_PREFIX}-*}}"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -72,6 +73,8 @@ def write_warc(
     are all responses, as are rows without id. Null html counts as empty, a null url as
     "about:blank", and white space in a url is percent-encoded. An archive ends with the record
     that takes it past `archive_bytes`, so no page is cut. No rows give no records.
+
+    Archives keep the names under which their tasks commit them, which begin with "pages.warc.zst-".
     """
     captures = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -92,12 +95,8 @@ def write_warc(
 
     # The text sink writes a row's bytes as they are, and then a separator: here, an empty frame.
     archives = planned.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
-    sink = archives.write.option("maxRecordsPerFile", 1)
+    sink = archives.write.options(maxRecordsPerFile=1, **{"mapreduce.output.basename": _PREFIX})
     sink.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
-    spark = pages.sparkSession
-    for name in Location(spark, folder).children("part-*.txt"):
-        written = f"{folder}/{name}"
-        Location(spark, written).move_to(written.removesuffix(".txt") + _SUFFIX)
 
 
 def read_warc(
@@ -107,7 +106,7 @@ def read_warc(
     max_record_bytes: int = 2**30,
     max_whole_bytes: int = 128 * 2**20,
 ) -> DataFrame:
-    """One row per record of the .warc.zst archives under a path.
+    """One row per record of the .warc.zst archives, and those of `write_warc`, at any depth.
 
     A row has the archive's `path` and the frame's `offset`, all `headers`, the `payload` after any
     HTTP headers, `payload_bytes`, and the common headers as columns. Version, mandatory headers,
@@ -128,7 +127,7 @@ def read_warc(
                     for some in _groups(sized, _BATCH_BYTES):
                         yield pa.RecordBatch.from_pylist(some, _RECORDS)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{_SUFFIX}")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=_ARCHIVES, recursiveFileLookup=True)
     uri, is_small = F.col("_metadata.file_path").alias("uri"), F.col("length") <= max_whole_bytes
     small = files.where(is_small).select("path", uri, "content")
     large = files.where(~is_small).select("path", uri, F.lit(None))
