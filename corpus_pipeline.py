@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
 Its result is written as Parquet, so a lost executor never costs more than a stage's own work.
+A stage reads only the five `COLUMNS` and drops any others, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -29,22 +30,29 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that resemble no language of the corpus.
 
-    The languages are learned from the documents that name theirs. If none does, none is kept.
+    The languages are learned from the documents that name theirs. If none does, all with a letter
+    stay. Null and empty texts go, and repeated rows are judged alike. Extra columns are dropped.
     """
     filters = fit_language_filters(docs.where(~is_held_out()))
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return filters.identify(docs.select(*COLUMNS)).where(is_known).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies. Rows without id or words stay."""
+    """Keep the least id of each group of exact and near copies.
+
+    Rows without id or words stay, and of rows that share an id one does. Extra columns are dropped.
+    """
     return without_near_duplicates(docs.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each passage where it first occurs, and drop the documents that had nothing else.
 
-    A document that loses nothing, as one with a null or empty text, stays as it is.
+    A document that loses nothing, as one with a null or empty text, stays as it is. Of rows that
+    share an id one stays. Extra columns are dropped.
     """
     is_whole = F.col("n_removed_chars") == 0
     n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
@@ -56,14 +64,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample or repeat the documents of each source, null included, to meet its weight.
 
-    A document that is taken several times gives as many equal rows.
+    A document that is taken several times gives as many equal rows. A null or empty text has no
+    words, and repeated rows each count. Extra columns are dropped.
     """
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     return mix_sources(docs.select(*COLUMNS), weights, max_epochs=MAX_EPOCHS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its packed token ids, and digests to check them by. Null counts as empty."""
+    """Give every row, repeated or not, its packed token ids and digests to check them by.
+
+    A null text counts as empty. Extra columns are dropped.
+    """
     return tokenize_and_verify(docs.select(*COLUMNS))
 
 
