@@ -65,6 +65,7 @@ class BytePairCodec:
         The ids are packed as little-endian unsigned 32-bit integers, as trainers read them. A null
         text counts as empty and has none. There are no special tokens. Where equal pairs overlap,
         the leftmost merges. Neither other rows nor `batch_bytes` change a row's ids.
+        An input column with the name of an added one is replaced, and no rows give no rows.
         """
         return with_computed(docs, [utf8("text")], self._encode, _ENCODED, batch_bytes)
 

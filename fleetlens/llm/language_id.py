@@ -41,6 +41,7 @@ class LanguageFilters:
         The score is the share of the n-grams that this language has, less the false positives to
         be expected. Ties go to the commoner language. A text that is null or has no letter gets
         "und" and 0, as do all texts if no language was learned. Each row is judged alone.
+        An input column with the name of an added one is replaced, and no rows give no rows.
         """
         is_letter = _letter_table()
         judge = each_row(lambda text: self._judge(_letters(text, is_letter)))

@@ -48,7 +48,8 @@ def plan_mix(
     Also adds `size` in words, `source_size`, the source's `target`, and the words `taken`. A null
     text has size 0. Null is a source like any other. A source without words or without a positive
     weight gives nothing, and one listed twice has the sum of its weights. Repeated rows each
-    count, and are drawn together. No rows give no rows.
+    count, and are drawn together. An input column with the name of an added one is replaced, and
+    no rows give no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)

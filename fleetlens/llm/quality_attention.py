@@ -137,7 +137,8 @@ class AttentionQualityModel:
         """Add the `score` of each whole `text`, from 0 to 1, and the `attention` to its passages.
 
         A null text counts as empty, and has one passage. Each row is scored alone, so that equal
-        texts get equal scores.
+        texts get equal scores. An input column with the name of an added one is replaced, and no
+        rows give no rows.
         """
 
         def evaluate(text: bytes) -> tuple:

@@ -71,6 +71,7 @@ class NgramQualityModel:
         `n_repeat_words` in runs of three that occur twice or more. `base_failed` is the verdict of
         the counts alone, and `kept` needs the probability too. A value exactly at its threshold
         passes. A null text counts as empty. Each row is judged alone.
+        An input column with the name of an added one is replaced, and no rows give no rows.
         """
         measured = with_computed(
             docs,

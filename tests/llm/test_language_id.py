@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -67,3 +69,25 @@ def test_odd_rows_and_columns(spark, filters):
     assert rows(filters.identify(docs.limit(0))) == []
     unlearned = fit_language_filters(docs.limit(0)).identify(docs)
     assert set(rows(unlearned, "lang_pred", "score")) == {("und", 0)}
+
+
+def test_scores_are_close_to_those_of_exact_sets_of_ngrams(spark):
+    def ngrams(text: str) -> Counter:
+        spaced = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        return Counter(spaced[i : i + n] for n in (2, 3, 5) for i in range(len(spaced) - n + 1))
+
+    rng = random.Random(5)
+    training, shares = mixed(rng, 60, 10), {}
+    for lang in SYLLABLES:
+        counts = sum((ngrams(text) for _, text, own in training if own == lang), Counter())
+        shares[lang] = Counter({gram: n / counts.total() for gram, n in counts.items()})
+    greatest = shares["ka"] | shares["st"] | shares["ел"]
+    sets = {lang: {g for g in own if own[g] >= 0.2 * greatest[g]} for lang, own in shares.items()}
+
+    texts = [f"{text} {prose(rng, 1, 'st')}" for _, text, _ in mixed(rng, 30, 5)]
+    fitted = fit_language_filters(documents(spark, training))
+    found = fitted.identify(documents(spark, enumerate(texts)))
+    for text, lang, score in rows(found, "text", "lang_pred", "score"):
+        own = ngrams(text)
+        exact = {name: sum(own[g] for g in known) / own.total() for name, known in sets.items()}
+        assert lang == max(exact, key=exact.get) and score == pytest.approx(exact[lang], abs=0.005)

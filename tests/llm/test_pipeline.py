@@ -52,6 +52,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3]),
+        ("jaccard_join", [None, 0, 1, 2, 3]),
+        ("substring_dedup", [None, 0, 1, 2, 3]),
+        ("mix_sources", [None, 0, 1, 2, 3, 3]),
+        ("byte_bpe", [None, 0, 1, 2, 3, 3]),
+    ],
+)
+def test_a_stage_alone_on_odd_rows_without_any_language(spark, name, kept):
+    text = prose(random.Random(1), 8)
+    listed = [(0, None), (1, ""), (2, " 12 "), (3, text), (3, text), (None, text)]
+    docs = with_clutter(documents(spark, listed), "score", "removed", "size", "n_tokens", "kept")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused").toArrow()
+    assert rows(result, "doc_id") == [(doc_id,) for doc_id in kept]
+    if name == "byte_bpe":
+        assert rows(result, "doc_id", "n_tokens")[1:3] == [(0, 0), (1, 0)]
+    else:
+        assert rows(result) == [(n, dict(listed)[n], None, None, None) for n in kept]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

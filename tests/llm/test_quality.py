@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fleetlens.llm.hashing import ngram_hashes, word_hashes
 from fleetlens.llm.quality_attention import (
     AttentionQualityModel,
     Evaluation,
@@ -127,3 +129,40 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     assert rows(model.score(cluttered.limit(0))) == []
     unlearned = AttentionQualityModel.fit(cluttered.limit(0), labels(spark, []))
     assert set(rows(unlearned.score(cluttered), "score")) == {(0.5,)}
+
+
+def test_a_probability_equals_that_from_a_plain_count_of_ngrams(spark):
+    def by_counting(text: str) -> float:
+        symbols = {(1, 2): word_hashes(text.encode().split()), (2, 3): list(map(ord, text))}
+        counts = Counter(
+            int(ngram_hashes(np.array(row[start : start + n], np.uint64), n)[0]) >> 46
+            for orders, row in symbols.items()
+            for n in orders
+            for start in range(len(row) - n + 1)
+        )
+        margin = sum(weights[cell] * math.sqrt(n / counts.total()) for cell, n in counts.items())
+        return 1 / (1 + math.exp(-margin - 0.3))
+
+    rng, weights = random.Random(6), np.random.default_rng(6).normal(size=2**18)
+    texts = ["", "a", prose(rng, 9, "ел"), junk(rng, 70)]
+    judged = NgramQualityModel(weights, 0.3).judge(documents(spark, enumerate(texts)))
+    expected = [(n, pytest.approx(by_counting(text), rel=1e-5)) for n, text in enumerate(texts)]
+    assert rows(judged, "doc_id", "probability") == expected
+
+
+def test_a_score_equals_that_from_a_plain_loop_over_passages(spark):
+    def by_looping(text: str) -> float:
+        total, pooled = 0.0, 0.0
+        for passage in passage_features(text.encode()).astype(float):
+            encoded = np.tanh(passage @ network.encoder + network.encoder_bias)
+            gated = np.tanh(encoded @ network.content) / (1 + np.exp(-encoded @ network.gate))
+            weight = math.exp(gated @ network.attention)
+            total, pooled = total + weight, pooled + weight * encoded
+        return 1 / (1 + math.exp(-pooled / total @ network.classifier - network.classifier_bias[0]))
+
+    rng, noise = random.Random(7), np.random.default_rng(7)
+    network = Network(*(noise.normal(0, 0.3, part.shape) for part in Network.initial(noise)))
+    texts = ["", prose(rng, 2), f"{prose(rng, 30)} {junk(rng, 200)}"]
+    scored = AttentionQualityModel(network).score(documents(spark, enumerate(texts)))
+    expected = [(n, pytest.approx(by_looping(text))) for n, text in enumerate(texts)]
+    assert rows(scored, "doc_id", "score") == expected
