@@ -29,7 +29,7 @@ from fleetlens.sources.models import ModelStore
 from fleetlens.sources.stores import Stores
 from tests import builders as build
 from tests.builders import alert, alerts, at, doc, documents, feed, model, models, plain
-from tests.support import assert_same, counting_work, killed_at, read_plainly, rows, stopped_at
+from tests.support import counting_work, killed_at, read_plainly, rows, stopped_at
 
 NOW = at("00:03:30")
 
