@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
@@ -14,6 +15,13 @@ from pyspark.sql import SparkSession
 
 # Of two threads that find a folder missing, only one may give it that name.
 _founding = threading.Lock()
+_AT_ONCE = 16
+
+
+def for_each[T](operation: Callable[[str], T], names: Sequence[str]) -> list[T]:
+    """Apply a file operation to each name; side by side if they are many, as each mostly waits."""
+    with ThreadPoolExecutor(max_workers=_AT_ONCE) as pool:
+        return list((pool.map if len(names) > _AT_ONCE else map)(operation, names))
 
 
 class Location:
@@ -55,6 +63,14 @@ class Location:
             raise OSError(f"cannot move {self.path} to {path}")
         return True
 
+    def become(self, folder: str) -> bool:
+        """Give this folder another one's path, unless that exists. Tells whether it did."""
+        target = self._parse(folder)
+        if self._files.exists(target):
+            return False
+        with _founding:
+            return not self._files.exists(target) and self.move_to(folder)
+
     def move_files_to(self, folder: str) -> list[str]:
         """Move this folder's data files into another one, and give their new paths."""
 
@@ -62,11 +78,8 @@ class Location:
             Location(self._spark, f"{self.path}/{name}").move_to(f"{folder}/{name}")
 
         names = self.children("part-*")
-        with _founding:
-            is_done = names and not self._files.exists(self._parse(folder)) and self.move_to(folder)
-        if not is_done:
-            with ThreadPoolExecutor(max_workers=16) as pool:
-                list((pool.map if len(names) > 16 else map)(move, names))
+        if names and not self.become(folder):
+            for_each(move, names)
         return [f"{folder}/{name}" for name in names]
 
     def _inside(self, child: str):

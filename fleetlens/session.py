@@ -14,7 +14,8 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Metrics compress so well that a megabyte of them is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A few kilobytes of alerts can span many days, and each day's file takes time to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Listing 120 daily folders directly is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from fleetlens.scale.files import Location, OwnFolder
+from fleetlens.scale.files import Location, OwnFolder, for_each
 
 _EDITION = ".edition-"
 _COPIED = "_from-"
@@ -83,8 +83,8 @@ class UnfinishedEdition:
 
     def take(self, draft: OwnFolder, n_files: dict[str, int]) -> None:
         """Add a draft's rows, with which each of its partitions covers so many files."""
-        begun = set(self._folder.children("*=*"))
-        for name in draft.children("*=*"):
+
+        def take_partition(name: str) -> None:
             drafted, target = Location(self._spark, f"{draft.path}/{name}"), f"{self.path}/{name}"
             mark = f"{_COPIED}{n_files[name]}"
             if name in begun:
@@ -94,6 +94,9 @@ class UnfinishedEdition:
                 drafted.make_folder(mark)
                 drafted.move_to(target)
 
+        begun = set(self._folder.children("*=*"))
+        for_each(take_partition, draft.children("*=*"))
+
     def publish(self) -> None:
         """Make this the current edition. It fails if another job has taken its name meanwhile."""
         self._folder.move_to(self._final_path)

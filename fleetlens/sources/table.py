@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 Staying = Callable[[DataFrame], DataFrame]
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Upsert(NamedTuple):
     """The new rows as the table holds them, and the keys of the rows that it had before."""
@@ -176,8 +178,9 @@ class Table:
         that gives the same `purpose` writes only the partitions still absent. Files that other
         jobs append meanwhile are taken along. Readers see nothing until all is done.
         """
-        source = self.path
+        # The name is chosen first, so that any edition which appears after the source takes it.
         edition = UnfinishedEdition(self.spark, self.editions.unused(), purpose)
+        source = self.path
         gaining = dict.fromkeys(self._folders_in(added.path) if added else (), frozenset())
         files = gaining | self._files_in(source, without)
         copied = {name: files[name] for name in edition.resume(_counted(files))}
@@ -198,7 +201,7 @@ class Table:
     ) -> OwnFolder:
         """Write rows beside the table, laid out as in the edition that they are `bound_for`."""
         rows, draft = self._shaped(rows), self.editions.new_draft()
-        place = replace(self.place, path=draft.path)
+        place = Place(draft.path, self.place.format, {**self.place.options, **_NO_SUCCESS_FILE})
         if buckets := self._bucket_by and self._buckets_for(bound_for or self.path):
             buckets.write(rows, place, self._partition_by, grouped)
             return draft
@@ -248,12 +251,13 @@ class Table:
         return dict(files)
 
     def _move_in(self, draft: OwnFolder) -> list[str]:
-        root, files = self.path, []
-        for inner in [f"/{name}" for name in self._folders_in(draft.path)] or [""]:
-            files += Location(self.spark, draft.path + inner).move_files_to(root + inner)
-        if files and self.path != root:
-            raise Superseded(root)
-        return files
+        root, files = self.path, draft.children("*=*/part-*" if self._partition_by else "part-*")
+        if files and not draft.become(root):
+            for inner in sorted({f"/{file}".rpartition("/")[0] for file in files}):
+                Location(self.spark, draft.path + inner).move_files_to(root + inner)
+            if self.path != root:
+                raise Superseded(root)
+        return [f"{root}/{file}" for file in files]
 
 
 def _counted(files: dict[str, set[str]]) -> dict[str, int]:
