@@ -138,13 +138,11 @@ class LexicalIndex:
         )
         asked = SideTable.measure(split.select("query", F.explode("terms").alias("term")))
         weight = f"floor(1000 * ln({2 * n_docs + 2}D / (2 * sum(n_holders) + 1))) AS weight"
-        weights = SideTable.measure(
-            self.segments.select(F.inline(F.arrays_zip("terms", "n_holders")))
-            .groupBy(F.col("terms").alias("term"))
-            .agg(F.expr(weight))
-            .join(asked.select("term").hinted(), "term", "left_semi")
-            .where("weight > 0")
-        )
+        held = self.segments.select(F.inline(F.arrays_zip("terms", "n_holders")))
+        held = held.withColumnRenamed("terms", "term")
+        if asked.is_small:
+            held = held.join(asked.select("term").hinted(), "term", "left_semi")
+        weights = SideTable.measure(held.groupBy("term").agg(F.expr(weight)).where("weight > 0"))
         rarest_first = F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False)
         known = lookup(asked.rows, weights, ["term"], "query")
         lists = known.groupBy("query").agg(rarest_first.alias("known"))
