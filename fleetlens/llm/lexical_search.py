@@ -14,21 +14,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.llm.rows import each_row, map_batches, named, one_row_per_id, utf8, with_computed
 from fleetlens.llm.terms import WORDS_AND_NUMBERS, count_terms
+from fleetlens.scale.files import Location
 from fleetlens.scale.joins import lookup
 from fleetlens.scale.ordering import running_sum_of_table
-from fleetlens.scale.scratch import save_table, scratch_path, stage, stage_with_facts
+from fleetlens.scale.scratch import save_table, scratch_path, scratch_scope, stage_with_facts
 from fleetlens.scale.side_table import SideTable
 
 # `holders` and `counts` are the postings of all terms, end to end, as 32-bit integers.
@@ -111,21 +112,29 @@ class LexicalIndex:
         by ascending `doc_id`. A query with a null id, or without any known term, gives no rows. Of
         queries that share an id, the greatest text counts. Other columns are ignored.
 
-        The index is read once for each block of queries of about `block_bytes`.
+        The index is read once for each block of queries of about `block_bytes`. Only one block is
+        in memory at a time, and only the results stay on disk, however many queries there are.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
+        spark = queries.sparkSession
         asked = queries.select(named(query_id).alias("query"), "text").dropna(subset="query")
         n_docs, n_terms = self.segments.selectExpr("sum(n_docs)", "sum(n_terms)").first()
-        weighted = self._weighted(one_row_per_id(asked, "query", "text"), n_docs or 0)
-        best_first = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
-
-        def best_of(block: DataFrame) -> DataFrame:
-            found = self._best_of_tasks(block, k, ranking, n_docs, n_terms)
-            ranked = found.withColumn("rank", F.row_number().over(best_first))
-            return stage(ranked.where(F.col("rank") <= k))
-
-        results = reduce(DataFrame.union, map(best_of, _blocks(weighted, k, block_bytes)))
+        schema = StructType([asked.schema["query"], *StructType.fromDDL("doc_id long, score long")])
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+
+        path = scratch_path(spark, "matches")
+        with scratch_scope(spark):
+            weighted = self._weighted(one_row_per_id(asked, "query", "text"), n_docs or 0)
+            for block in _blocks(weighted, k, block_bytes):
+                sent = spark.sparkContext.broadcast(block.toArrow().combine_chunks())
+                found = self._best_of_tasks(sent, schema, k, ranking, n_docs, n_terms)
+                best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+                try:
+                    best.write.parquet(path, "append")
+                finally:
+                    sent.destroy()
+        results = spark.read.schema(best.schema).parquet(path)
         return results.select(F.col("query").alias(query_id), "rank", "doc_id", "score")
 
     def _weighted(self, queries: DataFrame, n_docs: int) -> DataFrame:
@@ -149,10 +158,9 @@ class LexicalIndex:
         return lists.selectExpr("query", "known.term AS terms", "known.weight AS weights")
 
     def _best_of_tasks(
-        self, block: DataFrame, k: int, ranking: Bm25, n_docs: int, n_terms: int
+        self, sent: Broadcast, schema: StructType, k: int, ranking: Bm25, n_docs: int, n_terms: int
     ) -> DataFrame:
-        """For each query of a block, the `k` best documents of each task's segments."""
-        sent = block.sparkSession.sparkContext.broadcast(block.toArrow().combine_chunks())
+        """For each query of the block that was `sent`, the `k` best documents of each task."""
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             queries = sent.value
@@ -171,7 +179,6 @@ class LexicalIndex:
             columns = [queries["query"].take(owners), *np.hstack(best)]
             yield from pa.table(columns, ["query", "doc_id", "score"]).to_batches()
 
-        schema = StructType([block.schema["query"], *StructType.fromDDL("doc_id long, score long")])
         return self.segments.mapInArrow(search, schema)
 
 
@@ -230,13 +237,19 @@ def _postings(
         ]
 
 
-def _blocks(queries: DataFrame, k: int, block_bytes: int) -> list[DataFrame]:
-    """The queries in blocks that, with room for their results, exceed the size by one at most."""
+def _blocks(queries: DataFrame, k: int, block_bytes: int) -> Iterator[DataFrame]:
+    """The queries in blocks that, with room for their results, exceed the size by one at most.
+
+    There is at least one block. Each lies in a folder of its own, so no query is read twice.
+    """
     size = F.expr(f"aggregate(terms, 16L * {k}, (total, term) -> total + length(term) + 12)")
     sized, facts = stage_with_facts(queries.withColumn("size", size), total=F.sum("size"))
     if (facts["total"] or 0) <= block_bytes:
-        return [sized]
-    summed = running_sum_of_table(sized, ["query"], "size")
+        yield sized
+        return
+    spark, summed = queries.sparkSession, running_sum_of_table(sized, ["query"], "size")
     numbered = summed.withColumn("block", F.expr(f"(running - size) div {block_bytes}"))
-    numbered, facts = stage_with_facts(numbered, blocks=F.collect_set("block"))
-    return [numbered.where(F.col("block") == number) for number in facts["blocks"]]
+    folder = Location(spark, scratch_path(spark, "blocks"))
+    numbered.write.parquet(folder.path, partitionBy="block")
+    for name in folder.children("block=*"):
+        yield spark.read.schema(sized.schema).parquet(f"{folder.path}/{name}")

@@ -6,10 +6,12 @@ import math
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from fleetlens.llm.lexical_search import LexicalIndex, Postings, accumulate
 from tests.builders import frame
@@ -61,6 +63,25 @@ def test_ranks_are_exact_over_many_segments_blocks_and_ties(spark, tmp_path, lay
     assert rows(found) == by_brute_force(docs, queries, 7)
 
 
+def test_only_one_block_of_queries_is_broadcast_at_a_time(spark):
+    broadcast, sent = SparkContext.broadcast, []
+
+    def none_is_alive() -> bool:
+        return not any(block._jbroadcast.isValid() for block in sent)
+
+    def watched(context, value):
+        assert none_is_alive()
+        sent.append(broadcast(context, value))
+        return sent[-1]
+
+    docs, queries = dict(enumerate(["a b", "b c", "c d d"])), {term: term for term in "abcd"}
+    index = LexicalIndex.build(documents(spark, docs.items()))
+    with mock.patch.object(SparkContext, "broadcast", watched):
+        found = index.search(items(spark, queries.items()), k=2, block_bytes=1)
+    assert len(sent) == 4 and none_is_alive()
+    assert rows(found) == by_brute_force(docs, queries, 2)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 3), min_size=8, max_size=8), max_size=6), st.integers(1, 4))
 def test_limiting_accumulators_loses_no_document_that_reaches_the_kth_score(impacts, k):
