@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +130,15 @@ def _score_group(samples: pa.Table, models: pa.Table, kept: Sequence[str]) -> pa
     return with_columns(samples.select(kept).filter(usable), scores)
 
 
+def _score_versions(samples: pa.Table, models: pa.Table, kept: Sequence[str]) -> pa.Table:
+    """Score one series whose samples each name the version of its model by `trained_at`."""
+    scored = [
+        _score_group(samples.filter(is_meant), models.filter(is_meant), kept)
+        for is_meant in (pc.field("trained_at") == time for time in models["trained_at"].unique())
+    ]
+    return pa.concat_tables(scored) if scored else _score_group(samples, models, kept)
+
+
 def label_samples(raw_scores: DataFrame) -> DataFrame:
     """Add `score`, which is `raw_score` less `score_offset`, and its `label`."""
     scores = raw_scores.withColumn("score", F.expr("raw_score - score_offset"))
@@ -155,9 +165,10 @@ def _score_cogrouped(
     samples: DataFrame, models: DataFrame, group: Sequence[str], kept: Sequence[str]
 ) -> DataFrame:
     samples = samples.select(*dict.fromkeys([*group, *kept, "readings"]))
-    met = samples.groupBy(*group).cogroup(models.select(*group, *_SCORING_FIELDS).groupBy(*group))
+    met = samples.groupBy(*group).cogroup(models.groupBy(*group))
+    score = _score_versions if "trained_at" in {*models.columns} - {*group} else _score_group
     schema = extended(samples, kept, _RAW_SCORE)
-    return label_samples(met.applyInArrow(lambda rows, own: _score_group(rows, own, kept), schema))
+    return label_samples(met.applyInArrow(lambda rows, own: score(rows, own, kept), schema))
 
 
 def score_few_samples(
@@ -176,8 +187,11 @@ def score_few_samples(
         in_place = score_few_samples(Series(ordinary, None, series.keys), models, source, keep)
         return in_place.union(score_samples(Series(crowded, hot, series.keys), hot_models, keep))
     keys, kept = list(series.keys), [*series.keys, *keep]
+    models = models.select(*keys, *_SCORING_FIELDS)
     if not source.is_small:
-        return _score_cogrouped(series.samples, models, keys, kept)
+        # All versions of a series share a bucket. Grouping by version would shuffle the trees.
+        group = [key for key in keys if key != "trained_at"]
+        return _score_cogrouped(series.samples, models, group, kept)
     sample = F.struct(*dict.fromkeys([*kept, "readings"]))
     packed = series.samples.groupBy(*keys).agg(F.collect_list(sample).alias("samples"))
 
@@ -189,7 +203,7 @@ def score_few_samples(
             ]
             yield from pa.concat_tables(scored).combine_chunks().to_batches()
 
-    met = models.select(*keys, *_SCORING_FIELDS).join(F.broadcast(packed), keys)
+    met = models.join(F.broadcast(packed), keys)
     return label_samples(met.mapInArrow(score, extended(series.samples, kept, _RAW_SCORE)))
 
 
