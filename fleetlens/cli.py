@@ -192,6 +192,12 @@ class Commands:
         for other in [*others, *others[:-1]]:
             reconciliation.repair_alert_stores(first, other)
 
+    def adopt(self) -> None:
+        """Give the stores that other tools have laid out a new edition in the jobs' own layout."""
+        scores = self._stores.scores
+        for name, table in self._tables().items():
+            (scores if name == "scores" else table).adopt()
+
     def locate(self) -> None:
         """Print the folder of each store's current edition, and point any views at them."""
         for name, table in self._tables().items():
@@ -200,9 +206,9 @@ class Commands:
                 table.expose(f"{self._args.views}.{name}")
 
     def expired(self) -> None:
-        """Print the superseded editions of the stores, for housekeeping to remove."""
+        """Print the superseded and abandoned editions of the stores, for housekeeping to remove."""
         for table in filter(None, [*self._tables().values(), self._stores.scores.ahead]):
-            for folder in table.editions.superseded():
+            for folder in table.editions.superseded() + table.editions.abandoned():
                 print(folder)
 
 
@@ -280,6 +286,7 @@ def _parser() -> argparse.ArgumentParser:
     handover.add_argument("metrics_to", type=_place, help="new PLACE for the metric documents")
     handover.add_argument("scores_to", type=_place, help="new PLACE for the score documents")
     command(Commands.tidy)
+    command(Commands.adopt)
     command(Commands.locate).add_argument("--views", help="catalog database to keep views in")
     command(Commands.expired)
     return parser

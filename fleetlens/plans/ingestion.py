@@ -14,6 +14,7 @@ from fleetlens.scale.joins import measure_keys
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.documents import DocumentStore
+from fleetlens.sources.editions import following_editions
 from fleetlens.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,7 @@ def ingest_feed(
     few minutes therefore leaves such deliveries in `corrections`, for `merge_corrections`.
     """
 
+    @following_editions
     def load() -> None:
         if corrections is None:
             store.merge(last_deliveries(parsed))
@@ -88,6 +90,7 @@ def merge_corrections(
     corrections.republish(
         lambda rows: rows.join(lines.hinted(), "line_id", "left_anti"),
         f"merged {lines.facts['checksum']}",
+        shuffles=not lines.is_small,
     )
 
 

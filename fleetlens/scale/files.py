@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Of two threads that find a folder missing, only one may give it that name.
@@ -54,13 +55,18 @@ class Location:
         self._files.mkdirs(self._inside(child))
 
     def move_to(self, path: str) -> bool:
-        """Give this file or folder an unused path. False if there is nothing here."""
+        """Give this file or folder an unused path. False if it is not here, or no longer."""
         if not self.exists():
             return False
         target = self._parse(path)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._path, target):
-            raise OSError(f"cannot move {self.path} to {path}")
+        try:
+            if self._files.exists(target) or not self._files.rename(self._path, target):
+                raise OSError(f"cannot move {self.path} to {path}")
+        except (OSError, Py4JJavaError):
+            if self.exists():
+                raise
+            return False
         return True
 
     def become(self, folder: str) -> bool:

@@ -15,6 +15,7 @@ from fleetlens.policy import RETENTION_DAYS
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.sources import schemas
 from fleetlens.sources.batch import Batch
+from fleetlens.sources.editions import Superseded
 from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
@@ -77,7 +78,10 @@ class FileAlertStore:
 
     def deliver(self, alerts: Batch, may_repeat: bool) -> None:
         held = self._of_days(alerts.days if may_repeat else []).where(alerts.spans())
-        self.table.append(alerts.rows.join(held, KEY, "left_anti"), grouped=len(alerts.days) <= 2)
+        try:
+            self.table.append(alerts.rows.join(held, KEY, "left_anti"), len(alerts.days) <= 2)
+        except Superseded:
+            self.deliver(alerts, may_repeat=True)
 
     def delete_before(self, limit: datetime) -> None:
         is_expired = F.col("datetime") < instant(limit)

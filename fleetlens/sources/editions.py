@@ -3,24 +3,50 @@
 A job that deletes or replaces rows writes those that stay to a folder beside the table, and
 publishes that by one rename. So `scores` is followed by `scores.edition-1`, and so on. Each is a
 whole, plain table, and the last one counts. Removing the others is left to the operator.
+
+Other jobs may append meanwhile, and nobody holds a lock. The copy is first *offered*, then takes a
+last look at the table, and is published only if nothing has come. A job that has appended takes
+back any offer that it finds. Both rename the same folder, so just one succeeds: either the copy
+looks again, or the appending job learns that it was overtaken and writes to the new edition.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import posixpath
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
 from fleetlens.scale.files import Location, OwnFolder, for_each
 
+log = logging.getLogger(__name__)
+
 _EDITION = ".edition-"
+_UNFINISHED = ".unfinished-"
+_OFFERED = ".offered"
 _COPIED = "_from-"
 
 
 class Superseded(RuntimeError):
-    """Rows went to an edition in the instant in which the next one appeared. Run the job again."""
+    """Rows went to an edition as the next one appeared, which may have any or none of them."""
+
+
+def following_editions[**P, T](write: Callable[P, T]) -> Callable[P, T]:
+    """Repeat a write that adds only what a table lacks, whenever a new edition overtakes it."""
+
+    @wraps(write)
+    def repeated(*args: P.args, **kwargs: P.kwargs) -> T:
+        while True:
+            try:
+                return write(*args, **kwargs)
+            except Superseded as edition:
+                log.info("%s was superseded during a write, which is repeated", edition)
+
+    return repeated
 
 
 class Editions:
@@ -45,10 +71,25 @@ class Editions:
         earlier = map(self._folder, self._numbers()[:-1])
         return [folder for folder in earlier if Location(self._spark, folder).exists()]
 
+    def abandoned(self) -> list[str]:
+        """What stopped jobs have left of editions whose number has since been taken."""
+        last, prefix = self._numbers()[-1], self._name + _EDITION
+        names = self._parent.children(f"{prefix}[0-9]*{_UNFINISHED}*")
+        stale = (n for n in names if int(n.removeprefix(prefix).partition(".")[0]) <= last)
+        return [self.home + name.removeprefix(self._name) for name in stale]
+
     def new_draft(self) -> OwnFolder:
         """A folder beside the table, where no reader of the table looks."""
         return OwnFolder(self._spark, self._parent.path, f"{self._name}.draft")
 
+    def confirm(self, folder: str) -> None:
+        """Make sure that the files just added to an edition will be in those that follow it."""
+        for name in self._parent.children(f"{self._name}{_EDITION}*{_OFFERED}"):
+            offer = Location(self._spark, f"{self._parent.path}/{name}")
+            offer.move_to(offer.path.removesuffix(_OFFERED))
+        if self.current() != folder:
+            raise Superseded(folder)
+
     def _numbers(self) -> list[int]:
         prefix = self._name + _EDITION
         endings = (name.removeprefix(prefix) for name in self._parent.children(f"{prefix}*"))
@@ -68,8 +109,10 @@ class UnfinishedEdition:
 
     def __init__(self, spark: SparkSession, path: str, purpose: str) -> None:
         self._spark, self._final_path = spark, path
-        self.path = f"{path}.unfinished-{hashlib.sha256(purpose.encode()).hexdigest()[:16]}"
+        self.path = f"{path}{_UNFINISHED}{hashlib.sha256(purpose.encode()).hexdigest()[:16]}"
         self._folder = Location(spark, self.path)
+        self._offer = Location(spark, self.path + _OFFERED)
+        self.take_back()
         self._folder.make_folder()
 
     def resume(self, n_files: dict[str, int]) -> set[str]:
@@ -97,6 +140,18 @@ class UnfinishedEdition:
         begun = set(self._folder.children("*=*"))
         for_each(take_partition, draft.children("*=*"))
 
-    def publish(self) -> None:
-        """Make this the current edition. It fails if another job has taken its name meanwhile."""
-        self._folder.move_to(self._final_path)
+    def offer(self) -> None:
+        """Show the jobs that append from now on that their files may come too late."""
+        if not self._folder.move_to(self._offer.path):
+            raise OSError(f"another job has taken over {self.path}")
+
+    def take_back(self) -> None:
+        """End the offer, unless there is none or another job has done so."""
+        self._offer.move_to(self.path)
+
+    def publish(self) -> bool:
+        """Make the offer the current edition. False if it was taken back.
+
+        It fails if another job has taken the edition's name meanwhile.
+        """
+        return self._offer.move_to(self._final_path)

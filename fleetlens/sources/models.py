@@ -98,4 +98,5 @@ class ModelStore:
                 lambda stored: stored.join(outdated, list(VERSION), "left_anti"),
                 f"retire {checksum}",
                 without=[day.isoformat() for day in unused],
+                shuffles=not versions.is_small,
             )

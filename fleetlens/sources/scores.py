@@ -16,6 +16,7 @@ from fleetlens.registry import ALL, FEATURE_SETS, METRICSETS
 from fleetlens.scale.files import Location
 from fleetlens.sources import schemas
 from fleetlens.sources.batch import Batch
+from fleetlens.sources.editions import following_editions
 from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
@@ -84,6 +85,7 @@ class ScoreStore:
         batch = self._staged(documents)
         return self._add(batch.rows, batch)
 
+    @following_editions
     def write_scores(self, documents: DataFrame) -> DataFrame:
         """Add the documents whose host and minute are new. Gives all, `already_stored` or not."""
         batch = self._staged(documents)
@@ -100,7 +102,7 @@ class ScoreStore:
         """Make `documents` the only ones of some hosts' minutes; these may thereby get none."""
         batch = self._staged(documents)
         self._point_to(batch.rows, batch)
-        self.table.upsert(batch.rows, KEY, minutes.rows.select(KEY), self.around(minutes))
+        self.table.upsert(batch.rows, KEY, minutes.rows.select(KEY), lambda: self.around(minutes))
 
     def purge(self, today: date, days: int = RETENTION_DAYS) -> None:
         """Leave out the run days that lie more than `days` before today, without reading them."""
@@ -111,6 +113,10 @@ class ScoreStore:
             if self.ahead.partitions():
                 self.ahead.republish(lambda rows: rows.where(stays), purpose)
 
+    def adopt(self) -> None:
+        """Take over score documents that lie in another layout; see `Table.adopt`."""
+        self.table.adopt(lambda rows: self.ahead.append(rows.where(_is_ahead())))
+
     def compact(self) -> DataFrame:
         """Keep one whole document per host and minute, and read the store back with `n_copies`.
 

@@ -22,7 +22,7 @@ from fleetlens.scale.joins import measure_keys, with_keys
 from fleetlens.scale.limits import step_files, task_count
 from fleetlens.scale.scratch import stage, stage_with_facts
 from fleetlens.sources.buckets import Buckets
-from fleetlens.sources.editions import Editions, Superseded, UnfinishedEdition
+from fleetlens.sources.editions import Editions, UnfinishedEdition, following_editions
 from fleetlens.sources.place import EXACT_JSON, Place
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 Staying = Callable[[DataFrame], DataFrame]
 
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Files of this size on average are not worth a shuffle to merge them.
+_FAIR_FILE_BYTES = 16 * 2**20
 
 
 class Upsert(NamedTuple):
@@ -108,6 +110,7 @@ class Table:
         """Add rows, and give the files that hold them.
 
         Unless they come `grouped` by partition or bucket, rows are first shuffled into even tasks.
+        Once this returns, no later edition can miss them. Otherwise it raises `Superseded`.
         """
         if self.editions is None:
             self.place.append(stage(self._shaped(rows)))
@@ -115,23 +118,25 @@ class Table:
         with self.draft(rows, grouped) as draft:
             return self._move_in(draft)
 
+    @following_editions
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Add the rows whose keys are not stored yet, which makes it safe to run again."""
         held = with_keys(self.read(), measure_keys(rows.select(*keys)))
         return self.append(rows.join(held, list(keys), "left_anti"))
 
+    @following_editions
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         withdrawn: DataFrame | None = None,
-        among: DataFrame | None = None,
+        among: Callable[[], DataFrame] | None = None,
         grouped: bool = False,
     ) -> Upsert:
         """Add rows in place of stored ones with equal keys, and delete the `withdrawn` keys.
 
         As long as no stored row has to go, this only appends. Otherwise all changes appear at once,
-        in a new edition. A caller that knows where the keys can lie passes those rows as `among`.
+        in a new edition. If the caller knows where the keys can lie, `among` reads those rows.
         """
         keys = list(keys)
         with self.draft(rows, grouped) as draft:
@@ -140,7 +145,7 @@ class Table:
             new = self.read_files([draft.path], draft.path)
             named = new.select(keys)
             wanted = measure_keys(named if withdrawn is None else named.unionByName(withdrawn))
-            found = with_keys(self.read() if among is None else among, wanted)
+            found = with_keys((among or self.read)(), wanted)
             held, facts = stage_with_facts(found.select(*keys, self._digest()), n=F.count("*"))
             if not facts["n"]:
                 return Upsert(self.read_files(self._move_in(draft)), held.select(keys))
@@ -152,6 +157,7 @@ class Table:
                     lambda stored: stored.join(wanted.hinted(), keys, "left_anti"),
                     f"upsert {offered.facts['checksum']} for {wanted.facts['checksum']}",
                     added=draft,
+                    shuffles=not wanted.is_small,
                 )
         return Upsert(self.read().join(wanted.hinted(), keys, "left_semi"), held.select(keys))
 
@@ -170,13 +176,17 @@ class Table:
         purpose: str,
         without: Collection[str] = (),
         added: OwnFolder | None = None,
+        shuffles: bool = False,
     ) -> None:
         """Publish a new edition with the `staying` rows, which are chosen each by itself.
 
         The partitions `without` are left out unread, and the rows of a draft are `added`. The copy
-        goes partition by partition, and merges small files on the way. After a stop, any process
-        that gives the same `purpose` writes only the partitions still absent. Files that other
-        jobs append meanwhile are taken along. Readers see nothing until all is done.
+        goes partition by partition. Only those with small files are regrouped, to merge these,
+        unless choosing the rows `shuffles` them anyway.
+
+        After a stop, any process that gives the same `purpose` writes only the partitions still
+        absent. Files that other jobs append meanwhile are taken along. Readers see nothing until
+        all is done.
         """
         # The name is chosen first, so that any edition which appears after the source takes it.
         edition = UnfinishedEdition(self.spark, self.editions.unused(), purpose)
@@ -184,18 +194,43 @@ class Table:
         gaining = dict.fromkeys(self._folders_in(added.path) if added else (), frozenset())
         files = gaining | self._files_in(source, without)
         copied = {name: files[name] for name in edition.resume(_counted(files))}
-        while due := {n: f - copied.get(n, set()) for n, f in files.items() if f != copied.get(n)}:
-            for step in _in_steps(_counted(due), step_files(self.spark)):
+        while True:
+            due = {n: f - copied.get(n, set()) for n, f in files.items() if f != copied.get(n)}
+            for step, as_it_lies in self._steps(source, _counted(due), shuffles):
                 paths = [f"{source}/{name}/{file}" for name in step for file in sorted(due[name])]
                 rows = staying(self.read_files(paths, source))
                 if added:
                     rows = rows.unionByName(self._read_folders(added.path, {*step} - {*copied}))
-                with self.draft(rows, bound_for=edition.path) as draft:
+                with self.draft(rows, as_it_lies, edition.path) as draft:
                     edition.take(draft, _counted(files))
+            edition.offer()
             copied, files = files, gaining | self._files_in(source, without)
-        edition.publish()
+            if files == copied and edition.publish():
+                break
+            edition.take_back()
         log.info("%s is superseded by %s", source, self.path)
 
+    def adopt(self, prepare: Callable[[DataFrame], object] | None = None) -> None:
+        """Give a folder in another layout, or in none, a new edition in this table's own.
+
+        `prepare` is first called with all rows. The copy is one step, and fails if rows are
+        appended meanwhile. A table that is laid out as it should be stays as it is.
+        """
+        target, source = self.editions.unused(), self.path
+        files, own = self._all_files(source), self.read(self.partitions())
+        foreign = sorted(map(unquote, files.difference(own.inputFiles())))
+        if not foreign and all(map(self._is_in_place, files)):
+            return
+        rows = self.read_files(foreign, source).union(own)
+        if prepare:
+            prepare(rows)
+        edition = UnfinishedEdition(self.spark, target, uuid.uuid4().hex)
+        with self.draft(rows, bound_for=edition.path) as draft:
+            edition.take(draft, defaultdict(int))
+        edition.offer()
+        if self._all_files(source) != files or not edition.publish():
+            raise OSError(f"rows were added to {source} while it was adopted")
+
     def draft(
         self, rows: DataFrame, grouped: bool = False, bound_for: str | None = None
     ) -> OwnFolder:
@@ -243,20 +278,45 @@ class Table:
         """The names of the data files in each partition's folder."""
         files, skipped = defaultdict(set), set(map(self.folder_name, without))
         for uri in self.read_files([root], root).inputFiles():
+            if not self._is_in_place(uri):
+                raise ValueError(f"{root} is not partitioned by {self._partition_by}; adopt it")
             folder, name = unquote(uri).split("/")[-2:]
-            if not folder.startswith(self.folder_name("")):
-                raise ValueError(f"{root} is not partitioned by {self._partition_by}")
             if folder not in skipped:
                 files[folder].add(name)
         return dict(files)
 
+    def _all_files(self, root: str) -> set[str]:
+        if not Location(self.spark, root).exists():
+            return set()
+        reader = self.spark.read.options(recursiveFileLookup=True, **self.place.options)
+        return set(reader.load(root, self.place.format, self.schema).inputFiles())
+
+    def _is_in_place(self, file: str) -> bool:
+        return file.split("/")[-2].startswith(self.folder_name(""))
+
+    def _steps(
+        self, root: str, n_files: dict[str, int], shuffled: bool
+    ) -> Iterator[tuple[list[str], bool]]:
+        """Partitions in the steps of a copy, and whether a step can be written as it lies."""
+        buckets, apart = self._buckets_of(root), {True: {}, False: {}}
+        must_move = shuffled or bool(self._bucket_by and not buckets)
+
+        def has_small_files(name: str) -> bool:
+            if (n := n_files[name]) <= (buckets.count if buckets else 1):
+                return False
+            return Location(self.spark, f"{root}/{name}").n_bytes() < n * _FAIR_FILE_BYTES
+
+        for name, n in n_files.items():
+            apart[not (must_move or has_small_files(name))][name] = n
+        for as_it_lies, some in apart.items():
+            yield from ((step, as_it_lies) for step in _in_steps(some, step_files(self.spark)))
+
     def _move_in(self, draft: OwnFolder) -> list[str]:
         root, files = self.path, draft.children("*=*/part-*" if self._partition_by else "part-*")
         if files and not draft.become(root):
             for inner in sorted({f"/{file}".rpartition("/")[0] for file in files}):
                 Location(self.spark, draft.path + inner).move_files_to(root + inner)
-            if self.path != root:
-                raise Superseded(root)
+            self.editions.confirm(root)
         return [f"{root}/{file}" for file in files]
 
 

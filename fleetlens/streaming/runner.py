@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import count
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.policy import CYCLE_SECONDS
 from fleetlens.scale.scratch import scratch_scope
 from fleetlens.session import settings
+from fleetlens.sources.editions import Superseded
 from fleetlens.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -39,10 +41,11 @@ class Cycle(NamedTuple):
 
     def append(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add this cycle's rows to a table exactly once. Only a possible repeat reads the table."""
-        if self.may_repeat:
-            table.add_missing(rows, keys)
-        else:
-            table.append(rows)
+        if not self.may_repeat:
+            with suppress(Superseded):
+                table.append(rows)
+                return
+        table.add_missing(rows, keys)
 
 
 def as_delay(open_for: timedelta) -> str:
