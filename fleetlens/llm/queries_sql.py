@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from fleetlens.llm.license_notices import NOTICES, PHRASES
+from fleetlens.llm import license_notices
 
 
 def _terms(separators: str, text: str = "text") -> str:
@@ -132,6 +132,9 @@ SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC
 FROM items QUALIFY part = 'pair' OR rank <= 10
 """
 
+_phrase_rows = ", ".join(map(str, license_notices.PHRASES.items()))
+_notice_rows = ", ".join(str(tuple(notice)) for notice in license_notices.NOTICES)
+
 DOCUMENT_LICENSES = f"""
 WITH
 split AS (SELECT doc_id, {_words_and_numbers()} AS words FROM documents),
@@ -140,10 +143,10 @@ places AS (
                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
           FROM split)),
-phrases(phrase, label) AS (VALUES {", ".join(map(str, PHRASES.items()))}),
+phrases(phrase, label) AS (VALUES {_phrase_rows}),
 mentions AS (
     SELECT doc_id, place, label FROM places JOIN phrases ON starts_with(ahead, phrase || ' ')),
-notices(label, telling, text) AS (VALUES {", ".join(str(tuple(each)) for each in NOTICES)}),
+notices(label, telling, text) AS (VALUES {_notice_rows}),
 templates AS (
     SELECT label, text, {_words_and_numbers("telling")} AS telling_words,
            len(list_distinct(words)) AS size, (2 ** ceil(log2(len(words))))::BIGINT AS stride,
