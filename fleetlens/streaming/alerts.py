@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,9 @@ FIVE_MINUTES = timedelta(minutes=5)
 
 _COUNTS = "n_alerts bigint, min_score double"
 _TALLY = f"hostname string, feature string, micros bigint, {_COUNTS}"
+_NOTIFIED = f"{_TALLY}, is_over boolean"
 _NOTICES = f"hostname string, feature string, notified_at timestamp, {_COUNTS}"
+_WINDOW = ("window_start", "feature")
 _WINDOWS = (
     "window_start timestamp, feature string, n_alerts bigint, n_hosts bigint, min_score double"
 )
@@ -47,44 +48,54 @@ def _tally(alerts: DataFrame, time: Column) -> DataFrame:
     return timed.select("hostname", "feature", "micros", "score").mapInArrow(merge, _TALLY)
 
 
-def window_table(spark: SparkSession, path: str) -> SettlingTable:
+def window_table(spark: SparkSession, path: str, checkpoint: str) -> SettlingTable:
     """The fleet's alerts per time window and set."""
-    return SettlingTable(spark, path, _WINDOWS, ["window_start", "feature"], "window_start")
+
+    def open_windows(state: DataFrame) -> DataFrame:
+        return state.toDF(*_WINDOW, "n_alerts", "n_hosts", "min_score")
+
+    return SettlingTable(spark, path, checkpoint, _WINDOWS, _WINDOW, "window_start", open_windows)
 
 
 def stream_alert_windows(
     alerts: DataFrame, runner: Runner, windows: SettlingTable, length: timedelta = FIVE_MINUTES
 ) -> StreamingQuery:
-    """Count alerts and, exactly, their hosts per window. The open window is revised each cycle.
+    """Count alerts and, exactly, their hosts per window. The table's `read` shows the open one.
 
     A stream has no distinct count, so each host's first alert of a window enters the one
     aggregation a second time, as a row that counts the host.
     """
-    key, open_for = ["window_start", "feature"], length + runner.disorder
     tallies = (
         _tally(alerts, floor_time("datetime", int(length.total_seconds())))
         .withColumn("window_start", F.timestamp_micros("micros"))
-        .withWatermark("window_start", as_delay(open_for))
+        .withWatermark("window_start", as_delay(length + runner.disorder))
     )
-    newcomers = tallies.select(*key, "hostname").dropDuplicates()
+    newcomers = tallies.select(*_WINDOW, "hostname").dropDuplicates()
     counts = (
         tallies.drop("hostname")
         .unionByName(newcomers, allowMissingColumns=True)
-        .groupBy(*key)
+        .groupBy(*_WINDOW)
         .agg(
             F.sum("n_alerts").alias("n_alerts"),
             F.count("hostname").alias("n_hosts"),
             F.min("min_score").alias("min_score"),
         )
     )
-    revise = partial(windows.revise, clock="window_start", open_for=open_for)
-    return runner.start(counts, revise, "update")
+    return windows.fill(counts, runner)
 
 
-def notice_table(spark: SparkSession, path: str) -> SettlingTable:
+def notice_table(spark: SparkSession, path: str, checkpoint: str) -> SettlingTable:
     """Notices, each with the number and the lowest score of the alerts that it covers."""
+
+    def open_notices(state: DataFrame) -> DataFrame:
+        return _as_notices(state.select("hostname", "feature", "groupState.*"))
+
     key = ["hostname", "feature", "notified_at"]
-    return SettlingTable(spark, path, _NOTICES, key, "notified_at")
+    return SettlingTable(spark, path, checkpoint, _NOTICES, key, "notified_at", open_notices)
+
+
+def _as_notices(tallies: DataFrame) -> DataFrame:
+    return tallies.withColumn("notified_at", F.timestamp_micros("micros")).drop("micros")
 
 
 def stream_alert_suppression(
@@ -93,18 +104,15 @@ def stream_alert_suppression(
     """Give at most one notice per host and set within `quiet`.
 
     An alert that no notice covers opens one at once. Covered alerts update its count but never
-    extend it. The state is the one open notice of each host and set, and goes once that is over.
-    The rule is sequential, so a task holds a host and set's distinct times of one cycle.
+    extend it. The state is the one open notice of each host and set, which the table's `read`
+    shows; it moves to the table's files once it is over. The rule is sequential, so a task holds a
+    host and set's distinct times of one cycle.
     """
-    open_for = quiet + runner.disorder
     quiet_micros = max(quiet // timedelta(microseconds=1), 1)
 
     def notify(
         key: tuple[str, str], tallies: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         # The open notice enters as one heavy alert; alerts that come out of order join it.
         opened_at = state.get[0] if state.exists else None
         timeline = [_Timeline(*(np.array([value]) for value in state.get))] if state.exists else []
@@ -112,22 +120,26 @@ def stream_alert_suppression(
             part = _Timeline(chunk.micros.clip(lower=opened_at), chunk.n_alerts, chunk.min_score)
             timeline = [_Timeline.merged([*timeline, part])]
         covered = timeline[0].covered_by_notices(quiet_micros)
-        state.update(tuple(column[-1].item() for column in covered))
-        over_at = (int(covered.micros[-1]) + quiet_micros) // 1000
-        state.setTimeoutTimestamp(max(over_at, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame({"hostname": key[0], "feature": key[1], **covered._asdict()})
+        if state.hasTimedOut:
+            state.remove()
+        else:
+            state.update(tuple(column[-1].item() for column in covered))
+            over_at = (int(covered.micros[-1]) + quiet_micros) // 1000
+            state.setTimeoutTimestamp(max(over_at, state.getCurrentWatermarkMs()) + 1)
+        is_over = state.hasTimedOut | (covered.micros < covered.micros[-1])
+        columns = {"hostname": key[0], "feature": key[1], **covered._asdict(), "is_over": is_over}
+        yield pd.DataFrame(columns)
 
     open_notice, timeout = f"micros bigint, {_COUNTS}", GroupStateTimeout.EventTimeTimeout
-    changed = (
+    over = (
         _tally(alerts, F.col("datetime"))
         .withColumn("raised_at", F.timestamp_micros("micros"))
-        .withWatermark("raised_at", as_delay(open_for))
+        .withWatermark("raised_at", as_delay(quiet + runner.disorder))
         .groupBy("hostname", "feature")
-        .applyInPandasWithState(notify, _TALLY, open_notice, "update", timeout)
-        .withColumn("notified_at", F.timestamp_micros("micros"))
+        .applyInPandasWithState(notify, _NOTIFIED, open_notice, "append", timeout)
+        .where("is_over")
     )
-    revise = partial(notices.revise, clock="notified_at", open_for=open_for)
-    return runner.start(changed, revise, "update")
+    return notices.fill(_as_notices(over), runner)
 
 
 class _Timeline(NamedTuple):

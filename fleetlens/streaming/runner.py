@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.policy import CYCLE_SECONDS
+from fleetlens.scale.files import Location
 from fleetlens.scale.scratch import scratch_scope
 from fleetlens.session import settings
 from fleetlens.sources.editions import Superseded
@@ -30,7 +31,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-IDLE_CYCLES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_IDLE_CYCLES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Cycle(NamedTuple):
@@ -74,6 +75,20 @@ def read_stream(
     return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **bound)
 
 
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """The keys and then the values that a stream's last stateful step held after its last cycle.
+
+    Any process may read them, also while the stream runs. None before the first cycle has ended.
+    """
+    if not Location(spark, checkpoint).children("commits/[0-9]*"):
+        return None
+    state = spark.read.load(checkpoint, "statestore").select("key.*", "value.*")
+    # Values are named after their aggregate function, and Spark reads all of one name as the last.
+    if len(set(state.columns)) < len(state.columns):
+        raise ValueError(f"the state in {checkpoint} has ambiguous columns: {state.columns}")
+    return state
+
+
 @dataclass(frozen=True)
 class Runner:
     """Runs a stream from a checkpoint: forever, or with `drain` until its input is used up.
@@ -120,9 +135,15 @@ class Runner:
             started.set_result(writer.start(checkpointLocation=self.checkpoint))
         return started.result()
 
+    def start_holding(
+        self, rows: DataFrame, work: Callable[[DataFrame, Cycle], object]
+    ) -> StreamingQuery:
+        """Like `start`, for rows that wait in keyed state on disk until a watermark frees them."""
+        return self.start(rows, work, conf={**STATE_ON_DISK, _IDLE_CYCLES: self.prompt})
+
     def _settings(self) -> dict[str, object]:
         # Unless a job holds rows back for a watermark, a cycle without input has nothing to do.
-        chosen: dict[str, object] = {IDLE_CYCLES: False}
+        chosen: dict[str, object] = {_IDLE_CYCLES: False}
         if self.partitions:
             chosen["spark.sql.shuffle.partitions"] = self.partitions
         return chosen

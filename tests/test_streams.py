@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -19,11 +20,16 @@ from fleetlens.sources.plain_alerts import PlainAlertTable
 from fleetlens.sources.stores import Stores
 from fleetlens.streaming import alerts, align, hosts, ingestion, scoring
 from fleetlens.streaming.replay import Replay
-from fleetlens.streaming.runner import Runner, await_end, read_stream
+from fleetlens.streaming.runner import Runner, await_end, read_state, read_stream
 from tests.builders import alert, at, doc, frame, model, models, plain, report, six_models
 from tests.support import counting_work, read_plainly, rows, stopped_at, stopped_writing
 
 
+def stopped_before_commit(when: Callable[[], object] = lambda: True):
+    """Its scratch folder is the last thing that a cycle deals with before Spark commits it."""
+    return stopped_at(OwnFolder, "remove", when=lambda folder: "/scope-" in folder.path and when())
+
+
 @pytest.fixture
 def runner(tmp_path) -> Runner:
     return Runner(f"{tmp_path}/c", drain=True)
@@ -64,9 +70,9 @@ def watched(spark, stores) -> dict:
 
 
 def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
-    spark, tmp_path, deliveries
+    spark, tmp_path, deliveries, runner
 ):
-    minutes = align.minute_table(spark, f"{tmp_path}/minutes")
+    minutes = align.minute_table(spark, f"{tmp_path}/minutes", runner.checkpoint)
     deliver = deliveries(partial(align.stream_align, minutes=minutes))
     ahead = report("fast", "2025-03-14 10:00", received="00:00:20")
 
@@ -76,7 +82,7 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
     deliver(doc("other", "cpu", "00:05"))
     assert rows(minutes.read()) == []
     deliver(doc("a", "cpu", "00:00:10", 1, received="00:05:30"))
-    with stopped_writing("minutes"):
+    with stopped_before_commit():
         deliver(doc("a", "cpu", "00:00:20", 2, received="00:05:59.999"))
     deliver(doc("a", "cpu", "00:00:30", 3, received="00:06"), doc("other", "cpu", "09:00"))
     last = deliver({**ahead[0], "received_at": at("09:00")})
@@ -86,7 +92,7 @@ def test_minutes_align_across_cycles_despite_a_fast_clock_and_state_is_freed(
         ("a", 6, 2), ("fast", 5, 1)
     ]
     assert rows(read_plainly(minutes.final), "hostname") == [("a",)]
-    assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == len(METRICSETS) + 2
 
 
 @pytest.mark.parametrize("failing", ["scores", "alerts_mirror", "commit"])
@@ -97,9 +103,7 @@ def test_the_monitor_resumes_in_the_middle_of_a_cycle(deliveries, stores, watche
         *minute[:3], *report("off", "00:00", 9), doc("fast", "cpu", "2025-03-14", received="00:00")
     )
     assert stores.alerts["main"].read().count() == 3 and rows(stores.scores.read()) == []
-    # Its scratch folder is the last thing that a cycle deals with before Spark commits its state.
-    after_all_writes = stopped_at(OwnFolder, "remove", when=lambda folder: "/scope-" in folder.path)
-    with after_all_writes if failing == "commit" else stopped_writing(failing):
+    with stopped_before_commit() if failing == "commit" else stopped_writing(failing):
         deliver(*minute[3:], doc("off", "cpu", "00:11"))
     deliver()
     assert rows(stores.scores.read(), "hostname", "ts", "all_label") == [("a", plain("00:00"), -1)]
@@ -339,11 +343,11 @@ def test_running_scalers_equal_one_pass_for_large_values_that_vary_little(
     ]
 
 
-def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries, caplog):
-    windows = alerts.window_table(spark, f"{tmp_path}/windows")
+def test_a_window_counts_a_host_once_across_cycles(spark, tmp_path, deliveries, runner, caplog):
+    windows = alerts.window_table(spark, f"{tmp_path}/windows", runner.checkpoint)
     deliver = deliveries(partial(alerts.stream_alert_windows, windows=windows), schemas.ALERTS)
     deliver(alert("a", "00:00"), alert("a", "00:00"), alert("a", None))
-    with stopped_writing("windows"):
+    with stopped_before_commit():
         deliver(alert("a", "00:04"), alert("b", "00:04:59.9", score=-0.4), alert("a", "00:05"))
     deliver(alert("c", "2025-03-01"))
     assert rows(windows.read()) == [
@@ -358,8 +362,8 @@ def test_covered_alerts_never_extend_a_notice_wherever_cycles_end(spark, tmp_pat
     raised = [alert("a", time, score=-0.2 - n / 100) for n, time in enumerate(times)] + [
         alert("a", "00:02", "ALL")
     ]
-    notices = alerts.notice_table(spark, f"{tmp_path}/notices")
     replay = Replay(frame(spark, raised, schemas.ALERTS), schemas.ALERTS, "datetime", n_deliveries)
+    notices = alerts.notice_table(spark, f"{tmp_path}/notices", replay.runner.checkpoint)
     replay.run(partial(alerts.stream_alert_suppression, notices=notices))
     assert rows(notices.read().drop("hostname")) == [
         ("ALL", plain("00:02"), 1, -0.2),
@@ -371,10 +375,66 @@ def test_covered_alerts_never_extend_a_notice_wherever_cycles_end(spark, tmp_pat
     assert read_plainly(notices.final).count() == notices.read().count() == 4
 
 
-def test_notices_that_are_over_leave_the_state(spark, tmp_path, deliveries):
-    notices = alerts.notice_table(spark, f"{tmp_path}/notices")
+def test_notices_that_are_over_leave_the_state(spark, tmp_path, deliveries, runner):
+    notices = alerts.notice_table(spark, f"{tmp_path}/notices", runner.checkpoint)
     deliver = deliveries(partial(alerts.stream_alert_suppression, notices=notices), schemas.ALERTS)
     deliver(*(alert(f"h{n}", "00:00") for n in range(9)), alert("a", "01:00"))
     last = deliver(alert("a", "01:01"))
     assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     assert rows(notices.read(), "n_alerts") == [(1,)] * 9 + [(2,)]
+
+
+SETTLING = {
+    "minutes": (align.minute_table, align.stream_align, schemas.DOCUMENTS),
+    "windows": (alerts.window_table, alerts.stream_alert_windows, schemas.ALERTS),
+    "notices": (alerts.notice_table, alerts.stream_alert_suppression, schemas.ALERTS),
+}
+
+
+@pytest.mark.parametrize("kind", SETTLING)
+def test_open_rows_are_only_in_the_state_and_settle_once_across_stops(
+    spark, tmp_path, deliveries, runner, kind
+):
+    def table():
+        return open_table(spark, f"{tmp_path}/out/{kind}", runner.checkpoint)
+
+    def arrivals(time: str) -> list[dict]:
+        return report("a", time) if kind == "minutes" else [alert("a", time)]
+
+    open_table, job, schema = SETTLING[kind]
+    deliver = deliveries(lambda stream, runner: job(stream, runner, table()), schema)
+    table().settle()
+    assert rows(table().read()) == []
+    deliver(*arrivals("00:00"))
+    (first,) = rows(table().read())
+    assert not list(tmp_path.glob("out/**/*.parquet"))
+
+    with stopped_writing(kind):
+        deliver(*arrivals("01:00"))
+    # The first row is then both in the files and in the last state that Spark has committed.
+    with stopped_before_commit(when=table().final.partitions):
+        deliver()
+    assert rows(table().read()).count(first) == 1
+    deliver()
+    table().settle()
+    deliver(*arrivals("02:00"))
+    assert read_plainly(table().final).count() == 2
+    everything = rows(table().read())
+    assert len(everything) == 3 and first in everything
+
+
+def test_a_table_refuses_a_stream_whose_state_lies_elsewhere(spark, tmp_path, deliveries):
+    windows = alerts.window_table(spark, f"{tmp_path}/windows", f"{tmp_path}/elsewhere")
+    deliver = deliveries(partial(alerts.stream_alert_windows, windows=windows), schemas.ALERTS)
+    with pytest.raises(ValueError, match="elsewhere"):
+        deliver(alert("a", "00:00"))
+
+
+def test_state_with_two_values_of_one_name_is_refused(spark, deliveries, runner):
+    def greatest(stream, runner):
+        both = stream.groupBy("feature").agg(F.max("score"), F.max(-F.col("score")))
+        return runner.start(both, lambda state, _: state.collect(), "complete")
+
+    deliveries(greatest, schemas.ALERTS)(alert("a", "00:00"))
+    with pytest.raises(ValueError, match="ambiguous"):
+        read_state(spark, runner.checkpoint)
