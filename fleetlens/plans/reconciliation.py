@@ -16,6 +16,7 @@ from fleetlens.scale.ordering import running_sum
 from fleetlens.scale.scratch import concurrently, stage
 from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.alerts import AlertStore
+from fleetlens.sources.editions import following_editions
 
 
 def _both(main: DataFrame, mirror: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def missing_alerts(main: DataFrame, mirror: DataFrame) -> DataFrame:
     return copies.select("short_store", *main.columns)
 
 
+@following_editions
 def repair_alert_stores(main: AlertStore, mirror: AlertStore) -> None:
     """Append to each store what it lacks. Nothing is altered, and a second repair adds nothing."""
     missing = stage(missing_alerts(main.read(), mirror.read()))

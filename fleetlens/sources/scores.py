@@ -16,7 +16,7 @@ from fleetlens.registry import ALL, FEATURE_SETS, METRICSETS
 from fleetlens.scale.files import Location
 from fleetlens.sources import schemas
 from fleetlens.sources.batch import Batch
-from fleetlens.sources.editions import following_editions
+from fleetlens.sources.editions import Superseded, following_editions
 from fleetlens.sources.place import Place
 from fleetlens.sources.table import Table
 
@@ -85,6 +85,16 @@ class ScoreStore:
         batch = self._staged(documents)
         return self._add(batch.rows, batch)
 
+    def fill_gaps(self, documents: DataFrame) -> DataFrame:
+        """Like `append`, for minutes that the store lacks. Retention may run meanwhile."""
+        batch = self._staged(documents)
+        try:
+            return self._add(batch.rows, batch)
+        except Superseded:
+            self.write_scores(batch.rows)
+            filled = self.around(batch).join(batch.rows, KEY, "left_semi")
+            return filled.select(*self.table.columns).drop("n_copies")
+
     @following_editions
     def write_scores(self, documents: DataFrame) -> DataFrame:
         """Add the documents whose host and minute are new. Gives all, `already_stored` or not."""

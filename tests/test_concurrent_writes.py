@@ -10,6 +10,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.plans.reconciliation import repair_alert_stores
 from fleetlens.scale.files import Location
 from fleetlens.sources.alerts import KEY, FileAlertStore, purge_alerts, write_alerts
 from fleetlens.sources.editions import Editions, UnfinishedEdition
@@ -86,10 +87,22 @@ def test_an_overtaken_cycle_adds_its_rows_once(store, new_alert, moment):
 
 
 @OVERTAKING
-def test_overtaken_scores_are_stored_once(spark, tmp_path, moment):
+def test_an_overtaken_repair_finishes_by_itself(spark, tmp_path, store, new_alert, moment):
+    mirror = FileAlertStore(spark, f"{tmp_path}/mirror")
+    mirror.append(store.read().unionByName(new_alert))
+    with just_before(*moment, lambda: purge_alerts({"main": store, "mirror": mirror}, NOW)):
+        repair_alert_stores(store, mirror)
+    for repaired in (store, mirror):
+        assert rows(read_plainly(repaired.table), "hostname") == BOTH
+
+
+@OVERTAKING
+@pytest.mark.parametrize("write", [ScoreStore.write_scores, ScoreStore.fill_gaps])
+def test_overtaken_scores_are_stored_once(spark, tmp_path, moment, write):
     scores = ScoreStore(spark, f"{tmp_path}/scores")
     earlier = [score_doc("expired", "2024-01-01", "2024-01-01"), score_doc("kept", "00:00")]
     scores.append(score_docs(spark, earlier))
     with just_before(*moment, lambda: scores.purge(date(2025, 3, 12))):
-        scores.write_scores(score_docs(spark, [score_doc("new", "00:01")]))
+        written = write(scores, score_docs(spark, [score_doc("new", "00:01")]))
+    assert rows(written, "hostname") == [("new",)]
     assert rows(read_plainly(scores.table), "hostname") == BOTH
