@@ -44,7 +44,10 @@ class Location:
     def children(self, pattern: str) -> list[str]:
         """What matches a glob pattern in this folder, as sorted relative paths."""
         found, depth = self._files.globStatus(self._inside(pattern)), pattern.count("/") + 1
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        # Joined in the JVM, any number of names takes the same few calls. No path holds a NUL.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")] if joined else []
 
     def n_bytes(self) -> int:
         """The size of everything under this path."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.scale.files import Location, OwnFolder
+from fleetlens.scale.files import Location, OwnFolder, for_each
 from fleetlens.scale.joins import measure_keys, with_keys
 from fleetlens.scale.limits import step_files, task_count
 from fleetlens.scale.scratch import stage, stage_with_facts
@@ -312,10 +312,12 @@ class Table:
             yield from ((step, as_it_lies) for step in _in_steps(some, step_files(self.spark)))
 
     def _move_in(self, draft: OwnFolder) -> list[str]:
+        def move_partition(inner: str) -> None:
+            Location(self.spark, draft.path + inner).move_files_to(root + inner)
+
         root, files = self.path, draft.children("*=*/part-*" if self._partition_by else "part-*")
         if files and not draft.become(root):
-            for inner in sorted({f"/{file}".rpartition("/")[0] for file in files}):
-                Location(self.spark, draft.path + inner).move_files_to(root + inner)
+            for_each(move_partition, sorted({f"/{file}".rpartition("/")[0] for file in files}))
             self.editions.confirm(root)
         return [f"{root}/{file}" for file in files]
 
