@@ -47,7 +47,8 @@ def ingest_feed(
 
     All tables are written by key, so loading the same lines again changes nothing. New documents
     are appended, but changing a stored one takes a new edition of the store. A load that runs every
-    few minutes therefore leaves such deliveries in `corrections`, for `merge_corrections`.
+    few minutes therefore leaves such deliveries in `corrections`, for `merge_corrections`. So it
+    does with a delivery that follows a waiting one, which would otherwise win at the merge.
     """
 
     @following_editions
@@ -56,10 +57,13 @@ def ingest_feed(
             store.merge(last_deliveries(parsed))
             return
         documents = stage(last_deliveries(parsed))
+        # This comes first: a merge in between takes deliveries from here to the store, not back.
+        overruling = _later_than_waiting(documents, corrections)
         stored = stage(store.find(documents))
-        outdated = stored.exceptAll(documents.select(stored.columns))
+        outdated = stored.exceptAll(documents.select(stored.columns)).select("doc_id")
         store.table.append(documents.join(stored, "doc_id", "left_anti"))
-        if corrections.add_missing(documents.join(outdated, "doc_id", "left_semi"), ["line_id"]):
+        must_wait = documents.join(outdated.union(overruling), "doc_id", "left_semi")
+        if corrections.add_missing(stage(must_wait), ["line_id"]):
             log.info("feed: corrections wait in %s for the next merge", corrections.path)
 
     parsed = stage(parse_feed(lines))
@@ -67,6 +71,13 @@ def ingest_feed(
     return counts
 
 
+def _later_than_waiting(documents: DataFrame, corrections: Table) -> DataFrame:
+    """The ids of those documents of which an earlier delivery waits at this moment."""
+    waiting = corrections.read().selectExpr("doc_id AS waiting_id", "line_id AS waiting_line")
+    follows = F.expr("doc_id = waiting_id AND line_id > waiting_line")
+    return documents.join(waiting, follows, "left_semi").select("doc_id")
+
+
 def hold_for_merge(lines: DataFrame, corrections: Table) -> None:
     """Let the last valid delivery of each document wait for `merge_corrections`, new or not."""
     corrections.add_missing(stage(last_deliveries(stage(parse_feed(lines)))), ["line_id"])
