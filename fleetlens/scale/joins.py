@@ -52,16 +52,22 @@ def sharded_join(
 
 
 def measure_keys(keys: DataFrame) -> SideTable:
-    """A table of keys with their number `n`, and a `checksum` that does not depend on order."""
+    """A table of keys with their number `n`, and a `checksum` that does not depend on order.
+
+    Serial numbers also get their `span`, from the least to the greatest.
+    """
     checksum = F.sum(F.xxhash64(*keys.columns).cast("decimal(38)"))
-    return SideTable.measure(keys, n=F.count("*"), checksum=checksum)
+    facts = {"n": F.count("*"), "checksum": checksum}
+    if [kind for _, kind in keys.dtypes] == ["bigint"]:
+        facts["span"] = F.array(F.min(*keys.columns), F.max(*keys.columns))
+    return SideTable.measure(keys, **facts)
 
 
 def with_keys(rows: DataFrame, keys: SideTable) -> DataFrame:
     """The rows that have one of the measured keys. They are shuffled only for very many keys.
 
     A few thousand text ids go into the scan itself, which then skips the row groups whose
-    statistics or Bloom filters rule them all out.
+    statistics or Bloom filters rule them all out. So does the span of any number of serial numbers.
     """
     names, types = zip(*keys.rows.dtypes)
     if types == ("string",) and keys.is_small and keys.facts["n"] <= _KEYS_IN_A_FILTER:
@@ -69,4 +75,6 @@ def with_keys(rows: DataFrame, keys: SideTable) -> DataFrame:
         in_hex = keys.rows.dropna().select(F.hex(*names)).collect()
         ids = [f"string(X'{digits}')" for (digits,) in in_hex]
         return rows.where(f"{names[0]} IN ({', '.join(ids)})" if ids else "false")
+    if span := keys.facts.get("span"):
+        rows = rows.where(F.col(*names).between(*span))
     return rows.join(keys.hinted(), list(names), "left_semi").select(rows.columns)

@@ -33,7 +33,7 @@ def stream_ingest_feed(
         concurrently(
             delivered.sparkSession,
             lambda: cycle.append(store.table, new, ["doc_id"]),
-            lambda: cycle.append(ledger, new, ["doc_id"]),
+            lambda: cycle.append(ledger, new, ["line_id"]),
             lambda: cycle.append(quarantine, rejected_lines(parsed), ["line_id"]),
         )
 
