@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.scale.copies import repeat_rows, salted_join
@@ -16,6 +17,7 @@ from fleetlens.scale.side_table import SideTable
 
 # A model can weigh a megabyte, so no single task makes more copies of one than this.
 _COPIES_PER_TASK = 256
+_KEYS_IN_A_FILTER = 256
 
 
 @dataclass(frozen=True)
@@ -26,8 +28,20 @@ class HotKeys:
     shards: SideTable
     most_shards: int
 
+    @cached_property
+    def _is_hot(self) -> Column | None:
+        """A filter for the hot keys, if they are few. Spark applies it before earlier shuffles."""
+        digest = F.xxhash64(*self.keys)
+        listed = self.shards.rows.dropna().select(digest).take(_KEYS_IN_A_FILTER + 1)
+        if len(listed) > _KEYS_IN_A_FILTER:
+            return None
+        is_whole = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        return is_whole & digest.isin([value for (value,) in listed])
+
     def stage_apart(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, which are not copied, and those of hot keys, staged."""
+        if self._is_hot is not None:
+            return rows.where(~self._is_hot), stage(rows.where(self._is_hot))
         ordinary, hot = (
             salted_join(rows, self.shards, self.keys, spread_by, how).select(rows.columns)
             for how in ("left_anti", "left_semi")
