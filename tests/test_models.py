@@ -226,3 +226,24 @@ def test_clear_anomalies_need_fewer_trees_than_noise(spark, layout):
     clear, noise = rows(chosen, "hostname", "n_anomalies", "n_trees", "settled_by", "path_error")
     assert clear[:4] == ("clear", 2, 10, "agreement")
     assert noise[1] == 15 and noise[2] > 10 and (noise[3] == "agreement" or noise[4] <= 0.05)
+
+
+def test_calibrating_a_hot_series_works_out_each_score_once(spark):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_scored.add(len(batch))
+            yield batch
+
+    table = spark.range(10).selectExpr(
+        "if(id < 8, 'a', 'b') AS hostname",
+        "'cpu' AS feature_set",
+        "-id / 10D AS raw_score",
+        "0D AS score_offset",
+    )
+    with small_limits(spark, task_rows=3, broadcast_bytes=2**20):
+        scores = Series.of(table).transform(lambda raw: raw.mapInArrow(counted, raw.schema))
+        offsets = rows(calibrate_offset(scores), "hostname", "n", "offset")
+    assert offsets == [("a", 8, pytest.approx(-0.6965)), ("b", 2, pytest.approx(-0.8995))]
+    assert n_scored.value == 10
