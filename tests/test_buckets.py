@@ -1,0 +1,31 @@
+"""Writing folders in buckets."""
+
+from __future__ import annotations
+
+from unittest import mock
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from fleetlens.session import settings
+from fleetlens.sources.buckets import Buckets
+from fleetlens.sources.place import Place
+from tests.support import rows
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.mark.parametrize(("chosen", "used"), [({}, "16"), ({OPEN_FILES: "0"}, "0")])
+def test_files_stay_open_in_place_of_a_sort_unless_chosen_otherwise(spark, tmp_path, chosen, used):
+    table, place = spark.range(40).selectExpr("id", "int(id % 2) AS day"), Place(f"{tmp_path}/t")
+    buckets, seen, save = Buckets(4, ["id"]), [], DataFrameWriter.saveAsTable
+
+    def noting(*args, **options):
+        seen.append(spark.conf.get(OPEN_FILES))
+        save(*args, **options)
+
+    with settings(spark, chosen), mock.patch.object(DataFrameWriter, "saveAsTable", noting):
+        buckets.write(table, place, "day", grouped=False)
+        assert seen == [used] and spark.conf.get(OPEN_FILES, None) == chosen.get(OPEN_FILES)
+    stored = buckets.read(spark, place, "id bigint, day int")
+    assert rows(stored) == rows(table) and rows(stored.where("id = 7")) == [(7, 1)]
