@@ -12,6 +12,7 @@ from fleetlens.operators.scoring import attach_models, score_samples
 from fleetlens.operators.series import SERIES
 from fleetlens.policy import ALERT_THRESHOLD
 from fleetlens.scale.ordering import running_sum
+from fleetlens.scale.scratch import stage
 
 
 def evaluate_detection(
@@ -24,21 +25,22 @@ def evaluate_detection(
     scores below a sample, with ties counting half. That comes from ranks, not from pairs. Scores
     are compared at nine decimals. Nothing is stored.
     """
-    strengths = F.lit(sorted(set(shifts) - {0}))
+    strengths = sorted(set(shifts) - {0})
     series, forests = attach_models(select_features(documents), models)
-    each_shift = F.explode(F.array_prepend(strengths, 0))
-    shifted = series.transform(lambda samples: samples.withColumn("shift", each_shift))
     is_planted = F.col("shift") != 0
-    scores = score_samples(shifted, forests, keep=["shift"]).select(
+    scores = score_samples(series, forests, keep=(), shifts=[0, *strengths]).select(
         *SERIES,
         F.round("score", 9).alias("score"),
         is_planted.alias("is_planted"),
-        F.explode(F.when(is_planted, F.array("shift")).otherwise(strengths)).alias("shift"),
+        F.explode(F.when(is_planted, F.array("shift")).otherwise(F.lit(strengths))).alias("shift"),
     )
     keys = [*SERIES, "shift"]
     tallies = scores.groupBy(*keys, "score").agg(
         F.expr("count_if(NOT is_planted) AS original"), F.expr("count_if(is_planted) AS planted")
     )
+    if series.hot:
+        # Hot and ordinary series are read apart, which must not score every sample twice.
+        tallies = stage(tallies)
 
     def n_below(limit: float, kind: str) -> Column:
         return F.sum(F.when(F.col("score") < limit, F.col(kind)).otherwise(0))
