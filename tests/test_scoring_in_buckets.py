@@ -23,5 +23,5 @@ def test_forests_are_never_shuffled_and_sorted_only_for_many_samples(
     steps = capsys.readouterr().out.split("\n\n")
     handling_trees = {step.split()[1] for step in steps if "trees#" in step}
     assert "Exchange" not in handling_trees and ("Sort" in handling_trees) == is_sorted
-    assert ("ShuffledHashJoin" in handling_trees) != is_sorted
+    assert ("ShuffledHashJoin Inner BuildRight" in steps[0]) != is_sorted
     assert rows(scores) == rows(score_all_sets(fleet, saved)) != []
