@@ -30,13 +30,24 @@ class HotKeys:
 
     @cached_property
     def _is_hot(self) -> Column | None:
-        """A filter for the hot keys, if they are few. Spark applies it before earlier shuffles."""
-        digest = F.xxhash64(*self.keys)
-        listed = self.shards.rows.dropna().select(digest).take(_KEYS_IN_A_FILTER + 1)
+        """A filter for the hot keys, if they are few. Spark applies it before earlier shuffles.
+
+        It also spells out their texts, as bytes, by which a scan can skip row groups.
+        """
+        digest, rows = F.xxhash64(*self.keys), self.shards.rows.dropna()
+        texts = [key for key, kind in rows.select(*self.keys).dtypes if kind == "string"]
+        listed = rows.select(digest, *map(F.hex, texts)).take(_KEYS_IN_A_FILTER + 1)
         if len(listed) > _KEYS_IN_A_FILTER:
             return None
         is_whole = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
-        return is_whole & digest.isin([value for (value,) in listed])
+        for key, in_hex in zip(texts, [*zip(*listed)][1:]):
+            spelled = ", ".join(f"string(X'{digits}')" for digits in sorted({*in_hex}))
+            is_whole &= F.expr(f"{key} IN ({spelled})")
+        return is_whole & digest.isin([row[0] for row in listed])
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Rows that include all those of hot keys, and no others if a filter can tell."""
+        return rows if self._is_hot is None else rows.where(self._is_hot)
 
     def stage_apart(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, which are not copied, and those of hot keys, staged."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fleetlens.operators.scoring import score_all_sets
 from fleetlens.sources.models import ModelStore
-from tests.builders import documents, models, report, six_models
+from tests.builders import doc, documents, model, models, report, six_models
 from tests.support import rows, small_limits
 
 
@@ -25,3 +27,21 @@ def test_forests_are_never_shuffled_and_sorted_only_for_many_samples(
     assert "Exchange" not in handling_trees and ("Sort" in handling_trees) == is_sorted
     assert ("ShuffledHashJoin Inner BuildRight" in steps[0]) != is_sorted
     assert rows(scores) == rows(score_all_sets(fleet, saved)) != []
+
+
+def test_samples_are_packed_after_their_shuffle_and_a_hot_host_reads_only_its_own_trees(
+    spark, tmp_path, capsys
+):
+    unknown = model("c", "load", feature_names=["system.load.60"])
+    saved = models(spark, [*six_models("a"), *six_models("b", score_offset=-0.3), unknown])
+    store = ModelStore(spark, f"{tmp_path}/models")
+    store.write_models(saved)
+    reports = [row for n, host in enumerate("aaaaabbc") for row in report(host, f"00:0{n}", n)]
+    fleet = documents(spark, [*reports, doc("b", "load", "00:09", [1, None, 1])])
+    with small_limits(spark, task_rows=3, broadcast_bytes=4000):
+        scores = score_all_sets(fleet, store.versions(), n_buckets=store.table.n_buckets())
+    scores.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"ObjectHashAggregate.*\n.*ObjectHashAggregate.*\n.*Exchange", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(hostname,a\).*\nReadSchema: .*trees", plan)
+    assert rows(scores) == rows(score_all_sets(fleet, saved)) != []
