@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from fleetlens.operators.samples import select_features, stage_samples
 from fleetlens.operators.scoring import score_all_sets
 from fleetlens.sources.models import ModelStore
+from fleetlens.streaming.scoring import score_as_of_arrival
 from tests.builders import doc, documents, model, models, report, six_models
 from tests.support import rows, small_limits
 
@@ -45,3 +47,18 @@ def test_samples_are_packed_after_their_shuffle_and_a_hot_host_reads_only_its_ow
     assert re.search(r"ObjectHashAggregate.*\n.*ObjectHashAggregate.*\n.*Exchange", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(hostname,a\).*\nReadSchema: .*trees", plan)
     assert rows(scores) == rows(score_all_sets(fleet, saved)) != []
+
+
+def test_several_versions_of_a_forest_are_neither_shuffled_nor_sorted(spark, tmp_path, capsys):
+    store = ModelStore(spark, f"{tmp_path}/models")
+    runs = {"2025-03-09": -0.9, "00:20": -0.1}
+    store.write_models(models(spark, [model("a", "load", t, score_offset=runs[t]) for t in runs]))
+    fleet = documents(spark, [doc("a", "load", f"00:{n % 60:02d}") for n in range(300)])
+    with small_limits(spark, task_rows=1000, broadcast_bytes=20_000):
+        fresh = stage_samples(select_features(fleet, "received_at"))
+        scores = score_as_of_arrival(fresh, store.versions(), store.table.n_buckets())
+    scores.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    handling_trees = {step.split()[1] for step in steps if "trees#" in step}
+    assert not fresh.is_small and handling_trees.isdisjoint({"Exchange", "Sort"})
+    assert rows(scores.groupBy("score_offset").count()) == [(-0.9, 100), (-0.1, 200)]
