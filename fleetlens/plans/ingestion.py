@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.feed import last_deliveries, parse_feed, rejected_lines
@@ -105,13 +105,15 @@ def merge_corrections(
     )
 
 
-def merge_feed(lines: DataFrame, store: DocumentStore) -> DataFrame:
+def merge_feed(lines: DataFrame, store: DocumentStore, *columns: str | Column) -> DataFrame:
     """Upsert valid lines by id. Gives the merged store, with each document's `action`.
 
     Replacements appear all at once, so a document that changes days is never in both or neither.
+    If `columns` are given, only they come with `doc_id`, and no whole document meets a join.
     """
     documents = stage(last_deliveries(stage(parse_feed(lines))))
     replaced = store.merge(documents).withColumn("action", F.lit("replaced"))
     delivered = documents.select("doc_id").join(replaced, "doc_id", "left")
     actions = SideTable.measure(delivered.fillna({"action": "inserted"}))
-    return store.read().join(actions.hinted(), "doc_id", "left").fillna({"action": "kept"})
+    merged = store.read().select("doc_id", *columns) if columns else store.read()
+    return merged.join(actions.hinted(), "doc_id", "left").fillna({"action": "kept"})
