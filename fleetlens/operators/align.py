@@ -94,7 +94,7 @@ def _walk_minutes(series: Series) -> DataFrame:
     """
     samples = series.samples.select("hostname", *_SAMPLE, minute_of("ts").alias("minute"))
     group = list(HOST_MINUTE)
-    if _has_crowded_minute(series):
+    if has_crowded_minute(series):
         schema = extended(samples, samples.columns, "leads boolean")
         marked = samples.mapInArrow(_mark_latest, schema)
         samples = marked.withColumn("apart", F.expr("if(leads, NULL, sample_id)"))
@@ -108,7 +108,7 @@ def _walk_minutes(series: Series) -> DataFrame:
     return walked.withColumn("completes_minute", F.expr(f"next_ts IS NULL AND {has_all}"))
 
 
-def _has_crowded_minute(series: Series) -> bool:
+def has_crowded_minute(series: Series) -> bool:
     """Whether one minute of a series is too long for a task. Only hot series are counted.
 
     Most hot series are merely long. Marking them would take all samples through Python, and keep
@@ -116,7 +116,7 @@ def _has_crowded_minute(series: Series) -> bool:
     """
     if not (hot := series.hot):
         return False
-    long = salted_join(series.samples, hot.shards, hot.keys, "sample_id", "left_semi")
+    long = salted_join(hot.narrow(series.samples), hot.shards, hot.keys, "sample_id", "left_semi")
     minutes = long.withColumn("minute", minute_of("ts"))
     return find_hot_keys(minutes, [*HOST_MINUTE, "feature_set"]) is not None
 

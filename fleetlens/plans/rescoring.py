@@ -48,7 +48,8 @@ def rescore_changed_minutes(
         "left_semi",
     )
     unchanged = neighbors.join(ids.hinted(), "doc_id", "left_anti").select(documents.columns)
-    after = combine_scores(score_all_sets(stage(unchanged.union(delivered)), models))
+    merged = stage(unchanged.union(delivered))
+    after = combine_scores(score_all_sets(merged, models, mark_latest=True))
 
     stored = store.around(touched).join(places.hinted(), KEY, "left_semi")
     before = stored.groupBy(KEY).agg(worst_document().alias("old"))

@@ -74,7 +74,8 @@ def rescore_changed_minutes(spark: SparkSession, data_dir: str, now: datetime =
     """Score the stored documents into a new table, then carry the feed's changes through to it."""
     snapshot = Snapshot(spark, data_dir)
     documents, saved, store = snapshot.documents, snapshot.models, snapshot.stores().scores
-    store.append(score_documents(combine_scores(score_all_sets(documents, saved)), utc_date("ts")))
+    minutes = combine_scores(score_all_sets(documents, saved, mark_latest=True))
+    store.append(score_documents(minutes, utc_date("ts")))
     delivered = stage(last_deliveries(stage(parse_feed(snapshot.feed))))
     return rescoring.rescore_changed_minutes(delivered, documents, saved, store, as_utc(now).date())
 

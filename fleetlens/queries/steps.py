@@ -66,7 +66,8 @@ def attach_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six scores of every complete minute of the whole history, under the current models."""
     snapshot = Snapshot(spark, data_dir)
-    return scoring.combine_scores(scoring.score_all_sets(snapshot.documents, snapshot.models))
+    scores = scoring.score_all_sets(snapshot.documents, snapshot.models, mark_latest=True)
+    return scoring.combine_scores(scores)
 
 
 def detect_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
