@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scores import SCORE_OF
@@ -12,7 +12,7 @@ from fleetlens.functions.times import minute_of
 from fleetlens.operators.samples import is_monitored
 from fleetlens.operators.scoring import combine_scores, score_all_sets, score_documents
 from fleetlens.scale.joins import lookup, measure_keys, with_keys
-from fleetlens.scale.scratch import stage
+from fleetlens.scale.scratch import stage, stage_with_facts
 from fleetlens.scale.side_table import SideTable
 from fleetlens.sources.batch import Batch
 from fleetlens.sources.scores import KEY, ScoreStore, worst_document
@@ -53,12 +53,24 @@ def rescore_changed_minutes(
 
     stored = store.around(touched).join(places.hinted(), KEY, "left_semi")
     before = stored.groupBy(KEY).agg(worst_document().alias("old"))
-    both = stage(after.join(before, KEY, "full"))
     run_day = F.coalesce("old.run_day", F.lit(today))
-    store.replace_minutes(touched, score_documents(both.where("all_score IS NOT NULL"), run_day))
+    both, facts = stage_with_facts(
+        after.join(before, KEY, "full").withColumn("run_day", run_day),
+        n_outdated=F.count_if(_is_outdated()),
+        checksum=F.sum(F.xxhash64(*KEY, "run_day", *SCORE_OF.values()).cast("decimal(38)")),
+    )
+    rescored = score_documents(both.where("all_score IS NOT NULL"), F.col("run_day"))
+    revision = f"rescore {facts['checksum']}" if facts["n_outdated"] else None
+    store.replace_minutes(touched, rescored, revision)
     return _changes(both)
 
 
+def _is_outdated() -> Column:
+    """Whether a minute has a stored document whose scores are not exactly its new ones."""
+    same = " AND ".join(f"old.{name} <=> {name}" for name in SCORE_OF.values())
+    return F.expr(f"old IS NOT NULL AND NOT ({same})")
+
+
 def _changes(minutes: DataFrame) -> DataFrame:
     def six(prefix: str) -> str:
         scores = ", ".join(prefix + name for name in SCORE_OF.values())

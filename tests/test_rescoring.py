@@ -11,8 +11,8 @@ from fleetlens.operators.scoring import combine_scores, score_all_sets, score_do
 from fleetlens.plans import rescoring
 from fleetlens.sources.editions import UnfinishedEdition
 from fleetlens.sources.scores import ScoreStore
-from tests.builders import doc, documents, models, plain, report, six_models
-from tests.support import assert_same, read_plainly, rows, stopped_at
+from tests.builders import doc, documents, models, plain, report, score_doc, score_docs, six_models
+from tests.support import assert_same, counting_work, read_plainly, rows, stopped_at
 
 EARLIER, TODAY = date(2025, 3, 1), date(2025, 3, 14)
 
@@ -55,6 +55,46 @@ def test_only_touched_minutes_are_scored_and_the_store_ends_as_if_all_were(spark
     assert rows(store.read(), "run_day") == [(EARLIER,)] * 3 + [(TODAY,)]
 
 
+def test_the_history_is_read_once_to_compare_and_once_to_copy(spark, tmp_path):
+    store, n_hosts = ScoreStore(spark, f"{tmp_path}/scores"), 5000
+    store.append(score_docs(spark, [score_doc(f"h{n}", "00:00") for n in range(n_hosts)]))
+    fleet, saved = documents(spark, report("h0", "00:00")), models(spark, six_models("h0"))
+    late = documents(spark, [doc("h0", "cpu", "00:00:30", 9)])
+    with counting_work(spark) as work:
+        changes = rescoring.rescore_changed_minutes(late, fleet, saved, store, TODAY)
+    assert work["rows"] < 2.1 * n_hosts
+    assert rows(changes, "hostname", "change") == [("h0", "revised")]
+    assert store.read().count() == n_hosts
+
+
+def test_a_stopped_update_is_resumed_only_for_the_same_scores(spark, tmp_path):
+    store = ScoreStore(spark, f"{tmp_path}/scores")
+    store.append(score_docs(spark, [score_doc("a", "00:00")]))
+    fleet, saved = documents(spark, report("a", "00:00")), models(spark, six_models("a"))
+
+    def deliver(value: float):
+        late = documents(spark, [doc("a", "cpu", "00:00:30", value, "late")])
+        return rescoring.rescore_changed_minutes(late, fleet, saved, store, TODAY)
+
+    for value in (9, 0):
+        with stopped_at(UnfinishedEdition, "publish"):
+            deliver(value)
+    with mock.patch.object(UnfinishedEdition, "take") as copied:
+        deliver(0)
+    assert not copied.called and rows(store.read(), "cpu_label") == [(1,)]
+
+
+def test_odd_deliveries_that_move_no_score_still_leave_one_document(spark, tmp_path):
+    stored = report("a", "00:00") * 2 + [{**doc("a", "load", "00:00"), "doc_id": None}]
+    fleet, saved = documents(spark, stored), models(spark, six_models("a"))
+    scored = score_documents(combine_scores(score_all_sets(fleet, saved)), F.lit(EARLIER))
+    store = ScoreStore(spark, f"{tmp_path}/scores")
+    store.append(scored.union(scored))
+    odd = documents(spark, [stored[0], doc(None, "cpu", "00:00", 9), doc("a", None, "00:00")])
+    assert rows(rescoring.rescore_changed_minutes(odd, fleet, saved, store, TODAY)) == []
+    assert_same(store.read(), scored)
+
+
 def test_no_delivery_changes_nothing(spark, tmp_path):
     store, nothing = ScoreStore(spark, f"{tmp_path}/scores"), documents(spark, [])
     fleet, saved = documents(spark, report("a", "00:00")), models(spark, six_models("a"))
