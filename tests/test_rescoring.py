@@ -67,6 +67,20 @@ def test_the_history_is_read_once_to_compare_and_once_to_copy(spark, tmp_path):
     assert store.read().count() == n_hosts
 
 
+def test_storing_scores_frees_the_shuffles_that_made_them(spark, tmp_path):
+    def shuffle_files() -> set[str]:
+        disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    fleet, saved = documents(spark, report("a", "00:00")), models(spark, six_models("a"))
+    scored = score_documents(combine_scores(score_all_sets(fleet, saved)), F.lit(TODAY))
+    store = ScoreStore(spark, f"{tmp_path}/scores")
+    earlier = shuffle_files()
+    added = store.append(scored)
+    assert shuffle_files() <= earlier
+    assert_same(added, scored)
+
+
 def test_a_stopped_update_is_resumed_only_for_the_same_scores(spark, tmp_path):
     store = ScoreStore(spark, f"{tmp_path}/scores")
     store.append(score_docs(spark, [score_doc("a", "00:00")]))
