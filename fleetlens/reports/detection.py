Rank the originals once for all shifts in evaluate_detection

Symptom: Every original score was copied for each shift, then tallied, shuffled twice and sorted again in each copy.
Evidence: On the large input, 3.4 million samples became 10,639,032 tally rows, which made 285 of the 560 MB shuffled.
Fix: Keep one tally per series and score with a count for each shift, and take every shift's auc from one running sum of the originals.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1743 -> 1367 s, shuffle 6.58 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.10 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 8835 -> 6112 s, shuffle 41.40 -> 27.53 GB, spill 0.52 -> 0.00 GB, read 20.12 -> 13.06 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 1677 -> 1325 s, shuffle 6.06 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.98 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 504 MB.

@@ -26,32 +26,34 @@ def evaluate_detection(
     are compared at nine decimals. Nothing is stored.
     """
     strengths = sorted(set(shifts) - {0})
+    kind_of = {0: "original"} | {shift: f"planted_{n}" for n, shift in enumerate(strengths)}
     series, forests = attach_models(select_features(documents), models)
-    is_planted = F.col("shift") != 0
-    scores = score_samples(series, forests, keep=(), shifts=[0, *strengths]).select(
-        *SERIES,
-        F.round("score", 9).alias("score"),
-        is_planted.alias("is_planted"),
-        F.explode(F.when(is_planted, F.array("shift")).otherwise(F.lit(strengths))).alias("shift"),
-    )
-    keys = [*SERIES, "shift"]
-    tallies = scores.groupBy(*keys, "score").agg(
-        F.expr("count_if(NOT is_planted) AS original"), F.expr("count_if(is_planted) AS planted")
+    scores = score_samples(series, forests, keep=(), shifts=list(kind_of))
+    tallies = scores.groupBy(*SERIES, F.round("score", 9).alias("score")).agg(
+        *(F.count_if(F.col("shift") == shift).alias(kind) for shift, kind in kind_of.items())
     )
     if series.hot:
         # Hot and ordinary series are read apart, which must not score every sample twice.
         tallies = stage(tallies)
 
+    # One ranking of the originals serves all shifts.
+    ranked = running_sum(tallies, SERIES, ["score"], "original", series.hot)
+    n, originals_above = F.sum("original"), F.expr("total - running + original / 2")
+
     def n_below(limit: float, kind: str) -> Column:
         return F.sum(F.when(F.col("score") < limit, F.col(kind)).otherwise(0))
 
-    ranked = running_sum(tallies, keys, ["score"], "planted", series.hot)
-    return ranked.groupBy(*keys).agg(
-        F.sum("original").alias("n"),
-        *(
-            n_below(limit, kind).alias(f"n_{name}_{kind}")
-            for name, limit in [("flagged", 0.0), ("alerts", ALERT_THRESHOLD)]
-            for kind in ("original", "planted")
-        ),
-        F.expr("sum(original * (running - planted / 2)) / pow(sum(original), 2) AS auc"),
-    )
+    def outcome(shift: int) -> Column:
+        planted = kind_of[shift]
+        return F.struct(
+            F.lit(shift).alias("shift"),
+            n.alias("n"),
+            n_below(0.0, "original").alias("n_flagged_original"),
+            n_below(0.0, planted).alias("n_flagged_planted"),
+            n_below(ALERT_THRESHOLD, "original").alias("n_alerts_original"),
+            n_below(ALERT_THRESHOLD, planted).alias("n_alerts_planted"),
+            (F.sum(F.col(planted) * originals_above) / F.pow(n, 2)).alias("auc"),
+        )
+
+    outcomes = ranked.groupBy(*SERIES).agg(F.array(*map(outcome, kind_of)).alias("by_shift"))
+    return outcomes.select(*SERIES, F.inline("by_shift")).where("shift != 0")

@@ -21,3 +21,29 @@ def test_samples_travel_once_and_are_scored_once_beside_a_hot_series(spark, caps
         assert rows(outcome, "hostname", "shift", "n", "n_alerts_planted", "auc") == [
             ("a", 1, 5, 0, 0.5), ("a", 6, 5, 5, 1.0), ("b", 1, 1, 0, 0.5), ("b", 6, 1, 1, 1.0)
         ]
+
+
+def test_originals_are_ranked_once_for_all_shifts(spark, capsys):
+    fleet = documents(spark, [doc("a", "load", "00:00", 0)])
+    evaluate_detection(fleet, models(spark, [model("a", "load")])).explain()
+    _, before_ranking = capsys.readouterr().out.split("Window [")
+    assert "Generate" not in before_ranking
+
+
+def test_ties_count_half_and_only_usable_documents_count(spark, layout):
+    usable = [*[doc("a", "load", "00:00", 0, "twice")] * 2, doc("a", "load", "00:00", 5)]
+    usable.append({**doc("a", "load", "00:00", 9), "doc_id": None})
+    odd = [doc(None, "load", "00:00"), doc("a", None, "00:00"), doc("a", "load", "00:00", None)]
+    fleet, saved = documents(spark, usable + odd), models(spark, [model("a", "load")])
+    assert rows(evaluate_detection(fleet, saved, shifts=(6, 0, -4, 1, 6))) == [
+        ("a", "load", -4, 4, 1, 0, 1, 0, 6.5 / 16),
+        ("a", "load", 1, 4, 1, 2, 1, 2, 11 / 16),
+        ("a", "load", 6, 4, 1, 4, 1, 4, 14 / 16),
+    ]
+
+
+def test_no_documents_or_no_shifts_give_no_rows(spark):
+    fleet = documents(spark, [doc("a", "load", "00:00")])
+    saved = models(spark, [model("a", "load")])
+    assert rows(evaluate_detection(fleet, saved, shifts=())) == []
+    assert rows(evaluate_detection(documents(spark, []), saved)) == []
