Scan the models once to find the versions in evaluate_detection

Symptom: Without a host list, the models were scanned a second time only to list their own hosts.
Evidence: On the large input, the step that picks model versions read the 11,512 saved models twice, though hosts without a model drop out anyway.
Fix: Add the list of hosts to that step only when the caller gives one. The notes record the figures and what stays open.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1743 -> 1367 s, shuffle 6.58 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.10 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 8835 -> 6112 s, shuffle 41.40 -> 27.53 GB, spill 0.52 -> 0.00 GB, read 20.12 -> 13.06 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 1677 -> 1325 s, shuffle 6.06 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.98 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 504 MB.

@@ -75,12 +75,15 @@ def _versions_in_use(samples: DataFrame, models: DataFrame, hosts: DataFrame | N
     rows = side_by_side(
         samples.select(*SERIES, F.lit(True).alias("is_sample")),
         models.select(*VERSION, features.needed().alias("needed")),
-        (models if hosts is None else hosts).select("hostname", F.lit(True).alias("is_listed")),
     )
+    is_listed = F.lit(True)
+    if hosts is not None:
+        rows = side_by_side(rows, hosts.select("hostname", F.lit(True).alias("is_listed")))
+        is_listed = F.bool_or("is_listed")
     own = {name.lower(): f"FILTER (WHERE feature_set = '{name}')" for name in FEATURE_SETS}
     lengths = ", ".join(f"count(is_sample) {only}" for only in own.values())
     per_host = rows.groupBy("hostname").agg(
-        F.bool_or("is_listed").alias("is_listed"),
+        is_listed.alias("is_listed"),
         F.expr(f"greatest({lengths}) AS n_samples"),
         *(F.expr(f"max(trained_at) {only} AS {n}_trained_at") for n, only in own.items()),
         *(F.expr(f"max_by(needed, trained_at) {only} AS {n}_needed") for n, only in own.items()),

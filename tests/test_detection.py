@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from fleetlens.reports.detection import evaluate_detection
+from fleetlens.scale.scratch import stage
 from tests.builders import doc, documents, model, models
-from tests.support import rows, small_limits
+from tests.support import counting_work, rows, small_limits
 
 
 def test_samples_travel_once_and_are_scored_once_beside_a_hot_series(spark, capsys):
@@ -30,6 +31,15 @@ def test_originals_are_ranked_once_for_all_shifts(spark, capsys):
     assert "Generate" not in before_ranking
 
 
+def test_one_scan_of_the_models_finds_the_versions_in_use(spark):
+    fleet = documents(spark, [doc(host, "load", "00:00") for host in ("h0", "unknown", None)])
+    saved = stage(models(spark, [model(f"h{n}", "load") for n in range(50)] * 2))
+    with counting_work(spark) as work:
+        outcome = evaluate_detection(fleet, saved, shifts=[1])
+    assert work["rows"] == 100
+    assert rows(outcome, "hostname", "n") == [("h0", 1)]
+
+
 def test_ties_count_half_and_only_usable_documents_count(spark, layout):
     usable = [*[doc("a", "load", "00:00", 0, "twice")] * 2, doc("a", "load", "00:00", 5)]
     usable.append({**doc("a", "load", "00:00", 9), "doc_id": None})
